@@ -1,0 +1,41 @@
+"""The interest rate at which equal monthly instalments repay a principal."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanlens.functions.numbers import ColumnOrName, as_column
+
+# Enough for full double precision with up to 600 instalments of any size.
+_NEWTON_STEPS = 8
+
+
+def with_monthly_factor(
+    loans: DataFrame, principal: ColumnOrName, payment: ColumnOrName, months: ColumnOrName
+) -> DataFrame:
+    """Add ``monthly_factor``: the g at which ``payment / g ** k`` sums to the principal.
+
+    With x = ln g, the logarithm of the sum of ``exp(-k x)`` falls and is convex, so Newton's method
+    climbs to the root from any lower bound without overshooting. The steps are plain projections.
+    """
+    target, n, x = F.col("_target"), F.col("_months"), F.col("_x")
+    solved = loans.withColumns(
+        {
+            "_target": F.log(as_column(principal) / as_column(payment)),
+            "_months": as_column(months).cast("double"),
+        }
+    )
+    # The sum is at least its first term, its last term, and n times its terms' geometric mean.
+    start = F.greatest(-target, -target / n, 2 * (F.log(n) - target) / (n + 1))
+
+    # The closed forms are 0 / 0 at x = 0 and lose digits next to it, where the series take over.
+    near_zero = F.abs(n * x) < 1e-5
+    log_sum = F.when(near_zero, F.log(n) - x * (n + 1) / 2 + x * x * (n * n - 1) / 24).otherwise(
+        F.log(-F.expm1(-n * x) / F.expm1(x))
+    )
+    descent = F.when(near_zero, (n + 1) / 2).otherwise(-1 / F.expm1(-x) - n / F.expm1(n * x))
+    step = x + (log_sum - target) / descent
+
+    solved = solved.withColumn("_x", start)
+    for _ in range(_NEWTON_STEPS):
+        solved = solved.withColumn("_x", step)
+    return solved.select(*loans.columns, F.exp(x).alias("monthly_factor"))
