@@ -84,21 +84,22 @@ def infer_schemas(lines: DataFrame, n_fields: int, first_name: str = "loan_id")
     Only lines with ``n_fields`` well-quoted fields count, and only the header that opens a file
     names its columns. Any other line stands in as empty values, so that its file still shows.
     """
-    split = lines.select("file_id", "byte_offset", csv_text.split_values("line").alias("values"))
-    usable = F.array_size("values") == n_fields
+    file = [name for name in lines.columns if name not in ("byte_offset", "line")]
+    split = lines.select(*file, "byte_offset", csv_text.split_values("line").alias("values"))
+    usable, empty = F.array_size("values") == n_fields, F.array_repeat(F.lit(""), n_fields)
     cells = split.select(
-        "file_id",
+        *file,
         "byte_offset",
         (usable & (F.get("values", 0) == first_name)).eqNullSafe(True).alias("in_header"),
-        F.when(usable, F.col("values")).otherwise(F.array_repeat(F.lit(""), n_fields)).alias("values"),
-    ).select("*", F.posexplode("values").alias("position", "value"))
+        F.posexplode(F.when(usable, F.col("values")).otherwise(empty)).alias("position", "value"),
+    )
 
     kind = F.when(~F.col("in_header"), csv_text.narrowest_type(F.col("value"))).otherwise(0)
     name = F.when(F.col("in_header") & (F.col("byte_offset") == 0), F.nullif("value", F.lit("")))
     # Text as a grouping key keeps this a hash aggregate; the maximum of text would need a sort.
-    seen = cells.groupBy("file_id", "position", name.alias("name"), kind.alias("kind")).count()
+    seen = cells.groupBy(*file, "position", name.alias("name"), kind.alias("kind")).count()
     type_names = F.lit(list(csv_text.VALUE_TYPES))
-    return seen.groupBy("file_id", "position").agg(
+    return seen.groupBy(*file, "position").agg(
         F.replace(F.max("name"), F.lit('""'), F.lit('"')).alias("column_name"),
         F.sum(F.when(F.col("kind") > 0, F.col("count")).otherwise(0)).alias("n_values"),
         F.get(type_names, F.max("kind")).alias("inferred_type"),

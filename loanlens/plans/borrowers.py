@@ -62,16 +62,15 @@ def top_borrowers_by_industry(spark: SparkSession, source: str, *, top: int = 10
     Amounts are summed as cents, so that ties do not depend on the order of addition.
     """
     lent = _with_borrower(spark, source).where((F.col("total_loan") > 0) & (F.col("total_loan") < 1e12))
-    cents = (F.col("total_loan").cast("decimal(15, 2)")).alias("amount")
-    borrowers = checkpoint(
-        once_per_loan(lent, "industry", "user_id", cents)
-        .groupBy("industry", "user_id")
-        .agg(F.count("*").alias("n_loans"), F.sum("amount").alias("amount"))
+    cents = F.col("total_loan").cast("decimal(15, 2)").alias("amount")
+    loans = once_per_loan(lent, "industry", "user_id", cents)
+    borrowers = loans.groupBy("industry", "user_id").agg(
+        F.count("*").alias("n_loans"), F.sum("amount").alias("amount")
     )
     # Spark applies the limit on the rank within each task too, so only leaders are shuffled.
     largest_first = Window.partitionBy("industry").orderBy(F.desc("amount"), "user_id")
     leaders = borrowers.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= top)
-    totals = borrowers.groupBy("industry").agg(F.sum("amount").cast("double").alias("total"))
+    totals = loans.groupBy("industry").agg(F.sum("amount").cast("double").alias("total"))
     principal = F.col("amount").cast("double")
     return join_groups(leaders, totals, ["industry"]).select(
         "industry",

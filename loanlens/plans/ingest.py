@@ -7,6 +7,7 @@ and only plain numbers that fit their columns. Nothing is trimmed or repaired.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.operators import lines as line_operators
@@ -17,6 +18,10 @@ from loanlens.sources.stored import VersionedTable
 from loanlens.sources.tables import read_lines
 
 _PLACE = ["file_id", "byte_offset"]
+_QUARANTINE = (
+    "file_id bigint, byte_offset bigint, file_path string, reason string, bad_column string,"
+    " line string"
+)
 
 
 @dataclass(frozen=True)
@@ -30,10 +35,9 @@ class LoadedExports:
     def at(cls, spark: SparkSession, folder: str) -> "LoadedExports":
         """The tables ``accepted`` and ``quarantine`` below a folder."""
         records = StructType([*(LOAN_LINES[name] for name in _PLACE), *LOANS])
-        rejects = "file_id bigint, byte_offset bigint, reason string, bad_column string, line string"
         return cls(
             VersionedTable(spark, f"{folder}/accepted", records),
-            VersionedTable(spark, f"{folder}/quarantine", rejects),
+            VersionedTable(spark, f"{folder}/quarantine", _QUARANTINE),
         )
 
     def load(self, lines: DataFrame) -> None:
@@ -42,11 +46,18 @@ class LoadedExports:
         Each table is compared with the lines by itself, so a load that stopped between the two is
         completed by the next one.
         """
-        for table, select in (
-            (self.accepted, line_operators.accepted_records),
-            (self.quarantine, line_operators.rejected_lines),
-        ):
-            table.commit(select(_not_in(table, lines)), table.next_version())
+        self.accept(_not_in(self.accepted, lines), self.accepted.next_version())
+        self.reject(_not_in(self.quarantine, lines), self.quarantine.next_version())
+
+    def accept(self, lines: DataFrame, version: int) -> DataFrame:
+        """Commit the sound lines as typed records, and return those."""
+        return self.accepted.commit(line_operators.accepted_records(lines), version)
+
+    def reject(self, lines: DataFrame, version: int) -> DataFrame:
+        """Commit the other lines with their reasons, and return those."""
+        if "file_path" not in lines.columns:
+            lines = lines.withColumn("file_path", F.lit(None).cast("string"))
+        return self.quarantine.commit(line_operators.rejected_lines(lines), version)
 
 
 def ingest_loan_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Checks on the data before reports and models rely on it."""
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,18 @@ from loanlens.sources.tables import read_loans, read_table
 
 log = logging.getLogger(__name__)
 
+_CHECKED_COLUMNS = (
+    "loan_id",
+    "user_id",
+    "total_loan",
+    "year_of_loan",
+    "monthly_payment",
+    "work_year",
+    "issue_date",
+    "earlies_credit_mon",
+    LABEL,
+)
+
 
 def broken_rules() -> dict[str, Column]:
     """The rules that one record can break, by name. Missing dates and tenures break none."""
@@ -38,28 +52,26 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
-def rule_violations(loans: DataFrame) -> DataFrame:
-    """One row per loan and rule that it breaks, with the loan's number of rows.
+def failing_loans(loans: DataFrame) -> DataFrame:
+    """Each loan that breaks a rule, once: the checked columns, ``n_rows`` and the ``rules``.
 
-    Being stored more than once breaks the rule ``repeated``. Only ids and flags are shuffled.
+    Being stored more than once breaks the rule ``repeated``.
     """
-    rules = broken_rules()
-    per_loan = loans.groupBy("loan_id").agg(
-        F.count("*").alias("n_rows"), *(F.bool_or(broken).alias(name) for name, broken in rules.items())
-    )
-    flagged = per_loan.withColumn("repeated", F.col("n_rows") > 1)
-    verdicts = flagged.unpivot(["loan_id", "n_rows"], ["repeated", *rules], "rule", "broken")
-    return verdicts.where("broken").select("loan_id", "rule", "n_rows")
+    rules = {"repeated": F.col("n_rows") > 1, **broken_rules()}
+    names = F.array(*(F.when(broken, name) for name, broken in rules.items()))
+    counted = loans.groupBy(*_CHECKED_COLUMNS).agg(F.count("*").alias("n_rows"))
+    return counted.where(reduce(or_, rules.values())).withColumn("rules", F.array_compact(names))
 
 
 def loan_rule_violations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Find the loans that break what reports and models assume, and quarantine them.
+    """List every loan and rule that it breaks among those that the reports and models assume.
 
-    Below ``output``, ``quarantine`` lists each such loan with its rules, and ``loans_per_rule``
-    holds the counts that are also logged.
+    Below ``output``, ``quarantine`` holds each such loan with its rules and the values that were
+    checked, and ``loans_per_rule`` holds the counts that are also logged.
     """
     output = output_folder(spark, output, "rule-violations")
-    violations = write_table(rule_violations(read_loans(spark, source)), f"{output}/quarantine")
+    failing = write_table(failing_loans(read_loans(spark, source)), f"{output}/quarantine")
+    violations = failing.select("loan_id", F.explode("rules").alias("rule"), "n_rows")
     per_rule = write_table(count_by(violations, "rule"), f"{output}/loans_per_rule")
     for rule, n in sorted(per_rule.collect()):
         log.info("%d loans break the rule %s", n, rule)

@@ -13,7 +13,7 @@ from loanlens.functions.numbers import is_binary, ratio_or_zero
 from loanlens.operators import metrics
 from loanlens.operators.counting import count_by
 from loanlens.operators.isotonic import isotonic_fit
-from loanlens.operators.records import latest_per_key, once_per_loan
+from loanlens.operators.records import latest_per_key
 from loanlens.schema import LABEL
 from loanlens.sources.tables import read_loans, read_table
 
@@ -123,7 +123,8 @@ def metrics_by_industry(spark: SparkSession, source: str) -> DataFrame:
     Loans that the book does not know are grouped with those that have no industry.
     """
     verdicts = _last_verdicts(spark, source, "score").where(metrics.is_scored())
-    industries = once_per_loan(read_loans(spark, source), "industry")
+    # Collapsing by the join key alone lets the join reuse that shuffle of the book.
+    industries = read_loans(spark, source).select("loan_id", "industry").dropDuplicates(["loan_id"])
     group = ["scorecard", "industry"]
     judged = metrics.evaluate(verdicts.join(industries, "loan_id", "left"), group)
     return judged.select(*group, *metrics.CONFUSION, *metrics.RATES, "auc")

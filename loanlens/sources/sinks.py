@@ -15,8 +15,8 @@ from loanlens.sources.csv_files import DIALECT
 # A CSV file with line breaks inside values is read back by one task, so files are kept short.
 _CSV_ROWS_PER_FILE = 1_000_000
 
-# Names that are not Spark's part files, markers or checksums, as a glob pattern.
-_FOREIGN_NAMES = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
+# What Spark writes into a folder: part files, markers and checksums.
+_OWN_NAMES = "{part-*,_*,.*}"
 
 
 def write_report(
@@ -48,6 +48,7 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     spark = rows.sparkSession
     if not storage.exists(spark, path):
         return rows.write
-    if storage.is_file(spark, path) or storage.holds(spark, path, _FOREIGN_NAMES):
+    n_foreign = storage.count_entries(spark, path) - storage.count_entries(spark, path, _OWN_NAMES)
+    if n_foreign or storage.is_file(spark, path):
         raise FileExistsError(f"{path} holds something other than the output of an earlier run")
     return rows.write.mode("overwrite")

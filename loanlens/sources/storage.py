@@ -33,10 +33,19 @@ def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
-def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any name in a folder matches a glob pattern, without fetching the names."""
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names ``entries`` would return, without fetching them one by one."""
     system, location = _locate(spark, f"{folder}/{pattern}")
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or ())
+
+
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether the path is the folder or lies somewhere below it."""
+    outer, inner = (
+        system.makeQualified(location).toString().rstrip("/") + "/"
+        for system, location in (_locate(spark, folder), _locate(spark, path))
+    )
+    return inner.startswith(outer)
 
 
 def scratch_root(spark: SparkSession) -> str:

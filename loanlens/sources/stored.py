@@ -23,10 +23,12 @@ class VersionedTable:
         self.spark, self.path, self.schema = spark, path, as_schema(schema)
 
     def versions(self) -> list[int]:
-        """The committed versions in ascending order. Only the last folder can be unfinished."""
+        """The committed versions in ascending order. Unfinished folders come after them all."""
         names = storage.entries(self.spark, self.path, "version=*")
         found = sorted(int(name.removeprefix("version=")) for name in names)
-        return found if not found or self.has(found[-1]) else found[:-1]
+        while found and not self.has(found[-1]):
+            found.pop()
+        return found
 
     def has(self, version: int) -> bool:
         """Whether the version is committed."""
@@ -50,7 +52,7 @@ class VersionedTable:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions."""
-        return self._scan(versions).drop("version")
+        return self.read_numbered(versions).drop("version")
 
     def read_all(self) -> DataFrame:
         """The rows of every committed version."""
@@ -60,7 +62,8 @@ class VersionedTable:
         """The rows of the last committed version."""
         return self.read_versions(self.versions()[-1:])
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
+    def read_numbered(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of the given versions, each with its ``version``."""
         schema = StructType(list(self.schema)).add("version", "long")
         reader = self.spark.read.schema(schema)
         if not versions:
@@ -104,7 +107,7 @@ class KeyedTable:
             base, recent = self.changes.read_versions(versions[:1]), versions[1:]
         if not recent:
             return base
-        changed = self.changes._scan(recent)
+        changed = self.changes.read_numbered(recent)
         replaced = changed.select(*self.key)
         untouched = base.join(replaced, same_key(base, replaced, self.key), "left_anti")
         if len(recent) > 1:

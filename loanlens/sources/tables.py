@@ -29,13 +29,15 @@ class Location:
 
 def find_table(spark: SparkSession, source: str, name: str) -> Location:
     """Resolve ``source`` for the table ``name`` as the module describes."""
-    source = source.rstrip("/")
-    for suffix in ("parquet", "csv"):
-        if storage.exists(spark, f"{source}/{name}.{suffix}"):
-            return Location(f"{source}/{name}.{suffix}", suffix == "parquet")
-    if storage.holds(spark, source, f"{{{','.join(TABLES)}}}.{{parquet,csv}}"):
-        raise FileNotFoundError(f"{source} holds other tables, but no {name}")
-    if not source.endswith(".parquet") and not storage.holds(spark, source, "{*.parquet,*=*}"):
+    source, is_parquet = source.rstrip("/"), source.rstrip("/").endswith(".parquet")
+    if not storage.is_file(spark, source):
+        for suffix in ("parquet", "csv"):
+            if storage.exists(spark, f"{source}/{name}.{suffix}"):
+                return Location(f"{source}/{name}.{suffix}", suffix == "parquet")
+        if storage.count_entries(spark, source, f"{{{','.join(TABLES)}}}.{{parquet,csv}}"):
+            raise FileNotFoundError(f"{source} holds other tables, but no {name}")
+        is_parquet = is_parquet or storage.count_entries(spark, source, "{*.parquet,*=*}") > 0
+    if not is_parquet:
         return Location(source, is_parquet=False)
     # A declared schema would turn the wrong table into nulls without a word.
     absent = set(TABLES[name].names) - set(spark.read.parquet(source).columns)
@@ -60,7 +62,10 @@ def read_loans(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str, *, placed: bool = True) -> DataFrame:
-    """Raw export lines. With ``placed=False`` only ``line``, which saves a pass over text files."""
+    """Raw export lines; those read from text files also have their ``file_path``.
+
+    With ``placed=False`` there is only ``line``, which saves a pass over text files.
+    """
     if placed:
         return read_table(spark, source, "loan_lines")
     table = find_table(spark, source, "loan_lines")

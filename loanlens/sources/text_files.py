@@ -13,7 +13,10 @@ _BYTE_ORDER_MARK_BYTES = 3
 
 
 def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line with its length in bytes and the block of its file that it was read from."""
+    """Every line with its length in bytes and the block of its file that it was read from.
+
+    A file is known by its path, so a corrected export must come under a new name.
+    """
     return reader.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -25,7 +28,7 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
 
 
 def with_byte_offsets(blocks: DataFrame) -> DataFrame:
-    """Turn the rows of ``scan_blocks`` into ``file_id``, ``byte_offset`` and ``line``.
+    """Turn the rows of ``scan_blocks`` into ``file_id``, ``byte_offset``, ``line`` and ``file_path``.
 
     Spark splits a large file among tasks but does not tell where a line starts. A first pass adds
     up the bytes of each block, and a second counts along within it, so no line is shuffled.
@@ -37,11 +40,13 @@ def with_byte_offsets(blocks: DataFrame) -> DataFrame:
     is_first = (F.col("block") == 0) & (F.col("within") == 0)
     offset = F.when(is_first, 0).otherwise(F.col("start") + F.col("within"))
     placed = lookup(counted, starts, ["file_id", "block"], small=fits_broadcast(starts))
-    return placed.select("file_id", offset.alias("byte_offset"), "line")
+    return placed.select("file_id", offset.alias("byte_offset"), "line", "file_path")
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
-    sizes = blocks.groupBy("file_id", "file_size", "block").agg(F.sum("n_bytes").alias("n_bytes"))
+    sizes = blocks.groupBy("file_id", "file_path", "file_size", "block").agg(
+        F.sum("n_bytes").alias("n_bytes")
+    )
     in_file = Window.partitionBy("file_id")
     earlier = F.sum("n_bytes").over(in_file.orderBy("block")) - F.col("n_bytes")
     # The reader swallows a byte order mark, which shows only as bytes that no line accounts for.
@@ -49,7 +54,7 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     unaccounted = F.col("file_size") - F.sum("n_bytes").over(in_file)
     has_mark = unaccounted.isin(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES)
     start = earlier + has_mark.cast("int") * _BYTE_ORDER_MARK_BYTES
-    return sizes.select("file_id", "block", start.alias("start"))
+    return sizes.select("file_id", "block", start.alias("start"), "file_path")
 
 
 def _count_along():

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import lines as line_operators
 from loanlens.operators.joins import restrict
 from loanlens.plans.ingest import LoadedExports
 from loanlens.sources.storage import output_folder
@@ -31,8 +30,7 @@ def stream_ingest_loan_files(
 
     def load(batch: DataFrame, number: int) -> None:
         lines = batch if "byte_offset" in batch.columns else with_byte_offsets(batch)
-        accepted = tables.accepted.commit(line_operators.accepted_records(lines), number)
-        rejected = tables.quarantine.commit(line_operators.rejected_lines(lines), number)
+        accepted, rejected = tables.accept(lines, number), tables.reject(lines, number)
 
         new_loans = accepted.select("file_id", "loan_id").distinct()
         if number > 0:

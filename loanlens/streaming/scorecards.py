@@ -1,6 +1,6 @@
 """Watching the outside scorecards while their scores and the outcomes arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import is_binary
@@ -71,8 +71,13 @@ def stream_default_warnings(
         for table, own in ((reports, "delivery_id"), (scores, "scorecard")):
             arrived = batch.where(F.col(own).isNotNull()).select(*table.schema.names)
             table.commit(arrived.distinct(), number)
-        touched = restrict(reports.read_all(), batch.select("loan_id"))
-        history = restrict(scores.read_all(), touched.select("loan_id"))
+        # The batch can only affect defaults from its earliest time on.
+        earliest = batch.agg(F.min(F.coalesce("changed_at", "scored_at")).cast("string")).first()[0]
+        since = F.lit(earliest).cast("timestamp_ntz")
+        recent = reports.read_all().where(F.col("changed_at") >= since)
+        touched = restrict(recent, batch.select("loan_id"))
+        in_reach = scores.read_all().where(since - F.col("scored_at") <= _days(horizon_days))
+        history = restrict(in_reach, touched.select("loan_id"))
         warnings.upsert(last_scores_before(touched.distinct(), history, horizon_days), number)
 
     defaults = read_feed(spark, source, "loan_deliveries", pace).where(
@@ -92,7 +97,7 @@ def last_scores_before(reports: DataFrame, scores: DataFrame, horizon_days: int)
     questions = reports.join(scores.select(*key).distinct(), "loan_id")
     answered = as_of(questions, scores.distinct(), key, "changed_at", "scored_at")
     lead = F.col("changed_at") - F.col("event.scored_at")
-    return answered.where(lead <= F.make_dt_interval(F.lit(horizon_days))).select(
+    return answered.where(lead <= _days(horizon_days)).select(
         "delivery_id",
         "scorecard",
         "loan_id",
@@ -100,3 +105,7 @@ def last_scores_before(reports: DataFrame, scores: DataFrame, horizon_days: int)
         "event.prediction",
         F.extract(F.lit("DAY"), lead).alias("lead_days"),
     )
+
+
+def _days(days: int) -> Column:
+    return F.make_dt_interval(F.lit(days))
