@@ -77,14 +77,12 @@ def frequent_borrowers_approx(spark: SparkSession, source: str) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # With a grouping key, a task without rows sends nothing; Spark cannot send an empty merge.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     # No more accounts than this can reach 0.4% each.
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(250))
-    return (
-        merged.where("n_total > 0")
-        .select(F.inline(leaders).alias("user_id", "n_estimate"), "n_total")
-        .where(F.col("n_estimate") >= cut * F.col("n_total"))
-    )
+    accounts = merged.select(F.inline(leaders).alias("user_id", "n_estimate"), "n_total")
+    return accounts.where(F.col("n_estimate") >= cut * F.col("n_total"))

@@ -68,7 +68,7 @@ class VersionedTable:
         reader = self.spark.read.schema(schema)
         if not versions:
             return reader.parquet().limit(0)
-        return reader.parquet(*map(self.folder, versions), basePath=self.path)
+        return reader.option("basePath", self.path).parquet(*map(self.folder, versions))
 
 
 class KeyedTable:
