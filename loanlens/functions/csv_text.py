@@ -9,9 +9,10 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from loanlens.functions.numbers import ColumnOrName, as_column, is_finite
+from loanlens.functions.sql_text import quoted
 
 # The types that a value can have; each one also holds the values of those before it.
 VALUE_TYPES = ("empty", "int", "bigint", "double", "string")
@@ -52,19 +53,20 @@ def split_values(line: ColumnOrName) -> Column:
     )
 
 
-def typed_value(values: str, position: int, kind: str) -> Column:
-    """One element of the ``split_values`` column ``values`` as type ``kind``; empty is null."""
-    value = f"get(`{values}`, {position})"
-    if kind == "string":
-        return F.expr(f"""nullif(replace({value}, '""', '"'), '')""")
-    return F.expr(f"try_cast(nullif({value}, '') AS {kind})")
+def typed_value(values: str, position: int, field: StructField) -> str:
+    """SQL for one element of the ``split_values`` column ``values`` as a field; empty is null."""
+    value, kind = f"get({quoted(values)}, {position})", field.dataType.simpleString()
+    typed = f"""replace({value}, '""', '"')""" if kind == "string" else f"CAST({value} AS {kind})"
+    return f"IF({value} != '', {typed}, NULL)"
 
 
 def narrowest_type(value: Column) -> Column:
     """The position in ``VALUE_TYPES`` of the first type that holds the value."""
+    # A cast that fails costs an exception, so only the wide one is tried: it rarely does.
+    as_bigint = value.try_cast("bigint")
     whole_number = (
-        F.when(value.try_cast("int").isNotNull(), VALUE_TYPES.index("int"))
-        .when(value.try_cast("bigint").isNotNull(), VALUE_TYPES.index("bigint"))
+        F.when(as_bigint.between(-(2**31), 2**31 - 1), VALUE_TYPES.index("int"))
+        .when(as_bigint.isNotNull(), VALUE_TYPES.index("bigint"))
         .otherwise(VALUE_TYPES.index("double"))
     )
     return (
@@ -96,9 +98,3 @@ def is_ordinary_record(line: ColumnOrName, schema: StructType) -> Column:
     others = [f"(?:{_SHORT_NUMBER[kind]})?+" if kind != "string" else _FIELD for kind in kinds[1:]]
     first = _SHORT_NUMBER.get(kinds[0], r'[^", ][^",]*+')
     return as_column(line).rlike(rf"\A{','.join([first, *others])}\z")
-
-
-def fixed_point(value: ColumnOrName, decimals: int = 6) -> Column:
-    """A double as text with a fixed number of decimals, ties going up; null stays null."""
-    value = as_column(value)
-    return F.when(value.isNotNull(), F.format_string(f"%.{decimals}f", value))

@@ -4,6 +4,7 @@ The numbering is a table that is learned and applied by Spark jobs. Unlike a ``S
 has no need to fit into one process, which matters for columns that collect misspelt labels.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,12 +12,15 @@ from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import joins
 from loanlens.operators.counting import count_by
+from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.operators.ordered import with_rank
 from loanlens.schema import CATEGORIES, MISSING_TEXT
 from loanlens.sources.sinks import write_table
-from loanlens.sources.storage import checkpoint
+
+# A column with no more values than this, none of them longer, is numbered without a join.
+INLINE_VALUES = 200
+_INLINE_VALUE_BYTES = 16 * 1024
 
 _SCHEMA = "column_name string, value string, n bigint, value_index int"
 
@@ -26,7 +30,8 @@ def number_values(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataF
 
     Indexes run from 0 by falling count, ties by value. Null counts as the missing-text marker.
     """
-    cells = rows.select(*columns).fillna(MISSING_TEXT).unpivot([], list(columns), "column_name", "value")
+    filled = rows.select(*columns).fillna(MISSING_TEXT)
+    cells = filled.unpivot([], list(columns), "column_name", "value")
     counts = count_by(cells, "column_name", "value")
     ranked = with_rank(counts, [F.desc("n"), "value"], ["column_name"])
     return ranked.select(*counts.columns, (F.col("rank") - 1).cast("int").alias("value_index"))
@@ -34,23 +39,23 @@ def number_values(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataF
 
 @dataclass(frozen=True)
 class CategoryNumbering:
-    """A stored result of ``number_values`` with what was measured about it."""
+    """A result of ``number_values``, each column's number of values, and the short lists."""
 
     table: DataFrame
     sizes: Mapping[str, int]
-    small: Mapping[str, bool]
+    inline: Mapping[str, Mapping[str, int]]
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> "CategoryNumbering":
         """Learn the numbering from all the rows; labels play no part in it."""
-        return cls._measure(checkpoint(number_values(rows, columns)), columns)
+        return cls._of(number_values(rows, columns), columns)
 
     @classmethod
     def load(
         cls, spark: SparkSession, path: str, columns: Sequence[str] = CATEGORIES
     ) -> "CategoryNumbering":
         """Read a numbering that ``save`` wrote."""
-        return cls._measure(spark.read.schema(_SCHEMA).parquet(path), columns)
+        return cls._of(spark.read.schema(_SCHEMA).parquet(path), columns)
 
     def save(self, path: str) -> None:
         """Write the numbering as a Parquet table."""
@@ -63,26 +68,23 @@ class CategoryNumbering:
         """
         indexed = rows.fillna(MISSING_TEXT, list(self.sizes))
         for name in self.sizes:
-            known = self.table.where(F.col("column_name") == name).select(
-                F.col("value").alias(name), F.col("value_index").alias(f"_{name}_index")
-            )
-            indexed = joins.lookup(indexed, known, [name], small=self.small[name])
-        index = {name: f"coalesce(`_{name}_index`, {size})" for name, size in self.sizes.items()}
-        unseen = " + ".join(f"int(`_{name}_index` IS NULL)" for name in self.sizes)
-        return indexed.selectExpr(
-            *(f"{index[name]} AS `{name}`" if name in index else f"`{name}`" for name in rows.columns),
-            f"{unseen} AS n_unseen",
+            if name not in self.inline:
+                indexed = self._join_index(indexed, name)
+        listed = {
+            f"_{name}": F.try_element_at(F.from_json(F.lit(json.dumps(known)), "map<string,int>"), name)
+            for name, known in self.inline.items()
+        }
+        filled = {name: f"coalesce(`_{name}`, {size}) AS `{name}`" for name, size in self.sizes.items()}
+        unseen = " + ".join(f"int(`_{name}` IS NULL)" for name in self.sizes)
+        return indexed.withColumns(listed).selectExpr(
+            *(filled.get(name, f"`{name}`") for name in rows.columns), f"{unseen} AS n_unseen"
         )
 
     def with_one_hot(self, indexed: DataFrame) -> DataFrame:
         """Add to ``with_indexes`` a sparse ``<column>_onehot`` with one slot per learned value."""
         # Told the sizes, the encoder does not scan the rows for them.
-        sized = indexed.withColumns(
-            {
-                name: F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-                for name, size in self.sizes.items()
-            }
-        )
+        for name, size in self.sizes.items():
+            indexed = indexed.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
         # The slot that "keep" adds for unseen values is the one dropped, so they set no slot.
         encoder = OneHotEncoder(
             inputCols=list(self.sizes),
@@ -90,12 +92,23 @@ class CategoryNumbering:
             handleInvalid="keep",
             dropLast=True,
         )
-        return encoder.fit(sized).transform(sized)
+        return encoder.fit(indexed).transform(indexed)
+
+    def _join_index(self, rows: DataFrame, name: str) -> DataFrame:
+        known = self.table.where(F.col("column_name") == name).select(
+            F.col("value").alias(name), F.col("value_index").alias(f"_{name}")
+        )
+        return lookup(rows, known, [name], small=fits_broadcast(known))
 
     @classmethod
-    def _measure(cls, table: DataFrame, columns: Sequence[str]) -> "CategoryNumbering":
-        summary = table.groupBy("column_name").agg(F.count("*"), joins.bytes_in_memory(table))
-        measured = {name: (size, n_bytes) for name, size, n_bytes in summary.collect()}
-        sizes = {name: measured.get(name, (0, 0))[0] for name in columns}
-        small = {name: measured.get(name, (0, 0))[1] <= joins.BROADCAST_BYTES for name in columns}
-        return cls(table, sizes, small)
+    def _of(cls, table: DataFrame, columns: Sequence[str]) -> "CategoryNumbering":
+        is_listed = (
+            (F.col("value_index") < INLINE_VALUES)
+            & (F.octet_length("value") <= _INLINE_VALUE_BYTES)
+            & F.is_valid_utf8("value")
+        )
+        listed = F.collect_list(F.when(is_listed, F.struct("value", "value_index")))
+        summary = table.groupBy("column_name").agg(F.count("*"), listed).collect()
+        sizes = dict.fromkeys(columns, 0) | {name: size for name, size, _ in summary}
+        inline = {name: dict(values) for name, size, values in summary if len(values) == size}
+        return cls(table, sizes, inline)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import loans as expressions
+from loanlens.functions.sql_text import all_quoted, compilable, finite_or
 from loanlens.models.categories import CategoryNumbering
 from loanlens.schema import (
     CATEGORIES,
@@ -48,8 +49,8 @@ def recodings() -> dict[str, Column]:
 
 def assemble(columns: Sequence[str]) -> Column:
     """Numeric columns as an array of doubles, with the marker for whatever is not finite."""
-    values = (f"IF(abs(double(`{name}`)) < double('inf'), `{name}`, {MISSING_NUMBER}d)" for name in columns)
-    return F.expr(f"array({', '.join(values)})").alias("features", metadata={"names": list(columns)})
+    values = ", ".join(compilable(finite_or(name, f"{MISSING_NUMBER}d") for name in columns))
+    return F.expr(f"array({values})").alias("features", metadata={"names": list(columns)})
 
 
 def with_features(
@@ -60,8 +61,6 @@ def with_features(
     No row is lost and no row affects another. The names of the features are in the metadata of
     their column. ``keep`` sees the records as they came, before anything is recoded.
     """
-    kept = records.select(*keep).columns
-    numeric = numbering.with_indexes(
-        records.select(F.struct(*keep).alias("_kept"), *FEATURES).withColumns(recodings())
-    )
-    return numeric.select(*(F.col("_kept")[name].alias(name) for name in kept), assemble(FEATURES), "n_unseen")
+    sources = records.withColumn("_kept", F.struct(*keep)).selectExpr("_kept", *all_quoted(FEATURES))
+    numeric = numbering.with_indexes(sources.withColumns(recodings()))
+    return numeric.select("_kept.*", assemble(FEATURES), "n_unseen")

@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType
 
 from loanlens.functions.loans import split_bucket
 from loanlens.functions.numbers import is_binary
+from loanlens.functions.sql_text import compilable
 from loanlens.models.categories import CategoryNumbering
 from loanlens.models.features import with_features
 from loanlens.schema import LABEL
@@ -84,7 +85,6 @@ def fit_logistic(
         family="binomial",
         regParam=penalty,
         maxIter=300,
-        tol=1e-8,
         **weighting,
     ).fit(_with_vector(train))
 
@@ -148,13 +148,13 @@ def feature_spread(rows: DataFrame) -> np.ndarray:
 def log_odds(model: LogisticRegressionModel, positions: Sequence[int] | None = None) -> Column:
     """The regression as plain arithmetic on ``features``, or on those at ``positions``.
 
-    This stays in generated code, whereas ``transform`` builds vectors for every row and ships the
-    model's training summary with every task.
+    The model's own ``transform`` would build vectors for every row and ship the summary of its
+    training with every task.
     """
     weights = model.coefficients.toArray().tolist()
     at = range(len(weights)) if positions is None else positions
-    terms = (f" + {weight!r}d * features[{position}]" for position, weight in zip(at, weights))
-    return F.lit(model.intercept) + F.expr("0d" + "".join(terms))
+    terms = (f"{weight!r}d * features[{position}]" for position, weight in zip(at, weights))
+    return F.expr(" + ".join(compilable([f"double('{model.intercept!r}')", *terms])))
 
 
 def probability_of(odds: Column) -> Column:

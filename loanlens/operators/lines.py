@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.functions import csv_text
+from loanlens.functions.sql_text import all_quoted, compilable, named
 from loanlens.schema import LOANS
 
 
@@ -59,11 +60,8 @@ def typed_records(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
     """Replace ``line``, which must be a sound record, by the columns of the schema."""
     kept = [name for name in lines.columns if name != "line"]
     split = lines.select(*kept, csv_text.split_values("line").alias("_values"))
-    typed = [
-        csv_text.typed_value("_values", position, field.dataType.simpleString()).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
-    return split.select(*kept, *typed)
+    typed = (csv_text.typed_value("_values", at, field) for at, field in enumerate(schema))
+    return split.selectExpr(*all_quoted(kept), *named(compilable(typed), schema.names))
 
 
 def accepted_records(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from loanlens.functions.numbers import ratio_or_zero
+from loanlens.functions.sql_text import finite_or, quoted
 from loanlens.sources.frames import local_frame
 from loanlens.sources.storage import checkpoint
 
@@ -73,12 +74,12 @@ def drift(book: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _cell(position: int, field: StructField) -> str:
     """A column as one row of the stack. Whole numbers stay apart, as doubles would merge some."""
-    name = f"`{field.name}`"
+    name = quoted(field.name)
     whole, real, text = "bigint(NULL)", "double(NULL)", "string(NULL)"
     if isinstance(field.dataType, IntegralType):
         whole = f"bigint({name})"
     elif isinstance(field.dataType, NumericType):
-        real = f"IF(abs(double({name})) < double('inf'), double({name}), NULL)"
+        real = finite_or(field.name, "NULL")
     else:
         text = f"string({name})"
     return f"{position}, {whole}, {real}, {text}"

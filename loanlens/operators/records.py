@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import ColumnOrName, as_column
+from loanlens.functions.sql_text import all_quoted
 
 
 def once_per_loan(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -24,7 +25,8 @@ def latest_per_key(
 
     This is an aggregate and not a window, so each task sends on one candidate per key.
     """
-    latest = F.max_by(F.struct(*order, *columns), F.struct(*order)).alias("_latest")
+    row = F.expr(f"struct({', '.join(all_quoted([*order, *columns]))})")
+    latest = F.max_by(row, F.struct(*order)).alias("_latest")
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 

@@ -83,7 +83,7 @@ def merge_loan_deliveries(spark: SparkSession, source: str, output: str | None =
         table.upsert(book.to(table.changes.schema), 0)
     deliveries = read_table(spark, source, "loan_deliveries")
     apply_deliveries(table, deliveries, table.changes.next_version())
-    return table.read().select(*LOAN_COLUMNS, "delivery_id")
+    return table.read().drop("changed_at")
 
 
 def incremental_industry_ranking(

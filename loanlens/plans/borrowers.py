@@ -107,7 +107,7 @@ def borrower_loan_history(spark: SparkSession, source: str) -> DataFrame:
         F.coalesce(F.sum("principal").over(earlier), F.lit(0.0)).alias("earlier_principal"),
         (F.col("month") - F.max("month").over(earlier)).alias("months_since_last"),
     )
-    return dated.select("loan_id", *cell).join(history, cell).select(
+    return dated.select("loan_id", *cell).join(history, cell, "left").select(
         "loan_id", "user_id", "n_earlier", "n_earlier_defaults", "earlier_principal", "months_since_last"
     )
 

@@ -87,7 +87,7 @@ def forest_prediction_reasons(spark: SparkSession, source: str, *, top: int = 3)
         forest = training.fit_forest(train)
     trees = read_trees(spark, forest)
 
-    applications = read_table(spark, source, "loan_applications").select("loan_id", *FEATURES)
+    applications = read_table(spark, source, "loan_applications").drop("user_id", "applied_at")
     encoded = with_features(applications.distinct(), numbering, "loan_id")
     scored = training.with_probability(forest.setLeafCol("leaves"), encoded)
     paths = scored.where(F.col("probability") > training.THRESHOLD).select(

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import loans as expressions
+from loanlens.functions.annuity import monthly_factor
 from loanlens.functions.loans import default_rate, issue_month
 from loanlens.functions.numbers import bucket_start, finite, is_binary, is_finite
-from loanlens.operators.annuity import with_monthly_factor
 from loanlens.operators.counting import count_by
 from loanlens.operators.joins import join_groups
 from loanlens.operators.ordered import SortedSlices
 from loanlens.operators.records import once_per_loan
 from loanlens.schema import LABEL
+from loanlens.sources.storage import checkpoint
 from loanlens.sources.tables import read_loans
 
 _LONGEST_TERM_YEARS = 50
@@ -46,7 +47,7 @@ def tenure_status_shares(spark: SparkSession, source: str) -> DataFrame:
         "tenure_years", ["censor_status", "house_loan_status"], "status_column", "status"
     )
     group = ["status_column", "tenure_years"]
-    counts = count_by(statuses, *group, "status")
+    counts = checkpoint(count_by(statuses, *group, "status"))
     # Two status columns by eleven tenures and null make 24 totals at most.
     totals = F.broadcast(counts.groupBy(*group).agg(F.sum("n").alias("total")))
     shares = join_groups(counts, totals, group)
@@ -150,8 +151,8 @@ def implied_interest_rate(spark: SparkSession, source: str) -> DataFrame:
         _has_term() & F.col("total_loan").between(0.01, 1e12) & F.col("monthly_payment").between(0.01, 1e12)
     )
     loans = once_per_loan(plausible, "total_loan", "monthly_payment", "year_of_loan", "interest")
-    solved = with_monthly_factor(loans, "total_loan", "monthly_payment", 12 * F.col("year_of_loan"))
-    return solved.select(
+    factor = monthly_factor("total_loan", "monthly_payment", 12 * F.col("year_of_loan"))
+    return loans.withColumn("monthly_factor", factor).select(
         "loan_id",
         "monthly_factor",
         (1200 * (F.col("monthly_factor") - 1)).alias("implied_rate"),

@@ -70,7 +70,7 @@ def encode_applications(spark: SparkSession, source: str) -> DataFrame:
     ``n_unseen`` counts its categories with a value that the book does not have.
     """
     numbering = CategoryNumbering.learn(read_loans(spark, source))
-    applications = read_table(spark, source, "loan_applications").select("loan_id", *FEATURES)
+    applications = read_table(spark, source, "loan_applications").drop("user_id", "applied_at")
     return with_features(applications.distinct(), numbering, "loan_id")
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from loanlens.functions.sql_text import quoted
+
 # Standard CSV: a quote inside a field is doubled, and white space is part of the value.
 DIALECT = {
     "encoding": "UTF-8",
@@ -61,7 +63,7 @@ def _has_open_quote(spark: SparkSession, path: str) -> bool:
 
 def _strict_cast(field: StructField) -> str:
     """SQL that fails on a bad value whether or not the session runs in ANSI mode."""
-    text = f"`{field.name}`"
+    text = quoted(field.name)
     # Tools that have no integer type with nulls write 3 as 3.0.
     digits = f"regexp_replace({text}, '[.]0*$', '')" if field.dataType == IntegerType() else text
     kind = field.dataType.simpleString()

@@ -6,9 +6,8 @@ A rerun replaces the earlier output, but no writer takes over a folder that hold
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
-from loanlens.functions.csv_text import fixed_point
+from loanlens.functions.sql_text import compilable, fixed_point, named, quoted
 from loanlens.sources import storage
 from loanlens.sources.csv_files import DIALECT
 
@@ -28,11 +27,11 @@ def write_report(
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = False, decimals: int = 6) -> None:
     """Write UTF-8 CSV with standard quoting, fixed decimals, and null as an empty field."""
-    columns = [
-        fixed_point(name, decimals).alias(name) if kind in ("double", "float") else F.col(name)
+    texts = (
+        fixed_point(name, decimals) if kind == "double" else quoted(name)
         for name, kind in rows.dtypes
-    ]
-    writer = _replacing(rows.select(*columns), path)
+    )
+    writer = _replacing(rows.selectExpr(*named(compilable(texts), rows.columns)), path)
     writer.options(**DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(
         path, header=header, lineSep="\n"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.functions.sql_text import all_quoted
 from loanlens.operators.joins import same_key
 from loanlens.sources import storage
 from loanlens.sources.frames import as_schema
@@ -45,7 +46,7 @@ class VersionedTable:
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Store the rows as a version unless it is there already, and return it as stored."""
         if not self.has(version):
-            writer = rows.select(*self.schema.names).write.mode("overwrite")
+            writer = rows.selectExpr(*all_quoted(self.schema.names)).write.mode("overwrite")
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self.folder(version))
         return self.read_versions([version])
@@ -113,8 +114,8 @@ class KeyedTable:
         if len(recent) > 1:
             # A key has at most one row per version, so these groups are small.
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return untouched.unionByName(changed.select(*base.columns))
+            changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return untouched.unionByName(changed.drop("version", "_age"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs, for a retention policy to clear away."""

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.functions.sql_text import all_quoted
 from loanlens.schema import TABLES
 from loanlens.sources import storage
 from loanlens.sources.csv_files import read_csv
@@ -50,7 +51,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One of the five input tables, with its declared columns and types."""
     table, schema = find_table(spark, source, name), TABLES[name]
     if table.is_parquet:
-        return spark.read.schema(schema).parquet(table.path).select(*schema.names)
+        return spark.read.schema(schema).parquet(table.path).selectExpr(*all_quoted(schema.names))
     if name == "loan_lines":
         return with_byte_offsets(scan_blocks(spark.read, table.path))
     return read_csv(spark, table.path, schema)

@@ -12,7 +12,6 @@ from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versi
 from loanlens.operators.joins import restrict
 from loanlens.plans.book import loan_table
 from loanlens.plans.borrowers import interest_totals
-from loanlens.schema import LOAN_COLUMNS
 from loanlens.sources.storage import output_folder
 from loanlens.sources.stored import KeyedTable, VersionedTable
 from loanlens.streaming.feeds import Pace, read_feed, run_batches
@@ -34,7 +33,7 @@ def stream_merge_loans(
     counts = receipts.read_all().groupBy("loan_id").agg(
         F.count_distinct("delivery_id").alias("n_deliveries")
     )
-    return loans.read().join(counts, "loan_id").select(*LOAN_COLUMNS, "delivery_id", "n_deliveries")
+    return loans.read().join(counts, "loan_id").drop("changed_at")
 
 
 def stream_industry_ranking(

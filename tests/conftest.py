@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from loanlens.models import categories
 from loanlens.operators import joins
 from loanlens.session import build_session
 from tests import made_up
@@ -71,6 +72,7 @@ def settings(spark):
 def as_if_large(settings, monkeypatch):
     """Take the paths meant for large data: many slices, several batches, no broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(categories, "INLINE_VALUES", 5)
     with settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.functions.annuity import monthly_factor
 from loanlens.operators import counting, metrics
-from loanlens.operators.annuity import with_monthly_factor
 from loanlens.operators.correlation import correlation_matrix
 from loanlens.operators.isotonic import isotonic_fit
 from loanlens.operators.joins import fits_broadcast, lookup, restrict
@@ -135,7 +135,8 @@ def test_monthly_factor_is_exact_over_the_whole_range(spark):
     amounts = [0.01, 1.0, 99.99, 400.0, 14400.0, 14400.001, 14399.9, 240000.0, 3e6, 1e9, 1e12]
     cases = list(product(amounts, amounts, [12, 36, 120, 600]))
     loans = local_frame(spark, cases, "principal double, payment double, months int")
-    for principal, payment, months, factor in with_monthly_factor(loans, *loans.columns).collect():
+    solved = loans.select("*", monthly_factor(*loans.columns))
+    for principal, payment, months, factor in solved.collect():
         low, high = (Decimal(factor) * (1 + Decimal(margin)) for margin in ("-1e-12", "1e-12"))
         repaid = [Decimal(payment) * (1 - g**-months) / (g - 1) for g in (low, high)]
         assert repaid[0] > Decimal(principal) > repaid[1], (principal, payment, months)
