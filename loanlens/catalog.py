@@ -28,14 +28,16 @@ _MODULES = (
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts with ``(spark, source)``."""
-    found = {}
-    for module in (import_module(f"loanlens.{name}") for name in _MODULES):
-        for name, value in vars(module).items():
-            is_own = inspect.isfunction(value) and value.__module__ == module.__name__
-            if is_own and not name.startswith("_") and _parameters(value)[:2] == ["spark", "source"]:
-                found[name] = value
-    return found
+    modules = [import_module(f"loanlens.{name}") for name in _MODULES]
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if not name.startswith("_") and _is_job(value) and value.__module__ == module.__name__
+    }
 
 
-def _parameters(function: Callable) -> list[str]:
-    return list(inspect.signature(function).parameters)
+def _is_job(value: object) -> bool:
+    if not inspect.isfunction(value):
+        return False
+    return list(inspect.signature(value).parameters)[:2] == ["spark", "source"]

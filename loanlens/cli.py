@@ -65,10 +65,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "output":
             command.add_argument("output", help="the folder that the job writes to")
         elif name == "pace":
-            command.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
+            command.add_argument("--every", help="keep running, with a batch per interval")
             command.add_argument("--max-files", type=int, help="the most files in one batch")
         elif isinstance(default, tuple):
             (kind,) = get_args(parameter.annotation)
             command.add_argument(flag, type=kind, nargs="+", default=default)
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+            command.add_argument(flag, type=type(default), default=default, help=f"({default})")

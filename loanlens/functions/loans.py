@@ -60,7 +60,7 @@ def issue_month(date: ColumnOrName = "issue_date") -> Column:
 
 
 def first_credit_month(month: ColumnOrName = "earlies_credit_mon") -> Column:
-    """A month like ``Aug-2001`` on the scale of ``issue_month``; null unless both parts are valid."""
+    """A month like ``Aug-2001`` on the scale of ``issue_month``; null unless it is valid."""
     text = as_column(month)
     return _trailing_year(text) * 12 + _leading_month(text) - 1
 

@@ -42,10 +42,10 @@ def finite_or(name: str, otherwise: str) -> str:
 def fixed_point(name: str, decimals: int = 6) -> str:
     """A double column as text with a fixed number of decimals, ties going up; null stays null.
 
-    A decimal prints the same digits as ``format_string`` in less time, but cannot hold every double.
+    A decimal prints the same digits as ``format_string`` in less time, but holds no large value.
     """
-    value = quoted(name)
+    value, kind = quoted(name), f"decimal({13 + decimals}, {decimals})"
     return (
-        f"CASE WHEN abs({value}) < 1e12d THEN string(CAST({value} AS decimal({13 + decimals}, {decimals})))"
+        f"CASE WHEN abs({value}) < 1e12d THEN string(CAST({value} AS {kind}))"
         f" WHEN {value} IS NOT NULL THEN format_string('%.{decimals}f', {value}) END"
     )

@@ -12,6 +12,7 @@ from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.sql_text import named, quoted
 from loanlens.operators.counting import count_by
 from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.operators.ordered import with_rank
@@ -66,18 +67,18 @@ class CategoryNumbering:
 
         A value that was not learned gets the next free index and counts in ``n_unseen``.
         """
-        indexed = rows.fillna(MISSING_TEXT, list(self.sizes))
-        for name in self.sizes:
-            if name not in self.inline:
+        indexed, listed, numbered = rows.fillna(MISSING_TEXT, list(self.sizes)), {}, {}
+        for name, size in self.sizes.items():
+            if name in self.inline:
+                known = F.from_json(F.lit(json.dumps(self.inline[name])), "map<string, int>")
+                listed[f"_{name}"] = F.try_element_at(known, name)
+            else:
                 indexed = self._join_index(indexed, name)
-        listed = {
-            f"_{name}": F.try_element_at(F.from_json(F.lit(json.dumps(known)), "map<string,int>"), name)
-            for name, known in self.inline.items()
-        }
-        filled = {name: f"coalesce(`_{name}`, {size}) AS `{name}`" for name, size in self.sizes.items()}
-        unseen = " + ".join(f"int(`_{name}` IS NULL)" for name in self.sizes)
+            numbered[name] = f"coalesce({quoted(f'_{name}')}, {size})"
+        values = (numbered.get(name, quoted(name)) for name in rows.columns)
+        unseen = " + ".join(f"int({quoted(f'_{name}')} IS NULL)" for name in self.sizes)
         return indexed.withColumns(listed).selectExpr(
-            *(filled.get(name, f"`{name}`") for name in rows.columns), f"{unseen} AS n_unseen"
+            *named(values, rows.columns), f"{unseen} AS n_unseen"
         )
 
     def with_one_hot(self, indexed: DataFrame) -> DataFrame:

@@ -35,16 +35,18 @@ class DefaultModel:
 
     @classmethod
     def stored(cls, spark: SparkSession, source: str, path: str) -> "DefaultModel":
-        """Load the model at ``path``; if there is none, first train it on the loans in ``source``.
-
-        A stored model is never replaced, so that all predictions made with one path agree.
-        """
+        """Load the model at ``path``; if there is none, first train it on ``source``."""
         if not is_complete(spark, f"{path}/numbering"):
             cls.train(read_loans(spark, source)).save(path)
         return cls.load(spark, path)
 
     def save(self, path: str) -> None:
-        """Write the model. The numbering goes last, so that its marker vouches for both parts."""
+        """Write the model. A stored one is never replaced, so all its predictions agree.
+
+        The numbering goes last, so that its marker vouches for both parts.
+        """
+        if is_complete(self.numbering.table.sparkSession, f"{path}/numbering"):
+            raise FileExistsError(f"{path} holds a model already")
         self.regression.write().overwrite().save(f"{path}/regression")
         self.numbering.save(f"{path}/numbering")
 

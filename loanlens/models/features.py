@@ -61,6 +61,7 @@ def with_features(
     No row is lost and no row affects another. The names of the features are in the metadata of
     their column. ``keep`` sees the records as they came, before anything is recoded.
     """
-    sources = records.withColumn("_kept", F.struct(*keep)).selectExpr("_kept", *all_quoted(FEATURES))
-    numeric = numbering.with_indexes(sources.withColumns(recodings()))
+    kept = records.withColumn("_kept", F.struct(*keep))
+    recoded = kept.selectExpr("_kept", *all_quoted(FEATURES)).withColumns(recodings())
+    numeric = numbering.with_indexes(recoded)
     return numeric.select("_kept.*", assemble(FEATURES), "n_unseen")

@@ -24,7 +24,9 @@ def fit_one_hot_logistic(train: DataFrame, numbering: CategoryNumbering) -> Logi
     )
     parts = ["plain", *(f"{name}_onehot" for name in CATEGORIES)]
     assembler = VectorAssembler(inputCols=parts, outputCol="features")
-    return training.fit_logistic(assembler.transform(numbering.with_one_hot(apart)))
+    encoded = assembler.transform(numbering.with_one_hot(apart))
+    # A rare value lies very many standard deviations out, which magnifies any error in the fit.
+    return training.fit_logistic(encoded, tolerance=1e-8)
 
 
 def one_hot_log_odds(model: LogisticRegressionModel, numbering: CategoryNumbering) -> Column:

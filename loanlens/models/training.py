@@ -75,7 +75,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def fit_logistic(
-    train: DataFrame, penalty: float = 0.01, weight: str | None = None
+    train: DataFrame, penalty: float = 0.01, *, weight: str | None = None, tolerance: float = 1e-6
 ) -> LogisticRegressionModel:
     """Logistic regression with an L2 penalty on the standardised coefficients, to convergence."""
     weighting = {"weightCol": weight} if weight else {}
@@ -85,6 +85,7 @@ def fit_logistic(
         family="binomial",
         regParam=penalty,
         maxIter=300,
+        tol=tolerance,
         **weighting,
     ).fit(_with_vector(train))
 
@@ -105,8 +106,9 @@ def fit_balanced_logistic(train: DataFrame, penalty: float = 0.01) -> LogisticRe
         F.expr(f"array({', '.join(varying)})").alias("features"),
         F.when(F.col(LABEL) == 1, 1 / n_defaults).otherwise(1 / n_others).alias("weight"),
     )
-    # MLlib standardises by the unbiased weighted variance; this scales the penalty to the plain one.
-    return fit_logistic(weighted, penalty * (1 - (1 / n_defaults + 1 / n_others) / 4), "weight")
+    # MLlib standardises by the unbiased weighted variance, but the penalty is on the plain one.
+    bias = 1 - (1 / n_defaults + 1 / n_others) / 4
+    return fit_logistic(weighted, penalty * bias, weight="weight")
 
 
 def fit_tree(train: DataFrame, depth: int = 5, bins: int = 32) -> DecisionTreeRegressionModel:
@@ -131,6 +133,9 @@ def fit_forest(
     ).fit(_with_vector(_on_all_cores(train)))
 
 
+FITS = {"tree": fit_tree, "logistic": fit_logistic, "forest": fit_forest}
+
+
 def fit_together(
     spark: SparkSession, fits: Sequence[Callable[[], Model]], at_once: int = 8
 ) -> list[Model]:

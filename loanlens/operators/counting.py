@@ -17,6 +17,15 @@ def count_by(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def count_known(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``count_by`` for a computed value, without the rows where it is null.
+
+    That group is dropped by its count. A filter on the value would have it computed twice.
+    """
+    groups = rows.select(value.alias(name)).groupBy(name)
+    return groups.agg(F.count(name).alias("n")).where("n > 0")
+
+
 def grand_total(counts: DataFrame, column: str = "n") -> Column:
     """A column's sum over a grouped result, as a subquery that shares that result's shuffle."""
     return counts.agg(F.sum(column)).scalar()
@@ -44,7 +53,5 @@ def histogram(rows: DataFrame, amount: ColumnOrName, width: int = 1000) -> DataF
 
     Rows without a usable amount are left out.
     """
-    # Dropping the null bucket by its count keeps the optimizer from computing the amount twice.
-    counts = rows.select(bucket_start(amount, width).alias("lo")).groupBy("lo")
-    filled = counts.agg(F.count("lo").alias("n")).where("n > 0")
-    return filled.select("lo", (F.col("lo") + width).alias("hi"), "n")
+    counts = count_known(rows, bucket_start(amount, width), "lo")
+    return counts.select("lo", (F.col("lo") + width).alias("hi"), "n")

@@ -1,11 +1,12 @@
 """Isotonic regression of a 0/1 label on a score, for many groups of any size.
 
 The fit pools neighbouring scores whose default rates do not rise. The order of pooling does not
-matter, so each sorted slice is pooled where it lies, and only the blocks that remain meet in a
-second pass. Those are few: rates that keep rising need ever more rows to tell them apart, so ``n``
-rows leave on the order of ``n ** (2 / 3)`` blocks at worst and a few dozen as a rule.
+matter, so each sorted slice is pooled where it lies, and then ever longer runs of slices pool the
+blocks that remain. Those are few: rates that keep rising need ever more rows to tell them apart,
+so ``n`` rows leave on the order of ``n ** (2 / 3)`` blocks at worst and a few dozen as a rule.
 """
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -13,48 +14,53 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.ordered import SortedSlices
+from loanlens.operators.ordered import SLICE, SortedSlices
 
 
-def isotonic_fit(points: DataFrame, group: str) -> DataFrame:
+def isotonic_fit(points: DataFrame, group: str, fan_in: int = 64) -> DataFrame:
     """Add ``calibrated`` to rows of ``group``, a distinct ``score``, ``n`` and ``n_defaults``.
 
     It is the non-decreasing function of the score with the least squared error in its group.
+    ``fan_in`` runs of slices are joined into one at each level.
     """
     slices = SortedSlices.of(points, [group], ["score"])
-    blocks = _pool(slices.rows, group)
-    if slices.n_slices > 1:
-        blocks = _pool(blocks.repartition(group), group)
-    starts = blocks.select(group, "score", (F.col("n_defaults") / F.col("n")).alias("rate"))
+    blocks = slices.rows.select(group, F.col(SLICE).alias("run"), "score", "n", "n_defaults")
+    blocks, n_runs = _pool(blocks, group), slices.n_slices
+    while n_runs > 1:
+        longer = blocks.withColumn("run", F.floor(F.col("run") / fan_in))
+        blocks, n_runs = _pool(longer.repartition(group, "run"), group), math.ceil(n_runs / fan_in)
+
     # Rates rise from block to block, so the greatest rate so far is that of the point's own block.
+    starts = blocks.select(group, "score", (F.col("n_defaults") / F.col("n")).alias("rate"))
     marked = replace(slices, rows=slices.rows.join(starts, [group, "score"], "left"))
-    return marked.running_max("rate").select(*points.columns, F.col("rate_so_far").alias("calibrated"))
+    fitted = marked.running_max("rate")
+    return fitted.select(*points.columns, F.col("rate_so_far").alias("calibrated"))
 
 
 def _pool(blocks: DataFrame, group: str) -> DataFrame:
-    """Pool within each partition; a block is known by its lowest score."""
+    """Pool within each group and run; a block is known by its lowest score."""
 
     def pool_batches(batches):
         pooled = None
         for batch in batches:
             pooled = pd.concat([pooled, batch], ignore_index=True)
-            owner = pd.factorize(pooled[group])[0]
+            owner = pooled.groupby([group, "run"], sort=False).ngroup().to_numpy()
             n, defaults = pooled["n"].to_numpy(), pooled["n_defaults"].to_numpy()
             first = np.arange(len(pooled))
             while True:
-                rate, groups = defaults / n, owner[first]
-                rises = (rate[1:] > rate[:-1]) | (groups[1:] != groups[:-1])
-                if rises.all():
+                rate, owners = defaults / n, owner[first]
+                stands_apart = (rate[1:] > rate[:-1]) | (owners[1:] != owners[:-1])
+                if stands_apart.all():
                     break
-                starts = np.flatnonzero(np.append(True, rises))
+                starts = np.flatnonzero(np.append(True, stands_apart))
                 n, defaults = np.add.reduceat(n, starts), np.add.reduceat(defaults, starts)
                 first = first[starts]
             pooled = pooled.iloc[first].assign(n=n, n_defaults=defaults)
+            # The last owner's blocks may yet pool with those of the next batch.
             still_open = owner[first] == owner[-1]
             yield pooled[~still_open]
             pooled = pooled[still_open]
         if pooled is not None:
             yield pooled
 
-    ordered = blocks.select(group, "score", "n", "n_defaults").sortWithinPartitions(group, "score")
-    return ordered.mapInPandas(pool_batches, ordered.schema)
+    return blocks.sortWithinPartitions(group, "score").mapInPandas(pool_batches, blocks.schema)

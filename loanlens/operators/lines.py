@@ -11,11 +11,6 @@ from loanlens.functions.sql_text import all_quoted, compilable, named
 from loanlens.schema import LOANS
 
 
-def drop_first_lines(lines: DataFrame) -> DataFrame:
-    """Drop the line with which each file starts, whatever it holds."""
-    return lines.where(F.col("byte_offset") != 0)
-
-
 def drop_headers(lines: DataFrame, first_name: str = "loan_id", separator: str = ",") -> DataFrame:
     """Drop header lines wherever they stand, as they do in files that were joined together."""
     return lines.where(~csv_text.is_header("line", first_name, separator))
@@ -28,7 +23,10 @@ def pick_fields(lines: DataFrame, positions: Mapping[str, int], separator: str =
     """
     kept = [name for name in lines.columns if name != "line"]
     split = lines.select(*kept, csv_text.split_plainly("line", separator).alias("_fields"))
-    picked = [F.nullif(F.get("_fields", at), F.lit("")).alias(name) for name, at in positions.items()]
+    picked = (
+        F.nullif(F.get("_fields", position), F.lit("")).alias(name)
+        for name, position in positions.items()
+    )
     return split.select(*kept, F.size("_fields").alias("n_fields"), *picked)
 
 

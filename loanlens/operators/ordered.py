@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.joins import join_groups
 from loanlens.sources.storage import checkpoint
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,12 @@ class SortedSlices:
         The edges come from a sample, so the slices are checkpointed: every later read, also one
         that follows the loss of an executor, then sees the same ones.
         """
-        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+        sliced = rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
         stored = checkpoint(sliced)
         return cls(stored, group, order, stored.rdd.getNumPartitions())
 
     def running_totals(self, *columns: str) -> DataFrame:
-        """Add ``<column>_so_far``, up to and including the row, and the group's ``<column>_total``."""
+        """Add ``<column>_so_far``, which includes the row, and the group's ``<column>_total``."""
         added = []
         for name in columns:
             so_far = F.sum(name).over(self._so_far()) + F.coalesce(f"_earlier_{name}", F.lit(0))
@@ -56,10 +56,10 @@ class SortedSlices:
         return rows.select(*self._columns(), so_far.alias(f"{column}_so_far"))
 
     def _columns(self) -> list[str]:
-        return [name for name in self.rows.columns if name != _SLICE]
+        return [name for name in self.rows.columns if name != SLICE]
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, _SLICE)
+        return Window.partitionBy(*self.group, SLICE)
 
     def _so_far(self) -> WindowSpec:
         return self._in_slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
@@ -75,10 +75,10 @@ class SortedSlices:
                 *(value.alias(f"_earlier_{name}") for name, value in nothing.items()),
                 *(value.alias(f"_whole_{name}") for name, value in nothing.items()),
             )
-        key = [*self.group, _SLICE]
+        key = [*self.group, SLICE]
         per_slice = self.rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name in columns))
         whole = Window.partitionBy(*self.group)
-        earlier = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         spanning = per_slice.select(
             *key,
             *(aggregate(name).over(earlier).alias(f"_earlier_{name}") for name in columns),

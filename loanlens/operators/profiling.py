@@ -34,7 +34,9 @@ def profile(table: DataFrame, identifiers: Collection[str] = ()) -> DataFrame:
         F.stddev_samp(number).alias("stddev"),
         F.max(F.length("text")).alias("max_length"),
     )
-    names = local_frame(table.sparkSession, enumerate(table.columns), "position int, column_name string")
+    names = local_frame(
+        table.sparkSession, enumerate(table.columns), "position int, column_name string"
+    )
     is_measure = ~F.col("column_name").isin(*identifiers)
     return names.join(summary, "position", "left").select(
         "column_name",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.loans import issue_month
 from loanlens.functions.numbers import ColumnOrName, as_column
 from loanlens.functions.sql_text import all_quoted
 
@@ -18,6 +19,12 @@ def once_per_loan(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.select("loan_id", *columns).distinct()
 
 
+def dated_loans(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``once_per_loan`` for the loans with a valid date, with their ``month`` of issue."""
+    loans = once_per_loan(rows, issue_month().alias("month"), *columns)
+    return loans.where(F.col("month").isNotNull())
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

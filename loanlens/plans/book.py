@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.functions.loans import issue_month, month_label
-from loanlens.operators.counting import count_by, rank_counts
+from loanlens.operators.counting import rank_counts
 from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versions_schema
 from loanlens.operators.joins import restrict
 from loanlens.operators.records import first_by_key, once_per_loan
@@ -18,7 +18,9 @@ from loanlens.sources.storage import output_folder
 from loanlens.sources.stored import KeyedTable, VersionedTable
 from loanlens.sources.tables import read_loans, read_table
 
-_RANKING = "rank bigint, industry string, n_before bigint, n_in bigint, n_out bigint, n_after bigint"
+_RANKING = (
+    "rank bigint, industry string, n_before bigint, n_in bigint, n_out bigint, n_after bigint"
+)
 
 
 def loan_preview(spark: SparkSession, source: str, *, n: int = 20) -> DataFrame:
@@ -98,11 +100,11 @@ def incremental_industry_ranking(
     ranking = VersionedTable(spark, f"{output}/ranking", _RANKING)
     schema = versions_schema(["industry"], remember=["industry"])
     delivered = KeyedTable(spark, f"{output}/delivered", schema, ["loan_id"])
-    book = read_loans(spark, source).select("loan_id", "industry")
+    book = once_per_loan(read_loans(spark, source), "industry")
 
     if not ranking.versions():
-        counts = count_by(once_per_loan(book, "industry"), "industry")
-        _commit_ranking(ranking, counts.selectExpr("industry", "n AS n_before", "0L AS n_in", "0L AS n_out"), 0)
+        unmoved = book.selectExpr("industry", "1 AS n_before", "0 AS n_in", "0 AS n_out")
+        _commit_ranking(ranking, unmoved, 0)
 
     # Ranking n + 1 follows from change set n. A run that stopped between the two is caught up here.
     deliveries = read_table(spark, source, "loan_deliveries")
@@ -115,8 +117,13 @@ def incremental_industry_ranking(
 
 
 def _moves(changes: DataFrame, book: DataFrame) -> DataFrame:
-    """How some changed loans alter ``n_in`` and ``n_out``: the new version less the one before."""
-    booked = restrict(book, changes.select("loan_id")).distinct()
+    """How some changed loans alter ``n_in`` and ``n_out``.
+
+    A version that lies elsewhere than the book has the loan counts in at its own ``place`` and out
+    at the ``origin``. The new version is added and the one that it replaces is taken back. Both
+    are structs, so that an absent loan differs from one without an industry.
+    """
+    booked = restrict(book, changes.select("loan_id"))
     origins = booked.select("loan_id", F.struct("industry").alias("origin"))
     versions = changes.join(origins, "loan_id", "left").selectExpr(
         "origin", "stack(2, struct(industry), 1, previous, -1) AS (place, sign)"

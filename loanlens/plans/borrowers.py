@@ -7,11 +7,11 @@ within their tasks before they meet, and never gathered in a window or a list.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.loans import interest_owed, issue_month
+from loanlens.functions.loans import interest_owed
 from loanlens.functions.numbers import finite
 from loanlens.operators.counting import grand_total
 from loanlens.operators.joins import join_groups
-from loanlens.operators.records import once_per_loan
+from loanlens.operators.records import dated_loans, once_per_loan
 from loanlens.schema import LABEL
 from loanlens.sources.storage import checkpoint
 from loanlens.sources.tables import read_loans
@@ -48,7 +48,7 @@ def employer_share_by_borrower(spark: SparkSession, source: str) -> DataFrame:
 
 
 def borrower_interest_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Sum each borrower's principal and interest over the loans whose interest can be worked out."""
+    """Sum each borrower's principal and interest over the loans that have a finite interest."""
     terms = ("total_loan", "year_of_loan", "monthly_payment")
     loans = once_per_loan(_with_borrower(spark, source), "user_id", *terms)
     principal = F.sum(F.when(finite(interest_owed()).isNotNull(), F.col("total_loan")))
@@ -61,7 +61,7 @@ def top_borrowers_by_industry(spark: SparkSession, source: str, *, top: int = 10
 
     Amounts are summed as cents, so that ties do not depend on the order of addition.
     """
-    lent = _with_borrower(spark, source).where((F.col("total_loan") > 0) & (F.col("total_loan") < 1e12))
+    lent = _with_borrower(spark, source).where("total_loan > 0 AND total_loan < 1e12")
     cents = F.col("total_loan").cast("decimal(15, 2)").alias("amount")
     loans = once_per_loan(lent, "industry", "user_id", cents)
     borrowers = loans.groupBy("industry", "user_id").agg(
@@ -69,7 +69,8 @@ def top_borrowers_by_industry(spark: SparkSession, source: str, *, top: int = 10
     )
     # Spark applies the limit on the rank within each task too, so only leaders are shuffled.
     largest_first = Window.partitionBy("industry").orderBy(F.desc("amount"), "user_id")
-    leaders = borrowers.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= top)
+    ranked = borrowers.withColumn("rank", F.row_number().over(largest_first))
+    leaders = ranked.where(F.col("rank") <= top)
     totals = loans.groupBy("industry").agg(F.sum("amount").cast("double").alias("total"))
     principal = F.col("amount").cast("double")
     return join_groups(leaders, totals, ["industry"]).select(
@@ -88,18 +89,16 @@ def borrower_loan_history(spark: SparkSession, source: str) -> DataFrame:
     The history is accumulated over a borrower's monthly totals and joined back. The totals are
     salted, so that a pooled account's busiest month does not fall to one task in that join.
     """
-    loans = once_per_loan(
-        _with_borrower(spark, source), "user_id", issue_month().alias("month"), "total_loan", LABEL
-    )
-    salt = F.pmod(F.xxhash64("loan_id"), F.lit(_HISTORY_SALTS))
-    dated = loans.where(F.col("month").isNotNull()).withColumn("salt", salt)
+    loans = dated_loans(_with_borrower(spark, source), "user_id", "total_loan", LABEL)
+    dated = loans.withColumn("salt", F.pmod(F.xxhash64("loan_id"), F.lit(_HISTORY_SALTS)))
     cell = ["user_id", "month", "salt"]
     totals = dated.groupBy(*cell).agg(
         F.count("*").alias("n"),
         F.count_if(F.col(LABEL) == 1).alias("n_defaults"),
         F.sum(finite("total_loan")).alias("principal"),
     )
-    earlier = Window.partitionBy("user_id").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy("user_id").orderBy("month")
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
     history = totals.select(
         *cell,
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_earlier"),
@@ -107,9 +106,9 @@ def borrower_loan_history(spark: SparkSession, source: str) -> DataFrame:
         F.coalesce(F.sum("principal").over(earlier), F.lit(0.0)).alias("earlier_principal"),
         (F.col("month") - F.max("month").over(earlier)).alias("months_since_last"),
     )
-    return dated.select("loan_id", *cell).join(history, cell, "left").select(
-        "loan_id", "user_id", "n_earlier", "n_earlier_defaults", "earlier_principal", "months_since_last"
-    )
+    # As a left join it adds no filter to one side, so both sides share one scan and shuffle.
+    joined = dated.select("loan_id", *cell).join(history, cell, "left")
+    return joined.select("loan_id", "user_id", *history.drop(*cell).columns)
 
 
 def _with_borrower(spark: SparkSession, source: str) -> DataFrame:

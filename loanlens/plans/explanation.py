@@ -104,7 +104,8 @@ def forest_prediction_reasons(spark: SparkSession, source: str, *, top: int = 3)
         F.sum("contribution").alias("contribution"),
     )
     strongest_first = Window.partitionBy("loan_id").orderBy(F.desc("contribution"), "position")
-    ranked = reasons.where("contribution > 0").withColumn("rank", F.row_number().over(strongest_first))
+    raising = reasons.where("contribution > 0")
+    ranked = raising.withColumn("rank", F.row_number().over(strongest_first))
     return ranked.where(F.col("rank") <= top).select(
         "loan_id",
         "probability",

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from loanlens.operators import lines as line_operators
 from loanlens.operators.joins import restrict
 from loanlens.schema import LOAN_COLUMNS, LOAN_LINES, LOANS
-from loanlens.sources.storage import output_folder
+from loanlens.sources.storage import checkpoint, output_folder
 from loanlens.sources.stored import VersionedTable
 from loanlens.sources.tables import read_lines
 
@@ -46,8 +46,13 @@ class LoadedExports:
         Each table is compared with the lines by itself, so a load that stopped between the two is
         completed by the next one.
         """
-        self.accept(_not_in(self.accepted, lines), self.accepted.next_version())
-        self.reject(_not_in(self.quarantine, lines), self.quarantine.next_version())
+        to_accept = to_reject = lines
+        if self.accepted.versions():
+            files = checkpoint(lines.select("file_id").distinct())
+            to_accept = _not_in(self.accepted, lines, files)
+            to_reject = _not_in(self.quarantine, lines, files)
+        self.accept(to_accept, self.accepted.next_version())
+        self.reject(to_reject, self.quarantine.next_version())
 
     def accept(self, lines: DataFrame, version: int) -> DataFrame:
         """Commit the sound lines as typed records, and return those."""
@@ -91,9 +96,7 @@ def positional_field_scan(spark: SparkSession, source: str) -> DataFrame:
     return line_operators.pick_fields(lines, {name: LOAN_COLUMNS.index(name) for name in shown})
 
 
-def _not_in(table: VersionedTable, lines: DataFrame) -> DataFrame:
-    """Lines of files that the table has never seen, the usual case, pass without a shuffle."""
-    if not table.versions():
-        return lines
-    loaded = restrict(table.read_all().select(*_PLACE), lines.select("file_id"))
+def _not_in(table: VersionedTable, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """If the table has seen none of the files, as is usual, the lines are not shuffled."""
+    loaded = restrict(table.read_all().select(*_PLACE), files)
     return lines if loaded.isEmpty() else lines.join(loaded, _PLACE, "left_anti")

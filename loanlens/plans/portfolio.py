@@ -13,7 +13,7 @@ from loanlens.functions.numbers import bucket_start, finite, is_binary, is_finit
 from loanlens.operators.counting import count_by
 from loanlens.operators.joins import join_groups
 from loanlens.operators.ordered import SortedSlices
-from loanlens.operators.records import once_per_loan
+from loanlens.operators.records import dated_loans, once_per_loan
 from loanlens.schema import LABEL
 from loanlens.sources.storage import checkpoint
 from loanlens.sources.tables import read_loans
@@ -21,7 +21,9 @@ from loanlens.sources.tables import read_loans
 _LONGEST_TERM_YEARS = 50
 
 
-def amount_distribution_by_class(spark: SparkSession, source: str, *, width: int = 1000) -> DataFrame:
+def amount_distribution_by_class(
+    spark: SparkSession, source: str, *, width: int = 1000
+) -> DataFrame:
     """Give every risk grade's histogram of amounts, with shares and default rates per band."""
     loans = read_loans(spark, source).withColumn("lo", bucket_start("total_loan", width))
     bands = (
@@ -80,8 +82,7 @@ def issue_month_trend(spark: SparkSession, source: str) -> DataFrame:
 
     Each loan counts once, and loans without a valid month are left out.
     """
-    loans = once_per_loan(read_loans(spark, source), issue_month().alias("month"), "total_loan", LABEL)
-    months = _dated(loans).groupBy("month").agg(
+    months = dated_loans(read_loans(spark, source), "total_loan", LABEL).groupBy("month").agg(
         F.count("*").alias("n_loans"),
         F.coalesce(F.sum(finite("total_loan")), F.lit(0.0)).alias("principal"),
         F.count_if(F.col(LABEL) == 1).alias("n_defaults"),
@@ -89,16 +90,16 @@ def issue_month_trend(spark: SparkSession, source: str) -> DataFrame:
     )
     # Years have four digits, so this window sees 120,000 rows at the very most.
     in_time = Window.orderBy("month")
-    last_year = in_time.rangeBetween(-11, 0)
+    defaults_12m, labelled_12m = (
+        F.sum(name).over(in_time.rangeBetween(-11, 0)) for name in ("n_defaults", "n_labelled")
+    )
     return months.select(
         expressions.month_label("month").alias("issue_month"),
         "n_loans",
         "principal",
         F.sum("n_loans").over(in_time).alias("cumulative_loans"),
         F.try_divide("n_defaults", "n_labelled").alias("default_rate"),
-        F.try_divide(F.sum("n_defaults").over(last_year), F.sum("n_labelled").over(last_year)).alias(
-            "default_rate_12m"
-        ),
+        F.try_divide(defaults_12m, labelled_12m).alias("default_rate_12m"),
     )
 
 
@@ -125,8 +126,8 @@ def monthly_instalments_due(spark: SparkSession, source: str) -> DataFrame:
     payable = read_loans(spark, source).where(
         _has_term() & is_finite("monthly_payment") & (F.col("monthly_payment") > 0)
     )
-    loans = once_per_loan(payable, "class", issue_month().alias("month"), "year_of_loan", "monthly_payment")
-    cohorts = _dated(loans).groupBy("class", "month", "year_of_loan").agg(
+    loans = dated_loans(payable, "class", "year_of_loan", "monthly_payment")
+    cohorts = loans.groupBy("class", "month", "year_of_loan").agg(
         F.count("*").alias("n_loans"), F.sum("monthly_payment").alias("amount")
     )
     schedule = F.sequence(F.col("month") + 1, F.col("month") + 12 * F.col("year_of_loan"))
@@ -147,9 +148,8 @@ def implied_interest_rate(spark: SparkSession, source: str) -> DataFrame:
     The rate is negative if the instalments do not repay the loan. Loans without a plausible term,
     principal and instalment are left out.
     """
-    plausible = read_loans(spark, source).where(
-        _has_term() & F.col("total_loan").between(0.01, 1e12) & F.col("monthly_payment").between(0.01, 1e12)
-    )
+    in_range = [F.col(name).between(0.01, 1e12) for name in ("total_loan", "monthly_payment")]
+    plausible = read_loans(spark, source).where(_has_term() & in_range[0] & in_range[1])
     loans = once_per_loan(plausible, "total_loan", "monthly_payment", "year_of_loan", "interest")
     factor = monthly_factor("total_loan", "monthly_payment", 12 * F.col("year_of_loan"))
     return loans.withColumn("monthly_factor", factor).select(
@@ -162,7 +162,3 @@ def implied_interest_rate(spark: SparkSession, source: str) -> DataFrame:
 
 def _has_term() -> Column:
     return F.col("year_of_loan").between(1, _LONGEST_TERM_YEARS)
-
-
-def _dated(loans: DataFrame) -> DataFrame:
-    return loans.where(F.col("month").isNotNull())

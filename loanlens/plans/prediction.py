@@ -65,11 +65,10 @@ def compare_default_models(spark: SparkSession, source: str) -> DataFrame:
     the number of training defaults in the leaf and so favours large leaves over risky ones.
     """
     train, test = training.train_and_test(read_loans(spark, source))
-    fits = {"tree": training.fit_tree, "logistic": training.fit_logistic, "forest": training.fit_forest}
     with training.cached(train):
         n_train = train.count()
-        fitted = training.fit_together(spark, [partial(fit, train) for fit in fits.values()])
-    models = dict(zip(fits, fitted))
+        fits = [partial(fit, train) for fit in training.FITS.values()]
+        models = dict(zip(training.FITS, training.fit_together(spark, fits)))
 
     (nodes,) = read_trees(spark, models["tree"])
     leaf_defaults = F.lit([float(leaf.n_defaults) for leaf in leaves(nodes)])
@@ -81,12 +80,13 @@ def compare_default_models(spark: SparkSession, source: str) -> DataFrame:
     judged = metrics.evaluate(training.with_prediction(scores, "score"), ["ranking"])
 
     # The window gathers the four rows of results.
-    raw_area = F.max(F.when(F.col("ranking") == "tree_raw", F.col("auc"))).over(Window.partitionBy())
+    ranking, auc = F.col("ranking"), F.col("auc")
+    raw_area = F.max(F.when(ranking == "tree_raw", auc)).over(Window.partitionBy())
     return (
-        judged.withColumn("auc_raw", F.when(F.col("ranking") == "tree", raw_area).otherwise(F.col("auc")))
-        .where(F.col("ranking") != "tree_raw")
+        judged.withColumn("auc_raw", F.when(ranking == "tree", raw_area).otherwise(auc))
+        .where(ranking != "tree_raw")
         .select(
-            F.col("ranking").alias("model"),
+            ranking.alias("model"),
             F.lit(n_train).cast("bigint").alias("n_train"),
             (F.col("n_defaults") + F.col("n_others")).alias("n_test"),
             F.col("n_defaults").alias("n_test_defaults"),

@@ -105,7 +105,8 @@ def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
         (names[a], names[b], n, None if np.isnan(matrix[a, b]) else float(matrix[a, b]))
         for a, b in combinations(range(len(names)), 2)
     ]
-    return local_frame(spark, pairs, "feature_a string, feature_b string, n bigint, correlation double")
+    schema = "feature_a string, feature_b string, n bigint, correlation double"
+    return local_frame(spark, pairs, schema)
 
 
 def _labelled_features(spark: SparkSession, source: str) -> DataFrame:

@@ -14,13 +14,20 @@ from loanlens.functions import csv_text
 from loanlens.functions.loans import TENURE_LABELS, interest_owed, tenure_years
 from loanlens.functions.numbers import floor_of_text
 from loanlens.operators import lines as line_operators
-from loanlens.operators.counting import histogram, rank_by_count, rank_counts, row_count, share_by
+from loanlens.operators.counting import (
+    count_known,
+    histogram,
+    rank_by_count,
+    rank_counts,
+    row_count,
+    share_by,
+)
 from loanlens.operators.records import exclude_values
 from loanlens.schema import LOAN_COLUMNS
 from loanlens.sources.frames import local_frame
 from loanlens.sources.sinks import write_csv, write_report
 from loanlens.sources.storage import checkpoint, output_folder, staged
-from loanlens.sources.tables import read_lines, read_loans
+from loanlens.sources.tables import read_bare_lines, read_loans
 
 log = logging.getLogger(__name__)
 
@@ -71,16 +78,17 @@ def loan_distribution(spark: SparkSession, source: str, *, width: int = 1000) ->
     return histogram(read_loans(spark, source), "total_loan", width).orderBy("lo")
 
 
-def industry_ranking_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def industry_ranking_report(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Rank the industries in raw export lines and write lines of ``<industry> <n>``.
 
     This is a first look at exports that have not been loaded: each file's first line is skipped,
     lines are cut at every comma, and a line that is too short to have an industry is left out.
     """
-    lines = line_operators.drop_first_lines(read_lines(spark, source))
+    lines = read_bare_lines(spark, source, skip_first=True)
     industry = F.get(csv_text.split_plainly("line"), LOAN_COLUMNS.index("industry"))
-    counts = lines.groupBy(industry.alias("industry")).agg(F.count(industry).alias("n"))
-    ranking = rank_counts(counts.where("n > 0"), "industry")
+    ranking = rank_counts(count_known(lines, industry, "industry"), "industry")
     report = ranking.withColumn("line", F.concat_ws(" ", "industry", "n"))
     write_report(report, output_folder(spark, output, "industry-ranking"), ["rank"])
     return report
@@ -93,7 +101,7 @@ def loan_distribution_report(
 
     Headers are dropped wherever they stand, and so is a line whose amount is no plain decimal.
     """
-    lines = line_operators.drop_headers(read_lines(spark, source, placed=False))
+    lines = line_operators.drop_headers(read_bare_lines(spark, source))
     amounts = line_operators.pick_fields(lines, {"amount": LOAN_COLUMNS.index("total_loan")})
     bands = histogram(amounts, floor_of_text("amount"), width)
     report = checkpoint(bands.withColumn("line", F.format_string("((%d,%d),%d)", "lo", "hi", "n")))
@@ -138,15 +146,15 @@ def borrower_reports_from_csv(
     """
     output = output_folder(spark, output, "borrower-reports")
     sound = F.when(line_operators.rejection().isNull(), F.col("line")).alias("line")
-    lines = read_lines(spark, source, placed=False).select(sound)
+    lines = read_bare_lines(spark, source).select(sound)
     # A rejected line becomes a record of nulls, so that it can be counted without a second parse.
     records = staged(line_operators.typed_records(lines).select(*_REPORTED_COLUMNS), "records")
     loans = records.where(F.col("loan_id").isNotNull())
 
     n_lines, n_accepted = records.agg(F.count("*"), F.count("loan_id")).first()
     log.info("accepted %d lines and rejected %d", n_accepted, n_lines - n_accepted)
-    counts = [("accepted", n_accepted), ("rejected", n_lines - n_accepted)]
-    write_csv(local_frame(spark, counts, "lines string, n bigint").coalesce(1), f"{output}/line_counts")
+    tally = [("accepted", n_accepted), ("rejected", n_lines - n_accepted)]
+    write_csv(local_frame(spark, tally, "lines string, n bigint"), f"{output}/line_counts")
 
     reports = {
         "employer_share": share_by(loans, "employer_type").select(*_EMPLOYER_FILE),

@@ -6,7 +6,7 @@ rows with a finite score and an outcome of 0 or 1. A cut-off flags every score a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import is_binary, ratio_or_zero
@@ -136,7 +136,8 @@ def scorecard_head_to_head(spark: SparkSession, source: str) -> DataFrame:
     A loan has at most one verdict per scorecard. Loans with the same verdicts are counted together,
     and scorecards are paired only within those few patterns.
     """
-    verdict = F.struct("scorecard", "prediction", (F.col("prediction") == F.col(LABEL)).alias("right"))
+    is_right = (F.col("prediction") == F.col(LABEL)).alias("right")
+    verdict = F.struct("scorecard", "prediction", is_right)
     per_loan = _last_verdicts(spark, source).groupBy("loan_id").agg(
         F.sort_array(F.collect_list(verdict)).alias("verdicts")
     )
@@ -145,7 +146,7 @@ def scorecard_head_to_head(spark: SparkSession, source: str) -> DataFrame:
     later = F.slice("verdicts", F.col("position") + 2, F.size("verdicts"))
     pairs = firsts.select("n", "a", F.explode(later).alias("b"))
 
-    def loans_where(condition: str):
+    def loans_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
 
     return pairs.groupBy(
@@ -174,7 +175,6 @@ def _curve(spark: SparkSession, source: str) -> DataFrame:
 
 def _last_verdicts(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """Each scorecard's latest row on each loan, if usable; an older row does not stand in."""
-    latest = latest_per_key(
-        _scores(spark, source), ["loan_id", "scorecard"], ["scored_at"], ["prediction", LABEL, *columns]
-    )
+    key, details = ["loan_id", "scorecard"], ["prediction", LABEL, *columns]
+    latest = latest_per_key(_scores(spark, source), key, ["scored_at"], details)
     return latest.where(is_binary("prediction") & is_binary(LABEL))

@@ -114,7 +114,8 @@ class KeyedTable:
         if len(recent) > 1:
             # A key has at most one row per version, so these groups are small.
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            aged = changed.withColumn("_age", F.row_number().over(newest_first))
+            changed = aged.where("_age = 1")
         return untouched.unionByName(changed.drop("version", "_age"))
 
     def superseded_folders(self) -> list[str]:

@@ -6,7 +6,8 @@ A job's ``source`` is either
   ``name.csv``, or
 * the table itself: a file, a folder of files or a glob pattern.
 
-Whatever is not Parquet is CSV with a header, or plain text in the case of ``loan_lines``.
+Whatever is not Parquet is CSV with a header, or plain text in the case of ``loan_lines``. A folder
+that is still empty when a stream starts counts as Parquet only if its name ends in ``.parquet``.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from loanlens.functions.sql_text import all_quoted
 from loanlens.schema import TABLES
 from loanlens.sources import storage
 from loanlens.sources.csv_files import read_csv
-from loanlens.sources.text_files import scan_blocks, with_byte_offsets
+from loanlens.sources.text_files import scan_blocks, with_byte_offsets, without_first_lines
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,19 @@ def read_loans(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "loans")
 
 
-def read_lines(spark: SparkSession, source: str, *, placed: bool = True) -> DataFrame:
-    """Raw export lines; those read from text files also have their ``file_path``.
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Raw export lines with their places; those from text files also have their ``file_path``."""
+    return read_table(spark, source, "loan_lines")
 
-    With ``placed=False`` there is only ``line``, which saves a pass over text files.
+
+def read_bare_lines(spark: SparkSession, source: str, *, skip_first: bool = False) -> DataFrame:
+    """Only ``line``, which is much cheaper for text files than working out the places.
+
+    ``skip_first`` drops the line with which each file starts, whatever it holds.
     """
-    if placed:
-        return read_table(spark, source, "loan_lines")
     table = find_table(spark, source, "loan_lines")
     if table.is_parquet:
-        return spark.read.schema("line string").parquet(table.path).select("line")
-    return scan_blocks(spark.read, table.path).select("line")
+        lines = spark.read.schema(TABLES["loan_lines"]).parquet(table.path)
+        return (lines.where("byte_offset != 0") if skip_first else lines).select("line")
+    blocks = scan_blocks(spark.read, table.path)
+    return (without_first_lines(blocks) if skip_first else blocks).select("line")

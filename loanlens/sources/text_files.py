@@ -1,8 +1,12 @@
-"""Reading text files as lines that know their file and their place in it."""
+"""Reading text files as lines that know their file and their place in it.
+
+Spark splits a large file into blocks for its tasks, but does not tell where a line starts. That is
+worked out by counting bytes along each block, so that no line is shuffled.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -27,26 +31,31 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     )
 
 
+def without_first_lines(blocks: DataFrame) -> DataFrame:
+    """The rows of ``scan_blocks`` but for the line with which each file starts, in one pass."""
+    return _count_along(blocks.drop("file_size", "file_path")).where(~_opens_file())
+
+
 def with_byte_offsets(blocks: DataFrame) -> DataFrame:
-    """Turn the rows of ``scan_blocks`` into ``file_id``, ``byte_offset``, ``line`` and ``file_path``.
+    """The rows of ``scan_blocks`` as ``file_id``, ``byte_offset``, ``line`` and ``file_path``.
 
-    Spark splits a large file among tasks but does not tell where a line starts. A first pass adds
-    up the bytes of each block, and a second counts along within it, so no line is shuffled.
+    The lines are checkpointed, because a second scan may cut other blocks if the cluster has grown
+    or shrunk in the meantime.
     """
-    starts = checkpoint(_block_starts(blocks))
-    counted = blocks.select("file_id", "block", "n_bytes", "line").mapInArrow(
-        _count_along(), "file_id bigint, block bigint, within bigint, line string"
-    )
-    is_first = (F.col("block") == 0) & (F.col("within") == 0)
-    offset = F.when(is_first, 0).otherwise(F.col("start") + F.col("within"))
+    counted = checkpoint(_count_along(blocks))
+    starts = checkpoint(_block_starts(counted))
     placed = lookup(counted, starts, ["file_id", "block"], small=fits_broadcast(starts))
+    offset = F.when(_opens_file(), 0).otherwise(F.col("start") + F.col("within"))
     return placed.select("file_id", offset.alias("byte_offset"), "line", "file_path")
 
 
+def _opens_file() -> Column:
+    return (F.col("block") == 0) & (F.col("within") == 0)
+
+
 def _block_starts(blocks: DataFrame) -> DataFrame:
-    sizes = blocks.groupBy("file_id", "file_path", "file_size", "block").agg(
-        F.sum("n_bytes").alias("n_bytes")
-    )
+    """The offset of each block's first line. The window sees one row per block of a file."""
+    sizes = blocks.groupBy("file_id", "file_size", "block").agg(F.sum("n_bytes").alias("n_bytes"))
     in_file = Window.partitionBy("file_id")
     earlier = F.sum("n_bytes").over(in_file.orderBy("block")) - F.col("n_bytes")
     # The reader swallows a byte order mark, which shows only as bytes that no line accounts for.
@@ -54,23 +63,24 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     unaccounted = F.col("file_size") - F.sum("n_bytes").over(in_file)
     has_mark = unaccounted.isin(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES)
     start = earlier + has_mark.cast("int") * _BYTE_ORDER_MARK_BYTES
-    return sizes.select("file_id", "block", start.alias("start"), "file_path")
+    return sizes.select("file_id", "block", start.alias("start"))
 
 
-def _count_along():
-    """The task function is local, so that executors need not have this package installed."""
+def _count_along(blocks: DataFrame) -> DataFrame:
+    """Add ``within``, the bytes of the lines before each line in its block."""
 
     def count_along(batches):
         current, passed = None, 0
         for batch in batches:
-            files, blocks, sizes = (batch.column(i).to_numpy() for i in range(3))
-            changes = np.flatnonzero((files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+            files, starts = batch["file_id"].to_numpy(), batch["block"].to_numpy()
+            sizes = batch["n_bytes"].to_numpy()
+            changes = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
             within = np.cumsum(sizes) - sizes
             for first, end in zip([0, *changes], [*changes, len(sizes)]):
-                if (files[first], blocks[first]) != current:
-                    current, passed = (files[first], blocks[first]), 0
+                if (files[first], starts[first]) != current:
+                    current, passed = (files[first], starts[first]), 0
                 within[first:end] += passed - within[first]
                 passed = within[end - 1] + sizes[end - 1]
-            yield batch.set_column(2, "within", pa.array(within))
+            yield batch.append_column("within", pa.array(within))
 
-    return count_along
+    return blocks.mapInArrow(count_along, blocks.withColumn("within", F.col("n_bytes")).schema)

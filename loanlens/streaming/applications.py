@@ -20,7 +20,7 @@ def stream_daily_amount_distribution(
     width: int = 1000,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep a daily histogram of the amounts applied for; a late application corrects its own day."""
+    """Keep a daily histogram of the amounts applied for, in which late ones correct their day."""
     output = output_folder(spark, output, "daily-amounts")
     schema = "applied_on date, lo bigint, hi bigint, n bigint"
     days = KeyedTable(spark, f"{output}/counts", schema, ["applied_on", "lo"])
@@ -48,7 +48,8 @@ def stream_score_applications(
     predictions = VersionedTable(spark, f"{output}/predictions", schema)
 
     # Scoring comes first, so that four columns are shuffled and remembered instead of 42.
-    scored = model.score(read_feed(spark, source, "loan_applications", pace), "loan_id", _applied_on())
+    feed = read_feed(spark, source, "loan_applications", pace)
+    scored = model.score(feed, "loan_id", _applied_on())
     run_batches(first_sightings(scored, ["loan_id"]), output, pace, predictions.commit)
     return predictions.read_all()
 

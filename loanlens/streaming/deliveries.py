@@ -78,10 +78,13 @@ def stream_borrower_interest(
 
     def update(batch: DataFrame, number: int) -> None:
         changes = apply_deliveries(loans, batch, number)
-        affected = changes.select(F.explode(F.array("user_id", "previous.user_id")).alias("user_id"))
+        owners = F.array("user_id", "previous.user_id")
+        affected = changes.select(F.explode(owners).alias("user_id")).dropna()
+        # Spark moves a broadcast restriction below the sum. One that shuffles stays above it,
+        # where a pooled account is a single row.
+        owed = restrict(loans.read().groupBy("user_id").agg(*interest_totals()), affected)
         # A borrower who lost their last loan needs a row of zeros to replace the stored one.
-        owed = loans.read().groupBy("user_id").agg(*interest_totals())
-        fresh = affected.dropna().distinct().join(restrict(owed, affected), "user_id", "left")
+        fresh = affected.distinct().join(owed, "user_id", "left")
         totals.upsert(fresh.fillna(0, ["n_loans", "n_priced"]), number)
 
     run_batches(_feed(spark, source, pace, columns), output, pace, update)

@@ -33,10 +33,12 @@ def stream_ingest_loan_files(
         accepted, rejected = tables.accept(lines, number), tables.reject(lines, number)
 
         new_loans = accepted.select("file_id", "loan_id").distinct()
-        if number > 0:
+        # Files mostly arrive whole, and then the records of earlier batches are not read at all.
+        continued = restrict(report.read().select("file_id"), accepted.select("file_id"))
+        if not continued.isEmpty():
             earlier = tables.accepted.read_versions(range(number)).select("file_id", "loan_id")
-            known = restrict(earlier, accepted.select("file_id"))
-            new_loans = new_loans.join(known.distinct(), ["file_id", "loan_id"], "left_anti")
+            known = restrict(earlier.distinct(), continued)
+            new_loans = new_loans.join(known, ["file_id", "loan_id"], "left_anti")
         increments = _tally(accepted, rejected, new_loans)
         report.upsert(added_to_stored(increments, report, increments.columns[1:]), number)
 

@@ -38,15 +38,19 @@ def read_feed(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFr
     if storage.is_file(spark, path):
         # A stream wants a folder or a pattern, so a single file is given as a pattern.
         path = re.sub(r"([^/])$", r"[\1]", path)
-    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
     # By default a stream passes over files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(**limit, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if pace.max_files:
+        reader = reader.option("maxFilesPerTrigger", pace.max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
     if table.is_parquet:
         return reader.schema(TABLES[name]).parquet(path)
     if name == "loan_lines":
         return scan_blocks(reader, path)
-    reader = reader.options(**DIALECT, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
-    return reader.schema(TABLES[name]).csv(path)
+    return reader.options(**DIALECT).csv(
+        path, TABLES[name], header=True, enforceSchema=False, multiLine=True, mode="FAILFAST"
+    )
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:

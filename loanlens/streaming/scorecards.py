@@ -18,7 +18,9 @@ _WINDOWS = (
     " precision double, recall double, f1 double, accuracy double"
 )
 _REPORTS = "loan_id bigint, delivery_id bigint, changed_at timestamp_ntz"
-_SCORES = "loan_id bigint, scorecard string, scored_at timestamp_ntz, score double, prediction double"
+_SCORES = (
+    "loan_id bigint, scorecard string, scored_at timestamp_ntz, score double, prediction double"
+)
 _WARNINGS = (
     "delivery_id bigint, scorecard string, loan_id bigint, score double, prediction double,"
     " lead_days int"

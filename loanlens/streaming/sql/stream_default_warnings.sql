@@ -4,7 +4,7 @@ SELECT
     reports.loan_id,
     score,
     prediction,
-    (epoch_us(changed_at) - epoch_us(scored_at)) // 86400000000 AS lead_days
+    ((epoch_us(changed_at) - epoch_us(scored_at)) // 86400000000)::INT AS lead_days
 FROM loan_deliveries AS reports
 JOIN legacy_scores AS scores
     ON scores.loan_id = reports.loan_id

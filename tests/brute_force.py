@@ -75,7 +75,9 @@ class Logistic:
         plain = features.std(axis=0, ddof=1)
         spread = plain if weights is None else np.sqrt(share @ (features - mean) ** 2)
         varies = np.ptp(features, axis=0) > 0
-        design = np.column_stack([(features - mean)[:, varies] / spread[varies], np.ones(len(labels))])
+        design = np.column_stack(
+            [(features - mean)[:, varies] / spread[varies], np.ones(len(labels))]
+        )
         ridge = np.append(np.full(varies.sum(), penalty), 0)
         solution = np.zeros(design.shape[1])
         for _ in range(30):

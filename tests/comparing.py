@@ -22,7 +22,9 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, within: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: pa.Table, within: float = 1e-9
+) -> None:
     """Both must hold the same columns and the same rows, repeats included."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert sorted(actual.column_names) == sorted(expected.column_names)
@@ -34,7 +36,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, within: f
         for table in (actual, expected)
     )
     for row, other in zip(got, wanted):
-        differing = {name: pair for name, *pair in zip(names, row, other) if not _close(*pair, within)}
+        differing = {
+            name: pair for name, *pair in zip(names, row, other) if not _close(*pair, within)
+        }
         assert not differing, f"{differing} in {row}"
 
 

@@ -25,7 +25,9 @@ _ODD_VALUES = {
     "work_type": _LABELS[:7],
     "employer_type": _LABELS,
     "industry": _LABELS,
-    "work_year": [None, "< 1 year", "1 year", "5 years", "6 years", "10+ years", "10+ Years", "n/a"],
+    "work_year": [
+        None, "< 1 year", "1 year", "5 years", "6 years", "10+ years", "10+ Years", "n/a"
+    ],
     "censor_status": [None, 0, 1, 2, -1],
     "house_loan_status": [None, 0, 1],
     "issue_date": [
@@ -113,7 +115,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def odd_values() -> dict:
         values = {name: draw.choice(choices) for name, choices in _ODD_VALUES.items()}
-        return values | {"interest": draw.randrange(500, 2500) / 100, "f0": float(draw.randrange(9))}
+        return values | {
+            "interest": draw.randrange(500, 2500) / 100, "f0": float(draw.randrange(9))
+        }
 
     def with_copies(rows: list[dict]) -> list[dict]:
         rows = rows + draw.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 2)
@@ -121,9 +125,13 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def some_time() -> datetime:
         # Whole days give ties and exact horizons; the microsecond falls just beside them.
-        return START + timedelta(days=draw.randrange(0, 330, 15), microseconds=draw.choice([0, 0, 1]))
+        return START + timedelta(
+            days=draw.randrange(0, 330, 15), microseconds=draw.choice([0, 0, 1])
+        )
 
-    loans = [loan(0, user_id=1), *(loan(number, **odd_values()) for number in range(-5, 400) if number)]
+    loans = [
+        loan(0, user_id=1), *(loan(number, **odd_values()) for number in range(-5, 400) if number)
+    ]
     deliveries = [
         delivery(number, draw.choice([7, 7, draw.randrange(340, 440)]), None, **odd_values())
         | {"changed_at": draw.choice([None, some_time(), some_time(), some_time()])}
@@ -136,7 +144,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     scores = {}
     for _ in range(900):
-        key = (draw.choice([7, draw.randrange(340, 440)]), draw.choice(["fine", "fine", "Coarse", "é"]), some_time())
+        key = (
+            draw.choice([7, draw.randrange(340, 440)]),
+            draw.choice(["fine", "fine", "Coarse", "é"]),
+            some_time(),
+        )
         odd_score = draw.choice([None, NAN, INF, -1.0, 0.0, -0.0, 1.0, 0.3, 0.7, 1.5])
         scores[key] = {
             "score": draw.random() if key[1] == "fine" and draw.random() < 0.8 else odd_score,
@@ -151,10 +163,19 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "loan_deliveries": with_copies(deliveries),
         "loan_applications": with_copies(applications),
         "legacy_scores": with_copies(
-            [dict(zip(("loan_id", "scorecard", "scored_at"), key)) | row for key, row in scores.items()]
+            [
+                dict(zip(("loan_id", "scorecard", "scored_at"), key)) | row
+                for key, row in scores.items()
+            ]
         ),
         "loan_lines": placed(
-            {1: lines[:300], 2: lines[300:] + [HEADER], 3: [HEADER], 4: [""], 5: [csv_line(loan(1))] * 3}
+            {
+                1: lines[:300],
+                2: lines[300:] + [HEADER],
+                3: [HEADER],
+                4: [""],
+                5: [csv_line(loan(1))] * 3,
+            }
         ),
     }
 

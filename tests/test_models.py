@@ -45,13 +45,18 @@ def held_out(predictions):
 
 def test_features_are_named_in_order(spark, small_book):
     assert len(FEATURES) == 39
-    assert (FEATURES[0], FEATURES[4], FEATURES[33], FEATURES[34]) == ("total_loan", "work_year", "f5", "class")
+    assert (FEATURES[0], FEATURES[4], FEATURES[33], FEATURES[34]) == (
+        "total_loan", "work_year", "f5", "class"
+    )
     features = preparation.prepare_features(spark, small_book).schema["features"]
     assert features.metadata["names"] == list(FEATURES)
 
 
 def test_features_from_csv_are_those_from_parquet(spark, tmp_path):
-    loans = [made_up.loan(1, industry="two\nlines"), made_up.loan(2, total_loan=made_up.NAN, work_year=None)]
+    loans = [
+        made_up.loan(1, industry="two\nlines"),
+        made_up.loan(2, total_loan=made_up.NAN, work_year=None),
+    ]
     source = made_up.write_tables(tmp_path / "in", loans=loans)
     book_jobs.csv_round_trip(spark, source, str(tmp_path / "csv"))
     from_csv = preparation.prepare_features(spark, str(tmp_path / "csv"))
@@ -61,7 +66,9 @@ def test_features_from_csv_are_those_from_parquet(spark, tmp_path):
 def test_an_unseen_category_gets_the_next_index_and_no_slot(spark):
     known = local_frame(spark, [("b",), ("a",), ("c",), ("c",), (None,)], "kind string")
     numbering = CategoryNumbering.learn(known, ["kind"])
-    asked = local_frame(spark, [(0, "c"), (1, "-1"), (2, "a"), (3, "b"), (4, "new")], "at int, kind string")
+    asked = local_frame(
+        spark, [(0, "c"), (1, "-1"), (2, "a"), (3, "b"), (4, "new")], "at int, kind string"
+    )
     for row in numbering.with_one_hot(numbering.with_indexes(asked)).collect():
         assert (row.kind, row.n_unseen) == (row.at, int(row.at == 4))
         assert list(row.kind_onehot) == [float(slot == row.at) for slot in range(4)]
@@ -72,9 +79,15 @@ def test_logistic_coefficients_reach_the_minimum(spark, request, source_name):
     source = request.getfixturevalue(source_name)
     train = Labelled.read(source).train
     exact = Logistic.fit(train.features, train.labels)
-    *rows, intercept = explanation.logistic_coefficients(spark, source).orderBy("position").collect()
-    fitted = Logistic(np.array([row.coefficient for row in rows]), intercept.coefficient, exact.spread)
-    excess = fitted.objective(train.features, train.labels) - exact.objective(train.features, train.labels)
+    *rows, intercept = explanation.logistic_coefficients(
+        spark, source
+    ).orderBy("position").collect()
+    fitted = Logistic(
+        np.array([row.coefficient for row in rows]), intercept.coefficient, exact.spread
+    )
+    excess = fitted.objective(train.features, train.labels) - exact.objective(
+        train.features, train.labels
+    )
     assert excess < 1e-7
     assert [row.stddev for row in rows] == pytest.approx(exact.spread)
     assert rows[FEATURES.index("policy_code")].coefficient == 0
@@ -87,36 +100,48 @@ def test_logistic_predictions_are_those_of_the_exact_fit(spark, request, source_
     rows = Labelled.read(source)
     if variant == "one_hot_logistic":
         slots = [column[:, None] == np.unique(column) for column in rows.features[:, 34:].T]
-        rows = Labelled(rows.loan_ids, rows.labels, np.hstack([rows.features[:, :34], *slots]), rows.buckets)
+        rows = Labelled(
+            rows.loan_ids, rows.labels, np.hstack([rows.features[:, :34], *slots]), rows.buckets
+        )
     train, test = rows.train, rows.test
     weights = 1 / np.bincount(train.labels)[train.labels] if variant == "class_weighted" else None
     exact = Logistic.fit(train.features, train.labels, weights=weights)
     predicted = held_out(getattr(prediction, f"{variant}_predictions")(spark, source))
     assert list(predicted["loan_id"]) == list(test.loan_ids)
     assert list(predicted["is_default"]) == list(test.labels)
-    assert list(predicted["probability"]) == pytest.approx(exact.probability(test.features), abs=1e-3)
+    assert list(predicted["probability"]) == pytest.approx(
+        exact.probability(test.features), abs=1e-3
+    )
 
 
 def test_applications_are_scored_by_the_stored_model(spark, small_book, tmp_path):
     train = Labelled.read(small_book).train
-    encoded = run_sql(small_book, f"FROM ({check_sql('encode_applications')}) ORDER BY loan_id").to_pydict()
+    encoded = run_sql(
+        small_book, f"FROM ({check_sql('encode_applications')}) ORDER BY loan_id"
+    ).to_pydict()
     expected = Logistic.fit(train.features, train.labels).probability(np.array(encoded["features"]))
     prediction.score_applications(spark, small_book, str(tmp_path))
     # Without the loans at hand, only the stored model can serve the second run.
-    again = prediction.score_applications(spark, f"{small_book}/loan_applications.parquet", str(tmp_path))
+    again = prediction.score_applications(
+        spark, f"{small_book}/loan_applications.parquet", str(tmp_path)
+    )
     scored = held_out(again)
     assert list(scored["loan_id"]) == encoded["loan_id"]
     assert list(scored["probability"]) == pytest.approx(expected, abs=1e-3)
 
 
-def test_tree_rules_count_their_rows_and_give_the_predictions(spark, book, labelled, tree_predictions):
+def test_tree_rules_count_their_rows_and_give_the_predictions(
+    spark, book, labelled, tree_predictions
+):
     nodes = {row.node_id: row for row in explanation.decision_tree_rules(spark, book).collect()}
 
     def path(features):
         node = nodes[1]
         yield node
         while node.feature is not None:
-            node = nodes[2 * node.node_id + int(features[FEATURES.index(node.feature)] > node.threshold)]
+            node = nodes[
+                2 * node.node_id + int(features[FEATURES.index(node.feature)] > node.threshold)
+            ]
             yield node
 
     reached = defaultdict(list)
@@ -128,7 +153,9 @@ def test_tree_rules_count_their_rows_and_give_the_predictions(spark, book, label
         assert node.n > 0 and node.depth == number.bit_length() - 1 <= 5
         assert node.prediction == float(2 * node.n_defaults > node.n)
     leaves = [list(path(features))[-1] for features in labelled.test.features]
-    assert list(tree_predictions["probability"]) == pytest.approx([leaf.n_defaults / leaf.n for leaf in leaves])
+    assert list(tree_predictions["probability"]) == pytest.approx(
+        [leaf.n_defaults / leaf.n for leaf in leaves]
+    )
 
 
 def test_the_tree_decides_as_a_gini_classifier_does(spark, book, tree_predictions):
@@ -136,10 +163,14 @@ def test_the_tree_decides_as_a_gini_classifier_does(spark, book, tree_prediction
     train, test = (side.withColumn("features", array_to_vector("features")) for side in sides)
     classifier = DecisionTreeClassifier(labelCol="is_default", impurity="gini", seed=training.SEED)
     votes = classifier.fit(train).transform(test).select("loan_id", "prediction")
-    assert sorted(map(tuple, votes.collect())) == list(zip(tree_predictions["loan_id"], tree_predictions["prediction"]))
+    assert sorted(map(tuple, votes.collect())) == list(
+        zip(tree_predictions["loan_id"], tree_predictions["prediction"])
+    )
 
 
-def test_comparison_reports_on_the_same_models(spark, book, labelled, tree_predictions, forest_predictions):
+def test_comparison_reports_on_the_same_models(
+    spark, book, labelled, tree_predictions, forest_predictions
+):
     train, test = labelled.train, labelled.test
     probabilities = {
         "tree": tree_predictions["probability"].to_numpy(),
@@ -150,8 +181,12 @@ def test_comparison_reports_on_the_same_models(spark, book, labelled, tree_predi
     assert set(rows) == set(probabilities)
     for name, row in rows.items():
         flagged = probabilities[name] > 0.5
-        assert (row.n_train, row.n_test, row.n_test_defaults) == (len(train.labels), len(flagged), sum(test.labels))
-        assert (row.tp, row.fp) == (sum(flagged & (test.labels == 1)), sum(flagged & (test.labels == 0)))
+        assert (row.n_train, row.n_test, row.n_test_defaults) == (
+            len(train.labels), len(flagged), sum(test.labels)
+        )
+        assert (row.tp, row.fp) == (
+            sum(flagged & (test.labels == 1)), sum(flagged & (test.labels == 0))
+        )
         assert row.tp + row.tn + row.fp + row.fn == row.n_test
         assert row.auc == pytest.approx(pair_auc(test.labels, probabilities[name]), abs=1e-4)
         assert row.auc >= (0.70 if name == "tree" else 0.75)
@@ -161,7 +196,10 @@ def test_comparison_reports_on_the_same_models(spark, book, labelled, tree_predi
 def test_test_labels_have_no_influence_on_the_forest(spark, small_book, tmp_path):
     test_ids = set(Labelled.read(small_book).test.loan_ids)
     loans = pq.read_table(f"{small_book}/loans.parquet").to_pylist()
-    flipped = [row | {"is_default": 1 - row["is_default"]} if row["loan_id"] in test_ids else row for row in loans]
+    flipped = [
+        row | {"is_default": 1 - row["is_default"]} if row["loan_id"] in test_ids else row
+        for row in loans
+    ]
     first, second = (
         held_out(prediction.forest_predictions(spark, source))
         for source in (small_book, made_up.write_tables(tmp_path, loans=flipped))
@@ -171,7 +209,8 @@ def test_test_labels_have_no_influence_on_the_forest(spark, small_book, tmp_path
 
 def test_the_forest_relies_on_the_feature_that_decides(spark, tmp_path):
     loans = [
-        made_up.loan(at, f1=float(at % 10), f2=float(at % 7), is_default=int(at % 10 > 6)) for at in range(300)
+        made_up.loan(at, f1=float(at % 10), f2=float(at % 7), is_default=int(at % 10 > 6))
+        for at in range(300)
     ]
     rows = explanation.forest_feature_importance(spark, made_up.write_tables(tmp_path, loans=loans))
     ranked = rows.orderBy("rank").collect()
@@ -201,7 +240,9 @@ def test_reasons_name_the_features_that_decide_and_add_up(spark, tmp_path):
 
 
 def test_a_book_with_one_label_predicts_it_and_an_empty_one_is_refused(spark, tmp_path):
-    source = made_up.write_tables(tmp_path / "calm", loans=[made_up.loan(at, f1=float(at)) for at in range(40)])
+    source = made_up.write_tables(
+        tmp_path / "calm", loans=[made_up.loan(at, f1=float(at)) for at in range(40)]
+    )
     for row in prediction.compare_default_models(spark, source).collect():
         assert (row.tn, row.accuracy, row.auc) == (row.n_test, 1.0, None)
     with pytest.raises(ValueError, match="no labelled loans"):
@@ -213,13 +254,19 @@ def test_cross_validation_judges_each_fold_by_the_others(spark, small_book):
     rows = selection.tune_default_models(spark, small_book).collect()
     assert len({(row.model, row.setting, row.fold) for row in rows}) == len(rows) == 28
     for row in rows:
-        fitting, judged = (train.where((train.buckets % 4 == row.fold) == held) for held in (False, True))
+        fitting, judged = (
+            train.where((train.buckets % 4 == row.fold) == held) for held in (False, True)
+        )
         assert (row.n_train, row.n_valid) == (len(fitting.labels), len(judged.labels))
-        assert row.mean_auc == pytest.approx(np.mean([other.auc for other in rows if other[:2] == row[:2]]))
+        assert row.mean_auc == pytest.approx(
+            np.mean([other.auc for other in rows if other[:2] == row[:2]])
+        )
         assert row.is_best == (row.mean_auc == max(other.mean_auc for other in rows))
         if row.model == "logistic":
             exact = Logistic.fit(fitting.features, fitting.labels, row.setting)
-            assert row.auc == pytest.approx(pair_auc(judged.labels, exact.probability(judged.features)), abs=1e-3)
+            assert row.auc == pytest.approx(
+                pair_auc(judged.labels, exact.probability(judged.features)), abs=1e-3
+            )
 
 
 def test_each_year_is_tested_on_a_model_of_the_years_before(spark, odd_book):
@@ -248,4 +295,6 @@ def test_elimination_finds_a_smaller_model_that_ranks_as_well(spark, book, label
     kept = [FEATURES.index(name) for name in chosen.features]
     fitting, test = labelled.train.where(labelled.train.buckets % 4 != 0), labelled.test
     exact = Logistic.fit(fitting.features[:, kept], fitting.labels)
-    assert chosen.test_auc == pytest.approx(pair_auc(test.labels, exact.probability(test.features[:, kept])), abs=1e-4)
+    assert chosen.test_auc == pytest.approx(
+        pair_auc(test.labels, exact.probability(test.features[:, kept])), abs=1e-4
+    )

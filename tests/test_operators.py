@@ -29,7 +29,9 @@ def test_ranking_breaks_ties_by_key_with_null_last(spark, as_if_large):
 
 def test_running_totals_span_slices(spark, as_if_large):
     draw = random.Random(1)
-    rows = [(draw.choice(["hot", "hot", "hot", None, f"g{at % 9}"]), at, at % 7) for at in range(400)]
+    rows = [
+        (draw.choice(["hot", "hot", "hot", None, f"g{at % 9}"]), at, at % 7) for at in range(400)
+    ]
     slices = SortedSlices.of(local_frame(spark, rows, "g string, at int, n int"), ["g"], ["at"])
     assert slices.rows.where("g = 'hot'").select("_slice").distinct().count() >= 3
     for row in slices.running_totals("n").collect():
@@ -44,14 +46,18 @@ def test_as_of_takes_the_latest_event_at_or_before_each_probe(spark, as_if_large
     probes = [(draw.choice([*keys, 4]), draw.randrange(200), number) for number in range(300)]
     found = as_of(
         local_frame(spark, probes, "k int, asked int, number int"),
-        local_frame(spark, [(*key, value) for key, value in events.items()], "k int, at int, v double"),
+        local_frame(
+            spark, [(*key, value) for key, value in events.items()], "k int, at int, v double"
+        ),
         ["k"],
         "asked",
         "at",
     ).collect()
     assert sorted(row.number for row in found) == list(range(300))
     for row in found:
-        before = [(at, value) for (k, at), value in events.items() if k == row.k and at <= row.asked]
+        before = [
+            (at, value) for (k, at), value in events.items() if k == row.k and at <= row.asked
+        ]
         assert (row.event and tuple(row.event)) == max(before, default=None)
 
 
@@ -59,7 +65,9 @@ def test_lookup_gives_the_same_rows_salted_or_broadcast(spark, as_if_large):
     rows = spark.range(0, 300, 1, 20).selectExpr("id", "IF(id % 3 = 0, 0, id % 11) AS k")
     table = spark.range(8).selectExpr("id AS k", "id * 10 AS v")
     assert not fits_broadcast(table)
-    salted, broadcast = (sorted(lookup(rows, table, ["k"], small=small).collect()) for small in (False, True))
+    salted, broadcast = (
+        sorted(lookup(rows, table, ["k"], small=small).collect()) for small in (False, True)
+    )
     assert salted == broadcast and len(salted) == 300
 
 
@@ -75,39 +83,55 @@ def test_first_keys_are_found_behind_a_crowd_of_copies(spark):
 
 
 def test_rates_are_zero_where_undefined_and_accuracy_is_null_without_rows(spark):
-    rows = local_frame(spark, [(1, 0.0), (0, 0.0), (None, 0.0)], "is_default int, prediction double")
+    rows = local_frame(
+        spark, [(1, 0.0), (0, 0.0), (None, 0.0)], "is_default int, prediction double"
+    )
     assert tuple(metrics.binary_metrics(rows).first()) == (3, 0, 1, 0, 1, 0.0, 0.0, 0.0, 1 / 3)
-    assert tuple(metrics.binary_metrics(rows.limit(0)).first()) == (0, 0, 0, 0, 0, 0.0, 0.0, 0.0, None)
+    assert tuple(metrics.binary_metrics(rows.limit(0)).first()) == (
+        0, 0, 0, 0, 0, 0.0, 0.0, 0.0, None
+    )
 
 
 def test_roc_area_without_groups_counts_ties_half(spark, as_if_large):
     draw = random.Random(3)
     rows = [("a", draw.randrange(30) / 10, draw.randrange(2)) for _ in range(300)]
     area = metrics.roc_auc(local_frame(spark, rows, SCORES)).first()
-    assert area.auc == pytest.approx(brute_force.pair_auc([r[2] for r in rows], [r[1] for r in rows]))
+    assert area.auc == pytest.approx(
+        brute_force.pair_auc([r[2] for r in rows], [r[1] for r in rows])
+    )
     assert area.gini == pytest.approx(2 * area.auc - 1)
 
 
 @pytest.mark.parametrize("ranges", [40, 1000])
 def test_binned_roc_area_keeps_its_bound_on_awkward_scores(spark, as_if_large, ranges):
     draw = random.Random(4)
-    rare = [(draw.random(), 0) for _ in range(4000)] + [(1 - draw.random() / 500, 1) for _ in range(9)]
+    rare = [(draw.random(), 0) for _ in range(4000)] + [
+        (1 - draw.random() / 500, 1) for _ in range(9)
+    ]
     cards = {
         "smooth": [(draw.gauss(label, 1), label) for label in draw.choices([0, 1], k=4000)],
-        "narrow": [(0.5 + 1e-9 * draw.gauss(label, 1), label) for label in draw.choices([0, 1], k=3000)],
-        "heavy tie": [(0.5, 1)] * 900 + [(0.5 + draw.gauss(0, 1e-6), 0) for _ in range(900)] + [(9.0, 1)],
+        "narrow": [
+            (0.5 + 1e-9 * draw.gauss(label, 1), label) for label in draw.choices([0, 1], k=3000)
+        ],
+        "heavy tie": [(0.5, 1)] * 900 + [
+            (0.5 + draw.gauss(0, 1e-6), 0) for _ in range(900)
+        ] + [(9.0, 1)],
         "rare": rare,
         "all equal": [(0.2, 0), (0.2, 1)],
         "one label": [(0.1, 0), (0.4, 0)],
     }
     rows = [(card, *row) for card, scored in cards.items() for row in scored]
     frame = local_frame(spark, [*rows, ("unusable", None, 1), ("smooth", float("nan"), 1)], SCORES)
-    areas = {row.card: row for row in metrics.binned_roc_auc(frame, ["card"], ranges=ranges).collect()}
+    areas = {
+        row.card: row for row in metrics.binned_roc_auc(frame, ["card"], ranges=ranges).collect()
+    }
     assert tuple(areas["unusable"])[1:4] == (0, 0, None)
     for card, scored in cards.items():
         scores, labels = zip(*scored)
         assert (areas[card].n_defaults, areas[card].n_others) == (sum(labels), labels.count(0))
-        assert areas[card].auc == pytest.approx(brute_force.pair_auc(labels, scores), abs=1.2 / ranges)
+        assert areas[card].auc == pytest.approx(
+            brute_force.pair_auc(labels, scores), abs=1.2 / ranges
+        )
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -115,19 +139,28 @@ def test_isotonic_fit_is_the_exact_one(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     draw = random.Random(5)
-    noisy = [(n := draw.randint(1, 4), sum(draw.random() < at / 200 for _ in range(n))) for at in range(200)]
+    noisy = [
+        (n := draw.randint(1, 4), sum(draw.random() < at / 200 for _ in range(n)))
+        for at in range(200)
+    ]
     shapes = {
         "noisy": noisy,
         "falling": [(9, 9 - at) for at in range(10)],
         "late collapse": [(60, at) for at in range(60)] + [(5000, 0)],
         "single": [(3, 1)],
     }
-    rows = [(card, at - 20.0, *point) for card, points in shapes.items() for at, point in enumerate(points)]
+    rows = [
+        (card, at - 20.0, *point)
+        for card, points in shapes.items()
+        for at, point in enumerate(points)
+    ]
     points = local_frame(spark, rows, "card string, score double, n bigint, n_defaults bigint")
-    fitted = sorted(isotonic_fit(points, "card").collect())
+    fitted = sorted(isotonic_fit(points, "card", fan_in=2).collect())
     assert len(fitted) == len(rows)
     for card, own in groupby(fitted, lambda row: row.card):
-        assert [row.calibrated for row in own] == pytest.approx(brute_force.isotonic(*zip(*shapes[card])))
+        assert [row.calibrated for row in own] == pytest.approx(
+            brute_force.isotonic(*zip(*shapes[card]))
+        )
 
 
 def test_monthly_factor_is_exact_over_the_whole_range(spark):
@@ -145,10 +178,14 @@ def test_monthly_factor_is_exact_over_the_whole_range(spark):
 def test_correlations_survive_large_offsets_and_spot_constants(spark, as_if_large):
     draw = np.random.default_rng(6)
     base = draw.normal(size=500)
-    values = np.column_stack([base, 1e9 + base + draw.normal(size=500), np.full(500, 0.1), -1e-9 * base])
+    values = np.column_stack(
+        [base, 1e9 + base + draw.normal(size=500), np.full(500, 0.1), -1e-9 * base]
+    )
     rows = local_frame(spark, [(row,) for row in values.tolist()], "v array<double>").repartition(7)
     n, matrix = correlation_matrix(rows, "v", 4)
     varying = [0, 1, 3]
     assert n == 500 and np.isnan(matrix[2]).all()
-    assert matrix[np.ix_(varying, varying)] == pytest.approx(np.corrcoef(values[:, varying].T), abs=1e-7)
+    assert matrix[np.ix_(varying, varying)] == pytest.approx(
+        np.corrcoef(values[:, varying].T), abs=1e-7
+    )
     assert correlation_matrix(rows.where(F.lit(False)), "v", 4)[0] == 0

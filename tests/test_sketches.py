@@ -58,11 +58,15 @@ def test_quantiles_are_within_their_rank_error(spark, source):
 
 def test_distinct_borrowers_are_within_five_percent_at_every_level(spark, source):
     users = defaultdict(list)
-    loans = read_loans(spark, source).select("user_id", "industry", "issue_date").dropna(subset="user_id")
+    loans = read_loans(spark, source).select(
+        "user_id", "industry", "issue_date"
+    ).dropna(subset="user_id")
     for user, industry, date in loans.collect():
         start = (date or "")[:4]
         year = int(start) if len(start) == 4 and start.isascii() and start.isdigit() else None
-        cells = [("industry_year", industry, year), ("industry", industry, None), ("year", None, year)]
+        cells = [
+            ("industry_year", industry, year), ("industry", industry, None), ("year", None, year)
+        ]
         for cell in [*cells, ("all", None, None)]:
             users[cell].append(user)
     estimates = sketches.distinct_borrowers_approx(spark, source).collect()
@@ -73,9 +77,13 @@ def test_distinct_borrowers_are_within_five_percent_at_every_level(spark, source
 
 
 def test_frequent_borrowers_are_all_found_and_no_rare_ones(spark, source):
-    counts = Counter(row[0] for row in read_loans(spark, source).select("user_id").dropna().collect())
+    counts = Counter(
+        row[0] for row in read_loans(spark, source).select("user_id").dropna().collect()
+    )
     total = counts.total()
-    found = {row.user_id: row for row in sketches.frequent_borrowers_approx(spark, source).collect()}
+    found = {
+        row.user_id: row for row in sketches.frequent_borrowers_approx(spark, source).collect()
+    }
     assert {user for user, n in counts.items() if n >= 0.005 * total} <= set(found)
     for user, row in found.items():
         assert counts[user] >= 0.004 * total and row.n_total == total
@@ -84,7 +92,11 @@ def test_frequent_borrowers_are_all_found_and_no_rare_ones(spark, source):
 
 @pytest.mark.parametrize(
     "job",
-    [sketches.amount_quantiles_approx, sketches.distinct_borrowers_approx, sketches.frequent_borrowers_approx],
+    [
+        sketches.amount_quantiles_approx,
+        sketches.distinct_borrowers_approx,
+        sketches.frequent_borrowers_approx,
+    ],
 )
 def test_an_empty_book_gives_no_rows(spark, tmp_path, job):
     assert job(spark, made_up.write_tables(tmp_path, loans=[])).collect() == []

@@ -37,7 +37,9 @@ def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_
         for line in raw.removesuffix(b"\n").split(b"\n"):
             expected.append((name, offset, line.decode().removesuffix("\r").removeprefix("﻿")))
             offset += len(line) + 1
-    with settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
+    with settings(
+        {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    ):
         rows = read_lines(spark, str(tmp_path)).collect()
     assert sorted((Path(r.file_path).name, r.byte_offset, r.line) for r in rows) == sorted(expected)
     assert len({row.file_id for row in rows}) == len(contents)
@@ -45,13 +47,17 @@ def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_
 
 def test_a_field_with_a_hundred_thousand_quotes_is_parsed(spark):
     long_text = 'a",' * 100_000
-    lines = local_frame(spark, [(made_up.csv_line(made_up.loan(1, industry=long_text)),)], "line string")
+    lines = local_frame(
+        spark, [(made_up.csv_line(made_up.loan(1, industry=long_text)),)], "line string"
+    )
     assert line_operators.accepted_records(lines).first().industry == long_text
 
 
 def test_fields_can_be_picked_with_another_separator(spark):
     lines = local_frame(spark, [("id|x",), ('1|"a|b"',), ("2",)], "line string")
-    picked = line_operators.pick_fields(line_operators.drop_headers(lines, "id", "|"), {"x": 1}, "|")
+    picked = line_operators.pick_fields(
+        line_operators.drop_headers(lines, "id", "|"), {"x": 1}, "|"
+    )
     assert list(map(tuple, picked.collect())) == [(3, '"a'), (1, None)]
 
 
@@ -60,7 +66,9 @@ def test_csv_round_trip_keeps_any_text_and_is_stable(spark, tmp_path):
     pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "﻿", "\\N", "null", "x"]
     texts = [*pieces, *("".join(draw.choices(pieces, k=4)) for _ in range(400)), "x" * 50_000]
     loans = [made_up.loan(at, industry=text, work_year=text) for at, text in enumerate(texts)]
-    loans.append(made_up.loan(-1, total_loan=1.7e308, interest=-1e-9, user_id=-(2**63), f0=made_up.INF))
+    loans.append(
+        made_up.loan(-1, total_loan=1.7e308, interest=-1e-9, user_id=-(2**63), f0=made_up.INF)
+    )
     source = made_up.write_tables(tmp_path / "in", loans=loans)
 
     once = book_jobs.csv_round_trip(spark, source, str(tmp_path / "once"))
@@ -92,7 +100,9 @@ def test_the_wrong_table_is_refused(spark, tmp_path):
 
 
 def test_a_report_is_in_order_across_its_part_files(spark, tmp_path, as_if_large):
-    rows = spark.range(500).select((-F.col("id")).alias("key"), F.col("id").cast("string").alias("line"))
+    rows = spark.range(500).select(
+        (-F.col("id")).alias("key"), F.col("id").cast("string").alias("line")
+    )
     write_report(rows, str(tmp_path / "report"), ["key"])
     assert len(list((tmp_path / "report").glob("part-*"))) > 1
     assert written_lines(tmp_path / "report") == [str(number) for number in reversed(range(500))]

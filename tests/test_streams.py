@@ -84,8 +84,12 @@ def test_text_exports_are_picked_up_from_a_folder_however_old(spark, tmp_path):
     os.utime(source / "old.csv", (1e9, 1e9))
     report = stream_ingest_loan_files(spark, str(source), output).drop("file_id")
     assert sorted(map(tuple, report.collect())) == [(2, 1, 1, 1, 0.0), (3, 2, 1, 1, 24000.0)]
-    quarantined = LoadedExports.at(spark, output).quarantine.read_all().select("reason", "byte_offset")
-    assert dict(quarantined.collect()) == {"header": 0, "field_count": len(csv_line(loan(2, total_loan=None))) + 1}
+    quarantined = LoadedExports.at(spark, output).quarantine.read_all().select(
+        "reason", "byte_offset"
+    )
+    assert dict(quarantined.collect()) == {
+        "header": 0, "field_count": len(csv_line(loan(2, total_loan=None))) + 1
+    }
 
 
 def test_applications_are_scored_once_by_the_model_of_the_first_start(spark, odd_book, tmp_path):
@@ -101,5 +105,8 @@ def test_applications_are_scored_once_by_the_model_of_the_first_start(spark, odd
     streamed = stream_score_applications(spark, str(source), output, pace=FILE_BY_FILE)
     in_one_go = score_applications(spark, odd_book).drop("user_id")
     assert_same_rows(streamed.drop("applied_on"), in_one_go.toArrow(), within=1e-6)
-    days = {row["loan_id"]: row["applied_at"] and row["applied_at"].date() for row in tables["loan_applications"]}
+    days = {
+        row["loan_id"]: row["applied_at"] and row["applied_at"].date()
+        for row in tables["loan_applications"]
+    }
     assert dict(streamed.select("loan_id", "applied_on").collect()) == days
