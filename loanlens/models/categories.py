@@ -12,7 +12,7 @@ from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.sql_text import named, quoted
+from loanlens.functions.sql_text import all_quoted, quoted
 from loanlens.operators.counting import count_by
 from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.operators.ordered import with_rank
@@ -67,19 +67,19 @@ class CategoryNumbering:
 
         A value that was not learned gets the next free index and counts in ``n_unseen``.
         """
-        indexed, listed, numbered = rows.fillna(MISSING_TEXT, list(self.sizes)), {}, {}
+        listed, indexes = {}, {}
         for name, size in self.sizes.items():
+            text = F.coalesce(name, F.lit(MISSING_TEXT))
             if name in self.inline:
                 known = F.from_json(F.lit(json.dumps(self.inline[name])), "map<string, int>")
-                listed[f"_{name}"] = F.try_element_at(known, name)
+                listed[name] = F.try_element_at(known, text)
             else:
-                indexed = self._join_index(indexed, name)
-            numbered[name] = f"coalesce({quoted(f'_{name}')}, {size})"
-        values = (numbered.get(name, quoted(name)) for name in rows.columns)
-        unseen = " + ".join(f"int({quoted(f'_{name}')} IS NULL)" for name in self.sizes)
-        return indexed.withColumns(listed).selectExpr(
-            *named(values, rows.columns), f"{unseen} AS n_unseen"
-        )
+                rows = self._join_index(rows.withColumn(name, text), name)
+            indexes[name] = F.coalesce(name, F.lit(size))
+        # Other columns pass under their own names: Spark restates a later filter for every
+        # combination of the aliases that it depends on, which for 39 features never ends.
+        unseen = " + ".join(f"int({quoted(name)} IS NULL)" for name in self.sizes)
+        return rows.withColumns(listed).withColumns({**indexes, "n_unseen": F.expr(unseen)})
 
     def with_one_hot(self, indexed: DataFrame) -> DataFrame:
         """Add to ``with_indexes`` a sparse ``<column>_onehot`` with one slot per learned value."""
@@ -97,9 +97,10 @@ class CategoryNumbering:
 
     def _join_index(self, rows: DataFrame, name: str) -> DataFrame:
         known = self.table.where(F.col("column_name") == name).select(
-            F.col("value").alias(name), F.col("value_index").alias(f"_{name}")
+            F.col("value").alias(name), "value_index"
         )
-        return lookup(rows, known, [name], small=fits_broadcast(known))
+        joined = lookup(rows, known, [name], small=fits_broadcast(known))
+        return joined.withColumn(name, F.col("value_index")).select(*all_quoted(rows.columns))
 
     @classmethod
     def _of(cls, table: DataFrame, columns: Sequence[str]) -> "CategoryNumbering":

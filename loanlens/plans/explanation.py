@@ -90,11 +90,11 @@ def forest_prediction_reasons(spark: SparkSession, source: str, *, top: int = 3)
     applications = read_table(spark, source, "loan_applications").drop("user_id", "applied_at")
     encoded = with_features(applications.distinct(), numbering, "loan_id")
     scored = training.with_probability(forest.setLeafCol("leaves"), encoded)
-    paths = scored.where(F.col("probability") > training.THRESHOLD).select(
-        "loan_id",
-        "probability",
-        "features",
-        F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf"),
+    # A filter would have the forest judge every application twice; null leaves explode to no rows.
+    leaves = vector_to_array("leaves").cast("array<int>")
+    flagged_leaves = F.when(F.col("probability") > training.THRESHOLD, leaves)
+    paths = scored.select(
+        "loan_id", "probability", "features", F.posexplode(flagged_leaves).alias("tree", "leaf")
     )
     # 50 trees of at most 128 leaves, with at most 7 features on the way to each.
     steps = F.broadcast(leaf_contributions(spark, trees))

@@ -27,8 +27,7 @@ def stopping_at(table_name: str, version: int):
             raise RuntimeError("stopped for the test")
         return stored
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped for the test"
-    ):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(VersionedTable, "commit", commit_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield

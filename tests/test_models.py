@@ -45,9 +45,7 @@ def held_out(predictions):
 
 def test_features_are_named_in_order(spark, small_book):
     assert len(FEATURES) == 39
-    assert (FEATURES[0], FEATURES[4], FEATURES[33], FEATURES[34]) == (
-        "total_loan", "work_year", "f5", "class"
-    )
+    assert [FEATURES[at] for at in (0, 4, 33, 34)] == ["total_loan", "work_year", "f5", "class"]
     features = preparation.prepare_features(spark, small_book).schema["features"]
     assert features.metadata["names"] == list(FEATURES)
 
@@ -79,15 +77,12 @@ def test_logistic_coefficients_reach_the_minimum(spark, request, source_name):
     source = request.getfixturevalue(source_name)
     train = Labelled.read(source).train
     exact = Logistic.fit(train.features, train.labels)
-    *rows, intercept = explanation.logistic_coefficients(
-        spark, source
-    ).orderBy("position").collect()
-    fitted = Logistic(
-        np.array([row.coefficient for row in rows]), intercept.coefficient, exact.spread
-    )
-    excess = fitted.objective(train.features, train.labels) - exact.objective(
-        train.features, train.labels
-    )
+    published = explanation.logistic_coefficients(spark, source)
+    *rows, intercept = published.orderBy("position").collect()
+    coefficients = np.array([row.coefficient for row in rows])
+    fitted = Logistic(coefficients, intercept.coefficient, exact.spread)
+    data = (train.features, train.labels)
+    excess = fitted.objective(*data) - exact.objective(*data)
     assert excess < 1e-7
     assert [row.stddev for row in rows] == pytest.approx(exact.spread)
     assert rows[FEATURES.index("policy_code")].coefficient == 0
@@ -100,32 +95,34 @@ def test_logistic_predictions_are_those_of_the_exact_fit(spark, request, source_
     rows = Labelled.read(source)
     if variant == "one_hot_logistic":
         slots = [column[:, None] == np.unique(column) for column in rows.features[:, 34:].T]
-        rows = Labelled(
-            rows.loan_ids, rows.labels, np.hstack([rows.features[:, :34], *slots]), rows.buckets
-        )
+        features = np.hstack([rows.features[:, :34], *slots])
+        rows = Labelled(rows.loan_ids, rows.labels, features, rows.buckets)
     train, test = rows.train, rows.test
     weights = 1 / np.bincount(train.labels)[train.labels] if variant == "class_weighted" else None
     exact = Logistic.fit(train.features, train.labels, weights=weights)
     predicted = held_out(getattr(prediction, f"{variant}_predictions")(spark, source))
     assert list(predicted["loan_id"]) == list(test.loan_ids)
     assert list(predicted["is_default"]) == list(test.labels)
-    assert list(predicted["probability"]) == pytest.approx(
-        exact.probability(test.features), abs=1e-3
-    )
+    expected = exact.probability(test.features)
+    assert list(predicted["probability"]) == pytest.approx(expected, abs=1e-3)
+
+
+def test_predictions_can_be_filtered_and_joined_like_any_table(spark, small_book):
+    predictions = prediction.logistic_predictions(spark, small_book)
+    loans = read_loans(spark, small_book).select("loan_id").distinct()
+    flagged = predictions.where("probability > 0.5").join(loans, "loan_id").orderBy("probability")
+    assert len(flagged.collect()) == sum(held_out(predictions)["prediction"]) > 0
 
 
 def test_applications_are_scored_by_the_stored_model(spark, small_book, tmp_path):
     train = Labelled.read(small_book).train
-    encoded = run_sql(
-        small_book, f"FROM ({check_sql('encode_applications')}) ORDER BY loan_id"
-    ).to_pydict()
+    in_order = f"FROM ({check_sql('encode_applications')}) ORDER BY loan_id"
+    encoded = run_sql(small_book, in_order).to_pydict()
     expected = Logistic.fit(train.features, train.labels).probability(np.array(encoded["features"]))
     prediction.score_applications(spark, small_book, str(tmp_path))
     # Without the loans at hand, only the stored model can serve the second run.
-    again = prediction.score_applications(
-        spark, f"{small_book}/loan_applications.parquet", str(tmp_path)
-    )
-    scored = held_out(again)
+    applications = f"{small_book}/loan_applications.parquet"
+    scored = held_out(prediction.score_applications(spark, applications, str(tmp_path)))
     assert list(scored["loan_id"]) == encoded["loan_id"]
     assert list(scored["probability"]) == pytest.approx(expected, abs=1e-3)
 
@@ -139,9 +136,8 @@ def test_tree_rules_count_their_rows_and_give_the_predictions(
         node = nodes[1]
         yield node
         while node.feature is not None:
-            node = nodes[
-                2 * node.node_id + int(features[FEATURES.index(node.feature)] > node.threshold)
-            ]
+            goes_right = features[FEATURES.index(node.feature)] > node.threshold
+            node = nodes[2 * node.node_id + int(goes_right)]
             yield node
 
     reached = defaultdict(list)
@@ -153,9 +149,8 @@ def test_tree_rules_count_their_rows_and_give_the_predictions(
         assert node.n > 0 and node.depth == number.bit_length() - 1 <= 5
         assert node.prediction == float(2 * node.n_defaults > node.n)
     leaves = [list(path(features))[-1] for features in labelled.test.features]
-    assert list(tree_predictions["probability"]) == pytest.approx(
-        [leaf.n_defaults / leaf.n for leaf in leaves]
-    )
+    shares = [leaf.n_defaults / leaf.n for leaf in leaves]
+    assert list(tree_predictions["probability"]) == pytest.approx(shares)
 
 
 def test_the_tree_decides_as_a_gini_classifier_does(spark, book, tree_predictions):
@@ -163,9 +158,8 @@ def test_the_tree_decides_as_a_gini_classifier_does(spark, book, tree_prediction
     train, test = (side.withColumn("features", array_to_vector("features")) for side in sides)
     classifier = DecisionTreeClassifier(labelCol="is_default", impurity="gini", seed=training.SEED)
     votes = classifier.fit(train).transform(test).select("loan_id", "prediction")
-    assert sorted(map(tuple, votes.collect())) == list(
-        zip(tree_predictions["loan_id"], tree_predictions["prediction"])
-    )
+    ours = zip(tree_predictions["loan_id"], tree_predictions["prediction"])
+    assert sorted(map(tuple, votes.collect())) == list(ours)
 
 
 def test_comparison_reports_on_the_same_models(
@@ -181,12 +175,10 @@ def test_comparison_reports_on_the_same_models(
     assert set(rows) == set(probabilities)
     for name, row in rows.items():
         flagged = probabilities[name] > 0.5
-        assert (row.n_train, row.n_test, row.n_test_defaults) == (
-            len(train.labels), len(flagged), sum(test.labels)
-        )
-        assert (row.tp, row.fp) == (
-            sum(flagged & (test.labels == 1)), sum(flagged & (test.labels == 0))
-        )
+        assert (row.n_train, row.n_test) == (len(train.labels), len(flagged))
+        assert row.n_test_defaults == sum(test.labels)
+        assert row.tp == sum(flagged & (test.labels == 1))
+        assert row.fp == sum(flagged & (test.labels == 0))
         assert row.tp + row.tn + row.fp + row.fn == row.n_test
         assert row.auc == pytest.approx(pair_auc(test.labels, probabilities[name]), abs=1e-4)
         assert row.auc >= (0.70 if name == "tree" else 0.75)
@@ -240,9 +232,8 @@ def test_reasons_name_the_features_that_decide_and_add_up(spark, tmp_path):
 
 
 def test_a_book_with_one_label_predicts_it_and_an_empty_one_is_refused(spark, tmp_path):
-    source = made_up.write_tables(
-        tmp_path / "calm", loans=[made_up.loan(at, f1=float(at)) for at in range(40)]
-    )
+    repaid = [made_up.loan(at, f1=float(at)) for at in range(40)]
+    source = made_up.write_tables(tmp_path / "calm", loans=repaid)
     for row in prediction.compare_default_models(spark, source).collect():
         assert (row.tn, row.accuracy, row.auc) == (row.n_test, 1.0, None)
     with pytest.raises(ValueError, match="no labelled loans"):
@@ -254,24 +245,21 @@ def test_cross_validation_judges_each_fold_by_the_others(spark, small_book):
     rows = selection.tune_default_models(spark, small_book).collect()
     assert len({(row.model, row.setting, row.fold) for row in rows}) == len(rows) == 28
     for row in rows:
-        fitting, judged = (
-            train.where((train.buckets % 4 == row.fold) == held) for held in (False, True)
-        )
+        in_fold = train.buckets % 4 == row.fold
+        fitting, judged = train.where(~in_fold), train.where(in_fold)
         assert (row.n_train, row.n_valid) == (len(fitting.labels), len(judged.labels))
-        assert row.mean_auc == pytest.approx(
-            np.mean([other.auc for other in rows if other[:2] == row[:2]])
-        )
+        areas = [other.auc for other in rows if other[:2] == row[:2]]
+        assert row.mean_auc == pytest.approx(np.mean(areas))
         assert row.is_best == (row.mean_auc == max(other.mean_auc for other in rows))
         if row.model == "logistic":
             exact = Logistic.fit(fitting.features, fitting.labels, row.setting)
-            assert row.auc == pytest.approx(
-                pair_auc(judged.labels, exact.probability(judged.features)), abs=1e-3
-            )
+            expected = pair_auc(judged.labels, exact.probability(judged.features))
+            assert row.auc == pytest.approx(expected, abs=1e-3)
 
 
 def test_each_year_is_tested_on_a_model_of_the_years_before(spark, odd_book):
     rows = Labelled.read(odd_book)
-    sql = "SELECT loan_id, issue_date[1:4]::INT FROM loans WHERE regexp_matches(issue_date, '^[0-9]{4}')"
+    sql = "SELECT loan_id, issue_date[1:4]::INT FROM loans WHERE issue_date[1:4] ~ '[0-9]{4}'"
     year_of = dict(zip(*run_sql(odd_book, sql).to_pydict().values()))
     years = np.array([year_of.get(number, np.nan) for number in rows.loan_ids])
     results = sorted(selection.out_of_time_validation(spark, odd_book).collect())
@@ -295,6 +283,5 @@ def test_elimination_finds_a_smaller_model_that_ranks_as_well(spark, book, label
     kept = [FEATURES.index(name) for name in chosen.features]
     fitting, test = labelled.train.where(labelled.train.buckets % 4 != 0), labelled.test
     exact = Logistic.fit(fitting.features[:, kept], fitting.labels)
-    assert chosen.test_auc == pytest.approx(
-        pair_auc(test.labels, exact.probability(test.features[:, kept])), abs=1e-4
-    )
+    expected = pair_auc(test.labels, exact.probability(test.features[:, kept]))
+    assert chosen.test_auc == pytest.approx(expected, abs=1e-4)

@@ -14,9 +14,16 @@ from tests.made_up import HEADER, csv_line, loan
 
 LOANS = [
     loan(
-        1, user_id=10, industry="北岸", employer_type="a,b", work_year="10+ years", total_loan=999.99
+        1,
+        user_id=10,
+        industry="北岸",
+        employer_type="a,b",
+        work_year="10+ years",
+        total_loan=999.99,
+    ),
+    loan(
+        2, user_id=None, industry="北岸", employer_type=None, work_year="n/a", monthly_payment=None
     ),
-    loan(2, user_id=None, industry="北岸", employer_type=None, work_year="n/a", monthly_payment=None),
     loan(3, user_id=30, industry="south", employer_type=None, work_year="5 years"),
 ]
 
@@ -81,9 +88,8 @@ def test_borrower_reports_write_three_outputs_and_count_rejections(spark, export
         for _ in range(2):
             reports.borrower_reports_from_csv(spark, export, str(tmp_path / "out"))
     assert "accepted 3 lines and rejected 2" in caplog.text
-    assert {
-        folder.name: sorted(written_lines(folder)) for folder in (tmp_path / "out").iterdir()
-    } == {
+    folders = (tmp_path / "out").iterdir()
+    assert {folder.name: sorted(written_lines(folder)) for folder in folders} == {
         "employer_share": ['"a,b",0.333333', ",0.666667"],
         "interest_owed": [",", "10,13400.010000", "30,2400.000000"],
         "long_tenure": [",1,", "10,1,10"],
@@ -97,22 +103,19 @@ def test_ingest_completes_a_stopped_load_and_adds_nothing_twice(spark, odd_book,
     with stopping_at("quarantine", 0):
         ingest.ingest_loan_files(spark, some_lines, output)
     for _ in range(2):
-        assert_matches_sql(
-            ingest.ingest_loan_files(spark, odd_book, output), "ingest_loan_files", odd_book
-        )
+        loaded = ingest.ingest_loan_files(spark, odd_book, output)
+        assert_matches_sql(loaded, "ingest_loan_files", odd_book)
         quarantined = ingest.LoadedExports.at(spark, output).quarantine.read_all()
         assert_matches_sql(quarantined.drop("file_path"), "rejected_line_report", odd_book)
 
 
 def test_ingest_names_the_file_of_a_quarantined_line(spark, export, tmp_path):
+    output = str(tmp_path / "out")
     for _ in range(2):
-        assert ingest.ingest_loan_files(spark, export, str(tmp_path / "out")).count() == 3
-    (header,) = ingest.LoadedExports.at(
-        spark, str(tmp_path / "out")
-    ).quarantine.read_all().collect()
-    assert (Path(header.file_path).name, header.byte_offset, header.reason) == (
-        "export.csv", 0, "header"
-    )
+        assert ingest.ingest_loan_files(spark, export, output).count() == 3
+    (header,) = ingest.LoadedExports.at(spark, output).quarantine.read_all().collect()
+    assert Path(header.file_path).name == "export.csv"
+    assert (header.byte_offset, header.reason) == (0, "header")
 
 
 @pytest.mark.parametrize(
@@ -123,12 +126,9 @@ def test_deliveries_apply_in_any_batches_and_through_a_stop(
     spark, odd_book, tmp_path, job, table, version
 ):
     tables, output = made_up.odd_tables(), str(tmp_path / "out")
+    loans, deliveries = tables["loans"], tables["loan_deliveries"]
     first, second, third = (
-        made_up.write_tables(
-            tmp_path / f"part{at}", loans=tables["loans"], loan_deliveries=tables[
-                "loan_deliveries"
-            ][at::3]
-        )
+        made_up.write_tables(tmp_path / f"part{at}", loans=loans, loan_deliveries=deliveries[at::3])
         for at in range(3)
     )
     assert_matches_sql(job(spark, first, output), job.__name__, first)
@@ -146,11 +146,9 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
     dates = ["2015-07-01", "2015/07/09", "2015-08-01", None]
     before = [loan(at, issue_date=date) for at, date in enumerate(dates)]
     after = [loan(9, issue_date="2015-07-02"), loan(8, issue_date="2015-08-02")]
-    output = tmp_path / "out"
+    source, output = made_up.write_tables(tmp_path / "a", loans=before), tmp_path / "out"
     for _ in range(2):
-        book.monthly_loan_archive(
-            spark, made_up.write_tables(tmp_path / "a", loans=before), str(output)
-        )
+        book.monthly_loan_archive(spark, source, str(output))
     august = sorted((output / "issue_month=2015-08").iterdir())
     reloaded = made_up.write_tables(tmp_path / "b", loans=after)
     summary = book.monthly_loan_archive(spark, reloaded, str(output), months=["2015-07"])
@@ -166,9 +164,8 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
 
 def test_failing_loans_are_quarantined_and_counted(spark, tmp_path):
     loans = [loan(1), loan(2), loan(2), loan(3, user_id=None, total_loan=0.0)]
-    quality.loan_rule_violations(
-        spark, made_up.write_tables(tmp_path, loans=loans), str(tmp_path / "out")
-    )
+    source = made_up.write_tables(tmp_path, loans=loans)
+    quality.loan_rule_violations(spark, source, str(tmp_path / "out"))
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).select("loan_id", "rules")
     assert dict(quarantine.collect()) == {2: ["repeated"], 3: ["missing_user", "bad_amount"]}
     counts = spark.read.parquet(str(tmp_path / "out/loans_per_rule"))

@@ -84,12 +84,9 @@ def test_text_exports_are_picked_up_from_a_folder_however_old(spark, tmp_path):
     os.utime(source / "old.csv", (1e9, 1e9))
     report = stream_ingest_loan_files(spark, str(source), output).drop("file_id")
     assert sorted(map(tuple, report.collect())) == [(2, 1, 1, 1, 0.0), (3, 2, 1, 1, 24000.0)]
-    quarantined = LoadedExports.at(spark, output).quarantine.read_all().select(
-        "reason", "byte_offset"
-    )
-    assert dict(quarantined.collect()) == {
-        "header": 0, "field_count": len(csv_line(loan(2, total_loan=None))) + 1
-    }
+    quarantined = LoadedExports.at(spark, output).quarantine.read_all()
+    offsets = dict(quarantined.select("reason", "byte_offset").collect())
+    assert offsets == {"header": 0, "field_count": len(csv_line(loan(2, total_loan=None))) + 1}
 
 
 def test_applications_are_scored_once_by_the_model_of_the_first_start(spark, odd_book, tmp_path):
