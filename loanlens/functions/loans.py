@@ -110,8 +110,8 @@ def split_bucket(key: ColumnOrName = "loan_id", seed: int = 42) -> Column:
 
 
 def _position_in(names: tuple[str, ...], text: Column) -> Column:
-    listed = F.split(F.lit("|".join(names)), r"\|")
-    return F.nullif(F.array_position(listed, text).cast("int"), F.lit(0))
+    pairs = ", ".join(f"'{name}', {position}" for position, name in enumerate(names, 1))
+    return F.try_element_at(F.expr(f"map({pairs})"), text)
 
 
 def _is_missing(text: Column) -> Column:

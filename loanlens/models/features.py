@@ -4,9 +4,10 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from loanlens.functions import loans as expressions
-from loanlens.functions.sql_text import all_quoted, compilable, finite_or
+from loanlens.functions.sql_text import all_quoted, compilable, finite_or, quoted
 from loanlens.models.categories import CategoryNumbering
 from loanlens.schema import (
     CATEGORIES,
@@ -47,10 +48,18 @@ def recodings() -> dict[str, Column]:
     }
 
 
-def assemble(columns: Sequence[str]) -> Column:
+def assemble(rows: DataFrame, columns: Sequence[str]) -> Column:
     """Numeric columns as an array of doubles, with the marker for whatever is not finite."""
-    values = ", ".join(compilable(finite_or(name, f"{MISSING_NUMBER}d") for name in columns))
-    return F.expr(f"array({values})").alias("features", metadata={"names": list(columns)})
+    schema, marker = rows.schema, f"{MISSING_NUMBER}d"
+    # A whole number is named only once, which lets Spark compute a recoded one in place.
+    values = (
+        f"coalesce(double({quoted(name)}), {marker})"
+        if isinstance(schema[name].dataType, IntegralType)
+        else finite_or(name, marker)
+        for name in columns
+    )
+    packed = F.expr(f"array({', '.join(compilable(values))})")
+    return packed.alias("features", metadata={"names": list(columns)})
 
 
 def with_features(
@@ -64,4 +73,4 @@ def with_features(
     kept = records.withColumn("_kept", F.struct(*keep))
     recoded = kept.selectExpr("_kept", *all_quoted(FEATURES)).withColumns(recodings())
     numeric = numbering.with_indexes(recoded)
-    return numeric.select("_kept.*", assemble(FEATURES), "n_unseen")
+    return numeric.select("_kept.*", assemble(numeric, FEATURES), "n_unseen")
