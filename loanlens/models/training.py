@@ -54,11 +54,11 @@ def with_split(
 def train_and_test(
     loans: DataFrame, numbering: CategoryNumbering | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The loans labelled 0 or 1, divided by ``with_split``: id, bucket, label and ``features``."""
-    labelled = with_split(loans.where(is_binary(LABEL)))
+    """The loans labelled 0 or 1, divided as ``with_split`` does: id, label and ``features``."""
     numbering = numbering or CategoryNumbering.learn(loans)
-    rows = with_features(labelled, numbering, "loan_id", "bucket", LABEL).drop("n_unseen")
-    in_training = F.col("bucket") < TRAIN_PERCENT
+    labelled = loans.where(is_binary(LABEL))
+    rows = with_features(labelled, numbering, "loan_id", LABEL).drop("n_unseen")
+    in_training = split_bucket("loan_id", SEED) < TRAIN_PERCENT
     return rows.where(in_training), rows.where(~in_training)
 
 

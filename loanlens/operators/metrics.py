@@ -96,6 +96,27 @@ def riskiest_first(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return slices.running_totals("n_defaults", "n_others")
 
 
+def equal_bands(curve: DataFrame, group: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """Merge the scores of ``riskiest_first`` into bands of about equal size, numbered from 1.
+
+    Equal scores share a band, so bands can be uneven or absent.
+    """
+    counted = curve.selectExpr(
+        "*",
+        "n_defaults + n_others AS n",
+        "n_defaults_so_far + n_others_so_far AS n_so_far",
+        "n_defaults_total + n_others_total AS n_total",
+    )
+    band = F.expr(f"int(1 + {n_bands} * (n_so_far - n) div n_total)").alias("band")
+    return counted.groupBy(*group, band).agg(
+        F.sum("n").alias("n"),
+        F.sum("n_defaults").alias("n_defaults"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        *(F.max(name).alias(name) for name in ("n_defaults_so_far", "n_defaults_total", "n_total")),
+    )
+
+
 def roc_auc(
     rows: DataFrame,
     group: Sequence[str] = (),

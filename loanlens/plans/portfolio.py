@@ -11,12 +11,13 @@ from loanlens.functions.annuity import monthly_factor
 from loanlens.functions.loans import default_rate, issue_month
 from loanlens.functions.numbers import bucket_start, finite, is_binary, is_finite
 from loanlens.operators.counting import count_by
+from loanlens.operators.deliveries import current_versions
 from loanlens.operators.joins import join_groups
 from loanlens.operators.ordered import SortedSlices
 from loanlens.operators.records import dated_loans, once_per_loan
 from loanlens.schema import LABEL
 from loanlens.sources.storage import checkpoint
-from loanlens.sources.tables import read_loans
+from loanlens.sources.tables import read_loans, read_table
 
 _LONGEST_TERM_YEARS = 50
 
@@ -117,6 +118,25 @@ def credit_age_default_rates(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def grade_migration(spark: SparkSession, source: str) -> DataFrame:
+    """Show how the delivered corrections move the loans of the book between risk grades.
+
+    Each booked loan counts once, by its grade in the book and in its current version; new loans are
+    left out. ``n_corrected`` counts those with a delivery, and ``share`` is of the former grade.
+    """
+    # Both sides are collapsed by the join key alone, so the join needs no shuffle of its own.
+    booked = read_loans(spark, source).select("loan_id", F.col("class").alias("class_before"))
+    delivered = current_versions(read_table(spark, source, "loan_deliveries"), ["class"])
+    loans = booked.dropDuplicates(["loan_id"]).join(delivered, "loan_id", "left")
+    after = F.when(F.isnull("delivery_id"), F.col("class_before")).otherwise(F.col("class"))
+    moves = loans.groupBy("class_before", after.alias("class_after")).agg(
+        F.count("*").alias("n_loans"), F.count("delivery_id").alias("n_corrected")
+    )
+    totalled = SortedSlices.of(moves, ["class_before"], ["class_after"]).running_totals("n_loans")
+    share = F.col("n_loans") / F.col("n_loans_total")
+    return totalled.select(*moves.columns, share.alias("share"))
+
+
 def monthly_instalments_due(spark: SparkSession, source: str) -> DataFrame:
     """Spread the scheduled instalments over calendar months, per risk grade.
 

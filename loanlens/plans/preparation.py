@@ -11,8 +11,8 @@ from loanlens.functions.numbers import is_binary
 from loanlens.models.categories import CategoryNumbering, number_values
 from loanlens.models.features import FEATURES, fill_missing, recodings, with_features
 from loanlens.models.training import with_split
+from loanlens.operators import metrics
 from loanlens.operators.correlation import correlation_matrix
-from loanlens.operators.metrics import roc_auc
 from loanlens.schema import CATEGORIES, LABEL, MISSING_NUMBER
 from loanlens.sources.frames import local_frame
 from loanlens.sources.tables import read_loans, read_table
@@ -76,10 +76,7 @@ def encode_applications(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_auc_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank the features by how far each one's own ROC area lies from that of a coin toss."""
-    cells = _labelled_features(spark, source).select(
-        LABEL, F.posexplode("features").alias("position", "score")
-    )
-    areas = roc_auc(cells, ["position"], also={"n_distinct": F.lit(1)})
+    areas = metrics.roc_auc(_cells(spark, source), ["position"], also={"n_distinct": F.lit(1)})
     names = local_frame(spark, zip(FEATURES, range(len(FEATURES))), "feature string, position int")
     # The window is over the 39 features.
     best_first = Window.orderBy(F.abs("gini").desc(), "position")
@@ -92,6 +89,36 @@ def feature_auc_ranking(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def feature_information_value(spark: SparkSession, source: str, *, bands: int = 10) -> DataFrame:
+    """Cut every feature into bands of about equal size and show the risk in each, highest first.
+
+    ``weight_of_evidence`` is the logarithm of a band's share of all defaults over its share of all
+    other loans, with half a loan added to each count to keep it finite. A feature's
+    ``information_value`` sums that up; unlike its ROC area it also sees risk that rises and falls.
+    """
+    counts = metrics.count_per_score(_cells(spark, source), ["position"])
+    banded = metrics.equal_bands(metrics.riskiest_first(counts, ["position"]), ["position"], bands)
+    # The windows are over the bands of one feature.
+    own_bands = Window.partitionBy("position")
+    defaults, others = F.col("n_defaults") + 0.5, F.col("n") - F.col("n_defaults") + 0.5
+    of_defaults, of_others = (n / F.sum(n).over(own_bands) for n in (defaults, others))
+    weighed = banded.withColumns(
+        {"weight_of_evidence": F.log(of_defaults / of_others), "lead": of_defaults - of_others}
+    )
+    information = F.sum(F.col("lead") * F.col("weight_of_evidence")).over(own_bands)
+    return weighed.select(
+        F.get(F.lit(list(FEATURES)), F.col("position")).alias("feature"),
+        "position",
+        "band",
+        F.col("min_score").alias("min_value"),
+        F.col("max_score").alias("max_value"),
+        "n",
+        "n_defaults",
+        "weight_of_evidence",
+        information.alias("information_value"),
+    )
+
+
 def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Give Pearson's correlation of every two features, and of each feature with the label.
 
@@ -109,6 +136,12 @@ def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
     return local_frame(spark, pairs, schema)
 
 
+def _cells(spark: SparkSession, source: str) -> DataFrame:
+    """One row per labelled loan and feature, with the feature's value as its ``score``."""
+    rows = _labelled_features(spark, source)
+    return rows.select(LABEL, F.posexplode("features").alias("position", "score"))
+
+
 def _labelled_features(spark: SparkSession, source: str) -> DataFrame:
     loans = read_loans(spark, source)
     return with_features(loans.where(is_binary(LABEL)), CategoryNumbering.learn(loans), LABEL)

@@ -75,23 +75,39 @@ def score_decile_lift(spark: SparkSession, source: str) -> DataFrame:
 
     Equal scores share a decile, so deciles can be uneven or absent.
     """
-    curve = _curve(spark, source).selectExpr(
-        "*",
-        "n_defaults + n_others AS n",
-        "n_defaults_so_far + n_others_so_far AS n_so_far",
-        "n_defaults_total + n_others_total AS n_total",
+    overall_rate = F.col("n_defaults_total") / F.col("n_total")
+    return metrics.equal_bands(_curve(spark, source), _CARD).select(
+        "scorecard",
+        F.col("band").alias("decile"),
+        "n",
+        "n_defaults",
+        "min_score",
+        "max_score",
+        F.try_divide(F.col("n_defaults") / F.col("n"), overall_rate).alias("lift"),
+        F.try_divide("n_defaults_so_far", "n_defaults_total").alias("captured"),
     )
-    decile = F.expr("int(1 + 10 * (n_so_far - n) div n_total)").alias("decile")
-    n, n_defaults = F.sum("n"), F.sum("n_defaults")
-    all_defaults = F.max("n_defaults_total")
-    return curve.groupBy("scorecard", decile).agg(
-        n.alias("n"),
-        n_defaults.alias("n_defaults"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-        F.try_divide(n_defaults / n, all_defaults / F.max("n_total")).alias("lift"),
-        F.try_divide(F.max("n_defaults_so_far"), all_defaults).alias("captured"),
+
+
+def scorecard_separation(spark: SparkSession, source: str) -> DataFrame:
+    """Find the cut-offs at which each scorecard with both outcomes tells them apart best.
+
+    ``ks`` is the widest lead of recall over the false positive rate, and ``best_f1`` the highest
+    F1; each comes with the highest cut-off that reaches it. ``average_precision`` is the precision
+    at which a default is caught, averaged over the defaults.
+    """
+    tp, fp = F.col("n_defaults_so_far"), F.col("n_others_so_far")
+    n_defaults, n_others = F.col("n_defaults_total"), F.col("n_others_total")
+    points = _curve(spark, source).where((n_defaults > 0) & (n_others > 0))
+
+    def peak(measure: Column, name: str, cut_off: str) -> Column:
+        return F.max(F.struct(measure.alias(name), F.col("score").alias(cut_off)))
+
+    peaks = points.groupBy("scorecard").agg(
+        peak(tp / n_defaults - fp / n_others, "ks", "ks_threshold").alias("widest"),
+        peak(2 * tp / (tp + fp + n_defaults), "best_f1", "f1_threshold").alias("best"),
+        F.sum(F.col("n_defaults") / n_defaults * tp / (tp + fp)).alias("average_precision"),
     )
+    return peaks.select("scorecard", "widest.*", "best.*", "average_precision")
 
 
 def score_calibration(spark: SparkSession, source: str) -> DataFrame:

@@ -78,7 +78,7 @@ def csv_line(record: dict) -> str:
 def odd_lines(n: int, seed: int = 3) -> list[str]:
     """Export lines of which about half are damaged in some way."""
     draw = random.Random(seed)
-    lines = [HEADER, "", "   ", "\t", "loan_id", "﻿" + HEADER, '"loan_id"' + HEADER[7:], "," * 41]
+    lines = [HEADER, "", "   ", "\t", "loan_id", "\ufeff" + HEADER, '"loan_id"' + HEADER[7:], "," * 41]
     while len(lines) < n:
         texts = {"industry": draw.choice(_LABELS), "employer_type": draw.choice(_LABELS)}
         texts["work_year"] = draw.choice(_ODD_VALUES["work_year"])
@@ -115,9 +115,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def odd_values() -> dict:
         values = {name: draw.choice(choices) for name, choices in _ODD_VALUES.items()}
-        return values | {
-            "interest": draw.randrange(500, 2500) / 100, "f0": float(draw.randrange(9))
-        }
+        rate = draw.randrange(500, 2500) / 100
+        return values | {"interest": rate, "f0": float(draw.randrange(9))}
 
     def with_copies(rows: list[dict]) -> list[dict]:
         rows = rows + draw.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 2)
@@ -125,13 +124,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def some_time() -> datetime:
         # Whole days give ties and exact horizons; the microsecond falls just beside them.
-        return START + timedelta(
-            days=draw.randrange(0, 330, 15), microseconds=draw.choice([0, 0, 1])
-        )
+        days = draw.randrange(0, 330, 15)
+        return START + timedelta(days=days, microseconds=draw.choice([0, 0, 1]))
 
-    loans = [
-        loan(0, user_id=1), *(loan(number, **odd_values()) for number in range(-5, 400) if number)
-    ]
+    loans = [loan(0, user_id=1)]
+    loans += [loan(number, **odd_values()) for number in range(-5, 400) if number]
     deliveries = [
         delivery(number, draw.choice([7, 7, draw.randrange(340, 440)]), None, **odd_values())
         | {"changed_at": draw.choice([None, some_time(), some_time(), some_time()])}

@@ -44,20 +44,17 @@ def test_as_of_takes_the_latest_event_at_or_before_each_probe(spark, as_if_large
     keys = [1, 1, 1, 2, 3]
     events = {(draw.choice(keys), draw.randrange(10, 200)): draw.random() for _ in range(40)}
     probes = [(draw.choice([*keys, 4]), draw.randrange(200), number) for number in range(300)]
+    events = [(*key, value) for key, value in events.items()]
     found = as_of(
         local_frame(spark, probes, "k int, asked int, number int"),
-        local_frame(
-            spark, [(*key, value) for key, value in events.items()], "k int, at int, v double"
-        ),
+        local_frame(spark, events, "k int, at int, v double"),
         ["k"],
         "asked",
         "at",
     ).collect()
     assert sorted(row.number for row in found) == list(range(300))
     for row in found:
-        before = [
-            (at, value) for (k, at), value in events.items() if k == row.k and at <= row.asked
-        ]
+        before = [(at, value) for k, at, value in events if k == row.k and at <= row.asked]
         assert (row.event and tuple(row.event)) == max(before, default=None)
 
 
@@ -83,55 +80,51 @@ def test_first_keys_are_found_behind_a_crowd_of_copies(spark):
 
 
 def test_rates_are_zero_where_undefined_and_accuracy_is_null_without_rows(spark):
-    rows = local_frame(
-        spark, [(1, 0.0), (0, 0.0), (None, 0.0)], "is_default int, prediction double"
-    )
+    judged = [(1, 0.0), (0, 0.0), (None, 0.0)]
+    rows = local_frame(spark, judged, "is_default int, prediction double")
     assert tuple(metrics.binary_metrics(rows).first()) == (3, 0, 1, 0, 1, 0.0, 0.0, 0.0, 1 / 3)
-    assert tuple(metrics.binary_metrics(rows.limit(0)).first()) == (
-        0, 0, 0, 0, 0, 0.0, 0.0, 0.0, None
-    )
+    of_nothing = metrics.binary_metrics(rows.limit(0)).first()
+    assert tuple(of_nothing) == (0, 0, 0, 0, 0, 0.0, 0.0, 0.0, None)
 
 
 def test_roc_area_without_groups_counts_ties_half(spark, as_if_large):
     draw = random.Random(3)
     rows = [("a", draw.randrange(30) / 10, draw.randrange(2)) for _ in range(300)]
     area = metrics.roc_auc(local_frame(spark, rows, SCORES)).first()
-    assert area.auc == pytest.approx(
-        brute_force.pair_auc([r[2] for r in rows], [r[1] for r in rows])
-    )
+    _, scores, labels = zip(*rows)
+    assert area.auc == pytest.approx(brute_force.pair_auc(labels, scores))
     assert area.gini == pytest.approx(2 * area.auc - 1)
 
 
 @pytest.mark.parametrize("ranges", [40, 1000])
 def test_binned_roc_area_keeps_its_bound_on_awkward_scores(spark, as_if_large, ranges):
     draw = random.Random(4)
-    rare = [(draw.random(), 0) for _ in range(4000)] + [
-        (1 - draw.random() / 500, 1) for _ in range(9)
-    ]
+    rare = [(draw.random(), 0) for _ in range(4000)]
+    rare += [(1 - draw.random() / 500, 1) for _ in range(9)]
     cards = {
         "smooth": [(draw.gauss(label, 1), label) for label in draw.choices([0, 1], k=4000)],
         "narrow": [
             (0.5 + 1e-9 * draw.gauss(label, 1), label) for label in draw.choices([0, 1], k=3000)
         ],
-        "heavy tie": [(0.5, 1)] * 900 + [
-            (0.5 + draw.gauss(0, 1e-6), 0) for _ in range(900)
-        ] + [(9.0, 1)],
+        "heavy tie": [
+            *[(0.5, 1)] * 900,
+            *((0.5 + draw.gauss(0, 1e-6), 0) for _ in range(900)),
+            (9.0, 1),
+        ],
         "rare": rare,
         "all equal": [(0.2, 0), (0.2, 1)],
         "one label": [(0.1, 0), (0.4, 0)],
     }
     rows = [(card, *row) for card, scored in cards.items() for row in scored]
     frame = local_frame(spark, [*rows, ("unusable", None, 1), ("smooth", float("nan"), 1)], SCORES)
-    areas = {
-        row.card: row for row in metrics.binned_roc_auc(frame, ["card"], ranges=ranges).collect()
-    }
+    binned = metrics.binned_roc_auc(frame, ["card"], ranges=ranges)
+    areas = {row.card: row for row in binned.collect()}
     assert tuple(areas["unusable"])[1:4] == (0, 0, None)
     for card, scored in cards.items():
         scores, labels = zip(*scored)
         assert (areas[card].n_defaults, areas[card].n_others) == (sum(labels), labels.count(0))
-        assert areas[card].auc == pytest.approx(
-            brute_force.pair_auc(labels, scores), abs=1.2 / ranges
-        )
+        exact = brute_force.pair_auc(labels, scores)
+        assert areas[card].auc == pytest.approx(exact, abs=1.2 / ranges)
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -158,9 +151,8 @@ def test_isotonic_fit_is_the_exact_one(spark, request, large):
     fitted = sorted(isotonic_fit(points, "card", fan_in=2).collect())
     assert len(fitted) == len(rows)
     for card, own in groupby(fitted, lambda row: row.card):
-        assert [row.calibrated for row in own] == pytest.approx(
-            brute_force.isotonic(*zip(*shapes[card]))
-        )
+        exact = brute_force.isotonic(*zip(*shapes[card]))
+        assert [row.calibrated for row in own] == pytest.approx(exact)
 
 
 def test_monthly_factor_is_exact_over_the_whole_range(spark):
@@ -185,7 +177,6 @@ def test_correlations_survive_large_offsets_and_spot_constants(spark, as_if_larg
     n, matrix = correlation_matrix(rows, "v", 4)
     varying = [0, 1, 3]
     assert n == 500 and np.isnan(matrix[2]).all()
-    assert matrix[np.ix_(varying, varying)] == pytest.approx(
-        np.corrcoef(values[:, varying].T), abs=1e-7
-    )
+    exact = np.corrcoef(values[:, varying].T)
+    assert matrix[np.ix_(varying, varying)] == pytest.approx(exact, abs=1e-7)
     assert correlation_matrix(rows.where(F.lit(False)), "v", 4)[0] == 0

@@ -58,17 +58,14 @@ def test_quantiles_are_within_their_rank_error(spark, source):
 
 def test_distinct_borrowers_are_within_five_percent_at_every_level(spark, source):
     users = defaultdict(list)
-    loans = read_loans(spark, source).select(
-        "user_id", "industry", "issue_date"
-    ).dropna(subset="user_id")
-    for user, industry, date in loans.collect():
+    loans = read_loans(spark, source).dropna(subset="user_id")
+    for user, industry, date in loans.select("user_id", "industry", "issue_date").collect():
         start = (date or "")[:4]
         year = int(start) if len(start) == 4 and start.isascii() and start.isdigit() else None
-        cells = [
-            ("industry_year", industry, year), ("industry", industry, None), ("year", None, year)
-        ]
-        for cell in [*cells, ("all", None, None)]:
-            users[cell].append(user)
+        users["industry_year", industry, year].append(user)
+        users["industry", industry, None].append(user)
+        users["year", None, year].append(user)
+        users["all", None, None].append(user)
     estimates = sketches.distinct_borrowers_approx(spark, source).collect()
     assert len(estimates) == len(users)
     for *cell, n_rows, n_borrowers in estimates:
@@ -77,13 +74,11 @@ def test_distinct_borrowers_are_within_five_percent_at_every_level(spark, source
 
 
 def test_frequent_borrowers_are_all_found_and_no_rare_ones(spark, source):
-    counts = Counter(
-        row[0] for row in read_loans(spark, source).select("user_id").dropna().collect()
-    )
+    users = read_loans(spark, source).select("user_id").dropna()
+    counts = Counter(row.user_id for row in users.collect())
     total = counts.total()
-    found = {
-        row.user_id: row for row in sketches.frequent_borrowers_approx(spark, source).collect()
-    }
+    frequent = sketches.frequent_borrowers_approx(spark, source)
+    found = {row.user_id: row for row in frequent.collect()}
     assert {user for user, n in counts.items() if n >= 0.005 * total} <= set(found)
     for user, row in found.items():
         assert counts[user] >= 0.004 * total and row.n_total == total

@@ -5,7 +5,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanlens.operators import lines as line_operators
 from loanlens.plans import book as book_jobs
@@ -27,7 +26,7 @@ def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_
         "plain.csv": "\n".join(lines) + "\n",
         "no-last-line-end.csv": "\n".join(lines[:40]),
         "windows.csv": "\r\n".join(["", *lines[:40]]) + "\r\n",
-        "marked.csv": "﻿" + "\n".join(lines[:40]) + "\n",
+        "marked.csv": "\ufeff" + "\n".join(lines[:40]) + "\n",
         "packed.csv.gz": "\n".join(lines[:40]) + "\n",
     }
     expected = []
@@ -35,11 +34,10 @@ def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_
         raw, offset = text.encode(), 0
         (tmp_path / name).write_bytes(gzip.compress(raw) if name.endswith(".gz") else raw)
         for line in raw.removesuffix(b"\n").split(b"\n"):
-            expected.append((name, offset, line.decode().removesuffix("\r").removeprefix("﻿")))
+            expected.append((name, offset, line.decode().removesuffix("\r").removeprefix("\ufeff")))
             offset += len(line) + 1
-    with settings(
-        {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
-    ):
+    split = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    with settings(split):
         rows = read_lines(spark, str(tmp_path)).collect()
     assert sorted((Path(r.file_path).name, r.byte_offset, r.line) for r in rows) == sorted(expected)
     assert len({row.file_id for row in rows}) == len(contents)
@@ -47,23 +45,21 @@ def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_
 
 def test_a_field_with_a_hundred_thousand_quotes_is_parsed(spark):
     long_text = 'a",' * 100_000
-    lines = local_frame(
-        spark, [(made_up.csv_line(made_up.loan(1, industry=long_text)),)], "line string"
-    )
+    line = made_up.csv_line(made_up.loan(1, industry=long_text))
+    lines = local_frame(spark, [(line,)], "line string")
     assert line_operators.accepted_records(lines).first().industry == long_text
 
 
 def test_fields_can_be_picked_with_another_separator(spark):
     lines = local_frame(spark, [("id|x",), ('1|"a|b"',), ("2",)], "line string")
-    picked = line_operators.pick_fields(
-        line_operators.drop_headers(lines, "id", "|"), {"x": 1}, "|"
-    )
+    records = line_operators.drop_headers(lines, "id", "|")
+    picked = line_operators.pick_fields(records, {"x": 1}, "|")
     assert list(map(tuple, picked.collect())) == [(3, '"a'), (1, None)]
 
 
 def test_csv_round_trip_keeps_any_text_and_is_stable(spark, tmp_path):
     draw = random.Random(8)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "﻿", "\\N", "null", "x"]
+    pieces = [*'",\\\n\r', "\r\n", *" \t#é😀\ufeff", "\\N", "null", "x"]
     texts = [*pieces, *("".join(draw.choices(pieces, k=4)) for _ in range(400)), "x" * 50_000]
     loans = [made_up.loan(at, industry=text, work_year=text) for at, text in enumerate(texts)]
     loans.append(
@@ -100,9 +96,7 @@ def test_the_wrong_table_is_refused(spark, tmp_path):
 
 
 def test_a_report_is_in_order_across_its_part_files(spark, tmp_path, as_if_large):
-    rows = spark.range(500).select(
-        (-F.col("id")).alias("key"), F.col("id").cast("string").alias("line")
-    )
+    rows = spark.range(500).selectExpr("-id AS key", "string(id) AS line")
     write_report(rows, str(tmp_path / "report"), ["key"])
     assert len(list((tmp_path / "report").glob("part-*"))) > 1
     assert written_lines(tmp_path / "report") == [str(number) for number in reversed(range(500))]
