@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, result, n_shown = options.pop("job"), options.pop("result"), options.pop("show")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "every" in options:
-        options["pace"] = Pace(options.pop("every"), options.pop("max_files"))
+        options["pace"] = Pace(*(options.pop(name) for name in ("every", "max_files", "max_bytes")))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("loanlens").setLevel(logging.INFO)
@@ -67,6 +67,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "pace":
             command.add_argument("--every", help="keep running, with a batch per interval")
             command.add_argument("--max-files", type=int, help="the most files in one batch")
+            command.add_argument("--max-bytes", type=int, help="the most bytes in one batch")
         elif isinstance(default, tuple):
             (kind,) = get_args(parameter.annotation)
             command.add_argument(flag, type=kind, nargs="+", default=default)

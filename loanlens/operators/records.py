@@ -42,17 +42,16 @@ def exclude_values(rows: DataFrame, column: ColumnOrName, values: Sequence) -> D
     return rows.where(~as_column(column).isin(*values))
 
 
-def first_by_key(rows: DataFrame, key: str, n: int, lookahead: int = 1000) -> DataFrame:
+def first_by_key(rows: DataFrame, key: str, n: int) -> DataFrame:
     """One row for each of the ``n`` smallest keys; rows with the same key must be copies.
 
-    The keys come from a top-k scan of that one column, repeated only if copies crowd it, and the
-    rows from a scan that skips every file without them. The table is never shuffled.
+    A scan of the key alone finds the least key in each of some hash buckets. These all differ, so
+    the ``n``-th of them bounds the wanted keys, and closely. The second scan skips every file above
+    that bound, and the table is never shuffled.
     """
-    keys, remaining = [], rows.select(key).where(F.col(key).isNotNull())
-    while len(keys) < n:
-        smallest = [row[0] for row in remaining.orderBy(key).take(lookahead)]
-        keys += sorted(set(smallest))
-        if len(smallest) < lookahead:
-            break
-        remaining = remaining.where(F.col(key) > keys[-1])
-    return rows.where(F.col(key).isin(keys[:n])).distinct().orderBy(key).limit(n)
+    keyed = rows.where(F.col(key).isNotNull())
+    buckets = keyed.groupBy(F.pmod(F.xxhash64(key), F.lit(4 * n + 1))).agg(F.min(key).alias(key))
+    least = buckets.orderBy(key).take(n)
+    if least and len(least) == n:
+        keyed = keyed.where(F.col(key) <= least[-1][key])
+    return keyed.distinct().orderBy(key).limit(n)

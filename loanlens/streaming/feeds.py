@@ -17,18 +17,23 @@ from loanlens.sources.text_files import scan_blocks
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Every batch pays for a look at the stored tables, so a backlog is taken in large ones.
+_BATCH_BYTES_PER_CORE = 1024**3
+_LEAST_CORES = 64
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a job takes in files.
 
     Without ``every`` it stops once it has caught up; with an interval such as ``1 minute`` it runs
-    until it is stopped. A batch is limited to ``max_files`` if given, else to ``max_bytes``.
+    until it is stopped. A batch is limited to ``max_files`` or else ``max_bytes``; without either,
+    its size follows that of the cluster.
     """
 
     every: str | None = None
     max_files: int | None = None
-    max_bytes: int = 64 * 1024**3
+    max_bytes: int | None = None
 
 
 def read_feed(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
@@ -43,7 +48,9 @@ def read_feed(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFr
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     else:
-        reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
+        cores = max(spark.sparkContext.defaultParallelism, _LEAST_CORES)
+        max_bytes = pace.max_bytes or cores * _BATCH_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if table.is_parquet:
         return reader.schema(TABLES[name]).parquet(path)
     if name == "loan_lines":

@@ -78,7 +78,8 @@ def csv_line(record: dict) -> str:
 def odd_lines(n: int, seed: int = 3) -> list[str]:
     """Export lines of which about half are damaged in some way."""
     draw = random.Random(seed)
-    lines = [HEADER, "", "   ", "\t", "loan_id", "\ufeff" + HEADER, '"loan_id"' + HEADER[7:], "," * 41]
+    lines = [HEADER, "", "   ", "\t", "loan_id", "\ufeff" + HEADER]
+    lines += ['"loan_id"' + HEADER[7:], "," * 41]
     while len(lines) < n:
         texts = {"industry": draw.choice(_LABELS), "employer_type": draw.choice(_LABELS)}
         texts["work_year"] = draw.choice(_ODD_VALUES["work_year"])

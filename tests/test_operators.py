@@ -74,9 +74,10 @@ def test_restrict_ignores_null_and_repeated_keys(spark):
     assert restrict(spark.range(10), keys.limit(0)).isEmpty()
 
 
-def test_first_keys_are_found_behind_a_crowd_of_copies(spark):
-    rows = spark.range(200).selectExpr("IF(id < 150, id % 2, id) AS k")
-    assert [row.k for row in first_by_key(rows, "k", 4, lookahead=10).collect()] == [0, 1, 150, 151]
+@pytest.mark.parametrize("n", [0, 1, 4, 30, 60])
+def test_first_keys_are_found_behind_a_crowd_of_copies(spark, n):
+    rows = spark.range(201).selectExpr("CASE WHEN id < 150 THEN id % 2 WHEN id < 200 THEN id END k")
+    assert [row.k for row in first_by_key(rows, "k", n).collect()] == [0, 1, *range(150, 200)][:n]
 
 
 def test_rates_are_zero_where_undefined_and_accuracy_is_null_without_rows(spark):

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from loanlens import cli
 from loanlens.catalog import jobs
 from loanlens.plans.ingest import LoadedExports
 from loanlens.plans.prediction import score_applications
@@ -75,6 +76,15 @@ def test_a_loan_leaves_its_old_industry_and_borrower(spark, tmp_path):
     assert list(map(tuple, totals.collect())) == [(2, 1, 1, 2400.0)]
 
 
+def test_command_line_limits_a_batch_and_a_ranking_follows_each(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    for number in range(2):
+        arrive(source, "loan_deliveries", number, [delivery(number, number, 10)])
+    cli.main(["stream_industry_ranking", str(source), str(output), "--max-bytes", "1"])
+    rankings = spark.read.parquet(str(output / "ranking")).select("version", "n")
+    assert dict(rankings.collect()) == {0: 1, 1: 2}
+
+
 def test_text_exports_are_picked_up_from_a_folder_however_old(spark, tmp_path):
     source, output = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
