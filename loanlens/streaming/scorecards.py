@@ -8,7 +8,7 @@ from loanlens.operators import metrics
 from loanlens.operators.joins import restrict
 from loanlens.operators.ordered import as_of
 from loanlens.schema import LABEL
-from loanlens.sources.storage import output_folder
+from loanlens.sources.storage import checkpoint, output_folder
 from loanlens.sources.stored import KeyedTable, VersionedTable
 from loanlens.streaming.counters import added_to_stored
 from loanlens.streaming.feeds import Pace, first_sightings, read_feed, run_batches
@@ -77,10 +77,10 @@ def stream_default_warnings(
         earliest = batch.agg(F.min(F.coalesce("changed_at", "scored_at")).cast("string")).first()[0]
         since = F.lit(earliest).cast("timestamp_ntz")
         recent = reports.read_all().where(F.col("changed_at") >= since)
-        touched = restrict(recent, batch.select("loan_id"))
+        touched = checkpoint(restrict(recent, batch.select("loan_id")).distinct())
         in_reach = scores.read_all().where(since - F.col("scored_at") <= _days(horizon_days))
         history = restrict(in_reach, touched.select("loan_id"))
-        warnings.upsert(last_scores_before(touched.distinct(), history, horizon_days), number)
+        warnings.upsert(last_scores_before(touched, history, horizon_days), number)
 
     defaults = read_feed(spark, source, "loan_deliveries", pace).where(
         (F.col(LABEL) == 1) & F.col("changed_at").isNotNull()

@@ -11,6 +11,9 @@ from loanlens.operators import joins
 from loanlens.session import build_session
 from tests import made_up
 
+# The jobs here are too short for the JVM's optimising compiler to pay off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
