@@ -192,4 +192,8 @@ def _with_vector(rows: DataFrame) -> DataFrame:
 def _on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small input that would leave most cores idle. A large one is left as it lies."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    if rows.rdd.getNumPartitions() >= cores / 2:
+        return rows
+    # The bootstrap draws row by row, so the order must not depend on how a shuffle is fetched.
+    examples = rows.select(LABEL, "features")
+    return examples.repartition(cores).sortWithinPartitions("features", LABEL)
