@@ -114,23 +114,27 @@ def test_predictions_can_be_filtered_and_joined_like_any_table(spark, small_book
     assert len(flagged.collect()) == sum(held_out(predictions)["prediction"]) > 0
 
 
-def test_applications_are_scored_by_the_stored_model(spark, small_book, tmp_path):
-    train = Labelled.read(small_book).train
+@pytest.mark.parametrize("source_name", ["small_book", "odd_book"])
+def test_applications_are_scored_by_the_stored_model(spark, request, source_name, tmp_path):
+    source = request.getfixturevalue(source_name)
+    train = Labelled.read(source).train
     in_order = f"FROM ({check_sql('encode_applications')}) ORDER BY loan_id"
-    encoded = run_sql(small_book, in_order).to_pydict()
+    encoded = run_sql(source, in_order).to_pydict()
     expected = Logistic.fit(train.features, train.labels).probability(np.array(encoded["features"]))
-    prediction.score_applications(spark, small_book, str(tmp_path))
+    prediction.score_applications(spark, source, str(tmp_path))
     # Without the loans at hand, only the stored model can serve the second run.
-    applications = f"{small_book}/loan_applications.parquet"
+    applications = f"{source}/loan_applications.parquet"
     scored = held_out(prediction.score_applications(spark, applications, str(tmp_path)))
     assert list(scored["loan_id"]) == encoded["loan_id"]
     assert list(scored["probability"]) == pytest.approx(expected, abs=1e-3)
 
 
-def test_tree_rules_count_their_rows_and_give_the_predictions(
-    spark, book, labelled, tree_predictions
-):
-    nodes = {row.node_id: row for row in explanation.decision_tree_rules(spark, book).collect()}
+@pytest.mark.parametrize("source_name", ["book", "odd_book"])
+def test_tree_rules_count_their_rows_and_give_the_predictions(spark, request, source_name):
+    source = request.getfixturevalue(source_name)
+    labelled = Labelled.read(source)
+    predicted = held_out(prediction.decision_tree_predictions(spark, source))
+    nodes = {row.node_id: row for row in explanation.decision_tree_rules(spark, source).collect()}
 
     def path(features):
         node = nodes[1]
@@ -150,7 +154,7 @@ def test_tree_rules_count_their_rows_and_give_the_predictions(
         assert node.prediction == float(2 * node.n_defaults > node.n)
     leaves = [list(path(features))[-1] for features in labelled.test.features]
     shares = [leaf.n_defaults / leaf.n for leaf in leaves]
-    assert list(tree_predictions["probability"]) == pytest.approx(shares)
+    assert list(predicted["probability"]) == pytest.approx(shares)
 
 
 def test_the_tree_decides_as_a_gini_classifier_does(spark, book, tree_predictions):
@@ -185,6 +189,17 @@ def test_comparison_reports_on_the_same_models(
         assert (row.auc_raw == row.auc) == (name != "tree")
 
 
+def test_the_forest_is_judged_on_every_odd_test_row(spark, odd_book):
+    test = Labelled.read(odd_book).test
+    predicted = held_out(prediction.forest_predictions(spark, odd_book))
+    assert list(predicted["loan_id"]) == list(test.loan_ids)
+    assert predicted["probability"].between(0, 1).all()
+    assert (predicted.groupby("loan_id")["probability"].nunique() == 1).all()
+    compared = prediction.compare_default_models(spark, odd_book).where("model = 'forest'").first()
+    assert compared.tp + compared.fp == sum(predicted["prediction"])
+    assert compared.auc == pytest.approx(pair_auc(test.labels, predicted["probability"]))
+
+
 def test_test_labels_have_no_influence_on_the_forest(spark, small_book, tmp_path):
     test_ids = set(Labelled.read(small_book).test.loan_ids)
     loans = pq.read_table(f"{small_book}/loans.parquet").to_pylist()
@@ -240,9 +255,11 @@ def test_a_book_with_one_label_predicts_it_and_an_empty_one_is_refused(spark, tm
         prediction.logistic_predictions(spark, made_up.write_tables(tmp_path / "empty", loans=[]))
 
 
-def test_cross_validation_judges_each_fold_by_the_others(spark, small_book):
-    train = Labelled.read(small_book).train
-    rows = selection.tune_default_models(spark, small_book).collect()
+@pytest.mark.parametrize("source_name", ["small_book", "odd_book"])
+def test_cross_validation_judges_each_fold_by_the_others(spark, request, source_name):
+    source = request.getfixturevalue(source_name)
+    train = Labelled.read(source).train
+    rows = selection.tune_default_models(spark, source).collect()
     assert len({(row.model, row.setting, row.fold) for row in rows}) == len(rows) == 28
     for row in rows:
         in_fold = train.buckets % 4 == row.fold
@@ -285,3 +302,15 @@ def test_elimination_finds_a_smaller_model_that_ranks_as_well(spark, book, label
     exact = Logistic.fit(fitting.features[:, kept], fitting.labels)
     expected = pair_auc(test.labels, exact.probability(test.features[:, kept]))
     assert chosen.test_auc == pytest.approx(expected, abs=1e-4)
+
+
+def test_every_step_of_an_elimination_on_odd_rows_is_an_exact_fit(spark, odd_book):
+    rows = Labelled.read(odd_book)
+    fitting = rows.train.where(rows.train.buckets % 4 != 0)
+    steps = selection.backward_feature_elimination(spark, odd_book, drop_share=0.8).collect()
+    assert sum(step.is_chosen for step in steps) == 1
+    for step in steps:
+        kept = [FEATURES.index(name) for name in step.features]
+        exact = Logistic.fit(fitting.features[:, kept], fitting.labels)
+        expected = pair_auc(rows.test.labels, exact.probability(rows.test.features[:, kept]))
+        assert step.test_auc == pytest.approx(expected, abs=1e-3)
