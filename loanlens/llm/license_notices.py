@@ -11,6 +11,7 @@ NOTICES = {
     "Apache": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0.",
         "Distributed under the Apache Software License 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
     ),

@@ -27,6 +27,7 @@ UNKNOWN = "unknown"
 
 _MIN_SIMILARITY = 0.6
 _VARIANTS_PER_CLASS = 120
+_STRAY_WORD_EXAMPLES = 600
 _PARAGRAPH_CHARS = 600
 _FIELDS = (
     "findings array<struct<paragraph: int, family: string, probability: double, "
@@ -39,12 +40,12 @@ class LicenseModel:
     """The classes are ``families``, then unknown licenses, then ordinary text.
 
     ``vocabulary`` holds the hashed n-grams that have a column, and ``templates`` the word pairs of
-    each known notice, by family.
+    each known wording, by family and then for the unknown licenses.
     """
 
     families: tuple[str, ...]
     vocabulary: np.ndarray
-    templates: tuple[list[np.ndarray], ...]
+    templates: tuple[list[frozenset[int]], ...]
     regression: SoftmaxModel | None = None
     temperature: float = 1.0
     min_probability: float = 0.5
@@ -62,25 +63,29 @@ class LicenseModel:
         scores = self.regression.scores(self.features(plain_words(paragraphs)))
         return log_softmax(scores / self.temperature)
 
-    def similarity(self, paragraph: str, family: int) -> float:
-        """How much of a notice's word pairs the paragraph has, or the other way round."""
-        own = _word_pairs(paragraph)
+    def similarity(self, pairs: frozenset[int], family: int) -> float:
+        """How much of a notice's word pairs a paragraph has, or the other way round."""
         return max(
-            len(np.intersect1d(own, notice, assume_unique=True))
-            / max(min(len(own), len(notice)), min(len(notice), 4))
+            len(pairs & notice) / min(len(notice), max(len(pairs), 4))
             for notice in self.templates[family]
         )
 
+    def echoes_a_template(self, pairs: frozenset[int]) -> bool:
+        """Whether a paragraph has more than one word pair of any licensing language."""
+        return any(len(pairs & wording) > 1 for own in self.templates for wording in own)
+
     def scan(self, texts: pa.Array) -> dict:
         """The ``findings`` of each text."""
         lines = pc.split_pattern(texts, "\n")
         paragraphs, owners = lines.flatten(), lines.value_parent_indices().to_numpy()
         chances, findings = np.exp(self.log_probabilities(paragraphs)), []
-        found = np.flatnonzero(chances[:, -1] < 0.5)
+        suspects = np.flatnonzero(chances[:, -1] < 0.5)
+        pairs = {at: _word_pairs(paragraphs[at].as_py()) for at in suspects}
+        found = [at for at in suspects if self.echoes_a_template(pairs[at])]
         for at in found:
             family = int(chances[at, : len(self.families)].argmax())
-            similarity = self.similarity(paragraphs[at].as_py(), family)
-            confirmed = chances[at, family] >= self.min_probability and similarity >= _MIN_SIMILARITY
+            similarity = self.similarity(pairs[at], family)
+            confirmed = similarity >= _MIN_SIMILARITY and chances[at, family] >= self.min_probability
             findings.append(
                 {
                     "paragraph": int(at - np.searchsorted(owners, owners[at])),
@@ -103,25 +108,23 @@ def fit_license_model(
     """Learn the families of ``notices``, against one paragraph from each of some documents.
 
     Those are at most ``max_examples`` and need no labels: a paragraph counts as ordinary unless it
-    resembles a notice. With no documents the built-in ordinary sentences have to do.
+    echoes a notice. With no documents the built-in ordinary sentences have to do. Each notice needs
+    three words at least.
     """
     families = tuple(sorted(notices))
     wordings = [*(notices[family] for family in families), OTHER_TERMS]
     known = [*LEAD_INS, *ORDINARY, *(text for own in wordings for text in own)]
     known += [_reworded(text, lead_in) for text in known for lead_in in LEAD_INS]
-    grams = [plain_words(pa.array(known)).hashes(), *map(_word_pairs, set(known))]
-    templates = tuple([_word_pairs(text) for text in notices[family]] for family in families)
-    model = LicenseModel(families, np.unique(np.concatenate(grams)), templates)
-    background = [
-        paragraph
-        for paragraph in _sampled_paragraphs(docs, max_examples)
-        if not re.search("licen[cs]e", paragraph, re.IGNORECASE)
-        and all(model.similarity(paragraph, x) < _MIN_SIMILARITY for x in range(len(families)))
-    ]
+    pairs = np.array([*frozenset().union(*map(_word_pairs, set(known)))], np.uint64)
+    vocabulary = np.union1d(plain_words(pa.array(known)).hashes(), pairs)
+    templates = tuple([_word_pairs(text) for text in own] for own in wordings)
+    model = LicenseModel(families, vocabulary, templates)
+    sampled = _sampled_paragraphs(docs, max_examples)
+    background = [text for text in sampled if not model.echoes_a_template(_word_pairs(text))]
     random = Random(seed)
     texts, labels = _examples([*wordings, ORDINARY], background, random)
     rows = model.features(plain_words(texts))
-    regression = fit_softmax(rows, labels, len(families) + 2, len(model.vocabulary), penalty=0.3)
+    regression = fit_softmax(rows, labels, len(families) + 2, len(model.vocabulary), penalty=0.1)
     unseen = _examples([*wordings, ORDINARY], background, random)
     return _calibrated(replace(model, regression=regression), *unseen)
 
@@ -130,17 +133,18 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """For every row ``doc_id``, the distinct ``licenses`` in order of name, and the ``findings``.
 
     A paragraph is a line, counted from 0. It has a finding if it is more likely licensing language
-    than not. The finding names the likeliest family, the first by name among equals, if that is
-    likely enough and a notice of the family confirms it, and is ``unknown`` otherwise. Texts of
-    any length count whole, null and empty ones have no findings, and each row is judged on its own.
+    than not and echoes some known wording. The finding names the likeliest family, the first by
+    name among equals, if that is likely enough and one of its notices confirms it, and is
+    ``unknown`` otherwise. Texts of any length count whole, null and empty ones have no findings,
+    and each row is judged on its own.
     """
     scanned = docs.select("doc_id", from_text(model.scan, _FIELDS)["findings"].alias("findings"))
     licenses = F.array_sort(F.array_distinct("findings.family"))
     return scanned.select("doc_id", licenses.alias("licenses"), "findings")
 
 
-def _word_pairs(text: str) -> np.ndarray:
-    return np.unique(window_hashes(plain_words(pa.array([text])).hashes(), 2))
+def _word_pairs(text: str) -> frozenset[int]:
+    return frozenset(window_hashes(plain_words(pa.array([text])).hashes(), 2).tolist())
 
 
 def _reworded(text: str, lead_in: str) -> str:
@@ -164,16 +168,20 @@ def _examples(
         for own in wordings
         for _ in range(_VARIANTS_PER_CLASS)
     ]
+    # Stray words of a notice are no notice.
+    for _ in range(_STRAY_WORD_EXAMPLES):
+        words = re.findall(r"\w+", random.choice(random.choice(wordings)))
+        texts.append(" then ".join(random.sample(words, min(len(words), random.randint(1, 3)))))
     texts += [*background, *[""] * _VARIANTS_PER_CLASS]
     labels = np.minimum(np.arange(len(texts)) // _VARIANTS_PER_CLASS, len(wordings) - 1)
     return pa.array(texts), labels
 
 
 def _variant(text: str, background: Sequence[str], random: Random) -> str:
-    """The text with another lead-in, a few words lost, and at times other text around it."""
+    """The text with another lead-in, a few small words lost, and at times other text around it."""
     words = _reworded(text, random.choice(LEAD_INS)).replace("{}", "Example").split()
-    if len(words) > 6:
-        words = [word for word in words if random.random() > 0.07]
+    # The words that name a license are capitalised, and without them it would be another class.
+    words = [word for word in words if not word.islower() or random.random() > 0.1]
     before, after = (random.choice(background) * (random.random() < 0.3) for _ in range(2))
     return " ".join([before, *words, after])
 
