@@ -18,9 +18,6 @@ from loanlens.functions.sql_text import quoted
 VALUE_TYPES = ("empty", "int", "bigint", "double", "string")
 
 _CONTENT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_CONTENT}"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_VALUE = rf'"?+((?<="){_CONTENT}|[^",]*+)"?+,'
 
 # Numbers so short that they are within their type's range whatever their digits.
 _SHORT_NUMBER = {
@@ -41,18 +38,27 @@ def is_header(line: ColumnOrName, first_name: str = "loan_id", separator: str =
     return line.startswith(first_name + separator) | (line == first_name)
 
 
-def split_values(line: ColumnOrName) -> Column:
+def split_values(line: ColumnOrName, separator: str = ",") -> Column:
     """The fields of a line without their enclosing quotes; null if the quoting is broken.
 
     Inner quotes are still doubled; ``typed_value`` undoes that.
     """
-    line = as_column(line)
-    quoted_values = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_VALUE), 1)
-    return F.when(~line.contains('"'), split_plainly(line)).when(
-        line.rlike(_WELL_QUOTED), quoted_values
+    line, mark = as_column(line), re.escape(separator)
+    next_value = F.lit(rf'"?+((?<="){_CONTENT}|[^"{mark}]*+)"?+{mark}')
+    quoted_values = F.regexp_extract_all(F.concat(line, F.lit(separator)), next_value, 1)
+    return F.when(~line.contains('"'), split_plainly(line, separator)).when(
+        line.rlike(_well_quoted(separator, "*+")), quoted_values
     )
 
 
+def has_fields(line: Column, n_fields: int, separator: str = ",") -> Column:
+    """Whether the line is well quoted and has so many fields."""
+    removed = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    unquoted = removed == (n_fields - 1) * len(separator.encode())
+    quoted_fields = line.rlike(_well_quoted(separator, f"{{{n_fields - 1}}}+"))
+    return F.when(line.contains('"'), quoted_fields).otherwise(unquoted)
+
+
 def typed_value(values: str, position: int, field: StructField) -> str:
     """SQL for one element of the ``split_values`` column ``values`` as a field; empty is null."""
     value, kind = f"get({quoted(values)}, {position})", field.dataType.simpleString()
@@ -95,6 +101,16 @@ def is_ordinary_record(line: ColumnOrName, schema: StructType) -> Column:
     It wants a value in the first field and unquoted numbers short enough to be in range.
     """
     kinds = [field.dataType.simpleString() for field in schema]
-    others = [f"(?:{_SHORT_NUMBER[kind]})?+" if kind != "string" else _FIELD for kind in kinds[1:]]
+    text = _field(",")
+    others = [f"(?:{_SHORT_NUMBER[kind]})?+" if kind != "string" else text for kind in kinds[1:]]
     first = _SHORT_NUMBER.get(kinds[0], r'[^", ][^",]*+')
     return as_column(line).rlike(rf"\A{','.join([first, *others])}\z")
+
+
+def _field(separator: str) -> str:
+    return rf'(?:"{_CONTENT}"|[^"{re.escape(separator)}]*+)'
+
+
+def _well_quoted(separator: str, further_fields: str) -> str:
+    field = _field(separator)
+    return rf"\A{field}(?:{re.escape(separator)}{field}){further_fields}\z"

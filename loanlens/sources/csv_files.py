@@ -1,10 +1,23 @@
-"""Reading well-formed CSV files that have a header."""
+"""Reading CSV files that have a header, in parallel and without losing a record.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark reads a file with line breaks inside values in one task, and lets a stray quote swallow the
+records after it. Here files are always split between tasks and read as lines. A first scan sets
+aside the few lines that are no whole record, puts those together that form one, and fails if any is
+left over. So every record is checked, whichever columns a job goes on to use.
+"""
+
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from loanlens.functions.sql_text import quoted
+from loanlens.functions import csv_text
+from loanlens.functions.sql_text import compilable, named, quoted
+from loanlens.operators.joins import fits_broadcast, lookup
+from loanlens.operators.ordered import SortedSlices
+from loanlens.sources.frames import local_frame
+from loanlens.sources.storage import checkpoint
 
 # Standard CSV: a quote inside a field is doubled, and white space is part of the value.
 DIALECT = {
@@ -17,29 +30,39 @@ DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    *,
-    separator: str = ",",
-    multiline: bool | None = None,
+    spark: SparkSession, path: str, schema: StructType | None = None, *, separator: str = ","
 ) -> DataFrame:
-    """Read CSV files, taking columns by the names in their header.
+    """Read CSV files that all start with the same header, taking columns by name.
 
-    Without ``schema`` the types are inferred, which costs a pass. With it, a value that is not of
-    its column's type fails the job; files with broken lines belong to ``ingest_loan_files``.
+    Without ``schema`` each column is a number if it can be and text otherwise, which costs a pass.
+    With it, a value that is not of its column's type fails the job. Empty fields are null. Blank
+    lines and repeats of the header are skipped.
 
-    Files with line breaks inside values must be read by one task each, so that mode is used only
-    where it is needed. Unless ``multiline`` says so, a parallel scan finds out.
+    A record with broken quoting or the wrong number of fields fails the read, which names its file
+    and line; such files belong to ``ingest_loan_files``. So does a quoted value with a line in it
+    that is a whole record by itself, since that is what a quote that was never closed looks like.
     """
-    if multiline is None:
-        multiline = _has_open_quote(spark, path)
-    reader = spark.read.options(
-        **DIALECT, sep=separator, header=True, enforceSchema=False, multiLine=multiline
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
     )
+    first = lines.where("block = 0").select(_without_return("value")).first()
+    if first is None:
+        return local_frame(spark, [], schema or StructType())
+    header = first[0]
+    names = next(csv.reader([header], delimiter=separator))
+    line = _without_return("value")
+    is_record = csv_text.has_fields(line, len(names), separator) & ~line.isin(header, "")
+    records = lines.where(is_record).select(line.alias("line"))
+    pieced = _pieced_together(_odd_lines(lines, is_record), header, len(names), separator)
+    split = records.union(pieced).select(csv_text.split_values("line", separator).alias("values"))
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path).selectExpr(*(_strict_cast(field) for field in schema))
+        schema = _inferred_schema(split, names)
+    if absent := [name for name in schema.names if name not in names]:
+        raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
+    typed = (_strict_cast(field, names.index(field.name)) for field in schema)
+    return split.selectExpr(*named(compilable(typed), schema.names))
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType, header: bool) -> DataFrame:
@@ -56,19 +79,77 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType, header:
     )
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
+def _without_return(name: str) -> Column:
+    text = F.col(name)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _odd_lines(lines: DataFrame, is_record: Column) -> DataFrame:
+    """``file``, ``number`` from 1 and ``value`` of the lines that are no record, from one scan.
+
+    The records of a block are only counted. A file that starts with one has a row with no value.
+    """
+    numbered = lines.withColumns(
+        {"row": F.monotonically_increasing_id(), "value": F.when(~is_record, F.col("value"))}
+    )
+    apart = F.when(F.col("value").isNotNull(), F.col("row")).alias("apart")
+    kept = numbered.groupBy("file", "block", "value", apart)
+    kept = checkpoint(kept.agg(F.count("*").alias("n"), F.min("row").alias("first")))
+    blocks = kept.groupBy("file", "block").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
+    shift = (earlier + 1 - F.col("first")).alias("shift")
+    shifts = checkpoint(blocks.select("file", "block", shift))
+    placed = lookup(kept, shifts, ["file", "block"], small=fits_broadcast(shifts))
+    placed = placed.select("file", (F.col("first") + F.col("shift")).alias("number"), "value")
+    return placed.where("value IS NOT NULL OR number = 1")
+
+
+def _pieced_together(odd: DataFrame, header: str, n_fields: int, separator: str) -> DataFrame:
+    """The records that span lines, each from one line with an odd number of quotes to the next."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    flipping = odd.withColumn("flips", F.coalesce(quotes % 2, F.lit(0)))
+    counted = SortedSlices.of(flipping, ["file"], ["number"]).running_totals("flips")
+    spans = (F.col("flips") == 1) | (F.col("flips_so_far") % 2 == 1)
+    record = F.when(spans, F.ceil(F.col("flips_so_far") / 2)).otherwise(-F.col("number"))
+    pieces = F.sort_array(F.collect_list(F.struct("number", "value")))
+    pieced = counted.groupBy("file", record).agg(
+        F.min("number").alias("number"),
+        (F.max("number") - F.min("number") + 1 == F.count("*")).alias("is_unbroken"),
+        F.array_join(pieces["value"], "\n").alias("line"),
+    )
+    pieced = checkpoint(pieced.withColumn("line", _without_return("line")))
+    line = F.col("line")
+    is_sound = F.col("is_unbroken") & csv_text.has_fields(line, n_fields, separator)
+    is_fine = F.when(F.col("number") == 1, line == header).otherwise(is_sound | (line == ""))
+    if faults := pieced.where(~is_fine).orderBy("file", "number").select("file", "number").take(1):
+        file, number = faults[0]
+        what = "is not the header of the other files"
+        if number > 1:
+            what = f"starts no well-quoted record of {n_fields} fields"
+        raise ValueError(f"line {number} of {file} {what}")
+    return pieced.where(~line.isin(header, "")).select("line")
 
 
-def _strict_cast(field: StructField) -> str:
+def _inferred_schema(split: DataFrame, names: list[str]) -> StructType:
+    cells = split.select(F.posexplode("values").alias("position", "value"))
+    kinds, value = csv_text.VALUE_TYPES, F.col("value")
+    kind = csv_text.narrowest_type(value)
+    # Exponents, NaN and infinities are no plain numbers, yet a double holds them.
+    is_number = (kind == kinds.index("string")) & value.try_cast("double").isNotNull()
+    kind = F.when(is_number, kinds.index("double")).otherwise(kind)
+    widest = dict(cells.groupBy("position").agg(F.max(kind)).collect())
+    types = (kinds[widest.get(position) or -1] for position in range(len(names)))
+    return StructType.fromDDL(", ".join(f"{quoted(x)} {own}" for x, own in zip(names, types)))
+
+
+def _strict_cast(field: StructField, position: int) -> str:
     """SQL that fails on a bad value whether or not the session runs in ANSI mode."""
-    text = quoted(field.name)
-    # Tools that have no integer type with nulls write 3 as 3.0.
-    digits = f"regexp_replace({text}, '[.]0*$', '')" if field.dataType == IntegerType() else text
-    kind = field.dataType.simpleString()
+    text, kind = f"get(`values`, {position})", field.dataType.simpleString()
+    if kind == "string":
+        return csv_text.typed_value("values", position, field)
+    reading = text
+    if isinstance(field.dataType, IntegralType):
+        # Tools that have no integer type with nulls write 3 as 3.0.
+        reading = f"IF(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text})"
     complaint = f"raise_error(concat('{field.name} cannot hold the value ', {text}))"
-    return (
-        f"CASE WHEN {text} IS NOT NULL"
-        f" THEN coalesce(try_cast({digits} AS {kind}), {complaint}) END AS {text}"
-    )
+    return f"IF({text} != '', coalesce(try_cast({reading} AS {kind}), {complaint}), NULL)"

@@ -5,9 +5,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.operators import lines as line_operators
 from loanlens.plans import book as book_jobs
+from loanlens.plans import reports
 from loanlens.schema import LOANS
 from loanlens.sources import storage
 from loanlens.sources.csv_files import read_csv
@@ -19,6 +21,8 @@ from tests import made_up
 from tests.comparing import assert_same_rows
 from tests.files import written_lines
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+
 
 def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_large):
     lines = made_up.odd_lines(120)[8:]
@@ -36,8 +40,7 @@ def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_
         for line in raw.removesuffix(b"\n").split(b"\n"):
             expected.append((name, offset, line.decode().removesuffix("\r").removeprefix("\ufeff")))
             offset += len(line) + 1
-    split = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
-    with settings(split):
+    with settings(SMALL_BLOCKS):
         rows = read_lines(spark, str(tmp_path)).collect()
     assert sorted((Path(r.file_path).name, r.byte_offset, r.line) for r in rows) == sorted(expected)
     assert len({row.file_id for row in rows}) == len(contents)
@@ -87,6 +90,52 @@ def test_csv_columns_are_taken_by_name_and_checked(spark, tmp_path):
         read_loans(spark, str(path)).collect()
 
 
+def test_an_id_may_be_written_with_a_decimal_point(spark, tmp_path):
+    line = made_up.csv_line(made_up.loan(1, user_id=7.0))
+    (tmp_path / "loans.csv").write_text(f"{made_up.HEADER}\n{line}\n")
+    assert read_loans(spark, str(tmp_path)).first().user_id == 7
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda line: line.replace(",x,", ',"x,', 1),
+        lambda line: line.replace(",x,", ',x"y",', 1),
+        lambda line: "2,5,1000",
+        lambda line: line + line,
+    ],
+    ids=["unclosed quote", "stray quotes", "cut", "joined"],
+)
+def test_a_broken_record_fails_even_a_count(spark, tmp_path, settings, damage):
+    lines = [made_up.HEADER, *(made_up.csv_line(made_up.loan(at)) for at in range(100))]
+    lines[60], lines[90] = damage(lines[60]), damage(lines[90])
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    with settings(SMALL_BLOCKS), pytest.raises(ValueError, match="line 61 of .*loans.csv "):
+        reports.loan_count(spark, str(tmp_path))
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a;b;c\r\n1;x;1e3\r\n\r\na;b;c\r\n;\"y;\";NaN\r\n")
+    rows = read_csv(spark, str(tmp_path), separator=";")
+    assert rows.dtypes == [("a", "int"), ("b", "string"), ("c", "double")]
+    assert [row[:2] for row in rows.collect()] == [(1, "x"), (None, "y;")]
+    (tmp_path / "b.csv").write_text("b;a;c\n")
+    with pytest.raises(ValueError, match="line 1 of .* is not the header"):
+        read_csv(spark, str(tmp_path), separator=";")
+
+
+def test_line_breaks_inside_values_are_read_by_several_tasks(spark, tmp_path, settings):
+    texts = ["plain", "two\nlines", '\n\n"\n', "a\r\nb", "x\n" * 2000]
+    loans = [made_up.loan(at, industry=texts[at % 5], work_year=texts[at % 3]) for at in range(60)]
+    lines = [made_up.HEADER, *map(made_up.csv_line, loans)]
+    (tmp_path / "loans.csv").write_bytes("\r\n".join(lines).encode())
+    with settings(SMALL_BLOCKS):
+        rows = read_loans(spark, str(tmp_path / "loans.csv"))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        parquet = made_up.write_tables(tmp_path / "tables", loans=loans)
+        assert_same_rows(rows, read_loans(spark, parquet).toArrow())
+
+
 def test_the_wrong_table_is_refused(spark, tmp_path):
     source = made_up.write_tables(tmp_path, loans=[made_up.loan(1)])
     with pytest.raises(FileNotFoundError):
