@@ -22,22 +22,25 @@ _QUARANTINE = (
     "file_id bigint, byte_offset bigint, file_path string, reason string, bad_column string,"
     " line string"
 )
+_FILES = "file_id bigint, file_path string, n_lines bigint, digest bigint"
 
 
 @dataclass(frozen=True)
 class LoadedExports:
-    """The two tables in which every loaded line ends up."""
+    """The two tables in which every loaded line ends up, and the register of loaded files."""
 
     accepted: VersionedTable
     quarantine: VersionedTable
+    files: VersionedTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "LoadedExports":
-        """The tables ``accepted`` and ``quarantine`` below a folder."""
+        """The tables ``accepted``, ``quarantine`` and ``files`` below a folder."""
         records = StructType([*(LOAN_LINES[name] for name in _PLACE), *LOANS])
         return cls(
             VersionedTable(spark, f"{folder}/accepted", records),
             VersionedTable(spark, f"{folder}/quarantine", _QUARANTINE),
+            VersionedTable(spark, f"{folder}/files", _FILES),
         )
 
     def load(self, lines: DataFrame) -> None:
@@ -46,6 +49,8 @@ class LoadedExports:
         Each table is compared with the lines by itself, so a load that stopped between the two is
         completed by the next one.
         """
+        if "file_path" in lines.columns:
+            self.register(lines)
         to_accept = to_reject = lines
         if self.accepted.versions():
             files = checkpoint(lines.select("file_id").distinct())
@@ -54,6 +59,21 @@ class LoadedExports:
         self.accept(to_accept, self.accepted.next_version())
         self.reject(to_reject, self.quarantine.next_version())
 
+    def register(self, lines: DataFrame) -> None:
+        """Note what each whole file holds, and refuse a known one that holds something else."""
+        arrived = lines.groupBy("file_id", "file_path").agg(
+            F.count("*").alias("n_lines"),
+            F.bit_xor(F.xxhash64("byte_offset", "line")).alias("digest"),
+        )
+        known = self.files.read_all()
+        new = checkpoint(arrived.join(known, known.columns, "left_anti"))
+        if changed := new.join(known, "file_id", "left_semi").select("file_path").first():
+            raise ValueError(
+                f"{changed.file_path} has changed since it was loaded; deliver it under a new name"
+            )
+        if not new.isEmpty():
+            self.files.commit(new, self.files.next_version())
+
     def accept(self, lines: DataFrame, version: int) -> DataFrame:
         """Commit the sound lines as typed records, and return those."""
         return self.accepted.commit(line_operators.accepted_records(lines), version)
@@ -68,7 +88,8 @@ class LoadedExports:
 def ingest_loan_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load CSV exports into a typed table, set broken lines aside, and return that table.
 
-    A line is known by its file and offset, so loading the same files again adds nothing.
+    A line is known by its file and offset, so loading the same files again adds nothing. A file
+    whose content has changed since it was loaded is refused, and nothing is loaded in that run.
     """
     tables = LoadedExports.at(spark, output_folder(spark, output, "ingest"))
     tables.load(read_lines(spark, source))

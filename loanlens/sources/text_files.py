@@ -1,12 +1,14 @@
 """Reading text files as lines that know their file and their place in it.
 
 Spark splits a large file into blocks for its tasks, but does not tell where a line starts. That is
-worked out by counting bytes along each block, so that no line is shuffled.
+worked out by counting bytes along each block. No line is shuffled, copied or sent to Python.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,6 +16,8 @@ from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.sources.storage import checkpoint
 
 _BYTE_ORDER_MARK_BYTES = 3
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_BLOCK = ["file_id", "file_size", "block", "block_bytes"]
 
 
 def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -24,6 +28,7 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     return reader.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_bytes"),
         (F.octet_length("value") + 1).cast("bigint").alias("n_bytes"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -33,29 +38,37 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
 
 def without_first_lines(blocks: DataFrame) -> DataFrame:
     """The rows of ``scan_blocks`` but for the line with which each file starts, in one pass."""
-    return _count_along(blocks.drop("file_size", "file_path")).where(~_opens_file())
+    return _count_along(blocks).where(~_opens_file())
 
 
 def with_byte_offsets(blocks: DataFrame) -> DataFrame:
     """The rows of ``scan_blocks`` as ``file_id``, ``byte_offset``, ``line`` and ``file_path``.
 
-    The lines are checkpointed, because a second scan may cut other blocks if the cluster has grown
-    or shrunk in the meantime.
+    A first scan measures the blocks, and only those few rows are stored. Should a later scan cut
+    other blocks, because the session's file settings were changed in between, it fails.
     """
-    counted = checkpoint(_count_along(blocks))
-    starts = checkpoint(_block_starts(counted))
-    placed = lookup(counted, starts, ["file_id", "block"], small=fits_broadcast(starts))
-    offset = F.when(_opens_file(), 0).otherwise(F.col("start") + F.col("within"))
+    _keep_blocks_steady(blocks.sparkSession)
+    starts = checkpoint(_block_starts(blocks))
+    placed = lookup(_count_along(blocks), starts, _BLOCK, small=fits_broadcast(starts))
+    complaint = F.raise_error(F.concat("file_path", F.lit(" is no longer split as it was")))
+    within_file = F.coalesce("start", complaint) + F.col("within")
+    offset = F.when(_opens_file(), 0).otherwise(within_file)
     return placed.select("file_id", offset.alias("byte_offset"), "line", "file_path")
 
 
+def _keep_blocks_steady(spark: SparkSession) -> None:
+    """Left unset, the size of blocks would follow the cluster as it grows and shrinks."""
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+
+
 def _opens_file() -> Column:
     return (F.col("block") == 0) & (F.col("within") == 0)
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
     """The offset of each block's first line. The window sees one row per block of a file."""
-    sizes = blocks.groupBy("file_id", "file_size", "block").agg(F.sum("n_bytes").alias("n_bytes"))
+    sizes = blocks.groupBy(*_BLOCK).agg(F.sum("n_bytes").alias("n_bytes"))
     in_file = Window.partitionBy("file_id")
     earlier = F.sum("n_bytes").over(in_file.orderBy("block")) - F.col("n_bytes")
     # The reader swallows a byte order mark, which shows only as bytes that no line accounts for.
@@ -63,17 +76,16 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     unaccounted = F.col("file_size") - F.sum("n_bytes").over(in_file)
     has_mark = unaccounted.isin(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES)
     start = earlier + has_mark.cast("int") * _BYTE_ORDER_MARK_BYTES
-    return sizes.select("file_id", "block", start.alias("start"))
+    return sizes.select(*_BLOCK, start.alias("start"))
 
 
 def _count_along(blocks: DataFrame) -> DataFrame:
     """Add ``within``, the bytes of the lines before each line in its block."""
 
-    def count_along(batches):
+    def count_along(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, passed = None, 0
         for batch in batches:
-            files, starts = batch["file_id"].to_numpy(), batch["block"].to_numpy()
-            sizes = batch["n_bytes"].to_numpy()
+            files, starts, sizes = (column.to_numpy() for column in batch)
             changes = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
             within = np.cumsum(sizes) - sizes
             for first, end in zip([0, *changes], [*changes, len(sizes)]):
@@ -81,6 +93,8 @@ def _count_along(blocks: DataFrame) -> DataFrame:
                     current, passed = (files[first], starts[first]), 0
                 within[first:end] += passed - within[first]
                 passed = within[end - 1] + sizes[end - 1]
-            yield batch.append_column("within", pa.array(within))
+            yield pa.array(within)
 
-    return blocks.mapInArrow(count_along, blocks.withColumn("within", F.col("n_bytes")).schema)
+    # It depends on the rows before, so no filter may be moved ahead of it.
+    within = F.arrow_udf(count_along, "long").asNondeterministic()
+    return blocks.withColumn("within", within("file_id", "block", "n_bytes"))

@@ -109,6 +109,20 @@ def test_ingest_completes_a_stopped_load_and_adds_nothing_twice(spark, odd_book,
         assert_matches_sql(quarantined.drop("file_path"), "rejected_line_report", odd_book)
 
 
+def test_ingest_refuses_a_file_that_has_changed(spark, tmp_path):
+    def deliver(*ids):
+        lines = (made_up.csv_line(made_up.loan(loan_id)) for loan_id in ids)
+        (tmp_path / "export.csv").write_text("\n".join(lines))
+        loaded = ingest.ingest_loan_files(spark, f"{tmp_path}/export.csv", f"{tmp_path}/out")
+        return sorted(row.loan_id for row in loaded.collect())
+
+    assert deliver(1, 2, 3) == deliver(1, 2, 3) == [1, 2, 3]
+    for other in ((4, 55, 6), (2, 1, 3)):
+        with pytest.raises(ValueError, match="export.csv has changed"):
+            deliver(*other)
+    assert deliver(1, 2, 3) == [1, 2, 3]
+
+
 def test_ingest_names_the_file_of_a_quarantined_line(spark, export, tmp_path):
     output = str(tmp_path / "out")
     for _ in range(2):
