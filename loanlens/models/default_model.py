@@ -1,56 +1,77 @@
-"""The production default model: a logistic regression stored with its category numbering."""
+"""The production default model: a regression, tree or forest stored with its category numbering."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
+import numpy as np
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from loanlens.models import training
 from loanlens.models.categories import CategoryNumbering
 from loanlens.models.features import with_features
-from loanlens.sources.storage import is_complete
+from loanlens.sources.frames import local_frame
+from loanlens.sources.sinks import write_table
+from loanlens.sources.storage import exists, is_complete
 from loanlens.sources.tables import read_loans
 
+_TREE_MODELS = {"tree": DecisionTreeRegressionModel, "forest": RandomForestRegressionModel}
+
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """Everything that is needed to score a record."""
+    """Everything that is needed to score a record. ``kind`` is a key of ``training.FITS``."""
 
     numbering: CategoryNumbering
-    regression: LogisticRegressionModel
+    fitted: training.Model
+    kind: str
 
     @classmethod
-    def train(cls, loans: DataFrame) -> "DefaultModel":
-        """Learn the numbering from all loans and the regression from the training loans."""
+    def train(cls, loans: DataFrame, kind: str = "logistic") -> "DefaultModel":
+        """Learn the numbering from all loans and the model from the training loans."""
+        if kind not in training.FITS:
+            raise ValueError(f"the kinds of model are {', '.join(training.FITS)}, not {kind}")
         numbering = CategoryNumbering.learn(loans)
         train, _ = training.train_and_test(loans, numbering)
         with training.cached(train):
-            return cls(numbering, training.fit_logistic(train))
+            return cls(numbering, training.FITS[kind](train), kind)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "DefaultModel":
+    def load(cls, spark: SparkSession, path: str, kind: str = "logistic") -> "DefaultModel":
         """Read a model that ``save`` wrote."""
+        if not exists(spark, f"{path}/{kind}"):
+            raise FileNotFoundError(f"{path} holds no {kind} model")
         numbering = CategoryNumbering.load(spark, f"{path}/numbering")
-        return cls(numbering, LogisticRegressionModel.load(f"{path}/regression"))
+        if kind in _TREE_MODELS:
+            return cls(numbering, _TREE_MODELS[kind].load(f"{path}/{kind}"), kind)
+        coefficients, intercept = spark.read.parquet(f"{path}/{kind}").first()
+        return cls(numbering, training.Regression(np.array(coefficients), intercept), kind)
 
     @classmethod
-    def stored(cls, spark: SparkSession, source: str, path: str) -> "DefaultModel":
+    def stored(
+        cls, spark: SparkSession, source: str, path: str, kind: str = "logistic"
+    ) -> "DefaultModel":
         """Load the model at ``path``; if there is none, first train it on ``source``."""
         if not is_complete(spark, f"{path}/numbering"):
-            cls.train(read_loans(spark, source)).save(path)
-        return cls.load(spark, path)
+            cls.train(read_loans(spark, source), kind).save(path)
+        return cls.load(spark, path, kind)
 
     def save(self, path: str) -> None:
         """Write the model. A stored one is never replaced, so all its predictions agree.
 
         The numbering goes last, so that its marker vouches for both parts.
         """
-        if is_complete(self.numbering.table.sparkSession, f"{path}/numbering"):
+        spark = self.numbering.table.sparkSession
+        if is_complete(spark, f"{path}/numbering"):
             raise FileExistsError(f"{path} holds a model already")
-        self.regression.write().overwrite().save(f"{path}/regression")
+        if self.kind in _TREE_MODELS:
+            self.fitted.write().overwrite().save(f"{path}/{self.kind}")
+        else:
+            row = self.fitted.coefficients.tolist(), self.fitted.intercept
+            table = local_frame(spark, [row], "coefficients array<double>, intercept double")
+            write_table(table, f"{path}/{self.kind}")
         self.numbering.save(f"{path}/numbering")
 
     def score(self, records: DataFrame, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns, ``probability`` and ``prediction`` of every record."""
         encoded = with_features(records, self.numbering, *keep).drop("n_unseen")
-        return training.score(self.regression, encoded)
+        return training.score(self.fitted, encoded)

@@ -1,6 +1,5 @@
 """A logistic regression that has a coefficient for every value of every category."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,12 +8,14 @@ from pyspark.sql import functions as F
 from loanlens.models import training
 from loanlens.models.categories import CategoryNumbering
 from loanlens.models.features import FEATURES
+from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.schema import CATEGORIES, LABEL
+from loanlens.sources.frames import local_frame
 
 _N_PLAIN = len(FEATURES) - len(CATEGORIES)
 
 
-def fit_one_hot_logistic(train: DataFrame, numbering: CategoryNumbering) -> LogisticRegressionModel:
+def fit_one_hot_logistic(train: DataFrame, numbering: CategoryNumbering) -> training.Regression:
     """Fit on the plain features followed by one sparse slot for each learned category value."""
     plain = array_to_vector(F.slice("features", 1, _N_PLAIN))
     apart = train.select(
@@ -29,16 +30,21 @@ def fit_one_hot_logistic(train: DataFrame, numbering: CategoryNumbering) -> Logi
     return training.fit_logistic(encoded, tolerance=1e-8)
 
 
-def one_hot_log_odds(model: LogisticRegressionModel, numbering: CategoryNumbering) -> Column:
-    """The model's log odds from ``features``. Each category looks up its one coefficient."""
-    odds = training.log_odds(model, range(_N_PLAIN))
-    weights, first = model.coefficients.toArray().tolist(), _N_PLAIN
+def with_one_hot_log_odds(
+    rows: DataFrame, model: training.Regression, numbering: CategoryNumbering
+) -> DataFrame:
+    """Add ``log_odds`` from ``features``. Each category looks its one coefficient up in a table."""
+    rows = rows.withColumn("log_odds", training.log_odds(model, range(_N_PLAIN)))
+    first = _N_PLAIN
     for name in CATEGORIES:
-        own = weights[first : first + numbering.sizes[name]]
-        listed = F.from_json(F.lit(str(own)), "array<double>")
-        odds += F.coalesce(F.get(listed, _index(name).cast("int")), F.lit(0.0))
+        own = model.coefficients[first : first + numbering.sizes[name]].tolist()
+        table = local_frame(rows.sparkSession, enumerate(own), "_index long, _weight double")
+        rows = rows.withColumn("_index", _index(name).cast("long"))
+        rows = lookup(rows, table, ["_index"], small=fits_broadcast(table))
+        odds = F.col("log_odds") + F.coalesce("_weight", F.lit(0.0))
+        rows = rows.withColumn("log_odds", odds).drop("_index", "_weight")
         first += len(own)
-    return odds
+    return rows
 
 
 def _index(category: str) -> Column:

@@ -9,12 +9,14 @@ default in five loans that is most leaves, and the merged tree ranks risk visibl
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -36,6 +38,22 @@ from loanlens.schema import LABEL
 SEED = 42
 TRAIN_PERCENT = 80
 THRESHOLD = 0.5
+MAX_ITERATIONS = 1000
+
+# The forest's rows are dealt into so many parts at least, and into more to keep parts this small.
+_LEAST_FOREST_PARTS = 8
+_FOREST_PART_ROWS = 250_000
+
+
+@dataclass(frozen=True)
+class Regression:
+    """A fitted logistic regression: the log odds of default per unit of each feature."""
+
+    coefficients: np.ndarray
+    intercept: float
+
+
+Model = Regression | DecisionTreeRegressionModel | RandomForestRegressionModel
 
 
 def with_split(
@@ -76,31 +94,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def fit_logistic(
     train: DataFrame, penalty: float = 0.01, *, weight: str | None = None, tolerance: float = 1e-6
-) -> LogisticRegressionModel:
+) -> Regression:
     """Logistic regression with an L2 penalty on the standardised coefficients, to convergence."""
     weighting = {"weightCol": weight} if weight else {}
-    return LogisticRegression(
-        featuresCol="vector",
+    scaled, scales = _scaled_down(train)
+    model = LogisticRegression(
+        featuresCol="scaled",
         labelCol=LABEL,
         family="binomial",
         regParam=penalty,
-        maxIter=300,
+        maxIter=MAX_ITERATIONS,
         tol=tolerance,
         **weighting,
-    ).fit(_with_vector(train))
+    ).fit(scaled)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the regression has not converged in {MAX_ITERATIONS} iterations")
+    return Regression(model.coefficients.toArray() * scales, model.intercept)
 
 
-def fit_balanced_logistic(train: DataFrame, penalty: float = 0.01) -> LogisticRegressionModel:
+def fit_balanced_logistic(train: DataFrame, penalty: float = 0.01) -> Regression:
     """``fit_logistic`` with defaults and other loans given the same total weight."""
-    n_defaults, n_others, spread = train.agg(
-        F.count_if(F.col(LABEL) == 1),
-        F.count_if(F.col(LABEL) == 0),
-        Summarizer.std(array_to_vector("features")),
-    ).first()
+    n_defaults, n_others = train.agg(*(F.count_if(F.col(LABEL) == x) for x in (1, 0))).first()
     if not n_defaults or not n_others:
         return fit_logistic(train, penalty)
     # Fractional weights can leave a constant a variance just above zero, so constants are blanked.
-    varying = (f"features[{at}]" if std else "0d" for at, std in enumerate(spread.toArray()))
+    varying = (f"features[{at}]" if std else "0d" for at, std in enumerate(feature_spread(train)))
     weighted = train.select(
         LABEL,
         F.expr(f"array({', '.join(varying)})").alias("features"),
@@ -130,7 +148,7 @@ def fit_forest(
         maxBins=bins,
         featureSubsetStrategy="sqrt",
         seed=SEED,
-    ).fit(_with_vector(_on_all_cores(train)))
+    ).fit(_with_vector(_in_fixed_order(train)))
 
 
 FITS = {"tree": fit_tree, "logistic": fit_logistic, "forest": fit_forest}
@@ -147,16 +165,13 @@ def fit_together(
 
 def feature_spread(rows: DataFrame) -> np.ndarray:
     """The sample standard deviation of every feature."""
-    return rows.agg(Summarizer.std(array_to_vector("features"))).first()[0].toArray()
+    scaled, scales = _scaled_down(rows)
+    return scaled.agg(Summarizer.std(F.col("scaled"))).first()[0].toArray() / scales
 
 
-def log_odds(model: LogisticRegressionModel, positions: Sequence[int] | None = None) -> Column:
-    """The regression as plain arithmetic on ``features``, or on those at ``positions``.
-
-    The model's own ``transform`` would build vectors for every row and ship the summary of its
-    training with every task.
-    """
-    weights = model.coefficients.toArray().tolist()
+def log_odds(model: Regression, positions: Sequence[int] | None = None) -> Column:
+    """The regression as plain arithmetic on ``features``, or on those at ``positions``."""
+    weights = model.coefficients.tolist()
     at = range(len(weights)) if positions is None else positions
     terms = (f"{weight!r}d * features[{position}]" for position, weight in zip(at, weights))
     return F.expr(" + ".join(compilable([f"double('{model.intercept!r}')", *terms])))
@@ -169,7 +184,7 @@ def probability_of(odds: Column) -> Column:
 
 def with_probability(model: Model, rows: DataFrame, name: str = "probability") -> DataFrame:
     """Add the model's probability of default."""
-    if isinstance(model, LogisticRegressionModel):
+    if isinstance(model, Regression):
         return rows.withColumn(name, probability_of(log_odds(model)))
     return model.transform(_with_vector(rows), {model.predictionCol: name}).drop("vector")
 
@@ -189,11 +204,30 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector("features") if is_array else F.col("features"))
 
 
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a small input that would leave most cores idle. A large one is left as it lies."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores / 2:
-        return rows
-    # The bootstrap draws row by row, so the order must not depend on how a shuffle is fetched.
-    examples = rows.select(LABEL, "features")
-    return examples.repartition(cores).sortWithinPartitions("features", LABEL)
+def _scaled_down(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Add ``scaled``: each feature times a power of two that brings it to 1 at most, and those.
+
+    That is exact and changes no standardised value, but the squares of huge amounts stay finite.
+    """
+    rows = _with_vector(rows)
+    ends = rows.agg(Summarizer.metrics("min", "max").summary(F.col("vector"))).first()[0]
+    _, exponents = np.frexp(np.maximum(-ends["min"].toArray(), ends["max"].toArray()))
+    scales = np.ldexp(1.0, -np.clip(exponents, 0, 1022))
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="vector")
+    return scaling.setOutputCol("scaled").transform(rows), scales
+
+
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Deal the rows out and sort them by nothing but their values and their number.
+
+    The bootstrap draws row by row within each part, so the same rows then give the same forest,
+    whatever files they lie in and however large the cluster is. A row with very many copies is
+    spread over several parts.
+    """
+    n_parts = max(_LEAST_FOREST_PARTS, -(-rows.count() // _FOREST_PART_ROWS))
+    example, lot_rows = ["features", LABEL], _FOREST_PART_ROWS // 10
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(lot_rows))).alias("first")
+    lots = rows.groupBy(*example).count().select("*", firsts)
+    lots = lots.repartition(n_parts, *example, "first").sortWithinPartitions(*example)
+    copies = F.least(F.col("count") - F.col("first"), F.lit(lot_rows)).cast("int")
+    return lots.select("features", F.explode(F.array_repeat(LABEL, copies)).alias(LABEL))

@@ -13,25 +13,36 @@ def correlation_matrix(rows: DataFrame, column: str, size: int) -> tuple[int, np
 
     Entries of a constant variable are NaN. Each task reduces its rows to a count, means and centred
     cross products, which merge without the cancellation that raw sums of squares suffer from.
+    A variable is counted in units of a power of two near its greatest magnitude, so that no square
+    overflows.
     """
 
+    def in_units(part, exponents):
+        n, own, mean, products = part
+        change = np.ldexp(1.0, own - exponents)
+        return n, mean * change, products * change[:, None] * change[None, :]
+
     def merge(left, right):
-        (n_left, mean_left, products_left), (n_right, mean_right, products_right) = left, right
+        exponents = np.maximum(left[1], right[1])
+        n_left, mean_left, products_left = in_units(left, exponents)
+        n_right, mean_right, products_right = in_units(right, exponents)
         n, shift = n_left + n_right, mean_right - mean_left
-        between = np.outer(shift, shift) * (n_left / n * n_right)
-        return n, mean_left + shift * (n_right / n), products_left + products_right + between
+        products = products_left + products_right + np.outer(shift, shift) * (n_left / n * n_right)
+        return n, exponents, mean_left + shift * (n_right / n), products
 
     def of_rows(batch):
         values = batch.column(0).flatten().to_numpy().reshape(-1, size)
+        _, exponents = np.frexp(np.abs(values).max(axis=0))
+        values = np.ldexp(values, -exponents)
         # Measured from the first row, a constant is exactly zero throughout.
         offsets = values - values[0]
         mean = offsets.mean(axis=0)
         centred = offsets - mean
-        yield len(values), values[0] + mean, centred.T @ centred
+        yield len(values), exponents, values[0] + mean, centred.T @ centred
 
     def of_moments(batch):
-        for part in batch.to_pylist():
-            yield part["n"], np.array(part["mean"]), np.reshape(part["products"], (size, size))
+        for n, exponents, mean, products in zip(*batch.to_pydict().values()):
+            yield n, np.array(exponents, np.int32), np.array(mean), np.reshape(products, (size, -1))
 
     def summarise(parts_of):
         def run(batches):
@@ -39,18 +50,19 @@ def correlation_matrix(rows: DataFrame, column: str, size: int) -> tuple[int, np
             for part in (part for batch in batches if len(batch) for part in parts_of(batch)):
                 total = part if total is None else merge(total, part)
             if total is not None:
-                n, mean, products = total
-                yield pa.record_batch({"n": [n], "mean": [mean], "products": [products.ravel()]})
+                n, exponents, mean, products = total
+                columns = [[n], [exponents], [mean], [products.ravel()]]
+                yield pa.record_batch(columns, names=["n", "exponents", "mean", "products"])
 
         return run
 
-    schema = "n bigint, mean array<double>, products array<double>"
+    schema = "n bigint, exponents array<int>, mean array<double>, products array<double>"
     moments = rows.select(column).mapInArrow(summarise(of_rows), schema)
     merged = moments.repartition(_MERGE_TASKS).mapInArrow(summarise(of_moments), schema)
     total = next(summarise(of_moments)(merged.toArrow().to_batches()), None)
     if total is None:
         return 0, np.full((size, size), np.nan)
-    ((n, _, products),) = of_moments(total)
+    ((n, _, _, products),) = of_moments(total)
     spread = np.sqrt(np.diag(products))
     spread[spread == 0] = np.nan
     return n, np.clip(products / spread[:, None] / spread[None, :], -1, 1)

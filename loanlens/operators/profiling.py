@@ -1,8 +1,8 @@
 """Descriptions of whole tables: column profiles and the difference between two populations."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
@@ -30,8 +30,8 @@ def profile(table: DataFrame, identifiers: Collection[str] = ()) -> DataFrame:
         F.count_distinct(F.when(present, F.struct("whole", "real", "text"))).alias("n_distinct"),
         F.min(number).alias("min"),
         F.max(number).alias("max"),
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("stddev"),
+        _without_overflow(F.avg, number).alias("mean"),
+        _without_overflow(F.stddev_samp, number).alias("stddev"),
         F.max(F.length("text")).alias("max_length"),
     )
     names = local_frame(
@@ -74,6 +74,13 @@ def drift(book: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     return shares.join(F.broadcast(distances), "column_name")
 
 
+def _without_overflow(statistic: Callable[[Column], Column], number: Column) -> Column:
+    """A statistic in the number's own unit; among huge numbers it is taken in a larger one."""
+    unit = 2.0**600
+    is_huge = F.max(F.abs(number)) > 2.0**400
+    return F.when(is_huge, statistic(number / unit) * unit).otherwise(statistic(number))
+
+
 def _cell(position: int, field: StructField) -> str:
     """A column as one row of the stack. Whole numbers stay apart, as doubles would merge some."""
     name = quoted(field.name)

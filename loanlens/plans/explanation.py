@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.models import training
-from loanlens.models.categories import CategoryNumbering
+from loanlens.models.default_model import DefaultModel
 from loanlens.models.features import FEATURES, with_features
 from loanlens.models.trees import leaf_contributions, read_trees
 from loanlens.sources.frames import local_frame
+from loanlens.sources.storage import output_folder
 from loanlens.sources.tables import read_loans, read_table
 
 
@@ -23,7 +24,7 @@ def logistic_coefficients(spark: SparkSession, source: str) -> DataFrame:
     with training.cached(train):
         model = training.fit_logistic(train)
         spread = training.feature_spread(train)
-    fitted = zip(FEATURES, spread.tolist(), model.coefficients.toArray().tolist())
+    fitted = zip(FEATURES, spread.tolist(), model.coefficients.tolist())
     rows = [
         (name, position, stddev, coefficient, coefficient * stddev)
         for position, (name, stddev, coefficient) in enumerate(fitted)
@@ -73,18 +74,21 @@ def forest_feature_importance(spark: SparkSession, source: str) -> DataFrame:
     return local_frame(spark, rows, "feature string, position int, importance double, rank int")
 
 
-def forest_prediction_reasons(spark: SparkSession, source: str, *, top: int = 3) -> DataFrame:
+def forest_prediction_reasons(
+    spark: SparkSession, source: str, output: str | None = None, *, top: int = 3
+) -> DataFrame:
     """Give for every application that the forest flags the features that raised its risk most.
 
     ``contribution`` is what the splits on a feature added to the probability along the paths that
     the application took. With ``base_rate``, those of all features sum to ``probability``.
     ``value`` is the feature as the model saw it, so a category shows as its index.
+
+    The forest is the one stored below ``output``, as by ``score_applications_by_forest``. If there
+    is none, it is trained and stored first.
     """
-    loans = read_loans(spark, source)
-    numbering = CategoryNumbering.learn(loans)
-    train, _ = training.train_and_test(loans, numbering)
-    with training.cached(train):
-        forest = training.fit_forest(train)
+    output = output_folder(spark, output, "application-scores")
+    model = DefaultModel.stored(spark, source, f"{output}/model", "forest")
+    forest, numbering = model.fitted, model.numbering
     trees = read_trees(spark, forest)
 
     applications = read_table(spark, source, "loan_applications").drop("user_id", "applied_at")

@@ -7,14 +7,13 @@ Only loans labelled 0 or 1 take part, and repeated records count every time.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.models import training
 from loanlens.models.categories import CategoryNumbering
 from loanlens.models.default_model import DefaultModel
-from loanlens.models.one_hot import fit_one_hot_logistic, one_hot_log_odds
+from loanlens.models.one_hot import fit_one_hot_logistic, with_one_hot_log_odds
 from loanlens.models.trees import leaves, read_trees
 from loanlens.operators import metrics
 from loanlens.schema import LABEL
@@ -54,8 +53,9 @@ def one_hot_logistic_predictions(spark: SparkSession, source: str) -> DataFrame:
     train, test = training.train_and_test(loans, numbering)
     with training.cached(train):
         model = fit_one_hot_logistic(train, numbering)
-    probability = training.probability_of(one_hot_log_odds(model, numbering))
-    return training.with_prediction(test.select("loan_id", LABEL, probability.alias("probability")))
+    probability = training.probability_of(F.col("log_odds")).alias("probability")
+    scored = with_one_hot_log_odds(test, model, numbering).select("loan_id", LABEL, probability)
+    return training.with_prediction(scored)
 
 
 def compare_default_models(spark: SparkSession, source: str) -> DataFrame:
@@ -98,19 +98,31 @@ def compare_default_models(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def score_applications(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def score_applications(
+    spark: SparkSession, source: str, output: str | None = None, *, kind: str = "logistic"
+) -> DataFrame:
     """Flag the applications that are likely to default, with a model that is trained only once.
 
     The first run stores the model in ``model`` below ``output``. Every run scores with that stored
     model and replaces the table ``predictions``. To train anew, choose another ``output``.
+    ``kind`` is ``logistic``, ``tree`` or ``forest``.
     """
     output = output_folder(spark, output, "application-scores")
-    model = DefaultModel.stored(spark, source, f"{output}/model")
+    model = DefaultModel.stored(spark, source, f"{output}/model", kind)
     scored = model.score(read_table(spark, source, "loan_applications"), "loan_id", "user_id")
     return write_table(scored.dropDuplicates(["loan_id"]), f"{output}/predictions")
 
 
-def _held_out(fit: Callable[[DataFrame], Model], train: DataFrame, test: DataFrame) -> DataFrame:
+def score_applications_by_forest(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """``score_applications`` with a stored random forest, which ranks risk best."""
+    return score_applications(spark, source, output, kind="forest")
+
+
+def _held_out(
+    fit: Callable[[DataFrame], training.Model], train: DataFrame, test: DataFrame
+) -> DataFrame:
     with training.cached(train):
         model = fit(train)
     return training.score(model, test).select("loan_id", LABEL, "probability", "prediction")

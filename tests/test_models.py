@@ -10,11 +10,13 @@ from pyspark.ml.functions import array_to_vector
 
 from loanlens.models import training
 from loanlens.models.categories import CategoryNumbering
+from loanlens.models.default_model import DefaultModel
 from loanlens.models.features import FEATURES
 from loanlens.plans import book as book_jobs
 from loanlens.plans import explanation, prediction, preparation, selection
+from loanlens.plans.quality import column_profile
 from loanlens.sources.frames import local_frame
-from loanlens.sources.tables import read_loans
+from loanlens.sources.tables import read_loans, read_table
 from loanlens.sql_checks import check_sql
 from tests import made_up
 from tests.brute_force import Labelled, Logistic, pair_auc
@@ -214,6 +216,51 @@ def test_test_labels_have_no_influence_on_the_forest(spark, small_book, tmp_path
     assert list(first["probability"]) == list(second["probability"])
 
 
+def test_the_forest_is_the_same_whatever_files_the_book_lies_in(spark, small_book, tmp_path):
+    read_loans(spark, small_book).repartition(5).write.parquet(f"{tmp_path}/loans.parquet")
+    from_one = prediction.forest_predictions(spark, small_book).toArrow()
+    assert_same_rows(prediction.forest_predictions(spark, str(tmp_path)), from_one, within=0)
+
+
+@pytest.mark.parametrize("kind", ["tree", "forest"])
+def test_a_stored_tree_model_scores_as_the_fresh_one(spark, small_book, tmp_path, kind):
+    fresh = DefaultModel.train(read_loans(spark, small_book), kind)
+    fresh.save(f"{tmp_path}/model")
+    applications = read_table(spark, small_book, "loan_applications")
+    expected = fresh.score(applications, "loan_id", "user_id").distinct().toArrow()
+    scored = prediction.score_applications(spark, small_book, str(tmp_path), kind=kind)
+    assert_same_rows(scored, expected, within=0)
+    with pytest.raises(FileNotFoundError, match="no logistic model"):
+        prediction.score_applications(spark, small_book, str(tmp_path))
+
+
+def test_one_huge_amount_breaks_no_statistic_and_no_fit(spark, small_book, tmp_path):
+    loans = pq.read_table(f"{small_book}/loans.parquet").to_pylist()
+    training_ids = training.train_and_test(read_loans(spark, small_book))[0].select("loan_id")
+    odd_one = min(row.loan_id for row in training_ids.collect())
+
+    def with_amount(amount: float) -> str:
+        changed = [x | {"recircle_b": amount} if x["loan_id"] == odd_one else x for x in loans]
+        return made_up.write_tables(tmp_path / str(amount), loans=changed)
+
+    # Beside either amount all others vanish, so only the scale of the column differs.
+    large, huge = with_amount(1e50), with_amount(1e200)
+    for job in (preparation.feature_correlations, prediction.class_weighted_predictions):
+        assert_same_rows(job(spark, huge), job(spark, large).toArrow(), within=1e-4)
+    expected = prediction.logistic_predictions(spark, large).toArrow()
+    assert_same_rows(prediction.logistic_predictions(spark, huge), expected, within=1e-4)
+    naming = {column_profile: "column_name", explanation.logistic_coefficients: "feature"}
+    for job, name in naming.items():
+        wide, narrow = (job(spark, x).where(f"{name}='recircle_b'").first() for x in (huge, large))
+        assert wide.stddev == pytest.approx(narrow.stddev * 1e150)
+
+
+def test_a_regression_that_runs_out_of_iterations_fails(spark, small_book, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        prediction.logistic_predictions(spark, small_book)
+
+
 def test_the_forest_relies_on_the_feature_that_decides(spark, tmp_path):
     loans = [
         made_up.loan(at, f1=float(at % 10), f2=float(at % 7), is_default=int(at % 10 > 6))
