@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 16
 
+# A scan is told at most so many ranges of keys, few enough to test every row against.
+_KEY_RANGES = 32
+
 # What a row costs in a broadcast hash table apart from its values.
 _ROW_OVERHEAD_BYTES = 32
 
@@ -38,22 +41,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, small: bool)
     """
     if small:
         return rows.join(F.broadcast(table), list(on), "left")
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    return _salted_join(rows, table, on, "left")
 
 
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large stored table whose one key column has a value in ``keys``.
+    """The rows of a large stored table whose one integer key column has a value in ``keys``.
 
-    The range of the keys is pushed into the scan, which skips the files outside it, and few keys
-    are broadcast, so that the table is not shuffled. ``keys`` is read twice, so store it first.
+    The ranges of the keys are pushed into the scan, which skips the files outside them if the table
+    is sorted by key. Few keys are broadcast, so that the table is not shuffled, and many are joined
+    with a salt. ``keys`` is read several times, so store it first.
     """
     (key,) = keys.columns
     distinct = keys.where(F.col(key).isNotNull()).distinct()
-    size, low, high = distinct.agg(bytes_in_memory(distinct), F.min(key), F.max(key)).first()
-    wanted = F.broadcast(distinct) if size <= BROADCAST_BYTES else distinct
-    return table.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
+    ranges, size = _key_ranges(distinct)
+    nearby = table.where(in_ranges(key, ranges))
+    if size <= BROADCAST_BYTES:
+        return nearby.join(F.broadcast(distinct), key, "left_semi")
+    return _salted_join(nearby, distinct, [key], "left_semi")
+
+
+def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges, with both their ends, that hold all values of one stored integer column."""
+    return _key_ranges(keys.dropna())[0]
+
+
+def in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """A filter that a Parquet scan can test against the statistics of its files."""
+    return reduce(or_, (F.col(key).between(*ends) for ends in ranges), F.lit(False))
 
 
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
@@ -66,3 +80,20 @@ def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFr
     renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in key})
     same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_right_{name}")) for name in key))
     return left.join(renamed, same, "left").drop(*(f"_right_{name}" for name in key))
+
+
+def _key_ranges(keys: DataFrame) -> tuple[list[tuple[int, int]], int]:
+    """The keys' least and greatest in each of some equal stretches, and their size in memory."""
+    key = F.col(keys.columns[0])
+    size, low, high = keys.agg(bytes_in_memory(keys), F.min(key), F.max(key)).first()
+    if low is None:
+        return [], size
+    stretch = F.floor(key / ((high - low) / (_KEY_RANGES - 1) + 1))
+    ends = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return sorted(row[1:] for row in ends), size
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")

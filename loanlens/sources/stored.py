@@ -76,7 +76,8 @@ class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert writes only the changed rows. A read lays the recent changes over the last snapshot,
-    and a new snapshot is written after ``snapshot_every`` upserts to keep those few.
+    and a new snapshot is written after ``snapshot_every`` upserts to keep those few. All files are
+    sorted by key, so that a read of a few keys (``joins.restrict``) skips nearly all of them.
     """
 
     def __init__(
@@ -93,9 +94,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace or add the rows, which hold each key once, and return them as stored."""
-        stored = self.changes.commit(rows, version)
+        if self.changes.has(version):
+            stored = self.changes.read_versions([version])
+        else:
+            # Sorting first samples the rows, which would otherwise be computed twice.
+            stored = self.changes.commit(storage.checkpoint(rows).orderBy(*self.key), version)
         if version - max(self.snapshots.versions(), default=0) >= self.snapshot_every:
-            self.snapshots.commit(self.read(), version)
+            self.snapshots.commit(self.read().orderBy(*self.key), version)
         return stored
 
     def read(self) -> DataFrame:

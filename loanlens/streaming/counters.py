@@ -5,12 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import join_groups
+from loanlens.operators.joins import join_groups, restrict
 from loanlens.sources.stored import KeyedTable
 
 
-def added_to_stored(increments: DataFrame, table: KeyedTable, counts: Sequence[str]) -> DataFrame:
-    """The new totals of the keys that a batch touches: its increments plus what is stored."""
+def added_to_stored(
+    increments: DataFrame, table: KeyedTable, counts: Sequence[str], keys: DataFrame | None = None
+) -> DataFrame:
+    """The new totals of the keys that a batch touches: its increments plus what is stored.
+
+    For a large table, name the batch's ``keys``, and only their part of it is read.
+    """
     stored = table.read().select(*table.key, F.struct(*counts).alias("_stored"))
+    if keys is not None:
+        stored = restrict(stored, keys)
     totals = {name: F.col(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in counts}
     return join_groups(increments, stored, table.key).withColumns(totals).drop("_stored")

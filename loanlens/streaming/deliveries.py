@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.counting import grand_total, rank_counts
 from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versions_schema
-from loanlens.operators.joins import restrict
+from loanlens.operators.joins import in_ranges, key_ranges, restrict
 from loanlens.plans.book import loan_table
 from loanlens.plans.borrowers import interest_totals
 from loanlens.sources.storage import output_folder
 from loanlens.sources.stored import KeyedTable, VersionedTable
+from loanlens.streaming.counters import added_to_stored
 from loanlens.streaming.feeds import Pace, read_feed, run_batches
 
+_RECEIPTS = "loan_id bigint, delivery_id bigint"
+_COUNTS = "loan_id bigint, n_deliveries bigint"
+_TOTALS = "user_id bigint, n_loans bigint, n_priced bigint, total_money double"
+
+# Loan numbers that differ only in so many low bits are one run.
+_RUN_BITS = 12
+
 
 def stream_merge_loans(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
@@ -23,17 +31,23 @@ def stream_merge_loans(
     """Keep the current version of every delivered loan, and count its distinct deliveries."""
     output = output_folder(spark, output, "delivered-loans")
     loans = loan_table(spark, f"{output}/loans")
-    receipts = VersionedTable(spark, f"{output}/receipts", "loan_id bigint, delivery_id bigint")
+    receipt = ["loan_id", "delivery_id"]
+    receipts = KeyedTable(spark, f"{output}/receipts", _RECEIPTS, receipt)
+    counts = KeyedTable(spark, f"{output}/counts", _COUNTS, ["loan_id"])
 
     def merge(batch: DataFrame, number: int) -> None:
         apply_deliveries(loans, batch, number)
-        receipts.commit(batch.select("loan_id", "delivery_id").distinct(), number)
+        arrived = batch.select(*receipt).distinct()
+        if receipts.changes.versions():
+            known = restrict(receipts.read(), batch.select("loan_id"))
+            arrived = arrived.join(known, receipt, "left_anti")
+        new = receipts.upsert(arrived, number)
+        added = new.groupBy("loan_id").agg(F.count("delivery_id").alias("n_deliveries"))
+        touched = new.select("loan_id") if counts.changes.versions() else None
+        counts.upsert(added_to_stored(added, counts, ["n_deliveries"], touched), number)
 
     run_batches(read_feed(spark, source, "loan_deliveries", pace), output, pace, merge)
-    counts = receipts.read_all().groupBy("loan_id").agg(
-        F.count_distinct("delivery_id").alias("n_deliveries")
-    )
-    return loans.read().join(counts, "loan_id").drop("changed_at")
+    return loans.read().join(counts.read(), "loan_id").drop("changed_at")
 
 
 def stream_industry_ranking(
@@ -67,25 +81,32 @@ def stream_borrower_interest(
 ) -> DataFrame:
     """Keep each borrower's total interest current as loans are delivered, corrected or reassigned.
 
-    The borrowers that a batch affects are summed afresh from their current loans. Subtracting old
-    versions instead would let rounding errors pile up, and one absurd amount ruin a total for good.
+    A borrower has a subtotal for each run of loan numbers in which they hold any. Those that a
+    batch affects are summed afresh from their current loans, so even a pooled account costs little
+    more than its changes. Subtracting old versions instead would let rounding errors pile up, and
+    one absurd amount ruin a total for good.
     """
     output = output_folder(spark, output, "borrower-interest")
     columns = ["user_id", "total_loan", "year_of_loan", "monthly_payment"]
     loans = _current_versions(spark, output, columns, remember="user_id")
-    schema = "user_id bigint, n_loans bigint, n_priced bigint, total_money double"
-    totals = KeyedTable(spark, f"{output}/totals", schema, ["user_id"])
+    holding = ["user_id", "run"]
+    subtotals = KeyedTable(spark, f"{output}/subtotals", f"run bigint, {_TOTALS}", holding)
+    totals = KeyedTable(spark, f"{output}/totals", _TOTALS, ["user_id"])
+    run = F.shiftright("loan_id", _RUN_BITS).alias("run")
 
     def update(batch: DataFrame, number: int) -> None:
         changes = apply_deliveries(loans, batch, number)
-        owners = F.array("user_id", "previous.user_id")
-        affected = changes.select(F.explode(owners).alias("user_id")).dropna()
-        # Spark moves a broadcast restriction below the sum. One that shuffles stays above it,
-        # where a pooled account is a single row.
-        owed = restrict(loans.read().groupBy("user_id").agg(*interest_totals()), affected)
+        owners = F.explode(F.array("user_id", "previous.user_id")).alias("user_id")
+        affected = changes.select(owners, run).dropna()
+        runs = key_ranges(affected.select("run"))
+        ids = [(low << _RUN_BITS, ((high + 1) << _RUN_BITS) - 1) for low, high in runs]
+        nearby = loans.read().where(in_ranges("loan_id", ids))
+        owed = nearby.groupBy("user_id", run).agg(*interest_totals())
         # A borrower who lost their last loan needs a row of zeros to replace the stored one.
-        fresh = affected.distinct().join(owed, "user_id", "left")
-        totals.upsert(fresh.fillna(0, ["n_loans", "n_priced"]), number)
+        fresh = affected.distinct().join(owed, holding, "left").fillna(0, ["n_loans", "n_priced"])
+        borrowers = subtotals.upsert(fresh, number).select("user_id")
+        summed = restrict(subtotals.read(), borrowers).groupBy("user_id")
+        totals.upsert(summed.agg(*(F.sum(x).alias(x) for x in fresh.columns[2:])), number)
 
     run_batches(_feed(spark, source, pace, columns), output, pace, update)
     return totals.read().where("n_loans > 0")

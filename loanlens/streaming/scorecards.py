@@ -9,7 +9,7 @@ from loanlens.operators.joins import restrict
 from loanlens.operators.ordered import as_of
 from loanlens.schema import LABEL
 from loanlens.sources.storage import checkpoint, output_folder
-from loanlens.sources.stored import KeyedTable, VersionedTable
+from loanlens.sources.stored import KeyedTable
 from loanlens.streaming.counters import added_to_stored
 from loanlens.streaming.feeds import Pace, first_sightings, read_feed, run_batches
 
@@ -65,34 +65,36 @@ def stream_default_warnings(
     only give way to a later score, which an upsert expresses.
     """
     output = output_folder(spark, output, "default-warnings")
-    reports = VersionedTable(spark, f"{output}/reports", _REPORTS)
-    scores = VersionedTable(spark, f"{output}/scores", _SCORES)
+    reports = KeyedTable(spark, f"{output}/reports", _REPORTS, ["loan_id", "delivery_id"])
+    scores = KeyedTable(spark, f"{output}/scores", _SCORES, ["loan_id", "scorecard", "scored_at"])
     warnings = KeyedTable(spark, f"{output}/warnings", _WARNINGS, ["delivery_id", "scorecard"])
 
     def match(batch: DataFrame, number: int) -> None:
         for table, own in ((reports, "delivery_id"), (scores, "scorecard")):
-            arrived = batch.where(F.col(own).isNotNull()).select(*table.schema.names)
-            table.commit(arrived.distinct(), number)
-        # The batch can only affect defaults from its earliest time on.
-        earliest = batch.agg(F.min(F.coalesce("changed_at", "scored_at")).cast("string")).first()[0]
-        since = F.lit(earliest).cast("timestamp_ntz")
-        recent = reports.read_all().where(F.col("changed_at") >= since)
-        touched = checkpoint(restrict(recent, batch.select("loan_id")).distinct())
-        in_reach = scores.read_all().where(since - F.col("scored_at") <= _days(horizon_days))
-        history = restrict(in_reach, touched.select("loan_id"))
+            arrived = batch.where(F.col(own).isNotNull()).select(*table.changes.schema.names)
+            table.upsert(arrived.distinct(), number)
+        touched = checkpoint(restrict(reports.read(), batch.select("loan_id")))
+        history = scores_in_reach(scores.read(), touched, horizon_days)
         warnings.upsert(last_scores_before(touched, history, horizon_days), number)
 
     defaults = read_feed(spark, source, "loan_deliveries", pace).where(
         (F.col(LABEL) == 1) & F.col("changed_at").isNotNull()
     )
-    both = defaults.select(*reports.schema.names).unionByName(
-        read_feed(spark, source, "legacy_scores", pace).select(*scores.schema.names),
+    both = defaults.select(*reports.changes.schema.names).unionByName(
+        read_feed(spark, source, "legacy_scores", pace).select(*scores.changes.schema.names),
         allowMissingColumns=True,
     )
     run_batches(both, output, pace, match)
     return warnings.read()
 
 
+def scores_in_reach(scores: DataFrame, reports: DataFrame, horizon_days: int) -> DataFrame:
+    """The scores that may precede some stored reports. Loans and time both reach the scan."""
+    earliest = reports.agg(F.min("changed_at").cast("string")).first()[0]
+    since = F.lit(earliest).cast("timestamp_ntz") - _days(horizon_days)
+    return restrict(scores.where(F.col("scored_at") >= since), reports.select("loan_id"))
+
+
 def last_scores_before(reports: DataFrame, scores: DataFrame, horizon_days: int) -> DataFrame:
     """Per default report and scorecard, the latest score of the loan within the horizon."""
     key = ["loan_id", "scorecard"]

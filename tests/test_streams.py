@@ -9,7 +9,11 @@ from loanlens.catalog import jobs
 from loanlens.plans.ingest import LoadedExports
 from loanlens.plans.prediction import score_applications
 from loanlens.streaming.applications import stream_score_applications
-from loanlens.streaming.deliveries import stream_borrower_interest, stream_industry_ranking
+from loanlens.streaming.deliveries import (
+    stream_borrower_interest,
+    stream_industry_ranking,
+    stream_merge_loans,
+)
 from loanlens.streaming.exports import stream_ingest_loan_files
 from loanlens.streaming.feeds import Pace
 from tests import made_up
@@ -29,7 +33,7 @@ def arrive(folder, table: str, number: int, rows: list[dict]) -> None:
     ("name", "feeds", "last_table"),
     [
         ("stream_ingest_loan_files", ["loan_lines"], "report/changes"),
-        ("stream_merge_loans", ["loan_deliveries"], "receipts"),
+        ("stream_merge_loans", ["loan_deliveries"], "counts/changes"),
         ("stream_industry_ranking", ["loan_deliveries"], "ranking"),
         ("stream_borrower_interest", ["loan_deliveries"], "totals/changes"),
         ("stream_daily_amount_distribution", ["loan_applications"], "counts/changes"),
@@ -76,6 +80,15 @@ def test_a_loan_leaves_its_old_industry_and_borrower(spark, tmp_path):
     assert list(map(tuple, totals.collect())) == [(2, 1, 1, 2400.0)]
 
 
+def test_the_number_of_deliveries_is_stored_after_every_batch(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    for number, ids in enumerate([(1, 1, 2), (2, 3)]):
+        arrive(source, "loan_deliveries", number, [delivery(at, 5, at) for at in ids])
+        stream_merge_loans(spark, str(source), str(output))
+    counts = spark.read.parquet(str(output / "counts/changes")).select("version", "n_deliveries")
+    assert dict(counts.collect()) == {0: 2, 1: 3}
+
+
 def test_command_line_limits_a_batch_and_a_ranking_follows_each(spark, tmp_path):
     source, output = tmp_path / "in", tmp_path / "out"
     for number in range(2):
