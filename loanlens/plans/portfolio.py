@@ -65,16 +65,29 @@ def default_rate_cube(spark: SparkSession, source: str) -> DataFrame:
     """
     dimensions = ("class", "industry", "employer_type")
     loans = once_per_loan(read_loans(spark, source), *dimensions, "user_id", "total_loan", LABEL)
-    return (
-        loans.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("n_loans"),
-            F.count_distinct("user_id").alias("n_borrowers"),
-            F.sum(finite("total_loan")).alias("principal"),
-            default_rate().alias("default_rate"),
-        )
-        .select("level", *dimensions, "n_loans", "n_borrowers", "principal", "default_rate")
+    sums = ("n_loans", "principal", "n_labelled", "n_defaults")
+    holdings = loans.groupBy("user_id", *dimensions).agg(
+        F.count("*").alias("n_loans"),
+        F.sum(finite("total_loan")).alias("principal"),
+        F.count_if(is_binary(LABEL)).alias("n_labelled"),
+        F.count_if(F.col(LABEL) == 1).alias("n_defaults"),
+    )
+    # A borrower has one row per cell, and is rolled up to all levels within one task.
+    levels = holdings.repartition("user_id").withColumn("level", F.explode(F.lit(list(range(8)))))
+    labels = [
+        F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in zip(dimensions, (4, 2, 1))
+    ]
+    added = [F.sum(name).alias(name) for name in sums]
+    per_borrower = levels.groupBy("user_id", "level", *labels).agg(*added)
+    cells = per_borrower.groupBy("level", *dimensions)
+    return cells.agg(F.count("user_id").alias("n_borrowers"), *added).select(
+        "level",
+        *dimensions,
+        "n_loans",
+        "n_borrowers",
+        "principal",
+        F.try_divide("n_defaults", "n_labelled").alias("default_rate"),
     )
 
 

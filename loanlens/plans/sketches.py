@@ -3,7 +3,7 @@
 Repeated records all count.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import interest_owed, issue_year
@@ -46,9 +46,13 @@ def distinct_borrowers_approx(spark: SparkSession, source: str) -> DataFrame:
     The totals merge the sketches of their cells, so they count nobody twice and need no more scans.
     """
     loans = read_loans(spark, source).where(F.col("user_id").isNotNull())
-    cells = loans.groupBy("industry", issue_year().alias("issue_year")).agg(
+    parts = loans.withColumns({"issue_year": issue_year(), "part": _merge_group()})
+    parts = parts.groupBy("industry", "issue_year", "part").agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("user_id", _HLL_BITS).alias("sketch")
     )
+    cells = parts.groupBy("industry", "issue_year").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
+    )
     levels = F.lit(["industry_year", "industry", "year", "all"])
     return (
         cells.cube("industry", "issue_year")
@@ -70,7 +74,7 @@ def frequent_borrowers_approx(spark: SparkSession, source: str) -> DataFrame:
     loans = read_loans(spark, source).where(F.col("user_id").isNotNull())
     tracked = F.lit(_ACCOUNTS_TRACKED)
     partial = (
-        loans.select("user_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
+        loans.select("user_id", _merge_group().alias("part"))
         .groupBy("part")
         .agg(
             F.count("*").alias("n"),
@@ -86,3 +90,7 @@ def frequent_borrowers_approx(spark: SparkSession, source: str) -> DataFrame:
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(250))
     accounts = merged.select(F.inline(leaders).alias("user_id", "n_estimate"), "n_total")
     return accounts.where(F.col("n_estimate") >= cut * F.col("n_total"))
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS

@@ -5,8 +5,13 @@ import re
 import pytest
 
 from loanlens.catalog import jobs
-from loanlens.plans import borrowers, reports, scorecards
-from loanlens.sources.tables import read_loans
+from loanlens.operators.joins import restrict
+from loanlens.plans import borrowers, portfolio, prediction, reports, scorecards, sketches
+from loanlens.sources.frames import local_frame
+from loanlens.sources.stored import KeyedTable
+from loanlens.sources.tables import read_loans, read_table
+from loanlens.streaming.scorecards import scores_in_reach
+from tests import made_up
 
 
 def final_plan(rows, capsys) -> str:
@@ -53,3 +58,52 @@ def test_only_each_tasks_largest_borrowers_are_shuffled_by_industry(spark, small
 def test_work_on_single_rows_needs_no_shuffle_and_no_python(spark, small_book, capsys, name):
     plan = final_plan(jobs()[name](spark, small_book), capsys)
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
+
+
+def test_the_cube_multiplies_its_rows_after_their_last_large_shuffle(spark, small_book, capsys):
+    plan = final_plan(portfolio.default_rate_cube(spark, small_book), capsys)
+    above = plan.split("Generate explode")[0]
+    assert "Expand" not in plan and above.count("Exchange") == 1
+    assert "Exchange hashpartitioning(level" in above
+
+
+def test_borrower_sketches_are_merged_in_two_steps(spark, small_book, capsys):
+    plan = final_plan(sketches.distinct_borrowers_approx(spark, small_book), capsys)
+    assert re.search(r"Exchange hashpartitioning\(industry#\d+, issue_year#\d+, part#", plan)
+
+
+def test_one_hot_coefficients_are_joined_and_not_written_into_the_plan(spark, small_book, capsys):
+    plan = final_plan(prediction.one_hot_logistic_predictions(spark, small_book), capsys)
+    assert plan.count("BroadcastHashJoin") == 5
+
+
+def test_lines_of_text_files_are_neither_copied_nor_sent_to_python(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text(made_up.csv_line(made_up.loan(1)))
+    lines = read_table(spark, str(tmp_path), "loan_lines")
+    plan = final_plan(lines, capsys)
+    assert "FileScan text" in plan
+    assert "ArrowEvalPython [count_along(file_id, block, n_bytes)" in re.sub(r"#\d+L", "", plan)
+
+
+def test_a_few_keys_are_read_from_a_few_files(spark, tmp_path, settings):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"])
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with settings(many_files):
+        table.upsert(spark.range(200_000).selectExpr("id * 7 % 200000 AS id", "id AS value"), 0)
+    wanted = restrict(table.read(), local_frame(spark, [(5,), (99_000,), (199_999,)], "id long"))
+    assert len(wanted.collect()) == 3 and len(wanted.inputFiles()) == 40
+    scan = wanted._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    while "Scan" not in scan.nodeName():
+        scan = scan.plan() if "QueryStage" in scan.nodeName() else scan.children().head()
+    assert 3 <= scan.metrics().apply("numOutputRows").value() < 200_000 / 8
+
+
+def test_the_time_bound_of_earlier_scores_reaches_the_scan(spark, small_book, capsys):
+    reported = local_frame(spark, [(1, made_up.START)], "loan_id long, changed_at timestamp_ntz")
+    scores = read_table(spark, small_book, "legacy_scores")
+    scores_in_reach(scores, reported, 90).explain("formatted")
+    pushed = re.search("PushedFilters: .*", capsys.readouterr().out)[0]
+    assert "GreaterThanOrEqual(scored_at,2020-10-03" in pushed and "(loan_id,1)" in pushed
