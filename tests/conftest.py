@@ -15,6 +15,12 @@ from tests import made_up
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+def _test_data(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone with daylight saving, on which no result may depend."""
@@ -39,13 +45,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def book() -> str:
     """A folder with the five tables and some twelve thousand loans."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(_test_data("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def small_book() -> str:
     """A folder with the five tables and some twelve hundred loans."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(_test_data("sf0.001"))
 
 
 @pytest.fixture(scope="session")
