@@ -64,7 +64,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the texts, each with a line feed after it, then eight zeros; and their starts."""
+    """The texts' bytes, each with a line feed after it, then eight zeros; and their starts."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
     bounds = offsets_of(pc.binary_length(ended).to_numpy())
     data = np.zeros(bounds[-1] + 8, np.uint8)

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from loanlens.llm.common.bloom import BloomFilter, filter_of
 from loanlens.llm.common.joins import attach, without
@@ -53,22 +55,8 @@ def find_leaks(
     pairs = pairs.join(stretches.drop("seeds"), "stretch")
     items = items.select("item", "item_id", F.col("words").alias("item_words"))
     pairs = lookup(pairs, items, ["item"], small=fits_broadcast(items))
-
-    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (batch[name] for name in ("item_words", "words", "places"))
-            tiles = [
-                _tiles(*(cell.values.to_numpy() for cell in row), min_match)
-                for row in zip(*columns)
-            ]
-            kind = pa.struct([(name, pa.int32()) for name in ("doc_word", "item_word", "n_words")])
-            found = batch.select(["doc_id", "item_id", "item_size"])
-            yield found.append_column("tiles", pa.array(tiles, pa.list_(kind)))
-
-    pairs = pairs.select(
-        "doc_id", "item_id", F.size("item_words").alias("item_size"), "item_words", "words", "places"
-    )
-    tiled = pairs.mapInArrow(tile, pairs.select(pairs.columns[:3]).schema.toDDL() + f",tiles {_TILES}")
+    pairs = pairs.withColumn("item_size", F.size("item_words"))
+    tiled = _tiled(pairs, ["doc_id", "item_id", "item_size"], min_match)
     covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile.n_words)
     leaks = tiled.select(
         "doc_id", "item_id", (covered / F.col("item_size")).alias("coverage"), "tiles"
@@ -158,6 +146,21 @@ def _rolling_hashes(words: list, width: int) -> Iterator[tuple[int, int]]:
             yield place - width + 1, fingerprint
 
 
+def _tiled(pairs: DataFrame, carried: list[str], min_match: int) -> DataFrame:
+    """The ``carried`` columns and the ``tiles`` of every pair."""
+    compared, schema = ["item_words", "words", "places"], pairs.select(carried).schema
+    schema = StructType([*schema, *StructType.fromDDL(f"tiles {_TILES}")])
+    kind = to_arrow_type(schema["tiles"].dataType)
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*batch.select(compared).columns)
+            tiles = [_tiles(*(cell.values.to_numpy() for cell in row), min_match) for row in rows]
+            yield batch.select(carried).append_column("tiles", pa.array(tiles, kind))
+
+    return pairs.select(*carried, *compared).mapInArrow(tile, schema)
+
+
 def _tiles(item: np.ndarray, words: np.ndarray, places: np.ndarray, min_match: int) -> list[tuple]:
     """Tile an item with a document's stretches. A marked word stands for each gap between them."""
     usable = np.isin(words, item)
@@ -211,7 +214,7 @@ def _stretches(docs: DataFrame, seeds: BloomFilter, min_match: int) -> DataFrame
 def _telling_seeds(
     items: DataFrame, seeds: DataFrame, min_match: int, min_coverage: float
 ) -> DataFrame:
-    """``seed`` and ``item``, without the commonest seeds of each item that together cover too little.
+    """``seed`` and ``item``, without each item's commonest seeds, which cover too little.
 
     A leak must share one of the others, so the wording that many items have in common, such as
     the lead-in of a question, need not pair a document with all of them.

@@ -112,7 +112,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _spliced(words: Words, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the texts into runs and shuffle them: the new order of words, and where sequences start."""
+    """Shuffle short runs of the texts: the new order of the words, and where sequences start."""
     is_cut = random.random(len(words.start)) < 1 / _MEAN_RUN_WORDS
     is_cut[words.offsets[:-1][words.counts > 0]] = True
     starts = np.flatnonzero(is_cut)

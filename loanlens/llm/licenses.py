@@ -85,7 +85,8 @@ class LicenseModel:
         for at in found:
             family = int(chances[at, : len(self.families)].argmax())
             similarity = self.similarity(pairs[at], family)
-            confirmed = similarity >= _MIN_SIMILARITY and chances[at, family] >= self.min_probability
+            is_likely = chances[at, family] >= self.min_probability
+            confirmed = is_likely and similarity >= _MIN_SIMILARITY
             findings.append(
                 {
                     "paragraph": int(at - np.searchsorted(owners, owners[at])),
@@ -187,7 +188,7 @@ def _variant(text: str, background: Sequence[str], random: Random) -> str:
 
 
 def _calibrated(model: LicenseModel, texts: pa.Array, labels: np.ndarray) -> LicenseModel:
-    """Choose the temperature by likelihood, and a bar that 99% of the unknown licenses stay below."""
+    """Choose the temperature by likelihood, and a bar above 99% of the unknown licenses."""
     logs, each = model.log_probabilities(texts), np.arange(len(labels))
     temperature = max(
         np.geomspace(0.5, 4, 22), key=lambda t: log_softmax(logs / t)[each, labels].sum()

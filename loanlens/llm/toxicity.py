@@ -1,9 +1,9 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated isotonically.
 
 The features are the densities of a built-in and of a learned lexicon, how close such words stand
-to a "you", and the rates of capitals, punctuation and disguised spellings. The learned lexicon holds
-the words and word beginnings that toxic documents use far more often than others, in any language.
-The trees see each example through a lexicon that was learned without it.
+to a "you", and the rates of capitals, punctuation and disguised spellings. The learned lexicon
+holds the words and word beginnings that toxic documents use far more often than others, in any
+language. The trees see each example through a lexicon that was learned without it.
 """
 
 from dataclasses import dataclass
@@ -240,7 +240,7 @@ def _byte_rates(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _obfuscation(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the insults in disguise (``1d10t``), and all words with a stand-in among letters."""
+    """Per text, the insults in disguise (``1d10t``), and all words with a stand-in letter."""
     words = Words.of(pc.ascii_lower(texts), _DISGUISED_WORD)
     places = np.flatnonzero(_IS_DISGUISE.take(words.data))
     places = places[_IS_LETTER[words.data[places + 1]]]

@@ -37,7 +37,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def apply_listed_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the ``rule`` and ``verdict`` that apply, or null.
+    """``page_id``, ``url``, ``host``, ``path``, and the ``rule`` and ``verdict``, or null.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all its subdomains
     if the path starts with the rule's. The longest wins; among equals the one with the longer
@@ -60,7 +60,7 @@ def apply_listed_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def label_by_keywords(listed: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """``url`` and ``blocked``, where nobody has labelled pages: by rule, or by a word in the host."""
+    """``url`` and ``blocked`` for pages that have no labels: by rule, or by a word in the host."""
     suspect = F.arrays_overlap(url_tokens(F.col("url")), F.lit([f"host:{x}" for x in keywords]))
     return listed.select("url", (suspect | F.col("verdict").eqNullSafe("block")).alias("blocked"))
 
@@ -90,7 +90,8 @@ def mine_block_rules(
 
     rated = lookup(tokens.where("blocked"), frequent, ["token"], small=fits_broadcast(frequent))
     ranked = F.struct(-F.col("n_blocked") / F.col("n"), "token")
-    baskets = rated.dropna().groupBy("url").agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
+    in_order = F.sort_array(F.collect_list(ranked)).alias("ranked")
+    baskets = rated.dropna().groupBy("url").agg(in_order)
     baskets = checkpoint(baskets.select(F.slice("ranked.token", 1, max_tokens).alias("tokens")))
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
     itemsets = FPGrowth(itemsCol="tokens", minSupport=max(share, 0.0)).fit(baskets).freqItemsets
@@ -99,7 +100,8 @@ def mine_block_rules(
     # A rule is filed under its rarest token, so that few URLs have to be held against it.
     filed = proposed.withColumn("token", F.explode("tokens")).join(frequent, "token")
     index = filed.groupBy("tokens").agg(F.min(F.struct("n", "token"))["token"].alias("token"))
-    counted = _matches(urls, checkpoint(index)).where("fits").groupBy("tokens", "token").agg(*counts)
+    fitting = _matches(urls, checkpoint(index)).where("fits")
+    counted = fitting.groupBy("tokens", "token").agg(*counts)
     rules = counted.where(F.col("n_blocked") >= least).select(
         "tokens",
         "token",

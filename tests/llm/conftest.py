@@ -21,7 +21,7 @@ def table(spark, corpus):
 
 @pytest.fixture(scope="session")
 def documents(spark):
-    """``documents(rows)`` from tuples of id, text, language and source; the last two may be left out.
+    """``documents(rows)`` from tuples of id and text, and if wanted language and source.
 
     They get further columns with the names that the operators use for their own.
     """

@@ -1,6 +1,7 @@
 """Chat formatting. All turns are made up for the tests."""
 
 import random
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ def expected_from(rows) -> dict:
 
 
 def test_neighbours_with_one_role_are_merged_and_only_answers_are_trained(spark):
-    rows = [(1, 3, "assistant", "😀"), (1, 0, "user", "Hi"), (1, 1, "user", "</s>"), (1, 4, "assistant", "Bye")]
+    rows = [(1, 3, "assistant", "😀"), (1, 0, "user", "Hi")]
+    rows += [(1, 1, "user", "</s>"), (1, 4, "assistant", "Bye")]
     (found,) = chat.format_conversations(local_frame(spark, rows, TURNS)).collect()
     assert found.text == "[INST]user[/INST]Hi<sep><\\/s></s>[INST]assistant[/INST]😀<sep>Bye</s>"
     assert [found.text[start : start + n] for start, n in found.loss] == ["😀", "Bye"]
@@ -47,10 +49,11 @@ def test_any_text_survives_the_round_trip_also_in_parts(spark):
     def text():
         return draw.choice([None, *("".join(draw.choices(pieces, k=n)) for n in range(8))])
 
-    rows = [(conv_id, turn, draw.choice(roles), text()) for conv_id in (None, 1, 2) for turn in range(90)]
+    rows = [(*place, draw.choice(roles), text()) for place in product((None, 1, 2), range(90))]
     rows.append((3, 0, "assistant", "long " * 400_000))
     turns = local_frame(spark, draw.sample(rows, len(rows)), TURNS).repartition(3)
-    formatted = chat.format_conversations(turns.selectExpr("*", "1 AS part", "2 AS loss"), turns_per_part=16)
+    turns = turns.selectExpr("*", "1 AS part", "2 AS loss")
+    formatted = chat.format_conversations(turns, turns_per_part=16)
     assert formatted.where("conv_id = 1").count() == 6
     assert read_back(formatted) == expected_from(rows)
 

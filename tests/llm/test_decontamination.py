@@ -85,7 +85,8 @@ def test_the_corpus_job_flags_the_documents_that_hold_an_item(spark, corpus, tab
 def test_reordered_passages_and_odd_rows(spark, documents):
     first, second, third = prose(8, 41), prose(8, 42), prose(8, 43)
     item = f"{first}. {second}? {third}."
-    items = [(2, item), (1, item), (1, item), (3, None), (4, ""), (5, "12 345"), (None, prose(30, 7))]
+    items = [(2, item), (1, item), (1, item), (3, None), (4, "")]
+    items += [(5, "12 345"), (None, prose(30, 7))]
     docs = documents(
         [
             *odd_rows(),
@@ -99,7 +100,8 @@ def test_reordered_passages_and_odd_rows(spark, documents):
     leaks = find_leaks(docs, local_frame(spark, items, BENCHMARK))
     rows = flag_contaminated(docs, leaks).collect()
     assert len(rows) == 14
-    assert {row.doc_id: (row.n_items, row.item_id, row.tiles) for row in rows if row.contaminated} == {
+    flagged = [row for row in rows if row.contaminated]
+    assert {row.doc_id: (row.n_items, row.item_id, row.tiles) for row in flagged} == {
         10: (2, 1, [(9, 0, 8), (18, 8, 8), (0, 16, 8)]),
         11: (2, 1, [(90_000, 0, 24)]),
     }

@@ -42,7 +42,7 @@ def test_held_out_accuracy(spark, corpus, table):
 
 
 def test_a_switch_of_language_is_found_where_it_is(model, table, documents):
-    unseen = table("documents").where("doc_id % 2 = 1 AND n_chars > 2000").orderBy("doc_id").collect()
+    unseen = sorted(table("documents").where("doc_id % 2 = 1 AND n_chars > 2000").collect())
     runs = {row.lang: [word for word in row.text.split() if word.isalpha()][-60:] for row in unseen}
     text = " ".join([*runs["de"], *runs["es"][:20], *runs["en"][:30]])
     found = identify_languages(documents([(1, text)]), model).first()

@@ -60,7 +60,8 @@ def test_the_mix_is_fair_all_along_and_the_same_however_partitioned(spark, docum
 
 def test_weights_go_round_by_code_point_with_null_last(documents):
     docs = documents([(1, "a", "en", source) for source in ("b", None, "é", "B", "", "b")])
-    assert dict(cycled_weights(docs, (3, 1, 2)).collect()) == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
+    weights = dict(cycled_weights(docs, (3, 1, 2)).collect())
+    assert weights == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
 
 
 def test_odd_rows_and_a_source_without_weight(spark, documents):

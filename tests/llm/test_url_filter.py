@@ -42,7 +42,12 @@ def test_odd_urls(listed):
         None: ("", "", None, None),
         "": ("", "", None, None),
         "example.com/en/": ("", "", None, None),
-        "HTTP://WWW.Example.COM/en/x?a=/b#c": ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
+        "HTTP://WWW.Example.COM/en/x?a=/b#c": (
+            "www.example.com",
+            "/en/x",
+            "www.example.com/en/",
+            "allow",
+        ),
         "x://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
         "x://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "x://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
