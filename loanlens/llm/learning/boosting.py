@@ -41,19 +41,30 @@ class CalibratedTrees:
         return np.interp(self.trees.margins(rows), self.margins, self.rates)
 
 
-def fit_calibrated(rows: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> CalibratedTrees:
+def fit_calibrated(
+    rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, *, rising: bool = False
+) -> CalibratedTrees:
     """Fit trees on all rows, and calibrate on margins from trees that have not seen the row."""
     unseen = np.zeros(len(rows))
     for fold in np.unique(folds):
         held = folds == fold
-        unseen[held] = fit_trees(rows[~held], labels[~held]).margins(rows[held])
-    return CalibratedTrees(fit_trees(rows, labels), *fit_isotonic(unseen, labels))
+        unseen[held] = fit_trees(rows[~held], labels[~held], rising=rising).margins(rows[held])
+    return CalibratedTrees(fit_trees(rows, labels, rising=rising), *fit_isotonic(unseen, labels))
 
 
 def fit_trees(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int = 40, depth: int = 3, rate: float = 0.2
+    rows: np.ndarray,
+    labels: np.ndarray,
+    n_trees: int = 40,
+    depth: int = 3,
+    rate: float = 0.2,
+    *,
+    rising: bool = False,
 ) -> BoostedTrees:
-    """Newton boosting of the logistic loss, with splits chosen from histograms."""
+    """Newton boosting of the logistic loss, with splits chosen from histograms.
+
+    With ``rising``, only splits are made whose upper side speaks more for label 1.
+    """
     n_inner = (1 << depth) - 1
     base = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     cuts = np.array([_cuts(column) for column in rows.T])
@@ -66,7 +77,7 @@ def fit_trees(
         slope, curvature = labels - chance, chance * (1 - chance)
         node = np.zeros(len(rows), np.int64)
         for level in range(depth):
-            feature, cut = _best_splits(bins, node, 1 << level, slope, curvature)
+            feature, cut = _best_splits(bins, node, 1 << level, slope, curvature, rising)
             inner = slice((1 << level) - 1, (2 << level) - 1)
             features[tree, inner], thresholds[tree, inner] = feature, cuts[feature, cut]
             node = 2 * node + (bins[np.arange(len(rows)), feature[node]] > cut[node])
@@ -100,7 +111,12 @@ def _cuts(column: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    bins: np.ndarray, node: np.ndarray, n_nodes: int, slope: np.ndarray, curvature: np.ndarray
+    bins: np.ndarray,
+    node: np.ndarray,
+    n_nodes: int,
+    slope: np.ndarray,
+    curvature: np.ndarray,
+    rising: bool,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature and cut that gain most at each node; the last cut leaves a node whole."""
     n_features = bins.shape[1]
@@ -112,8 +128,9 @@ def _best_splits(
         for x in (slope, curvature, np.ones(len(node)))
     )
     pull_right, weight_right, n_right = (x[:, :, -1:] - x for x in (pull, weight, n))
-    fit = pull**2 / (weight + _PENALTY) + pull_right**2 / (weight_right + _PENALTY)
-    gain = np.where(np.minimum(n, n_right) >= _MIN_LEAF_ROWS, fit - fit[:, :, -1:], 0)
-    gain = gain.reshape(n_nodes, -1)
+    step, step_right = pull / (weight + _PENALTY), pull_right / (weight_right + _PENALTY)
+    fit = pull * step + pull_right * step_right
+    allowed = (np.minimum(n, n_right) >= _MIN_LEAF_ROWS) & ((step_right > step) | (not rising))
+    gain = np.where(allowed, fit - fit[:, :, -1:], 0).reshape(n_nodes, -1)
     best = np.where(gain.max(axis=1) > 1e-9, gain.argmax(axis=1), _BINS - 1)
     return np.divmod(best, _BINS)

@@ -30,8 +30,9 @@ from loanlens.sources.storage import checkpoint
 
 # Common insults and profanity in English, German, French and Spanish.
 INSULTS = """
-    asshole bastard bitch creep cretin dumb dumbass fool freak fuck fucking idiot idiots imbecile
-    jerk loser losers moron morons pathetic scum shit stupid ugly useless vermin worthless
+    asshole bastard bitch clown creep cretin disgusting dumb dumbass fool freak fuck fucking garbage
+    idiot idiots imbecile jerk loser losers moron morons pathetic scum shit stupid trash ugly
+    useless vermin worthless
     arschloch dummkopf schlampe trottel abruti connard crétin imbécile salaud salope
     cabrón estúpido gilipollas idiota imbécil mierda
 """.split()
@@ -60,8 +61,11 @@ _FOLDS = 5
 _STEM_BYTES = (4, 5, 6, 7)
 # A term enters the lexicon, or counts as strong, if toxic texts use it so many times as often.
 _LISTED_RATIO, _STRONG_RATIO = 8, 30
+# It must also stand in this share of the toxic examples, and in two at least.
+_MIN_SUPPORT = 0.01
 _MAX_USES_PER_DOCUMENT = 4
-_NEAR_WORDS, _WINDOW_WORDS = 4, 50
+# A "you" is near, hits are crowded, and a learned word counts once, within so many words.
+_NEAR_WORDS, _WINDOW_WORDS, _REPEAT_WORDS = 4, 50, 200
 
 # Digits and signs that stand in for letters, and the letters that they mean.
 _DISGUISES = b"01345@$"
@@ -75,7 +79,10 @@ _IS_SIGN = np.array([32 < byte < 127 and not chr(byte).isalnum() for byte in ran
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Distinct hashed terms, and the log of how much more often toxic texts use each."""
+    """Distinct hashed terms, and the log of how much more often toxic texts use each.
+
+    The built-in insults always count as strong terms.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
@@ -87,12 +94,17 @@ class Lexicon:
         terms, spelling = _terms(words, hashes)
         known = pd.Index(self.terms).get_indexer(terms.ravel()).reshape(terms.shape)
         weight = np.append(self.weights, 0)[known].max(axis=0)[spelling]
-        insult, you = (_is_among(hashes, listed) for listed in (INSULTS, SECOND_PERSON))
+        # The lexicon has a few harmless words too, which must not add up by being repeated.
+        listed = np.flatnonzero(weight)
+        stretch = listed - (listed - words.offsets[owners[listed]]) % _REPEAT_WORDS
+        weight[listed[pd.Index(stretch * len(hashes) + spelling[listed]).duplicated()]] = 0
+        insult, you = (_is_among(hashes, own) for own in (INSULTS, SECOND_PERSON))
+        weight = np.maximum(weight, insult * np.log(_STRONG_RATIO))
         strong = weight >= np.log(_STRONG_RATIO)
-        hits = np.flatnonzero(insult | strong)
+        hits = np.flatnonzero(strong)
         near_you = _count_within(you, hits, -_NEAR_WORDS, _NEAR_WORDS, words, owners) > 0
         densest = np.zeros(len(texts))
-        in_window = _count_within(insult | strong, hits, 0, _WINDOW_WORDS - 1, words, owners)
+        in_window = _count_within(strong, hits, 0, _WINDOW_WORDS - 1, words, owners)
         np.maximum.at(densest, owners[hits], in_window)
         disguised, obfuscated = _obfuscation(texts)
 
@@ -150,7 +162,9 @@ def fit_toxicity_model(
     row = from_text(describe, "row array<double>", "fold")["row"].alias("row")
     table = examples.select("doc_id", "label", "fold", row).toArrow().sort_by("doc_id")
     rows = pc.list_flatten(table["row"]).to_numpy().reshape(-1, len(FEATURES))
-    trees = fit_calibrated(rows, table["label"].to_numpy(), table["fold"].to_numpy())
+    # More of any feature can only speak for toxicity, which keeps few examples from misleading.
+    labels, folds = table["label"].to_numpy(), table["fold"].to_numpy()
+    trees = fit_calibrated(rows, labels, folds, rising=True)
     return ToxicityModel(whole, trees)
 
 
@@ -169,8 +183,9 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     used = examples.select("label", "fold", from_text(_term_uses, fields).alias("used"))
     used = checkpoint(used.select("label", "fold", "used.*"))
     size = F.aggregate("uses", F.lit(0).cast("long"), lambda total, uses: total + uses)
-    toxic_uses, all_uses = used.agg(F.sum(size * F.col("label")), F.sum(size)).first()
-    share = ((toxic_uses or 0) + 1) / ((all_uses or 0) + 2)
+    totals = used.agg(F.sum("label"), F.sum(size * F.col("label")), F.sum(size)).first()
+    toxic_examples, toxic_uses, all_uses = (total or 0 for total in totals)
+    share, support = (toxic_uses + 1) / (all_uses + 2), max(_MIN_SUPPORT * toxic_examples, 2)
     uses = used.select("label", "fold", F.inline(F.arrays_zip("terms", "uses")))
     label, n = F.col("label"), F.col("uses")
     parts = [F.lit(True), *(F.col("fold") != fold for fold in range(_FOLDS))]
@@ -180,7 +195,8 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
             F.sum(F.when(part, x).otherwise(0)) for x in (n * label, n * (1 - label), label)
         )
         ratio = (toxic / share + 2) / (clean / (1 - share) + 2)
-        weights.append(F.when((n_toxic > 1) & (ratio >= _LISTED_RATIO), F.log(ratio)).otherwise(0))
+        is_listed = (n_toxic >= support) & (ratio >= _LISTED_RATIO)
+        weights.append(F.when(is_listed, F.log(ratio)).otherwise(0))
     terms = uses.groupBy("terms").agg(F.array(*weights).alias("weights"))
     strongest = F.array_max("weights")
     terms = terms.where(strongest > 0).orderBy(strongest.desc(), "terms").limit(max_terms).toArrow()
