@@ -81,6 +81,8 @@ def mine_block_rules(
     it, if ``min_confidence`` of those that have it are blocked, and if no part of it stays.
     """
     urls = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
+    # URLs are few bytes but much work, so adaptive execution must not merge their partitions.
+    urls = urls.repartition(int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")), "url")
     urls = checkpoint(urls.withColumn("found", url_tokens(F.col("url"))))
     n_blocked = urls.where("blocked").count()
     least = max(min_urls, min_support * n_blocked)
