@@ -55,3 +55,12 @@ def histogram(rows: DataFrame, amount: ColumnOrName, width: int = 1000) -> DataF
     """
     counts = count_known(rows, bucket_start(amount, width), "lo")
     return counts.select("lo", (F.col("lo") + width).alias("hi"), "n")
+
+
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """The rows in no more partitions than the cluster has cores, without a shuffle.
+
+    Quantile sketches cannot be merged in stages, so all those of a group meet in one task. Taken
+    from these rows, their number follows the cluster and not the size of the input.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

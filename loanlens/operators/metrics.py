@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import is_binary, is_finite, ratio_or_zero
+from loanlens.operators.counting import one_task_per_core
 from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.operators.ordered import SortedSlices
 from loanlens.schema import LABEL
@@ -174,7 +175,7 @@ def binned_roc_auc(
     n_edges = (ranges - 1) // 2
     shares = ", ".join(f"{step / (n_edges + 1)}d" for step in range(1, n_edges + 1))
     quantiles = F.percentile_approx(score, F.expr(f"array({shares})"), 10 * ranges)
-    defaults = rows.where(is_finite(score) & (F.col(label) == 1))
+    defaults = one_task_per_core(rows.where(is_finite(score) & (F.col(label) == 1)))
     edges = checkpoint(defaults.groupBy(*group).agg(quantiles.alias("_edges")))
 
     placed = lookup(rows.select(*group, score, label), edges, group, small=fits_broadcast(edges))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.loans import interest_owed, issue_year
 from loanlens.functions.numbers import is_finite
+from loanlens.operators.counting import one_task_per_core
 from loanlens.sources.tables import read_loans
 
 _PERCENTS = (1, 25, 50, 75, 99)
@@ -27,7 +28,7 @@ _MERGE_GROUPS = 256
 
 def amount_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Estimate percentiles of the loan amount and of the interest owed, per industry."""
-    loans = read_loans(spark, source).withColumn("total_money", interest_owed())
+    loans = one_task_per_core(read_loans(spark, source)).withColumn("total_money", interest_owed())
     values = loans.unpivot("industry", ["total_loan", "total_money"], "measure", "value")
     shares = [percent / 100 for percent in _PERCENTS]
     summary = values.where(is_finite("value")).groupBy("industry", "measure").agg(

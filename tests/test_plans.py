@@ -72,6 +72,11 @@ def test_borrower_sketches_are_merged_in_two_steps(spark, small_book, capsys):
     assert re.search(r"Exchange hashpartitioning\(industry#\d+, issue_year#\d+, part#", plan)
 
 
+def test_quantile_sketches_are_one_per_core_however_many_files(spark, small_book, capsys):
+    plan = final_plan(sketches.amount_quantiles_approx(spark, small_book), capsys)
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plan
+
+
 def test_one_hot_coefficients_are_joined_and_not_written_into_the_plan(spark, small_book, capsys):
     plan = final_plan(prediction.one_hot_logistic_predictions(spark, small_book), capsys)
     assert plan.count("BroadcastHashJoin") == 5
