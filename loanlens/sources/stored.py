@@ -94,11 +94,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace or add the rows, which hold each key once, and return them as stored."""
-        if self.changes.has(version):
-            stored = self.changes.read_versions([version])
-        else:
-            # Sorting first samples the rows, which would otherwise be computed twice.
-            stored = self.changes.commit(storage.checkpoint(rows).orderBy(*self.key), version)
+        stored = self.changes.commit(rows.orderBy(*self.key), version)
         if version - max(self.snapshots.versions(), default=0) >= self.snapshot_every:
             self.snapshots.commit(self.read().orderBy(*self.key), version)
         return stored
