@@ -1,7 +1,8 @@
 """Loading raw CSV exports, and finding out what is wrong with those that do not load.
 
 A line is accepted if it has the 42 loan fields, each quoted wholly or not at all, a ``loan_id``,
-and only plain numbers that fit their columns. Nothing is trimmed or repaired.
+and only plain numbers that fit their columns. Nothing is trimmed or repaired. Exports of other
+programs, whose columns and numbers are less regular, go through ``load_exports_by_header``.
 """
 
 from dataclasses import dataclass
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.operators import lines as line_operators
+from loanlens.operators.headed_files import HeadedFiles
 from loanlens.operators.joins import restrict
 from loanlens.schema import LOAN_COLUMNS, LOAN_LINES, LOANS
+from loanlens.sources.sinks import write_table
 from loanlens.sources.storage import checkpoint, output_folder
 from loanlens.sources.stored import VersionedTable
 from loanlens.sources.tables import read_lines
@@ -96,6 +99,23 @@ def ingest_loan_files(spark: SparkSession, source: str, output: str | None = Non
     return tables.accepted.read_all()
 
 
+def load_exports_by_header(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Load CSV exports whose first lines name their columns, in any order, and return the records.
+
+    Unknown columns are ignored and absent ones are null. Numbers may have a sign or an exponent,
+    and ``7.0`` is a whole number. A file is refused unless its first line names ``loan_id``, and no
+    loan column twice. Every run replaces three tables below ``output``: ``accepted``,
+    ``quarantine`` with a reason for each line, and ``column_types``, inferred per file.
+    """
+    output = output_folder(spark, output, "exports-by-header")
+    files = HeadedFiles.of(read_lines(spark, source))
+    write_table(files.column_types(), f"{output}/column_types")
+    write_table(files.rejected(), f"{output}/quarantine")
+    return write_table(files.records(), f"{output}/accepted")
+
+
 def rejected_line_report(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every line that cannot be loaded where it stands and the first reason why.
 
