@@ -9,15 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.loans import interest_owed
 from loanlens.functions.numbers import is_binary, ratio_or_zero
 from loanlens.operators import metrics
 from loanlens.operators.counting import count_by
 from loanlens.operators.isotonic import isotonic_fit
+from loanlens.operators.ordered import SortedSlices
 from loanlens.operators.records import latest_per_key
 from loanlens.schema import LABEL
 from loanlens.sources.tables import read_loans, read_table
 
 _CARD = ["scorecard"]
+_MONEY = "decimal(18, 2)"
 
 
 def scorecard_metrics(spark: SparkSession, source: str) -> DataFrame:
@@ -177,6 +180,53 @@ def scorecard_head_to_head(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def scorecard_profit_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Find for each scorecard the approval cut-off that would have earned most.
+
+    A cut-off approves the loans whose last score is at or below it. A repaid loan yields its
+    interest and a default loses its principal, both summed exactly in cents. Loans that the book
+    does not know, or whose term or amounts are absurd, are left out. Ties go to the lowest cut-off,
+    and it is null if approving nothing would have been at least as good.
+    """
+    latest = _last_rows(spark, source, "score", LABEL).where(metrics.is_scored())
+    gain = F.when(F.col(LABEL) == 1, -F.col("principal")).otherwise(F.col("interest"))
+    loans = latest.join(_stakes(read_loans(spark, source)), "loan_id")
+    per_score = loans.groupBy("scorecard", "score").agg(
+        F.count("*").alias("n"), F.sum(LABEL).alias("n_defaults"), F.sum(gain).alias("profit")
+    )
+    curve = SortedSlices.of(per_score, _CARD, ["score"]).running_totals("n", "n_defaults", "profit")
+
+    approved = F.struct("score", "n_so_far", "n_defaults_so_far", "profit_so_far")
+    merit = F.when(F.col("profit_so_far") > 0, F.struct("profit_so_far", -F.col("score")))
+    best = curve.groupBy("scorecard").agg(
+        F.sum("n").alias("n_loans"),
+        F.sum("profit").cast("double").alias("profit_all"),
+        F.max_by(approved, merit).alias("best"),
+    )
+    return best.selectExpr(
+        "scorecard",
+        "n_loans",
+        "profit_all",
+        "best.score AS cutoff",
+        "coalesce(best.n_so_far, 0) AS n_approved",
+        "coalesce(best.n_defaults_so_far, 0) AS n_approved_defaults",
+        "coalesce(double(best.profit_so_far), 0) AS profit",
+    )
+
+
+def _stakes(loans: DataFrame) -> DataFrame:
+    """The ``principal`` and ``interest`` of each loan with plausible terms, once and in cents."""
+    amounts = [F.col("monthly_payment"), F.col("total_loan")]
+    payable, lent = (amount.between(0.01, 1e9) for amount in amounts)
+    payment, principal = (amount.cast(_MONEY) for amount in amounts)
+    stakes = loans.where(F.col("year_of_loan").between(1, 50) & payable & lent).select(
+        "loan_id",
+        principal.alias("principal"),
+        interest_owed("year_of_loan", payment, principal).cast(_MONEY).alias("interest"),
+    )
+    return stakes.dropDuplicates(["loan_id"])
+
+
 def _scores(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "legacy_scores")
 
@@ -189,8 +239,11 @@ def _curve(spark: SparkSession, source: str) -> DataFrame:
     return metrics.riskiest_first(_score_counts(spark, source), _CARD)
 
 
+def _last_rows(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    return latest_per_key(_scores(spark, source), ["loan_id", "scorecard"], ["scored_at"], columns)
+
+
 def _last_verdicts(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """Each scorecard's latest row on each loan, if usable; an older row does not stand in."""
-    key, details = ["loan_id", "scorecard"], ["prediction", LABEL, *columns]
-    latest = latest_per_key(_scores(spark, source), key, ["scored_at"], details)
+    latest = _last_rows(spark, source, "prediction", LABEL, *columns)
     return latest.where(is_binary("prediction") & is_binary(LABEL))
