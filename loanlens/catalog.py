@@ -16,6 +16,7 @@ _MODULES = (
     "plans.sketches",
     "plans.preparation",
     "plans.prediction",
+    "plans.refresh",
     "plans.selection",
     "plans.explanation",
     "plans.scorecards",

@@ -1,6 +1,8 @@
 """The production default model: a regression, tree or forest stored with its category numbering."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
@@ -18,60 +20,110 @@ _TREE_MODELS = {"tree": DecisionTreeRegressionModel, "forest": RandomForestRegre
 
 
 @dataclass(frozen=True)
-class DefaultModel:
-    """Everything that is needed to score a record. ``kind`` is a key of ``training.FITS``."""
+class ModelSet:
+    """Models that share one numbering, by their kind, which is a key of ``training.FITS``."""
 
     numbering: CategoryNumbering
-    fitted: training.Model
-    kind: str
+    fitted: Mapping[str, training.Model]
 
     @classmethod
-    def train(cls, loans: DataFrame, kind: str = "logistic") -> "DefaultModel":
-        """Learn the numbering from all loans and the model from the training loans."""
-        if kind not in training.FITS:
-            raise ValueError(f"the kinds of model are {', '.join(training.FITS)}, not {kind}")
+    def train(cls, loans: DataFrame, kinds: Sequence[str]) -> "ModelSet":
+        """Learn the numbering from all loans and the models from the training loans."""
+        if unknown := [kind for kind in kinds if kind not in training.FITS]:
+            raise ValueError(f"the kinds of model are {', '.join(training.FITS)}, not {unknown[0]}")
         numbering = CategoryNumbering.learn(loans)
         train, _ = training.train_and_test(loans, numbering)
         with training.cached(train):
-            return cls(numbering, training.FITS[kind](train), kind)
+            fits = [partial(training.FITS[kind], train) for kind in kinds]
+            return cls(numbering, dict(zip(kinds, training.fit_together(loans.sparkSession, fits))))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, kind: str = "logistic") -> "DefaultModel":
-        """Read a model that ``save`` wrote."""
-        if not exists(spark, f"{path}/{kind}"):
-            raise FileNotFoundError(f"{path} holds no {kind} model")
-        numbering = CategoryNumbering.load(spark, f"{path}/numbering")
-        if kind in _TREE_MODELS:
-            return cls(numbering, _TREE_MODELS[kind].load(f"{path}/{kind}"), kind)
-        coefficients, intercept = spark.read.parquet(f"{path}/{kind}").first()
-        return cls(numbering, training.Regression(np.array(coefficients), intercept), kind)
+    def load(cls, spark: SparkSession, path: str, kinds: Sequence[str]) -> "ModelSet":
+        """Read models that ``save`` wrote."""
+        fitted = {kind: _load_fitted(spark, path, kind) for kind in kinds}
+        return cls(CategoryNumbering.load(spark, f"{path}/numbering"), fitted)
 
     @classmethod
     def stored(
-        cls, spark: SparkSession, source: str, path: str, kind: str = "logistic"
-    ) -> "DefaultModel":
-        """Load the model at ``path``; if there is none, first train it on ``source``."""
+        cls, spark: SparkSession, source: str, path: str, kinds: Sequence[str]
+    ) -> "ModelSet":
+        """Load the models at ``path``; if there are none, first train them on ``source``."""
         if not is_complete(spark, f"{path}/numbering"):
-            cls.train(read_loans(spark, source), kind).save(path)
-        return cls.load(spark, path, kind)
+            cls.train(read_loans(spark, source), kinds).save(path)
+        return cls.load(spark, path, kinds)
 
     def save(self, path: str) -> None:
-        """Write the model. A stored one is never replaced, so all its predictions agree.
+        """Write the models. Stored ones are never replaced, so all their predictions agree.
 
-        The numbering goes last, so that its marker vouches for both parts.
+        The numbering goes last, so that its marker vouches for all parts.
         """
         spark = self.numbering.table.sparkSession
         if is_complete(spark, f"{path}/numbering"):
             raise FileExistsError(f"{path} holds a model already")
-        if self.kind in _TREE_MODELS:
-            self.fitted.write().overwrite().save(f"{path}/{self.kind}")
-        else:
-            row = self.fitted.coefficients.tolist(), self.fitted.intercept
-            table = local_frame(spark, [row], "coefficients array<double>, intercept double")
-            write_table(table, f"{path}/{self.kind}")
+        for kind, fitted in self.fitted.items():
+            _save_fitted(spark, path, kind, fitted)
         self.numbering.save(f"{path}/numbering")
 
+    def probabilities(self, records: DataFrame, *keep: str | Column) -> DataFrame:
+        """The ``keep`` columns and, under each kind, its probability. Records are encoded once."""
+        rows = with_features(records, self.numbering, *keep)
+        for kind, fitted in self.fitted.items():
+            rows = training.with_probability(fitted, rows, kind)
+        return rows.drop("features", "n_unseen")
+
+
+@dataclass(frozen=True)
+class DefaultModel:
+    """Everything that is needed to score a record: a ``ModelSet`` of one."""
+
+    numbering: CategoryNumbering
+    fitted: training.Model
+    kind: str
+
+    @classmethod
+    def train(cls, loans: DataFrame, kind: str = "logistic") -> "DefaultModel":
+        """Learn the numbering from all loans and the model from the training loans."""
+        return cls._of(ModelSet.train(loans, [kind]), kind)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, kind: str = "logistic") -> "DefaultModel":
+        """Read a model that ``save`` wrote."""
+        return cls._of(ModelSet.load(spark, path, [kind]), kind)
+
+    @classmethod
+    def stored(
+        cls, spark: SparkSession, source: str, path: str, kind: str = "logistic"
+    ) -> "DefaultModel":
+        """Load the model at ``path``; if there is none, first train it on ``source``."""
+        return cls._of(ModelSet.stored(spark, source, path, [kind]), kind)
+
+    def save(self, path: str) -> None:
+        """Write the model, unless ``path`` holds one already."""
+        ModelSet(self.numbering, {self.kind: self.fitted}).save(path)
+
     def score(self, records: DataFrame, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns, ``probability`` and ``prediction`` of every record."""
         encoded = with_features(records, self.numbering, *keep).drop("n_unseen")
         return training.score(self.fitted, encoded)
+
+    @classmethod
+    def _of(cls, models: ModelSet, kind: str) -> "DefaultModel":
+        return cls(models.numbering, models.fitted[kind], kind)
+
+
+def _save_fitted(spark: SparkSession, path: str, kind: str, fitted: training.Model) -> None:
+    if kind in _TREE_MODELS:
+        fitted.write().overwrite().save(f"{path}/{kind}")
+    else:
+        row = fitted.coefficients.tolist(), fitted.intercept
+        table = local_frame(spark, [row], "coefficients array<double>, intercept double")
+        write_table(table, f"{path}/{kind}")
+
+
+def _load_fitted(spark: SparkSession, path: str, kind: str) -> training.Model:
+    if not exists(spark, f"{path}/{kind}"):
+        raise FileNotFoundError(f"{path} holds no {kind} model")
+    if kind in _TREE_MODELS:
+        return _TREE_MODELS[kind].load(f"{path}/{kind}")
+    coefficients, intercept = spark.read.parquet(f"{path}/{kind}").first()
+    return training.Regression(np.array(coefficients), intercept)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from loanlens.models import training
 from loanlens.models.categories import CategoryNumbering
-from loanlens.models.default_model import DefaultModel
+from loanlens.models.default_model import DefaultModel, ModelSet
 from loanlens.models.one_hot import fit_one_hot_logistic, with_one_hot_log_odds
+from loanlens.models.registry import ModelRegistry
 from loanlens.models.trees import leaves, read_trees
 from loanlens.operators import metrics
 from loanlens.schema import LABEL
@@ -99,16 +100,25 @@ def compare_default_models(spark: SparkSession, source: str) -> DataFrame:
 
 
 def score_applications(
-    spark: SparkSession, source: str, output: str | None = None, *, kind: str = "logistic"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    kind: str = "logistic",
+    registry: str = "",
 ) -> DataFrame:
     """Flag the applications that are likely to default, with a model that is trained only once.
 
     The first run stores the model in ``model`` below ``output``. Every run scores with that stored
     model and replaces the table ``predictions``. To train anew, choose another ``output``.
-    ``kind`` is ``logistic``, ``tree`` or ``forest``.
+    ``kind`` is ``logistic``, ``tree`` or ``forest``. If ``registry`` names the output of
+    ``refresh_default_model``, nothing is trained and the model that is active there scores instead.
     """
     output = output_folder(spark, output, "application-scores")
-    model = DefaultModel.stored(spark, source, f"{output}/model", kind)
+    if registry:
+        model = ModelRegistry(spark, registry).load_active()
+    else:
+        model = DefaultModel.stored(spark, source, f"{output}/model", kind)
     scored = model.score(read_table(spark, source, "loan_applications"), "loan_id", "user_id")
     return write_table(scored.dropDuplicates(["loan_id"]), f"{output}/predictions")
 
@@ -120,6 +130,24 @@ def score_applications_by_forest(
     return score_applications(spark, source, output, kind="forest")
 
 
+def score_applications_with_trees(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Score every application with both a stored decision tree and a stored random forest.
+
+    The first run trains the two and stores them with their category numbering in ``models`` below
+    ``output``. Every run loads them and replaces the table ``predictions``, which has one row per
+    model and application. Repeated applications count once.
+    """
+    output = output_folder(spark, output, "application-tree-scores")
+    models = ModelSet.stored(spark, source, f"{output}/models", ["tree", "forest"])
+    ids = ["loan_id", "user_id"]
+    scored = models.probabilities(read_table(spark, source, "loan_applications"), *ids)
+    rows = scored.dropDuplicates(["loan_id"]).unpivot(ids, None, "model", "probability")
+    predictions = training.with_prediction(rows.select("model", *ids, "probability"))
+    return write_table(predictions, f"{output}/predictions")
+
+
 def _held_out(
     fit: Callable[[DataFrame], training.Model], train: DataFrame, test: DataFrame
 ) -> DataFrame:
