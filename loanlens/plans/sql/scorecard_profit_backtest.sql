@@ -11,6 +11,8 @@ WITH latest AS (
     WHERE year_of_loan BETWEEN 1 AND 50
         AND total_loan BETWEEN 0.01 AND 1e9
         AND monthly_payment BETWEEN 0.01 AND 1e9
+        -- DuckDB may settle a range by the file's statistics, which leave NaN out.
+        AND isfinite(total_loan + monthly_payment)
 ), kept AS (
     SELECT
         scorecard,
