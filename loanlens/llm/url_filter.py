@@ -4,14 +4,14 @@ Everything here is built from Spark's own expressions and MLlib; no row reaches
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import fits_broadcast, lookup
-from loanlens.sources.storage import checkpoint
+from loanlens.sources.storage import checkpoint, staged
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -75,45 +75,53 @@ def mine_block_rules(
     """``tokens``, ``support`` and ``confidence`` of the rules "a URL with all these is blocked".
 
     ``labelled`` has ``url`` and ``blocked``; rows with a null teach nothing and repeats count once.
-    FP-growth proposes the combinations among each blocked URL's ``max_tokens`` most incriminating
-    tokens, since all the combinations of a long URL would be too many. Each is then counted on all
-    labelled URLs. It stays if ``min_support`` of the blocked ones, and ``min_urls`` at least, have
-    it, if ``min_confidence`` of those that have it are blocked, and if no part of it stays.
+    A combination is a rule if ``min_support`` of the blocked URLs, and ``min_urls`` at least, have
+    it, if ``min_confidence`` of the URLs that have it are blocked, and if no part of it is a rule.
+
+    All such rules are found, whatever ``max_tokens`` is. FP-growth proposes the combinations in
+    baskets of up to so many tokens. A longer basket has too many to list, so there they are grown
+    token by token while they can still become a rule. Each is then counted on all labelled URLs.
     """
     urls = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-    # URLs are few bytes but much work, so adaptive execution must not merge their partitions.
-    urls = urls.repartition(int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")), "url")
-    urls = checkpoint(urls.withColumn("found", url_tokens(F.col("url"))))
+    urls = checkpoint(_spread(urls, "url").withColumn("found", url_tokens(F.col("url"))))
     n_blocked = urls.where("blocked").count()
     least = max(min_urls, min_support * n_blocked)
-    counts = F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")
+    confidence = F.col("n_blocked") / F.col("n")
+    common, sure = F.col("n_blocked") >= least, confidence >= min_confidence
     tokens = urls.select("url", "blocked", F.explode("found").alias("token"))
-    frequent = checkpoint(tokens.groupBy("token").agg(*counts).where(F.col("n_blocked") >= least))
-
-    rated = lookup(tokens.where("blocked"), frequent, ["token"], small=fits_broadcast(frequent))
-    ranked = F.struct(-F.col("n_blocked") / F.col("n"), "token")
-    in_order = F.sort_array(F.collect_list(ranked)).alias("ranked")
-    baskets = rated.dropna().groupBy("url").agg(in_order)
-    baskets = checkpoint(baskets.select(F.slice("ranked.token", 1, max_tokens).alias("tokens")))
-    share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
-    itemsets = FPGrowth(itemsCol="tokens", minSupport=max(share, 0.0)).fit(baskets).freqItemsets
-    proposed = itemsets.select(F.array_sort("items").alias("tokens"))
+    frequent = checkpoint(_collapsed(tokens, common))
+    small = fits_broadcast(frequent)
+
+    # A token that is a rule by itself is part of no other, so the baskets do without it.
+    weak = frequent.where(~sure).drop("alike")
+    rated = lookup(tokens, weak, ["token"], small=small).dropna()
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "token")))["token"].alias("found")
+    baskets = rated.groupBy("url", "blocked").agg(rarest_first)
+    baskets = checkpoint(baskets.drop("url").where(F.size("found") > 1))
+    tallied = checkpoint(_spread(baskets.groupBy("found").agg(*_counts()), "found"))
+
+    # A rule is either in a long blocked basket, or has all its support from the short ones.
+    short = baskets.where(F.col("blocked") & (F.size("found") <= max_tokens))
+    share = min((least - 0.5) / max(short.count(), 1), 1.0)
+    itemsets = FPGrowth(itemsCol="found", minSupport=max(share, 0.0)).fit(short).freqItemsets
+    proposed = itemsets.select("items").where(F.size("items") > 1)
+    for grown in _grown_rules(tallied, weak, common, sure, max_tokens):
+        proposed = proposed.union(grown)
+    proposed = proposed.select(F.array_sort("items").alias("tokens"))
 
     # A rule is filed under its rarest token, so that few URLs have to be held against it.
-    filed = proposed.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    filed = lookup(proposed.withColumn("token", F.explode("tokens")), weak, ["token"], small=small)
     index = filed.groupBy("tokens").agg(F.min(F.struct("n", "token"))["token"].alias("token"))
-    fitting = _matches(urls, checkpoint(index)).where("fits")
-    counted = fitting.groupBy("tokens", "token").agg(*counts)
-    rules = counted.where(F.col("n_blocked") >= least).select(
-        "tokens",
-        "token",
-        (F.col("n_blocked") / n_blocked).alias("support"),
-        (F.col("n_blocked") / F.col("n")).alias("confidence"),
-    )
-    rules = checkpoint(rules.where(F.col("confidence") >= min_confidence))
+    fitting = _matches(tallied, checkpoint(index)).where("fits")
+    counted = fitting.groupBy("tokens", "token").agg(*_totals())
+    single = frequent.select(F.array("token").alias("tokens"), "token", "n", "n_blocked")
+    rules = counted.unionByName(single).where(common & sure)
+    support = (F.col("n_blocked") / n_blocked).alias("support")
+    rules = checkpoint(rules.select("tokens", "token", support, confidence.alias("confidence")))
     wider = _matches(rules.select(F.col("tokens").alias("found")), rules)
     redundant = wider.where("fits AND size(tokens) < size(found)").select("found").toDF("tokens")
-    return checkpoint(rules.join(redundant, "tokens", "left_anti"))
+    minimal = checkpoint(rules.join(redundant, "tokens", "left_anti"))
+    return checkpoint(_spelled_out(minimal, frequent, small=small))
 
 
 def judge_urls(listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -142,6 +150,74 @@ def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """URLs are few bytes but much work, so adaptive execution must not merge their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _counts() -> tuple[Column, Column]:
+    return F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")
+
+
+def _totals() -> tuple[Column, Column]:
+    return F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked")
+
+
+def _collapsed(tokens: DataFrame, common: Column) -> DataFrame:
+    """The common tokens with their counts. One stands for all that are ``alike``: in the same URLs.
+
+    Sets of URLs are told apart by their counts and a fingerprint of 128 bits.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "url", "blocked")) for seed in (1, 2))
+    counted = tokens.groupBy("token").agg(*_counts(), F.array(*halves).alias("fingerprint"))
+    same_urls = counted.where(common).groupBy("n", "n_blocked", "fingerprint")
+    alike = same_urls.agg(F.collect_list("token").alias("alike"))
+    return alike.select(F.array_min("alike").alias("token"), "n", "n_blocked", "alike")
+
+
+def _grown_rules(
+    baskets: DataFrame, weak: DataFrame, common: Column, sure: Column, max_tokens: int
+) -> Iterator[DataFrame]:
+    """The ``tokens`` of the rules that occur in long blocked baskets, one length after the other.
+
+    A combination grows while it is common, is not yet sure, and each of its tokens keeps out some
+    clean URL. With a token that keeps out none, any rule would be at least as sure without it.
+    """
+    baskets = baskets.withColumn("long", (F.size("found") > max_tokens) & (F.col("n_blocked") > 0))
+    if baskets.where("long").isEmpty():
+        return
+    n_clean = F.col("n") - F.col("n_blocked")
+    last = F.array_position("found", F.element_at("tokens", -1)).cast("int")
+    later = F.explode(F.slice("found", last + 1, F.size("found"))).alias("next")
+    each_part = F.explode(F.transform("tokens", lambda x: F.array_remove("tokens", x)))
+    growing = weak.select(F.array("token").alias("tokens"), "n", "n_blocked")
+    while not growing.isEmpty():
+        index = growing.select("tokens", F.col("tokens")[0].alias("token"))
+        held = _matches(baskets, index).where("fits").select("*", later)
+        longer = held.groupBy(F.array_append("tokens", F.col("next")).alias("tokens"))
+        counted = longer.agg(*_totals(), F.bool_or("long").alias("long"))
+        counted = counted.where(common).where("long")
+        parts = growing.select(F.col("tokens").alias("part"), n_clean.alias("part_clean"))
+        paired = counted.withColumn("part", each_part).join(parts, "part")
+        narrowed = paired.where(n_clean < F.col("part_clean")).groupBy("tokens", "n", "n_blocked")
+        level = staged(narrowed.count().where(F.col("count") == F.size("tokens")), "url-rules")
+        yield level.where(sure).select("tokens")
+        growing = level.where(~sure)
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame, *, small: bool) -> DataFrame:
+    """Each stored rule once for every choice among the tokens that are alike."""
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
+    each = lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"], small=small)
+    choices = F.sort_array(F.collect_list(F.struct("n", "token", "alike")))["alike"]
+    spelled = each.groupBy("tokens", "support", "confidence").agg(choices.alias("choices"))
+    picks = [f"pick_{at}" for at in range(longest)]
+    for at, pick in enumerate(picks):
+        spelled = spelled.withColumn(pick, F.explode_outer(F.get("choices", at)))
+    tokens = F.array_sort(F.array_compact(F.array(*picks))).alias("tokens")
+    return spelled.select(tokens, F.col(picks[0]).alias("token"), "support", "confidence")
+
+
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Look each token of ``found`` up among stored rules; ``fits`` if all a rule's are there."""
     probes = rows.withColumn("token", F.explode_outer("found"))

@@ -78,6 +78,46 @@ def test_rules_are_those_of_brute_force(spark, as_if_large):
     assert found == expected and {frozenset("a"), frozenset("bc")} <= set(found)
 
 
+@pytest.mark.parametrize("n_shared", [8, 40])
+def test_a_deciding_pair_is_found_below_tokens_that_look_worse(spark, listed, n_shared):
+    shared = [f"{first}{second}" for first in "abcde" for second in "abcdefgh"][:n_shared]
+    query = "&".join(shared)
+    labelled = [
+        *((f"x://free.{at}/prize?{query}", True) for at in range(100)),
+        *((f"x://{at}/?{query}", False) for at in range(100)),
+        *((f"x://free.{at}/", False) for at in range(150)),
+        *((f"x://{at}/prize", False) for at in range(150)),
+    ]
+    mined = mine_block_rules(local_frame(spark, labelled, LABELLED))
+    pair = ("host:free", "path:prize")
+    expected = [pair, *((token, f"query:{word}") for token in pair for word in shared)]
+    assert sorted(tuple(row.tokens) for row in mined.collect()) == sorted(expected)
+    urls = ["x://free.org/prize", f"x://free.org/?{shared[-1]}", f"x://a.org/?{query}"]
+    judged = sorted(judge_urls(listed(list(enumerate(urls))), mined).collect())
+    assert [row.verdict for row in judged] == ["block", "block", "allow"]
+
+
+@pytest.mark.parametrize("max_tokens", [1, 8])
+def test_rules_of_long_and_short_urls_are_those_of_brute_force(spark, as_if_large, max_tokens):
+    draw, labelled = random.Random(4), []
+    for at in range(160):
+        tokens = set(draw.sample("abcdefghijk", draw.choice((3, 6, 9, 10))))
+        tokens |= {"z"} if "a" in tokens else set()
+        blocked = set("abc") <= tokens or draw.random() < 0.3
+        labelled.append((tokens, f"x://{at}/{'/'.join(sorted(tokens))}", blocked))
+    n_blocked, passing = sum(blocked for *_, blocked in labelled), {}
+    for rule in (frozenset(x) for n in range(1, 13) for x in combinations("abcdefghijkz", n)):
+        fits = [blocked for tokens, _, blocked in labelled if rule <= tokens]
+        if sum(fits) >= 3 and sum(fits) / len(fits) >= 0.9:
+            passing[rule] = (sum(fits) / n_blocked, sum(fits) / len(fits))
+    expected = {rule: x for rule, x in passing.items() if not any(part < rule for part in passing)}
+    urls = local_frame(spark, [row[1:] for row in labelled], LABELLED)
+    mined = mine_block_rules(urls, max_tokens=max_tokens).collect()
+    found = {frozenset(x[5:] for x in row.tokens): (row.support, row.confidence) for row in mined}
+    assert found == expected and len(mined) == len(expected)
+    assert max(map(len, found)) > 3
+
+
 def test_mined_rules_judge_unseen_urls_where_no_listed_rule_does(spark, listed):
     long_path = "/".join(words(60, 1))
     labelled = [
