@@ -11,9 +11,11 @@ is doubled. So no text can pose as a turn, and ``read_turns`` recovers every tur
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.joins import join_groups
+
 # Each starts with a character that none of them has elsewhere, so that they cannot overlap.
 OPEN_ROLE, CLOSE_ROLE, NEXT_TURN, CLOSE_BLOCK = "[INST]", "[/INST]", "<sep>", "</s>"
 CONTROL_STRINGS = (OPEN_ROLE, CLOSE_ROLE, NEXT_TURN, CLOSE_BLOCK)
@@ -29,28 +31,34 @@ def format_conversations(
 
     ``loss`` lists the texts of ``trained_role`` by ``start``, from 0, and ``length``, in code
     points. A conversation is one part unless its turn numbers reach ``turns_per_part``; then each
-    range of so many is a part of its own, so that no conversation has to fit into one row. The
-    parts in order are the whole conversation.
+    range of so many is a part of its own, so that no conversation has to fit into one row. Joined
+    in order, the parts are the conversation formatted whole. So a block can go on in the next part,
+    which then starts with ``<sep>`` and has the block's role in a last column, ``open_role``.
 
     A null role or text is empty, and texts of any length are kept whole. Rows without a turn number
-    come last in part 0, ties go by role and text, and repeated rows are repeated turns. Null is a
-    ``conv_id`` like any other, and no rows give no rows.
+    come last, ties go by role and text, and repeated rows are repeated turns. Null is a ``conv_id``
+    like any other, and no rows give no rows.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    placed = _placed(turns, turns_per_part)
+    # The seams ride along as rows without a turn, since a join would shuffle the texts again.
+    rows = placed.unionByName(_seams(placed), allowMissingColumns=True)
+    parts = rows.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.any_value("open_role", True).alias("open_role"),
+        F.bool_or("left_open").alias("left_open"),
+    )
     escaped = F.transform(
         "turns", lambda x: F.struct(escape(x.role).alias("role"), escape(x.text).alias("text"))
     )
     # Exploding a single element makes Spark work the blocks out once and not for each use.
-    merged = parts.select("conv_id", "part", F.explode(F.array(_merged(escaped))).alias("blocks"))
-    blocks = F.col("blocks")
+    merged = parts.withColumn("blocks", F.explode(F.array(_merged(escaped))))
+    blocks, continued = F.col("blocks"), F.col("open_role").isNotNull()
     return merged.select(
         "conv_id",
         "part",
-        F.array_join(F.transform(blocks, _rendered), "").alias("text"),
-        _loss_spans(blocks, escape(F.lit(trained_role))).alias("loss"),
+        _rendered(blocks, continued, F.col("left_open")).alias("text"),
+        _loss_spans(blocks, continued, escape(F.lit(trained_role))).alias("loss"),
+        "open_role",
     )
 
 
@@ -67,13 +75,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def read_turns(text: Column) -> Column:
-    """The ``role`` and ``text`` of every turn in a formatted text, as they were."""
+def read_turns(text: Column, open_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of every turn in a formatted text, as they were.
+
+    Turns that go on with a block of the part before have ``open_role``, or without it a null role.
+    """
 
     def turns_of(block: Column) -> Column:
+        continued = block.startswith(NEXT_TURN)
         header = F.substring_index(block, CLOSE_ROLE, 1)
-        role = unescape(F.substring_index(header, OPEN_ROLE, -1)).alias("role")
-        texts = F.split(F.substring_index(block, CLOSE_ROLE, -1), re.escape(NEXT_TURN))
+        named = unescape(F.substring_index(header, OPEN_ROLE, -1))
+        role = F.when(continued, open_role).otherwise(named).alias("role")
+        rest = F.substr(block, F.lit(len(NEXT_TURN) + 1))
+        body = F.when(continued, rest).otherwise(F.substring_index(block, CLOSE_ROLE, -1))
+        texts = F.split(body, re.escape(NEXT_TURN))
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
     blocks = F.filter(F.split(text, re.escape(CLOSE_BLOCK)), lambda block: block != "")
@@ -85,6 +100,33 @@ def read_loss_texts(text: Column, loss: Column) -> Column:
     return F.transform(loss, lambda x: unescape(text.substr(x["start"] + 1, x["length"])))
 
 
+def _placed(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id``, ``part``, and a ``turn`` that sorts into its place and holds role and text."""
+    number = F.col("turn")
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turn = F.struct(number.isNull().alias("unnumbered"), number, role, text).alias("turn")
+    part = F.floor(number / turns_per_part)
+    numbered = turns.where(number.isNotNull()).select("conv_id", part.alias("part"), turn)
+    last = turns.where(number >= turns_per_part).groupBy("conv_id").agg(F.max(part).alias("part"))
+    unnumbered = turns.where(number.isNull()).select("conv_id", turn)
+    unnumbered = join_groups(unnumbered, last, ["conv_id"]).fillna({"part": 0})
+    return numbered.unionByName(unnumbered)
+
+
+def _seams(placed: DataFrame) -> DataFrame:
+    """The parts that go on with a block of ``open_role``, or whose last block is ``left_open``."""
+    place = F.struct("turn.unnumbered", "turn.turn", "turn.role")
+    ends = placed.groupBy("conv_id", "part").agg(
+        F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    first, last = F.col("first"), F.col("last")
+    open_role = F.when(F.lag(last).over(in_order) == first, first).alias("open_role")
+    left_open = (F.lead(first).over(in_order) == last).alias("left_open")
+    seams = ends.select("conv_id", "part", open_role, left_open)
+    return seams.where("open_role IS NOT NULL OR left_open")
+
+
 def _merged(turns: Column) -> Column:
     def add(blocks: Column, turn: Column) -> Column:
         last = F.try_element_at(blocks, F.lit(-1))
@@ -100,11 +142,16 @@ def _header(block: Column) -> Column:
     return F.concat(F.lit(OPEN_ROLE), block.role, F.lit(CLOSE_ROLE))
 
 
-def _rendered(block: Column) -> Column:
-    return F.concat(_header(block), F.array_join(block.texts, NEXT_TURN), F.lit(CLOSE_BLOCK))
+def _rendered(blocks: Column, continued: Column, left_open: Column) -> Column:
+    def render(block: Column, at: Column) -> Column:
+        opening = F.when(continued & (at == 0), NEXT_TURN).otherwise(_header(block))
+        closing = F.when(left_open & (at == F.size(blocks) - 1), "").otherwise(CLOSE_BLOCK)
+        return F.concat(opening, F.array_join(block.texts, NEXT_TURN), closing)
+
+    return F.array_join(F.transform(blocks, render), "")
 
 
-def _loss_spans(blocks: Column, trained_role: Column) -> Column:
+def _loss_spans(blocks: Column, continued: Column, trained_role: Column) -> Column:
     """Walk along the text, which has been written up to ``at``, and note the trained turns."""
 
     def state(at: Column, spans: Column) -> Column:
@@ -123,5 +170,7 @@ def _loss_spans(blocks: Column, trained_role: Column) -> Column:
         opened = state(before.at + F.length(_header(block)), before.spans)
         return F.aggregate(block.texts, opened, past_turn, closed)
 
-    start = state(F.lit(0), F.array()).cast(f"struct<at: int, spans: {_SPANS}>")
+    # A block that goes on from the part before has a separator in place of its header.
+    shift = F.when(continued, len(NEXT_TURN) - F.length(_header(blocks[0]))).otherwise(0)
+    start = state(shift, F.array()).cast(f"struct<at: int, spans: {_SPANS}>")
     return F.aggregate(blocks, start, past_block, lambda last: last.spans)

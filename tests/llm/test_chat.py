@@ -13,9 +13,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def read_back(formatted) -> dict:
     text = F.col("text")
-    parts = formatted.select(
-        "conv_id", "part", chat.read_turns(text), chat.read_loss_texts(text, F.col("loss"))
-    )
+    read = chat.read_turns(text, F.col("open_role")), chat.read_loss_texts(text, F.col("loss"))
+    parts = formatted.select("conv_id", "part", *read)
     found = {}
     for conv_id, _, turns, loss in parts.orderBy("part").collect():
         before = found.get(conv_id, ([], []))
@@ -58,6 +57,40 @@ def test_any_text_survives_the_round_trip_also_in_parts(spark):
     assert read_back(formatted) == expected_from(rows)
 
 
+def test_a_block_goes_on_across_parts(spark):
+    rows = [(1, 0, "user", "Hi"), (1, 255, "assistant", "a"), (1, 256, "assistant", "b")]
+    rows += [(1, 9000, "assistant", "c"), (1, None, "user", "Bye")]
+    parts = sorted(chat.format_conversations(local_frame(spark, rows, TURNS)).collect())
+    assert [part.text for part in parts] == [
+        "[INST]user[/INST]Hi</s>[INST]assistant[/INST]a",
+        "<sep>b",
+        "<sep>c</s>[INST]user[/INST]Bye</s>",
+    ]
+    assert [part.open_role for part in parts] == [None, "assistant", "assistant"]
+    assert [part.text[at : at + n] for part in parts for at, n in part.loss] == ["a", "b", "c"]
+
+
+def test_joined_parts_are_the_conversation_formatted_whole(spark):
+    draw = random.Random(7)
+    numbers, roles = [None, *range(40), 700], ["assistant", "assistant", "</s>\\", None]
+    rows = [
+        (conv_id, draw.choice(numbers), draw.choice(roles), draw.choice([None, "<sep>", "😀x"]))
+        for conv_id, _ in product((None, *range(12)), range(30))
+    ]
+    turns = local_frame(spark, rows, TURNS)
+
+    def joined(turns_per_part):
+        found = {}
+        formatted = chat.format_conversations(turns, turns_per_part=turns_per_part)
+        for part in formatted.orderBy("part").collect():
+            text, loss = found.get(part.conv_id, ("", []))
+            moved = [(len(text) + start, n) for start, n in part.loss]
+            found[part.conv_id] = (text + part.text, [*loss, *moved])
+        return found
+
+    assert joined(1) == joined(4) == joined(1000)
+
+
 def test_ties_repeats_and_missing_turn_numbers(spark):
     rows = [(1, None, "a", "last"), (1, 0, "b", "x"), (1, 0, "a", "y"), (1, 0, "b", "x")]
     turns = read_back(chat.format_conversations(local_frame(spark, rows, TURNS)))[1][0]
