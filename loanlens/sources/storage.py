@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A writer with these options leaves the marker that ``is_complete`` looks for, on any cluster.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 _SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
@@ -72,11 +75,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, name: str) -> DataFrame:
+def staged(rows: DataFrame, name: str, **options: str | int) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller for many rows, and readable by column."""
     spark = rows.sparkSession
     folder = output_folder(spark, None, name)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
