@@ -144,10 +144,10 @@ def plain_words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
 
 
-def chunks(texts: pa.Array) -> list[slice]:
-    """Consecutive slices of whole texts, each of little more than ``CHUNK_BYTES`` or one text."""
+def chunks(texts: pa.Array, n_bytes: int | None = None) -> list[slice]:
+    """Consecutive slices of whole texts, each of little more than a chunk's bytes or one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // (n_bytes or CHUNK_BYTES))) + 1), len(texts)]
     return [slice(first, last) for first, last in zip(cuts, cuts[1:])]
 
 
