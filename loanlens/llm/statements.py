@@ -68,3 +68,60 @@ FROM parsed
 LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
+
+IMPORTANCE_SAMPLE = r"""
+WITH texts AS (
+    SELECT doc_id, text, false AS in_target FROM documents
+    UNION ALL SELECT NULL, text, true FROM benchmark
+), split AS (
+    SELECT doc_id, in_target, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM texts
+), pairs AS (
+    SELECT doc_id, in_target, unnest(words) AS word, unnest(words[2:]) AS next_word FROM split
+), features AS (
+    SELECT doc_id, in_target, word AS feature FROM pairs
+    UNION ALL
+    SELECT doc_id, in_target, word || ' ' || next_word FROM pairs WHERE next_word IS NOT NULL
+), spellings AS (
+    SELECT DISTINCT feature, encode(feature)::BIT AS bits FROM features
+), buckets AS (
+    -- CRC-32, bit by bit and the lowest bit of each byte first.
+    SELECT feature, xor(4294967295, list_reduce(
+        list_transform(range(bit_length(bits)), lambda i: get_bit(bits, xor(i, 7)::INT)::BIGINT),
+        lambda crc, next_bit: xor(crc >> 1, (xor(crc, next_bit) & 1) * 3988292384),
+        4294967295
+    )) % 10000 AS bucket
+    FROM spellings
+), counts AS (
+    SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t
+    FROM features JOIN buckets USING (feature)
+    GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))
+    )) AS gain
+    FROM counts
+), weights AS (
+    SELECT doc_id, count(*) AS n_features, floor(sum(gain) / count(*))::BIGINT AS weight
+    FROM features JOIN buckets USING (feature) JOIN gains USING (bucket)
+    WHERE NOT in_target
+    GROUP BY doc_id
+), scores AS (
+    SELECT doc_id, len(words) >= 20 AS competes,
+        coalesce(n_features, 0) AS n_features,
+        coalesce(weight, 0) AS weight,
+        coalesce(weight, 0) + floor(-1000 * ln(-ln(
+            (('0x' || sha256('7:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296
+        )))::BIGINT AS score
+    FROM split LEFT JOIN weights USING (doc_id)
+    WHERE NOT in_target
+), placed AS (
+    SELECT *, row_number() OVER (ORDER BY competes DESC, score DESC, doc_id) AS place,
+        25 * count_if(competes) OVER () // 100 AS n_drawn
+    FROM scores
+)
+SELECT doc_id, n_features, weight, score, if(place <= n_drawn, place, NULL) AS rank FROM placed
+"""
