@@ -10,6 +10,8 @@ Classifiers are fitted without a fold of the documents, marked ``held_out``, on
 judged fairly.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +19,29 @@ from loanlens.llm import (
     chat,
     decontamination,
     exact_duplicates,
+    importance,
     language,
     licenses,
     mixing,
     near_duplicates,
     quality,
+    repair,
+    token_files,
     toxicity,
     url_filter,
 )
 from loanlens.llm.common.samples import in_fold
 from loanlens.sources.frames import local_frame
-from loanlens.sources.storage import checkpoint
+from loanlens.sources.storage import checkpoint, output_folder
 
 # The sources, in code point order, weigh so much in turn.
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_RATIO = 1.5
 MAX_EPOCHS = 2
 
+# The tokenizer that is used unless a job is given one, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
+
 # Host, path and verdict of the rules that overrule whatever is mined.
 LISTED_URL_RULES = (
     ("com", "/", "allow"),
@@ -132,3 +140,32 @@ def quality_grades(spark: SparkSession, source: str) -> DataFrame:
     model = quality.fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
     graded = quality.grade_quality(docs, model, min_grade=1)
     return graded.select("doc_id", held_out.alias("held_out"), *graded.columns[1:])
+
+
+def token_file_index(
+    spark: SparkSession, source: str, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and read back each one's place, length and checksum."""
+    files = token_files.write_token_files(
+        read_corpus_table(spark, source, "documents"),
+        output_folder(spark, output, "token-files"),
+        tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
+    )
+    return files.documents().select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        token_files.ids_crc32("ids").alias("ids_crc32"),
+    )
+
+
+def importance_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Draw a quarter of the documents, favouring those that read like the benchmark."""
+    docs = read_corpus_table(spark, source, "documents")
+    gains = importance.fit_gains(docs, read_corpus_table(spark, source, "benchmark"))
+    return importance.resample(docs, gains)
+
+
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """The conversations with their faulty turns removed and their roles in a legal order."""
+    return repair.repair_conversations(read_corpus_table(spark, source, "conversations"))
