@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.sql_text import all_quoted, quoted
 from loanlens.operators.counting import count_by
 from loanlens.operators.joins import fits_broadcast, lookup
-from loanlens.operators.ordered import with_rank
+from loanlens.operators.ordered import descending, with_rank
 from loanlens.schema import CATEGORIES, MISSING_TEXT
 from loanlens.sources.sinks import write_table
 
@@ -34,7 +34,7 @@ def number_values(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataF
     filled = rows.select(*columns).fillna(MISSING_TEXT)
     cells = filled.unpivot([], list(columns), "column_name", "value")
     counts = count_by(cells, "column_name", "value")
-    ranked = with_rank(counts, [F.desc("n"), "value"], ["column_name"])
+    ranked = with_rank(counts, [descending("n"), "value"], ["column_name"])
     return ranked.select(*counts.columns, (F.col("rank") - 1).cast("int").alias("value_index"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import ColumnOrName, bucket_start
-from loanlens.operators.ordered import with_rank
+from loanlens.operators.ordered import descending, nulls_last, with_rank
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def share_by(rows: DataFrame, key: str) -> DataFrame:
 
 def rank_counts(counts: DataFrame, key: str, count: str = "n") -> DataFrame:
     """Put ``rank`` before the columns: largest count first, ties by key with null last."""
-    ranked = with_rank(counts, [F.desc(count), F.asc_nulls_last(key)])
+    ranked = with_rank(counts, [descending(count), nulls_last(key)])
     return ranked.select("rank", *counts.columns)
 
 
@@ -55,12 +55,3 @@ def histogram(rows: DataFrame, amount: ColumnOrName, width: int = 1000) -> DataF
     """
     counts = count_known(rows, bucket_start(amount, width), "lo")
     return counts.select("lo", (F.col("lo") + width).alias("hi"), "n")
-
-
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """The rows in no more partitions than the cluster has cores, without a shuffle.
-
-    Quantile sketches cannot be merged in stages, so all those of a group meet in one task. Taken
-    from these rows, their number follows the cluster and not the size of the input.
-    """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

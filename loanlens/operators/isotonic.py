@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.ordered import SLICE, SortedSlices
+from loanlens.operators.ordered import SLICE, Running, SortedSlices
 
 
 def isotonic_fit(points: DataFrame, group: str, fan_in: int = 64) -> DataFrame:
@@ -28,13 +28,13 @@ def isotonic_fit(points: DataFrame, group: str, fan_in: int = 64) -> DataFrame:
     blocks, n_runs = _pool(blocks, group), slices.n_slices
     while n_runs > 1:
         longer = blocks.withColumn("run", F.floor(F.col("run") / fan_in))
-        blocks, n_runs = _pool(longer.repartition(group, "run"), group), math.ceil(n_runs / fan_in)
+        blocks, n_runs = _pool(longer, group), math.ceil(n_runs / fan_in)
 
     # Rates rise from block to block, so the greatest rate so far is that of the point's own block.
     starts = blocks.select(group, "score", (F.col("n_defaults") / F.col("n")).alias("rate"))
     marked = replace(slices, rows=slices.rows.join(starts, [group, "score"], "left"))
-    fitted = marked.running_max("rate")
-    return fitted.select(*points.columns, F.col("rate_so_far").alias("calibrated"))
+    fitted = marked.running(calibrated=Running(F.max, "rate"))
+    return fitted.select(*points.columns, "calibrated")
 
 
 def _pool(blocks: DataFrame, group: str) -> DataFrame:
@@ -63,4 +63,5 @@ def _pool(blocks: DataFrame, group: str) -> DataFrame:
         if pooled is not None:
             yield pooled
 
-    return blocks.sortWithinPartitions(group, "score").mapInPandas(pool_batches, blocks.schema)
+    in_order = blocks.repartition(group, "run").sortWithinPartitions(group, "score")
+    return in_order.mapInPandas(pool_batches, blocks.schema)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 16
+HOT_KEYS = 4096
+_HOT_ROWS = 64
 
 # A scan is told at most so many ranges of keys, few enough to test every row against.
 _KEY_RANGES = 32
@@ -25,11 +27,13 @@ def bytes_in_memory(table: DataFrame) -> Column:
             size += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
             size += 8 * F.coalesce(F.array_size(name), F.lit(0))
+        if kind == "array<string>":
+            size += F.octet_length(F.concat_ws("", name))
     return F.coalesce(F.sum(size), F.lit(0))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, text and arrays of numbers. This reads it, so store it first."""
+    """Measure a table of numbers, text and arrays of those. This reads it, so store it first."""
     return table.agg(bytes_in_memory(table)).first()[0] <= BROADCAST_BYTES
 
 
@@ -44,6 +48,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, small: bool)
     return _salted_join(rows, table, on, "left")
 
 
+def attach(rows: DataFrame, groups: DataFrame, key: str, size: str = "n") -> DataFrame:
+    """Inner join with a table that holds each key once, and in ``size`` how many rows have it.
+
+    The ``HOT_KEYS`` largest groups are broadcast, so their rows stay where they are, and no key
+    that is shuffled has more than that fraction of the rows. Both sides are read twice.
+    """
+    large = groups.where(F.col(size) > _HOT_ROWS)
+    hot = F.broadcast(large.orderBy(F.desc(size), key).limit(HOT_KEYS))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))
+
+
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large stored table whose one integer key column has a value in ``keys``.
 
@@ -54,22 +69,12 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     (key,) = keys.columns
     distinct = keys.where(F.col(key).isNotNull()).distinct()
     ranges, size = _key_ranges(distinct)
-    nearby = table.where(in_ranges(key, ranges))
+    nearby = table.where(reduce(or_, (F.col(key).between(*ends) for ends in ranges), F.lit(False)))
     if size <= BROADCAST_BYTES:
         return nearby.join(F.broadcast(distinct), key, "left_semi")
     return _salted_join(nearby, distinct, [key], "left_semi")
 
 
-def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
-    """A few ranges, with both their ends, that hold all values of one stored integer column."""
-    return _key_ranges(keys.dropna())[0]
-
-
-def in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
-    """A filter that a Parquet scan can test against the statistics of its files."""
-    return reduce(or_, (F.col(key).between(*ends) for ends in ranges), F.lit(False))
-
-
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     """A join condition under which null is a key like any other."""
     return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))

@@ -1,15 +1,17 @@
 """Ranks and running aggregates over groups that are too large for one task.
 
-A window sends a whole group to one task. Here the rows are cut into sorted slices of even size,
-the window runs within each slice, and what the other slices add is joined on. A slice shares a
-group with its neighbours only at its two ends, so that last table has at most two rows per slice
-however many rows and groups there are, and is safe to broadcast.
+A window sends a whole group to one task. Here edges from a sample cut the order into slices of even
+size, each row finds its slice by binary search, and the window runs within the slices. That window
+is the only shuffle of the rows. A group reaches into other slices only if an edge lies within it, so
+what those slices add makes a table of at most two rows per slice, which is safe to broadcast.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import join_groups
@@ -17,83 +19,147 @@ from loanlens.sources.storage import checkpoint
 
 SLICE = "_slice"
 
+# A slice holds this many rows, or more where that would give a task over so many slices.
+ROWS_PER_SLICE = 50_000
+_SLICES_PER_TASK = 4
+_SAMPLE_PER_SLICE = 16
+
+# The edges pass as one JSON text, since a literal for each value would take long to build.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# The rows of its group that a running aggregate covers.
+BEFORE, SO_FAR, WHOLE = "before", "so far", "whole"
+
+
+class SortKey(NamedTuple):
+    """A column to sort by. Its bare name stands for ascending order with null first."""
+
+    name: str
+    descending: bool = False
+    nulls_first: bool = True
+
+    def order(self) -> Column:
+        """The key as ``orderBy`` takes it."""
+        column = F.col(self.name)
+        if self.descending:
+            return column.desc_nulls_first() if self.nulls_first else column.desc_nulls_last()
+        return column.asc_nulls_first() if self.nulls_first else column.asc_nulls_last()
+
+    def precedes(self, one: Column, other: Column) -> Column:
+        """Whether the first of two different values sorts before the second."""
+        in_order = one > other if self.descending else one < other
+        return F.coalesce(in_order, (one if self.nulls_first else other).isNull())
+
+
+def descending(name: str) -> SortKey:
+    """Greatest first and null last."""
+    return SortKey(name, descending=True, nulls_first=False)
+
+
+def nulls_last(name: str) -> SortKey:
+    """Least first and null last."""
+    return SortKey(name, nulls_first=False)
+
+
+class Running(NamedTuple):
+    """``F.sum``, ``F.min`` or ``F.max`` of a column over the rows ``BEFORE``, ``SO_FAR`` or ``WHOLE``.
+
+    The sum of no values is 0, and their least and greatest is null.
+    """
+
+    aggregate: Callable[[str], Column]
+    column: str
+    over: str = SO_FAR
+
+    def combined(self, *values: Column) -> Column:
+        """The aggregate of the aggregates of disjoint rows."""
+        if self.aggregate is F.sum:
+            first, *others = (F.coalesce(value, F.lit(0)) for value in values)
+            return sum(others, first)
+        if len(values) == 1:
+            return values[0]
+        return F.greatest(*values) if self.aggregate is F.max else F.least(*values)
+
 
 @dataclass(frozen=True)
 class SortedSlices:
-    """Rows in consecutive slices of the order of ``group`` and then ``order``."""
+    """Rows with their ``SLICE`` in the order of ``group`` and then ``order``."""
 
     rows: DataFrame
     group: Sequence[str]
-    order: Sequence[str | Column]
+    order: Sequence[SortKey]
     n_slices: int
+    may_span: Column
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str | SortKey]
     ) -> "SortedSlices":
         """Slice the rows. ``order`` must leave few ties, since tied rows stay in one slice.
 
-        The edges come from a sample, so the slices are checkpointed: every later read, also one
-        that follows the loss of an executor, then sees the same ones.
+        The rows are checkpointed and the edges are constants, so every later read, also one that
+        follows the loss of an executor, sees the same slices.
         """
-        sliced = rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
-        stored = checkpoint(sliced)
-        return cls(stored, group, order, stored.rdd.getNumPartitions())
+        order = [SortKey(key) if isinstance(key, str) else key for key in order]
+        keys = [*map(SortKey, group), *order]
+        stored = checkpoint(rows)
+        edges = _sample_edges(stored, group, keys)
+        if not edges:
+            return cls(stored.withColumn(SLICE, F.lit(0)), group, order, 1, F.lit(False))
+        texts, groups = zip(*edges)
+        kind = stored.select(F.array(F.struct(*(key.name for key in keys)))).schema[0].dataType
+        listed = F.from_json(F.lit(f"[{','.join(texts)}]"), kind, _EXACT_TIMES)
+        sliced = stored.withColumn(SLICE, _edges_passed(listed, len(edges), keys))
+        return cls(sliced, group, order, len(edges) + 1, _group_hash(group).isin(*set(groups)))
+
+    def running(self, **outputs: Running) -> DataFrame:
+        """Add each of the running aggregates under its name."""
+        in_slice = Window.partitionBy(*self.group, SLICE).orderBy(*(x.order() for x in self.order))
+        last_row = {BEFORE: -1, SO_FAR: 0, WHOLE: Window.unboundedFollowing}
+        added = []
+        for name, running in outputs.items():
+            frame = in_slice.rowsBetween(Window.unboundedPreceding, last_row[running.over])
+            own, others = running.aggregate(running.column).over(frame), F.col(f"_others{name}")
+            if self.n_slices == 1:
+                value = running.combined(own)
+            elif running.over == WHOLE:
+                value = running.combined(F.coalesce(others, own))
+            else:
+                value = running.combined(own, others)
+            added.append(value.alias(name))
+        rows = self.rows.coalesce(1) if self.n_slices == 1 else self._with_other_slices(outputs)
+        return rows.select(*(name for name in self.rows.columns if name != SLICE), *added)
 
     def running_totals(self, *columns: str) -> DataFrame:
         """Add ``<column>_so_far``, which includes the row, and the group's ``<column>_total``."""
-        added = []
-        for name in columns:
-            so_far = F.sum(name).over(self._so_far()) + F.coalesce(f"_earlier_{name}", F.lit(0))
-            total = F.coalesce(f"_whole_{name}", F.sum(name).over(self._in_slice()))
-            added += [so_far.alias(f"{name}_so_far"), total.alias(f"{name}_total")]
-        return self._with_other_slices(F.sum, columns).select(*self._columns(), *added)
-
-    def running_max(self, column: str) -> DataFrame:
-        """Add ``<column>_so_far``, the greatest value up to and including the row."""
-        so_far = F.greatest(F.max(column).over(self._so_far()), f"_earlier_{column}")
-        rows = self._with_other_slices(F.max, [column])
-        return rows.select(*self._columns(), so_far.alias(f"{column}_so_far"))
-
-    def _columns(self) -> list[str]:
-        return [name for name in self.rows.columns if name != SLICE]
-
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, SLICE)
-
-    def _so_far(self) -> WindowSpec:
-        return self._in_slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-
-    def _with_other_slices(
-        self, aggregate: Callable[[str], Column], columns: Sequence[str]
-    ) -> DataFrame:
-        """Where a group spans slices, add its aggregates over the earlier ones and over all."""
-        if self.n_slices <= 1:
-            nothing = {name: F.when(F.lit(False), F.col(name)) for name in columns}
-            return self.rows.coalesce(1).select(
-                "*",
-                *(value.alias(f"_earlier_{name}") for name, value in nothing.items()),
-                *(value.alias(f"_whole_{name}") for name, value in nothing.items()),
-            )
+        kinds = {"so_far": SO_FAR, "total": WHOLE}
+        return self.running(
+            **{f"{x}_{kind}": Running(F.sum, x, kinds[kind]) for x in columns for kind in kinds}
+        )
+
+    def _with_other_slices(self, outputs: dict[str, Running]) -> DataFrame:
+        """Where a group spans slices, add its aggregates over the earlier ones or over all."""
         key = [*self.group, SLICE]
-        per_slice = self.rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name in columns))
+        per_slice = self.rows.where(self.may_span).groupBy(*key)
+        per_slice = per_slice.agg(*(x.aggregate(x.column).alias(n) for n, x in outputs.items()))
         whole = Window.partitionBy(*self.group)
         earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        spanning = per_slice.select(
-            *key,
-            *(aggregate(name).over(earlier).alias(f"_earlier_{name}") for name in columns),
-            *(aggregate(name).over(whole).alias(f"_whole_{name}") for name in columns),
-            F.count("*").over(whole).alias("_n_slices"),
-        ).where("_n_slices > 1")
-        return join_groups(self.rows, F.broadcast(spanning), key)
+        others = (
+            x.aggregate(name).over(whole if x.over == WHOLE else earlier).alias(f"_others{name}")
+            for name, x in outputs.items()
+        )
+        return join_groups(self.rows, F.broadcast(per_slice.select(*key, *others)), key)
 
 
 def with_rank(
-    rows: DataFrame, order: Sequence[str | Column], group: Sequence[str] = (), name: str = "rank"
+    rows: DataFrame, order: Sequence[str | SortKey], group: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
     """Number the rows of each group 1, 2, 3 and on in the given order."""
     slices = SortedSlices.of(rows.withColumn("_one", F.lit(1)), group, order)
-    return slices.running_totals("_one").select(*rows.columns, F.col("_one_so_far").alias(name))
+    return slices.running(**{name: Running(F.sum, "_one")}).drop("_one")
 
 
 def as_of(
@@ -112,6 +178,45 @@ def as_of(
         probes.select(*key, F.col(probe_time).alias("_time"), F.struct(*extras).alias("_probe")),
         allowMissingColumns=True,
     )
-    slices = SortedSlices.of(timeline, key, ["_time", F.asc_nulls_first("_probe")])
-    carried = slices.running_max("_event").where(F.col("_probe").isNotNull())
-    return carried.select(*key, "_probe.*", F.col("_event_so_far").alias("event"))
+    slices = SortedSlices.of(timeline, key, ["_time", "_probe"])
+    carried = slices.running(event=Running(F.max, "_event")).where(F.col("_probe").isNotNull())
+    return carried.select(*key, "_probe.*", "event")
+
+
+def _sample_edges(rows: DataFrame, group: Sequence[str], keys: list[SortKey]) -> list[tuple]:
+    """The keys at which the slices after the first begin: as JSON, and the hash of their group."""
+    n_rows = rows.count()
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), _SLICES_PER_TASK * n_tasks)
+    if n_slices <= 1:
+        return []
+    sample = rows.sample(min(_SAMPLE_PER_SLICE * n_slices / n_rows, 1.0), seed=0)
+    sample = sample.select(*(key.name for key in keys))
+    # They are sorted as they will be read back, in case JSON has changed a value such as bad UTF-8.
+    texts = sample.select(F.to_json(F.struct("*"), _EXACT_TIMES).alias("_text"))
+    read = texts.select("_text", F.inline(F.array(F.from_json("_text", sample.schema, _EXACT_TIMES))))
+    in_order = read.repartition(1).sortWithinPartitions(*(key.order() for key in keys))
+    found = in_order.select("_text", _group_hash(group)).collect()
+    return [found[at * len(found) // n_slices] for at in range(1, n_slices) if found]
+
+
+def _group_hash(group: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *group)
+
+
+def _edges_passed(edges: Column, n_edges: int, keys: list[SortKey]) -> Column:
+    """The number of edges at or before a row, by binary search."""
+
+    def is_passed(edge: Column) -> Column:
+        verdict = F.when(edge.isNull(), False)
+        for key in keys:
+            value, own = edge[key.name], F.col(key.name)
+            verdict = verdict.when(~value.eqNullSafe(own), key.precedes(value, own))
+        return verdict.otherwise(True)
+
+    def advance(passed: Column, step: Column) -> Column:
+        candidate = F.array(F.get(edges, passed + step - 1))
+        return F.when(F.exists(candidate, is_passed), passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(n_edges.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

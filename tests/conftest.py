@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 
 from loanlens.models import categories
-from loanlens.operators import joins
+from loanlens.operators import joins, ordered
 from loanlens.session import build_session
 from tests import made_up
 
-# The jobs here are too short for the JVM's optimising compiler to pay off.
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The jobs here are too short for the JVM's optimising compiler or a concurrent collector to pay off.
+_SHORT_JOBS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 def _test_data(name: str) -> Path:
@@ -30,7 +33,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": _SHORT_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -82,6 +85,7 @@ def settings(spark):
 def as_if_large(settings, monkeypatch):
     """Take the paths meant for large data: many slices, several batches, no broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 3)
     monkeypatch.setattr(categories, "INLINE_VALUES", 5)
     with settings(
         {
