@@ -7,7 +7,7 @@ around its smallest node. A long chain takes a logarithmic number of rounds, a s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.common.joins import attach
+from loanlens.operators.joins import attach
 from loanlens.sources.storage import checkpoint
 
 

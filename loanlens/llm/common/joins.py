@@ -1,4 +1,4 @@
-"""Joins that neither send a hot key to one task nor shuffle texts that nobody asked for."""
+"""Joins that do not shuffle texts which nobody asked for."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,20 +6,6 @@ from pyspark.sql import functions as F
 from loanlens.llm.common.bloom import admitted, filter_of
 from loanlens.operators.joins import fits_broadcast
 
-HOT_KEYS = 4096
-_HOT_ROWS = 64
-
-
-def attach(rows: DataFrame, groups: DataFrame, key: str, size: str = "n") -> DataFrame:
-    """Inner join with a table that holds each key once, and in ``size`` how many rows have it.
-
-    The ``HOT_KEYS`` largest groups are broadcast, so their rows stay where they are, and no key
-    that is shuffled has more than that fraction of the rows. Both sides are read twice.
-    """
-    large = groups.where(F.col(size) > _HOT_ROWS)
-    hot = F.broadcast(large.orderBy(F.desc(size), key).limit(HOT_KEYS))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))
-
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it measures little enough."""

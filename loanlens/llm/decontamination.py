@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from loanlens.llm.common.bloom import BloomFilter, filter_of
-from loanlens.llm.common.joins import attach, without
+from loanlens.llm.common.joins import without
 from loanlens.llm.common.words import as_lists, from_text, plain_words, window_hashes
-from loanlens.operators.joins import fits_broadcast, lookup
+from loanlens.operators.joins import attach, fits_broadcast, lookup
 from loanlens.sources.storage import staged
 
 MIN_MATCH = 5

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.common.bloom import admitted, filter_of_repeats
-from loanlens.llm.common.joins import attach, only, without
+from loanlens.llm.common.joins import only, without
+from loanlens.operators.joins import attach
 from loanlens.sources.storage import staged
 
 

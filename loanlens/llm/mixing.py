@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.common.joins import attach, broadcast_if_small
-from loanlens.operators.ordered import SortedSlices, with_rank
+from loanlens.llm.common.joins import broadcast_if_small
+from loanlens.operators.joins import attach
+from loanlens.operators.ordered import SortedSlices, descending, nulls_last, with_rank
 from loanlens.sources.storage import checkpoint, staged
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -23,7 +24,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the cycle dealt out to the sources by code point, null last."""
-    ranked = with_rank(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    ranked = with_rank(docs.select("source").distinct(), [nulls_last("source")])
     weights = F.lit([float(weight) for weight in cycle])
     return ranked.select("source", weights[(F.col("rank") - 1) % len(cycle)].alias("weight"))
 
@@ -114,7 +115,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     weighted = sources.dropna(subset=["weight"])
     filling = weighted.withColumn("full_at", F.col("room") / F.col("weight"))
     # In falling order, a running total covers the sources that are not yet full.
-    totals = SortedSlices.of(filling, [], [F.desc("full_at"), "queue"])
+    totals = SortedSlices.of(filling, [], [descending("full_at"), "queue"])
     totals = totals.running_totals("room", "weight")
     left = budget - (F.col("room_total") - F.col("room_so_far"))
     level = totals.agg(F.max(left / F.col("weight_so_far"))).first()[0] or 0.0

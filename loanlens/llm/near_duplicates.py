@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.common import shingles
 from loanlens.llm.common.components import connected_components
-from loanlens.llm.common.joins import attach, only, without
+from loanlens.llm.common.joins import only, without
 from loanlens.llm.common.words import as_lists, from_text
+from loanlens.operators.joins import attach
 from loanlens.sources.storage import checkpoint, staged
 
 _SALTS = 64

@@ -21,9 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from loanlens.llm import turn_grammar as grammar
-from loanlens.llm.common.joins import attach
 from loanlens.llm.turn_grammar import EditCosts, Move
-from loanlens.operators.joins import fits_broadcast, lookup
+from loanlens.operators.joins import attach, fits_broadcast, lookup
 from loanlens.operators.ordered import with_rank
 from loanlens.sources.storage import checkpoint
 
