@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import is_binary, is_finite, ratio_or_zero
-from loanlens.operators.counting import one_task_per_core
-from loanlens.operators.joins import fits_broadcast, lookup
-from loanlens.operators.ordered import SortedSlices
+from loanlens.operators.joins import attach, fits_broadcast, lookup
+from loanlens.operators.ordered import SortedSlices, descending
+from loanlens.operators.quantiles import approximate_quantiles
 from loanlens.schema import LABEL
 from loanlens.sources.storage import checkpoint
 
@@ -93,7 +93,7 @@ def count_per_score(
 
 def riskiest_first(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add to ``count_per_score`` the counts at or above each score and the group's totals."""
-    slices = SortedSlices.of(counts, group, [F.desc("score")])
+    slices = SortedSlices.of(counts, group, [descending("score")])
     return slices.running_totals("n_defaults", "n_others")
 
 
@@ -173,10 +173,9 @@ def binned_roc_auc(
     by at most about ``1 / ranges``, however the scores are tied or the labels balanced.
     """
     n_edges = (ranges - 1) // 2
-    shares = ", ".join(f"{step / (n_edges + 1)}d" for step in range(1, n_edges + 1))
-    quantiles = F.percentile_approx(score, F.expr(f"array({shares})"), 10 * ranges)
-    defaults = one_task_per_core(rows.where(is_finite(score) & (F.col(label) == 1)))
-    edges = checkpoint(defaults.groupBy(*group).agg(quantiles.alias("_edges")))
+    shares = [step / (n_edges + 1) for step in range(1, n_edges + 1)]
+    quantiles = approximate_quantiles(rows.where(F.col(label) == 1), group, score, shares)
+    edges = checkpoint(quantiles.select(*group, F.col("quantiles").alias("_edges")))
 
     placed = lookup(rows.select(*group, score, label), edges, group, small=fits_broadcast(edges))
     placed = _count_edges_passed(placed, score, n_edges)
@@ -185,6 +184,58 @@ def binned_roc_auc(
     return roc_auc(placed.select(*group, score_range.alias("score"), label), group, "score", label)
 
 
+def compare_roc_areas(
+    rows: DataFrame, group: Sequence[str], score_a: str, score_b: str, label: str = LABEL
+) -> DataFrame:
+    """Per group, the ROC areas of two scores of the same rows and DeLong's test of their difference.
+
+    A row's placement is the share of the rows with the other label against which it is ranked
+    rightly, ties counting half. ``std_error`` of ``auc_a - auc_b`` follows from how the two
+    placements of a row differ, and is null without two rows of each label. Placements come from
+    running totals, so no pair of rows is formed. Rows without both scores and a label are left out.
+    """
+    usable = rows.where(is_scored(score_a, label) & is_scored(score_b, label))
+    numbered = usable.select(*group, label, score_a, score_b, F.monotonically_increasing_id())
+    scores = checkpoint(numbered.toDF(*group, "_label", "_a", "_b", "_row")).selectExpr(
+        "*", "stack(2, 1, _a, -1, _b) AS (_side, score)"
+    )
+    sides = [*group, "_side"]
+    point = F.struct(*sides, "score").alias("_point")
+    curve = riskiest_first(count_per_score(scores, sides, label="_label"), sides).select(
+        point,
+        F.expr("n_defaults + n_others AS n"),
+        F.expr("2 * (n_others_total - n_others_so_far) + n_others AS half_wins_of_default"),
+        F.expr("2 * n_defaults_so_far - n_defaults AS half_wins_of_other"),
+    )
+    placed = attach(scores.select(point, "_row", "_label"), checkpoint(curve), "_point").selectExpr(
+        "_point.*", "_row", "_label", "IF(_label = 1, half_wins_of_default, half_wins_of_other) wins"
+    )
+    per_row = placed.groupBy(*group, "_row", "_label").agg(
+        F.expr("sum(IF(_side = 1, wins, 0)) AS wins_a"), F.expr("sum(_side * wins) AS gap")
+    )
+    sums = per_row.groupBy(*group).agg(
+        F.expr("count_if(_label = 1) AS n_defaults"),
+        F.expr("count_if(_label = 0) AS n_others"),
+        F.expr(f"sum(CAST(wins_a AS {_EXACT})) FILTER (WHERE _label = 1) AS wins_a"),
+        F.expr(f"sum(CAST(gap AS {_EXACT})) FILTER (WHERE _label = 1) AS gaps"),
+        F.expr("var_samp(gap) FILTER (WHERE _label = 1) AS spread_of_defaults"),
+        F.expr("var_samp(gap) FILTER (WHERE _label = 0) AS spread_of_others"),
+    )
+
+    def per_pair(half_wins: str) -> Column:
+        return F.expr(f"try_divide(double({half_wins}), 2d * n_defaults * n_others)")
+
+    spread = "sqrt(n_defaults * spread_of_defaults + n_others * spread_of_others)"
+    return sums.select(
+        *group,
+        "n_defaults",
+        "n_others",
+        per_pair("wins_a").alias("auc_a"),
+        per_pair("wins_a - gaps").alias("auc_b"),
+        per_pair(spread).alias("std_error"),
+    )
+
+
 def _count_edges_passed(rows: DataFrame, score: str, n_edges: int) -> DataFrame:
     """Add ``_passed``, the number of ``_edges`` at or below the score, by binary search."""
     rows, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")

@@ -22,6 +22,9 @@ from loanlens.sources.tables import read_loans, read_table
 _CARD = ["scorecard"]
 _MONEY = "decimal(18, 2)"
 
+# Chance alone exceeds so many standard errors, either way, one time in twenty.
+_SIGNIFICANT_ERRORS = 1.96
+
 
 def scorecard_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Give each scorecard's confusion counts, precision, recall, F1 and accuracy."""
@@ -160,10 +163,7 @@ def scorecard_head_to_head(spark: SparkSession, source: str) -> DataFrame:
     per_loan = _last_verdicts(spark, source).groupBy("loan_id").agg(
         F.sort_array(F.collect_list(verdict)).alias("verdicts")
     )
-    patterns = count_by(per_loan, "verdicts")
-    firsts = patterns.select("*", F.posexplode("verdicts").alias("position", "a"))
-    later = F.slice("verdicts", F.col("position") + 2, F.size("verdicts"))
-    pairs = firsts.select("n", "a", F.explode(later).alias("b"))
+    pairs = _pairs_of(count_by(per_loan, "verdicts"), "verdicts")
 
     def loans_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
@@ -180,6 +180,25 @@ def scorecard_head_to_head(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def scorecard_auc_significance(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every two scorecards whether their ROC areas differ by more than chance.
+
+    This is DeLong's test, on the loans whose last row from both scorecards has a finite score and
+    the same outcome. A pair needs two defaults and two other loans at least.
+    """
+    latest = _last_rows(spark, source, "score", LABEL).where(metrics.is_scored())
+    per_loan = latest.groupBy("loan_id", LABEL).agg(
+        F.sort_array(F.collect_list(F.struct("scorecard", "score"))).alias("scores")
+    )
+    shared = _pairs_of(per_loan, "scores").selectExpr(
+        LABEL, *(f"{side}.{x} AS {x}_{side}" for side in "ab" for x in ("scorecard", "score"))
+    )
+    areas = metrics.compare_roc_areas(shared, ["scorecard_a", "scorecard_b"], "score_a", "score_b")
+    difference = F.abs(F.col("auc_a") - F.col("auc_b"))
+    tested = areas.where("n_defaults >= 2 AND n_others >= 2")
+    return tested.withColumn("is_significant", difference > _SIGNIFICANT_ERRORS * F.col("std_error"))
+
+
 def scorecard_profit_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Find for each scorecard the approval cut-off that would have earned most.
 
@@ -214,6 +233,13 @@ def scorecard_profit_backtest(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _pairs_of(rows: DataFrame, column: str) -> DataFrame:
+    """Replace an array with an entry per scorecard by every entry ``a`` and each later one ``b``."""
+    firsts = rows.select("*", F.posexplode(column).alias("position", "a"))
+    later = F.slice(column, F.col("position") + 2, F.size(column))
+    return firsts.withColumn("b", F.explode(later)).drop(column, "position")
+
+
 def _stakes(loans: DataFrame) -> DataFrame:
     """The ``principal`` and ``interest`` of each loan with plausible terms, once and in cents."""
     amounts = [F.col("monthly_payment"), F.col("total_loan")]

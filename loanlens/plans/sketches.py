@@ -3,39 +3,30 @@
 Repeated records all count.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import interest_owed, issue_year
-from loanlens.functions.numbers import is_finite
-from loanlens.operators.counting import one_task_per_core
+from loanlens.operators.quantiles import approximate_quantiles, merge_group
 from loanlens.sources.tables import read_loans
 
 _PERCENTS = (1, 25, 50, 75, 99)
 
-# Quantile ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 5000
-
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 
 # Tracking this many accounts keeps every count within 0.03% of all rows.
 _ACCOUNTS_TRACKED = 10_000
 
-# The sketches of a scan's tasks are merged in this many groups before the last merge.
-_MERGE_GROUPS = 256
-
 
 def amount_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Estimate percentiles of the loan amount and of the interest owed, per industry."""
-    loans = one_task_per_core(read_loans(spark, source)).withColumn("total_money", interest_owed())
+    loans = read_loans(spark, source).withColumn("total_money", interest_owed())
     values = loans.unpivot("industry", ["total_loan", "total_money"], "measure", "value")
     shares = [percent / 100 for percent in _PERCENTS]
-    summary = values.where(is_finite("value")).groupBy("industry", "measure").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimate"),
-    )
-    pairs = F.arrays_zip(F.lit(list(_PERCENTS)).alias("percent"), "estimate")
+    summary = approximate_quantiles(values, ["industry", "measure"], "value", shares)
+    estimates = F.col("quantiles").alias("estimate")
+    pairs = F.arrays_zip(F.lit(list(_PERCENTS)).alias("percent"), estimates)
     return summary.select("industry", "measure", "n", F.inline(pairs)).select(
         "industry", "measure", "percent", "n", "estimate"
     )
@@ -47,7 +38,7 @@ def distinct_borrowers_approx(spark: SparkSession, source: str) -> DataFrame:
     The totals merge the sketches of their cells, so they count nobody twice and need no more scans.
     """
     loans = read_loans(spark, source).where(F.col("user_id").isNotNull())
-    parts = loans.withColumns({"issue_year": issue_year(), "part": _merge_group()})
+    parts = loans.withColumns({"issue_year": issue_year(), "part": merge_group()})
     parts = parts.groupBy("industry", "issue_year", "part").agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("user_id", _HLL_BITS).alias("sketch")
     )
@@ -75,7 +66,7 @@ def frequent_borrowers_approx(spark: SparkSession, source: str) -> DataFrame:
     loans = read_loans(spark, source).where(F.col("user_id").isNotNull())
     tracked = F.lit(_ACCOUNTS_TRACKED)
     partial = (
-        loans.select("user_id", _merge_group().alias("part"))
+        loans.select("user_id", merge_group().alias("part"))
         .groupBy("part")
         .agg(
             F.count("*").alias("n"),
@@ -91,7 +82,3 @@ def frequent_borrowers_approx(spark: SparkSession, source: str) -> DataFrame:
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(250))
     accounts = merged.select(F.inline(leaders).alias("user_id", "n_estimate"), "n_total")
     return accounts.where(F.col("n_estimate") >= cut * F.col("n_total"))
-
-
-def _merge_group() -> Column:
-    return F.spark_partition_id() % _MERGE_GROUPS

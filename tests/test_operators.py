@@ -6,14 +6,15 @@ from itertools import groupby, product
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.annuity import monthly_factor
-from loanlens.operators import counting, metrics
+from loanlens.operators import counting, joins, metrics
 from loanlens.operators.correlation import correlation_matrix
 from loanlens.operators.isotonic import isotonic_fit
 from loanlens.operators.joins import fits_broadcast, lookup, restrict
-from loanlens.operators.ordered import SortedSlices, as_of
+from loanlens.operators.ordered import BEFORE, Running, SortedSlices, SortKey, as_of
 from loanlens.operators.records import first_by_key
 from loanlens.sources.frames import local_frame
 from tests import brute_force
@@ -39,6 +40,30 @@ def test_running_totals_span_slices(spark, as_if_large):
         assert row.n_total == sum(n for g, _, n in rows if g == row.g)
 
 
+@pytest.mark.parametrize("descending, nulls_first", [(False, False), (True, True)])
+def test_slices_follow_the_order_of_a_plain_window(spark, as_if_large, descending, nulls_first):
+    rows = spark.range(300).selectExpr(
+        "id",
+        "elt(int(id % 5 + 1), NULL, '', 'é', string(unhex('80')), string(unhex('FF'))) AS g",
+        "array(NULL, double('nan'), -0d, 0d, 0.1d, double('-inf'), 1e-320d)[id % 7] AS x",
+        "IF(id % 11 > 0, timestamp_micros(id % 3), NULL) AS at",
+    )
+    order = [SortKey("x", descending, nulls_first), SortKey("at", not descending, nulls_first), "id"]
+    sliced = SortedSlices.of(rows, ["g"], order).running(least=Running(F.min, "id", BEFORE))
+    window = Window.partitionBy("g").orderBy(order[0].order(), order[1].order(), "id")
+    plain = rows.select("id", F.min("id").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+    assert dict(sliced.select("id", "least").collect()) == dict(plain.collect())
+
+
+def test_two_roc_areas_are_compared_by_their_placements(spark):
+    scores = [(1, 0.9, 0.9), (1, 0.5, 0.1), (0, 0.5, 0.4), (0, 0.2, 0.6), (0, 0.1, None)]
+    rows = local_frame(spark, scores, "is_default int, a double, b double")
+    # The defaults' placements differ by 0 and 3/4, and the others' by 1/4 and 1/2.
+    spread = np.var([0, 0.75], ddof=1) / 2 + np.var([0.25, 0.5], ddof=1) / 2
+    compared = metrics.compare_roc_areas(rows, [], "a", "b").first()
+    assert tuple(compared) == pytest.approx((2, 2, 0.875, 0.5, spread**0.5))
+
+
 def test_as_of_takes_the_latest_event_at_or_before_each_probe(spark, as_if_large):
     draw = random.Random(2)
     keys = [1, 1, 1, 2, 3]
@@ -68,6 +93,15 @@ def test_lookup_gives_the_same_rows_salted_or_broadcast(spark, as_if_large):
     assert salted == broadcast and len(salted) == 300
 
 
+def test_attach_joins_hot_and_other_keys_alike(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    rows = spark.range(600).selectExpr("id", "IF(id < 500, id % 2, id) AS key")
+    joined = joins.attach(rows, rows.groupBy("key").agg(F.count("*").alias("n")), "key")
+    assert sorted(joined.select("id", "n").collect()) == [
+        (at, 250 if at < 500 else 1) for at in range(600)
+    ]
+
+
 def test_restrict_ignores_null_and_repeated_keys(spark):
     keys = local_frame(spark, [(3,), (None,), (7,), (3,)], "id bigint")
     assert sorted(row.id for row in restrict(spark.range(10), keys).collect()) == [3, 7]

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from loanlens.operators import metrics, quantiles
 from loanlens.plans import sketches
 from loanlens.sources.tables import read_loans
 from tests import made_up
@@ -56,6 +57,20 @@ def test_quantiles_are_within_their_rank_error(spark, source):
         assert (own <= row.estimate).sum() >= (share - 0.001) * row.n - 1
 
 
+def test_the_bounds_hold_through_merges_of_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MERGE_GROUPS", 8)
+    n, shares = 1_000_000, [0.01, 0.25, 0.5, 0.75, 0.99]
+    # Every score from 0 to n - 1 occurs once, so a score is its own rank.
+    rows = spark.range(0, n, 1, 64).selectExpr(f"double(id * 7919 % {n}) AS score", "'a' AS card")
+    summary = quantiles.approximate_quantiles(rows, ["card"], "score", shares).first()
+    assert summary.n == n and summary.quantiles == pytest.approx(n * np.array(shares), abs=n / 1000)
+
+    labels = np.arange(n) * 31 % 1000 < np.arange(n) / n * 1000
+    exact = np.cumsum(~labels)[labels].sum() / labels.sum() / (~labels).sum()
+    labelled = rows.selectExpr("*", f"int(score * 31 % 1000 < score / {n} * 1000) AS is_default")
+    assert metrics.binned_roc_auc(labelled, ["card"]).first().auc == pytest.approx(exact, abs=0.002)
+
+
 def test_distinct_borrowers_are_within_five_percent_at_every_level(spark, source):
     users = defaultdict(list)
     loans = read_loans(spark, source).dropna(subset="user_id")
