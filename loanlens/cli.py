@@ -12,7 +12,7 @@ from typing import get_args
 from loanlens.catalog import jobs
 from loanlens.session import build_session
 from loanlens.sources import storage
-from loanlens.sources.sinks import write_table
+from loanlens.sources.releases import publish_table
 from loanlens.streaming.feeds import Pace
 
 
@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     rows = jobs()[name](spark, **options)
     if result:
-        rows = write_table(rows, result)
+        rows = publish_table(rows, result, name)
     if n_shown:
         rows.show(n_shown, truncate=60)
 
@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="a folder of tables, or the one table that is read")
         _add_job_options(command, job)
-        command.add_argument("--result", metavar="PATH", help="also store the result as Parquet")
+        command.add_argument("--result", metavar="PATH", help="publish the result as Parquet")
         command.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
         command.add_argument(
             "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"

@@ -18,7 +18,7 @@ from loanlens.models.registry import ModelRegistry
 from loanlens.models.trees import leaves, read_trees
 from loanlens.operators import metrics
 from loanlens.schema import LABEL
-from loanlens.sources.sinks import write_table
+from loanlens.sources.releases import publish_table
 from loanlens.sources.storage import output_folder
 from loanlens.sources.tables import read_loans, read_table
 
@@ -110,7 +110,7 @@ def score_applications(
     """Flag the applications that are likely to default, with a model that is trained only once.
 
     The first run stores the model in ``model`` below ``output``. Every run scores with that stored
-    model and replaces the table ``predictions``. To train anew, choose another ``output``.
+    model and publishes the table ``predictions``. To train anew, choose another ``output``.
     ``kind`` is ``logistic``, ``tree`` or ``forest``. If ``registry`` names the output of
     ``refresh_default_model``, nothing is trained and the model that is active there scores instead.
     """
@@ -120,7 +120,7 @@ def score_applications(
     else:
         model = DefaultModel.stored(spark, source, f"{output}/model", kind)
     scored = model.score(read_table(spark, source, "loan_applications"), "loan_id", "user_id")
-    return write_table(scored.dropDuplicates(["loan_id"]), f"{output}/predictions")
+    return publish_table(scored.dropDuplicates(["loan_id"]), output, "predictions")
 
 
 def score_applications_by_forest(
@@ -136,7 +136,7 @@ def score_applications_with_trees(
     """Score every application with both a stored decision tree and a stored random forest.
 
     The first run trains the two and stores them with their category numbering in ``models`` below
-    ``output``. Every run loads them and replaces the table ``predictions``, which has one row per
+    ``output``. Every run loads them and publishes the table ``predictions``, which has one row per
     model and application. Repeated applications count once.
     """
     output = output_folder(spark, output, "application-tree-scores")
@@ -145,7 +145,7 @@ def score_applications_with_trees(
     scored = models.probabilities(read_table(spark, source, "loan_applications"), *ids)
     rows = scored.dropDuplicates(["loan_id"]).unpivot(ids, None, "model", "probability")
     predictions = training.with_prediction(rows.select("model", *ids, "probability"))
-    return write_table(predictions, f"{output}/predictions")
+    return publish_table(predictions, output, "predictions")
 
 
 def _held_out(

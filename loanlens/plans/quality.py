@@ -13,7 +13,7 @@ from loanlens.operators.counting import count_by
 from loanlens.operators.profiling import drift, profile
 from loanlens.operators.records import once_per_loan
 from loanlens.schema import CATEGORIES, IDENTIFIERS, LABEL
-from loanlens.sources.sinks import write_table
+from loanlens.sources.releases import publishing
 from loanlens.sources.storage import output_folder
 from loanlens.sources.tables import read_loans, read_table
 
@@ -66,13 +66,13 @@ def failing_loans(loans: DataFrame) -> DataFrame:
 def loan_rule_violations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every loan and rule that it breaks among those that the reports and models assume.
 
-    Below ``output``, ``quarantine`` holds each such loan with its rules and the values that were
-    checked, and ``loans_per_rule`` holds the counts that are also logged.
+    Two tables are published below ``output``. ``quarantine`` holds each such loan with its rules and
+    the values that were checked, and ``loans_per_rule`` holds the counts that are also logged.
     """
-    output = output_folder(spark, output, "rule-violations")
-    failing = write_table(failing_loans(read_loans(spark, source)), f"{output}/quarantine")
-    violations = failing.select("loan_id", F.explode("rules").alias("rule"), "n_rows")
-    per_rule = write_table(count_by(violations, "rule"), f"{output}/loans_per_rule")
+    with publishing(spark, output_folder(spark, output, "rule-violations")) as release:
+        failing = release.add_table("quarantine", failing_loans(read_loans(spark, source)))
+        violations = failing.select("loan_id", F.explode("rules").alias("rule"), "n_rows")
+        per_rule = release.add_table("loans_per_rule", count_by(violations, "rule"))
     for rule, n in sorted(per_rule.collect()):
         log.info("%d loans break the rule %s", n, rule)
     return violations

@@ -1,6 +1,7 @@
 """Writing results. Executors write the files; a folder is complete once it holds ``_SUCCESS``.
 
-A rerun replaces the earlier output, but no writer takes over a folder that holds anything else.
+No writer replaces a complete output or anything that is not Spark's. Jobs that can be rerun write
+through ``releases``, which gives every run new folders.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ def write_report(
     rows: DataFrame, path: str, order: Sequence[str | Column], line: str | Column = "line"
 ) -> None:
     """Write one UTF-8 line per row. Read in name order, the part files follow ``order``."""
-    _replacing(rows.orderBy(*order).select(line), path).text(path)
+    _writer(rows.orderBy(*order).select(line), path).text(path)
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = False, decimals: int = 6) -> None:
@@ -31,7 +32,7 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = False, decimals: int
         fixed_point(name, decimals) if kind == "double" else quoted(name)
         for name, kind in rows.dtypes
     )
-    writer = _replacing(rows.selectExpr(*named(compilable(texts), rows.columns)), path)
+    writer = _writer(rows.selectExpr(*named(compilable(texts), rows.columns)), path)
     writer.options(**DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(
         path, header=header, lineSep="\n"
     )
@@ -39,15 +40,16 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = False, decimals: int
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    _replacing(rows, path).parquet(path)
+    _writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    spark = rows.sparkSession
+def _writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a new folder, or for one in which an earlier write was left unfinished."""
+    spark, writer = rows.sparkSession, rows.write.options(**storage.MARK_COMPLETE)
     if not storage.exists(spark, path):
-        return rows.write
+        return writer
     n_foreign = storage.count_entries(spark, path) - storage.count_entries(spark, path, _OWN_NAMES)
-    if n_foreign or storage.is_file(spark, path):
-        raise FileExistsError(f"{path} holds something other than the output of an earlier run")
-    return rows.write.mode("overwrite")
+    if n_foreign or storage.is_file(spark, path) or storage.is_complete(spark, path):
+        raise FileExistsError(f"{path} is taken")
+    return writer.mode("overwrite")

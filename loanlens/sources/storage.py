@@ -42,6 +42,41 @@ def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(system.globStatus(location) or ())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make the folder and those above it, as far as they are absent."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    system, location = _locate(spark, path)
+    _, unfinished = _locate(spark, f"{path}.{uuid.uuid4().hex}.unfinished")
+    stream = system.create(unfinished, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(f"another writer has made {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether the path is the folder or lies somewhere below it."""
     outer, inner = (

@@ -1,10 +1,12 @@
 """Looking at written output, and making jobs stop halfway."""
 
+import json
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from loanlens.sources import storage
 from loanlens.sources.stored import VersionedTable
 
 
@@ -15,6 +17,25 @@ def written_lines(folder: str | Path) -> list[str]:
     return "".join(part.read_text(encoding="utf-8") for part in parts).splitlines()
 
 
+def published_lines(output: Path) -> dict[str, list[str]]:
+    """The lines of each output of the current release, found as a reader without Spark would."""
+    manifest = json.loads(max(output.glob("manifests/*.json")).read_text(encoding="utf-8"))
+    return {name: written_lines(output / x["folder"]) for name, x in manifest["outputs"].items()}
+
+
+@contextmanager
+def stopping_before_publishing():
+    """Fail a job after the outputs of its release, but not the manifest, are out."""
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "create_text", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 @contextmanager
 def stopping_at(table_name: str, version: int):
     """Fail the commit of one version of a stored table after its files, but no marker, are out."""
