@@ -3,13 +3,15 @@
 Spark reads a file with line breaks inside values in one task, and lets a stray quote swallow the
 records after it. Here files are always split between tasks and read as lines. A first scan sets
 aside the few lines that are no whole record, puts those together that form one, and fails if any is
-left over. So every record is checked, whichever columns a job goes on to use.
+left over. So every record is checked, whichever columns a job goes on to use. Streams scan their
+files in the same way, and put the records of each batch together with the same code.
 """
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from loanlens.functions import csv_text
@@ -28,39 +30,65 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Beyond this size a record is taken for a quote that was never closed, and is not put together.
+MAX_RECORD_BYTES = 1 << 27
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, *, separator: str = ","
 ) -> DataFrame:
-    """Read CSV files that all start with the same header, taking columns by name.
+    """Read CSV files that start with a header, taking columns by name.
 
-    Without ``schema`` each column is a number if it can be and text otherwise, which costs a pass.
-    With it, a value that is not of its column's type fails the job. Empty fields are null. Blank
-    lines and repeats of the header are skipped.
+    Without ``schema`` each column is a number if it can be and text otherwise, which costs a pass,
+    and all files must have the same header. With it, each file may order its columns in its own way,
+    and a value that is not of its column's type fails the job. Empty fields are null. Blank lines
+    and repeats of the header are skipped.
 
     A record with broken quoting or the wrong number of fields fails the read, which names its file
     and line; such files belong to ``ingest_loan_files``. So does a quoted value with a line in it
     that is a whole record by itself, since that is what a quote that was never closed looks like.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    return parse_csv(scan_csv(spark.read, path), schema, separator=separator)
+
+
+def scan_csv(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Every line as ``value``, with its ``file`` and the ``block`` that its task has of that file."""
+    return reader.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         "value",
     )
-    first = lines.where("block = 0").select(_without_return("value")).first()
+
+
+def parse_csv(
+    lines: DataFrame, schema: StructType | None = None, *, separator: str = ","
+) -> DataFrame:
+    """The records in the ``scan_csv`` of whole files, as ``read_csv`` describes them."""
+    first = lines.where("block = 0").select(_without_return("value"), "file").first()
     if first is None:
-        return local_frame(spark, [], schema or StructType())
+        return local_frame(lines.sparkSession, [], schema or StructType())
     header = first[0]
     names = next(csv.reader([header], delimiter=separator))
     line = _without_return("value")
     is_record = csv_text.has_fields(line, len(names), separator) & ~line.isin(header, "")
     records = lines.where(is_record).select(line.alias("line"))
     pieced = _pieced_together(_odd_lines(lines, is_record), header, len(names), separator)
-    split = records.union(pieced).select(csv_text.split_values("line", separator).alias("values"))
+    faults = pieced.where("NOT is_fine").select("file", "number")
+    if fault := faults.orderBy(F.col("number") > 1, "file", "number").first():
+        where = f"line {fault.number} of {fault.file}"
+        if fault.number > 1:
+            raise ValueError(f"{where} starts no well-quoted record of {len(names)} fields")
+        others = [file for file, _ in faults.where("number = 1").collect()]
+        if schema is None or first.file in others:
+            raise ValueError(f"{where} is not the header of the other files")
+        layouts = (lines.where(F.col("file").isin(others) == side) for side in (False, True))
+        return DataFrame.union(*(parse_csv(own, schema, separator=separator) for own in layouts))
+    records = records.union(pieced.where(~F.col("line").isin(header, "")).select("line"))
+    split = records.select(csv_text.split_values("line", separator).alias("values"))
     if schema is None:
         schema = _inferred_schema(split, names)
     if absent := [name for name in schema.names if name not in names]:
-        raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
+        raise ValueError(f"the header of {first.file} lacks {', '.join(absent)}")
     typed = (_strict_cast(field, names.index(field.name)) for field in schema)
     return split.selectExpr(*named(compilable(typed), schema.names))
 
@@ -105,29 +133,28 @@ def _odd_lines(lines: DataFrame, is_record: Column) -> DataFrame:
 
 
 def _pieced_together(odd: DataFrame, header: str, n_fields: int, separator: str) -> DataFrame:
-    """The records that span lines, each from one line with an odd number of quotes to the next."""
+    """The records that span lines, each from one line with an odd number of quotes to the next.
+
+    Any other line stands alone. ``is_fine`` marks sound records, blank lines and opening headers.
+    """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     flipping = odd.withColumn("flips", F.coalesce(quotes % 2, F.lit(0)))
     counted = SortedSlices.of(flipping, ["file"], ["number"]).running_totals("flips")
     spans = (F.col("flips") == 1) | (F.col("flips_so_far") % 2 == 1)
     record = F.when(spans, F.ceil(F.col("flips_so_far") / 2)).otherwise(-F.col("number"))
-    pieces = F.sort_array(F.collect_list(F.struct("number", "value")))
-    pieced = counted.groupBy("file", record).agg(
+    n_bytes = F.sum(F.octet_length("value") + 1).over(Window.partitionBy("file", "record"))
+    piece = F.when(n_bytes <= MAX_RECORD_BYTES, F.struct("number", "value"))
+    sized = counted.withColumn("record", record).withColumn("piece", piece)
+    pieced = sized.groupBy("file", "record").agg(
         F.min("number").alias("number"),
-        (F.max("number") - F.min("number") + 1 == F.count("*")).alias("is_unbroken"),
-        F.array_join(pieces["value"], "\n").alias("line"),
+        (F.max("number") - F.min("number") + 1 == F.count("piece")).alias("is_unbroken"),
+        F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n").alias("line"),
     )
-    pieced = checkpoint(pieced.withColumn("line", _without_return("line")))
     line = F.col("line")
-    is_sound = F.col("is_unbroken") & csv_text.has_fields(line, n_fields, separator)
-    is_fine = F.when(F.col("number") == 1, line == header).otherwise(is_sound | (line == ""))
-    if faults := pieced.where(~is_fine).orderBy("file", "number").select("file", "number").take(1):
-        file, number = faults[0]
-        what = "is not the header of the other files"
-        if number > 1:
-            what = f"starts no well-quoted record of {n_fields} fields"
-        raise ValueError(f"line {number} of {file} {what}")
-    return pieced.where(~line.isin(header, "")).select("line")
+    is_sound = F.col("is_unbroken") & (csv_text.has_fields(line, n_fields, separator) | (line == ""))
+    is_fine = F.when(F.col("number") == 1, line == header).otherwise(is_sound)
+    pieced = pieced.withColumn("line", _without_return("line"))
+    return checkpoint(pieced.select("file", "number", "line", is_fine.alias("is_fine")))
 
 
 def _inferred_schema(split: DataFrame, names: list[str]) -> StructType:

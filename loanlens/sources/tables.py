@@ -4,7 +4,8 @@ A job's ``source`` is either
 
 * a folder of tables, in which table ``name`` is the file or folder ``name.parquet`` or
   ``name.csv``, or
-* the table itself: a file, a folder of files or a glob pattern.
+* the table itself: a file, a folder of files, a glob pattern, or a job's output, of whose current
+  release the first table is read.
 
 Whatever is not Parquet is CSV with a header, or plain text in the case of ``loan_lines``. A folder
 that is still empty when a stream starts counts as Parquet only if its name ends in ``.parquet``.
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.sql_text import all_quoted
 from loanlens.schema import TABLES
-from loanlens.sources import storage
+from loanlens.sources import releases, storage
 from loanlens.sources.csv_files import read_csv
-from loanlens.sources.text_files import scan_blocks, with_byte_offsets, without_first_lines
+from loanlens.sources.text_files import read_placed_lines, scan_blocks, without_first_lines
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,9 @@ class Location:
 
 def find_table(spark: SparkSession, source: str, name: str) -> Location:
     """Resolve ``source`` for the table ``name`` as the module describes."""
+    if releases.release_numbers(spark, source):
+        release = releases.open_release(spark, source)
+        source = release.folder(next(iter(release.outputs)))
     source, is_parquet = source.rstrip("/"), source.rstrip("/").endswith(".parquet")
     if not storage.is_file(spark, source):
         for suffix in ("parquet", "csv"):
@@ -54,7 +58,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if table.is_parquet:
         return spark.read.schema(schema).parquet(table.path).selectExpr(*all_quoted(schema.names))
     if name == "loan_lines":
-        return with_byte_offsets(scan_blocks(spark.read, table.path))
+        return read_placed_lines(spark, table.path)
     return read_csv(spark, table.path, schema)
 
 

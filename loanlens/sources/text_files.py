@@ -1,13 +1,16 @@
 """Reading text files as lines that know their file and their place in it.
 
 Spark splits a large file into blocks for its tasks, but does not tell where a line starts. That is
-worked out by counting bytes along each block. No line is shuffled, copied or sent to Python.
+worked out in the same scan: a task looks into the file to see where its block's first line starts,
+and counts bytes from there. No line is shuffled or sent to Python.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,9 +18,12 @@ from pyspark.sql.streaming import DataStreamReader
 from loanlens.operators.joins import fits_broadcast, lookup
 from loanlens.sources.storage import checkpoint
 
-_BYTE_ORDER_MARK_BYTES = 3
-_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
-_BLOCK = ["file_id", "file_size", "block", "block_bytes"]
+_BYTE_ORDER_MARK = "\ufeff".encode()
+_BLOCK = ["file_id", "file_size", "block"]
+_PEEK_BYTES = 1 << 14
+
+# What Arrow can look into: these file systems, and no compression but gzip.
+_OPEN_FILE = re.compile(r"(file|hdfs|s3a?|gs|abfss?):(?!.*\.(bz2|deflate|lz4|lzo|snappy|zstd?|gzip)$)")
 
 
 def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -28,7 +34,6 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     return reader.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_block_length").alias("block_bytes"),
         (F.octet_length("value") + 1).cast("bigint").alias("n_bytes"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -36,34 +41,63 @@ def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     )
 
 
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id``, ``byte_offset``, ``line`` and ``file_path`` of every line, from one scan.
+
+    Files that only Spark can open are scanned into the scratch space and measured there.
+    """
+    blocks = scan_blocks(spark.read, path)
+    if not _can_look_into(blocks.inputFiles()):
+        return with_byte_offsets(checkpoint(blocks))
+    mark, peek_bytes = _BYTE_ORDER_MARK, _PEEK_BYTES
+
+    # This is defined here so that it travels with the task, and executors need not have it installed.
+    def first_line_start(uri: str, block: int) -> int:
+        system, name = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        if block == 0:
+            with system.open_input_stream(name) as file:
+                return len(mark) if file.read(len(mark)) == mark else 0
+        with system.open_input_file(name) as file:
+            file.seek(block)
+            while (ahead := file.read(peek_bytes)) and b"\n" not in ahead:
+                block += len(ahead)
+            return block + ahead.index(b"\n") + 1
+
+    return _placed(_count_along(blocks, first_line_start), F.col("place.start"))
+
+
 def without_first_lines(blocks: DataFrame) -> DataFrame:
     """The rows of ``scan_blocks`` but for the line with which each file starts, in one pass."""
     return _count_along(blocks).where(~_opens_file())
 
 
 def with_byte_offsets(blocks: DataFrame) -> DataFrame:
-    """The rows of ``scan_blocks`` as ``file_id``, ``byte_offset``, ``line`` and ``file_path``.
+    """``read_placed_lines`` for rows of ``scan_blocks`` that are checkpointed or a stream's batch.
 
-    A first scan measures the blocks, and only those few rows are stored. Should a later scan cut
-    other blocks, because the session's file settings were changed in between, it fails.
+    These keep the blocks that they were cut into, so a block starts where the earlier ones end.
     """
-    _keep_blocks_steady(blocks.sparkSession)
     starts = checkpoint(_block_starts(blocks))
-    placed = lookup(_count_along(blocks), starts, _BLOCK, small=fits_broadcast(starts))
-    complaint = F.raise_error(F.concat("file_path", F.lit(" is no longer split as it was")))
-    within_file = F.coalesce("start", complaint) + F.col("within")
-    offset = F.when(_opens_file(), 0).otherwise(within_file)
-    return placed.select("file_id", offset.alias("byte_offset"), "line", "file_path")
+    counted = lookup(_count_along(blocks), starts, _BLOCK, small=fits_broadcast(starts))
+    return _placed(counted, F.col("start"))
 
 
-def _keep_blocks_steady(spark: SparkSession) -> None:
-    """Left unset, the size of blocks would follow the cluster as it grows and shrinks."""
-    if spark.conf.get(_LEAST_SPLITS, None) is None:
-        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+def _can_look_into(files: list[str]) -> bool:
+    if not files or not all(map(_OPEN_FILE.match, files)):
+        return False
+    try:
+        system, name = FileSystem.from_uri(re.sub("^s3a:", "s3:", files[0]))
+        return system.get_file_info(name).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _placed(counted: DataFrame, block_start: Column) -> DataFrame:
+    offset = F.when(_opens_file(), 0).otherwise(block_start + F.col("place.within"))
+    return counted.select("file_id", offset.alias("byte_offset"), "line", "file_path")
 
 
 def _opens_file() -> Column:
-    return (F.col("block") == 0) & (F.col("within") == 0)
+    return (F.col("block") == 0) & (F.col("place.within") == 0)
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
@@ -74,27 +108,33 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     # The reader swallows a byte order mark, which shows only as bytes that no line accounts for.
     # One byte fewer is missing if the last line has no line end.
     unaccounted = F.col("file_size") - F.sum("n_bytes").over(in_file)
-    has_mark = unaccounted.isin(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES)
-    start = earlier + has_mark.cast("int") * _BYTE_ORDER_MARK_BYTES
+    has_mark = unaccounted.isin(len(_BYTE_ORDER_MARK) - 1, len(_BYTE_ORDER_MARK))
+    start = earlier + has_mark.cast("int") * len(_BYTE_ORDER_MARK)
     return sizes.select(*_BLOCK, start.alias("start"))
 
 
-def _count_along(blocks: DataFrame) -> DataFrame:
-    """Add ``within``, the bytes of the lines before each line in its block."""
+def _count_along(blocks: DataFrame, locate: Callable[[str, int], int] | None = None) -> DataFrame:
+    """Add ``place``: the bytes before each line ``within`` its block, and that block's ``start``.
+
+    The start is what ``locate`` makes of the file and the block, or else 0.
+    """
 
-    def count_along(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        current, passed = None, 0
-        for batch in batches:
-            files, starts, sizes = (column.to_numpy() for column in batch)
-            changes = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
-            within = np.cumsum(sizes) - sizes
+    def count_along(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        current, passed, start = None, 0, 0
+        for *numbers, paths in batches:
+            files, cuts, sizes = (column.to_numpy() for column in numbers)
+            changes = np.flatnonzero((files[1:] != files[:-1]) | (cuts[1:] != cuts[:-1])) + 1
+            within, starts = np.cumsum(sizes) - sizes, np.empty_like(sizes)
             for first, end in zip([0, *changes], [*changes, len(sizes)]):
-                if (files[first], starts[first]) != current:
-                    current, passed = (files[first], starts[first]), 0
+                if (files[first], cuts[first]) != current:
+                    current, passed = (files[first], cuts[first]), 0
+                    start = locate(paths[first].as_py(), int(cuts[first])) if locate else 0
                 within[first:end] += passed - within[first]
+                starts[first:end] = start
                 passed = within[end - 1] + sizes[end - 1]
-            yield pa.array(within)
+            yield pa.StructArray.from_arrays([within, starts], ["within", "start"])
 
     # It depends on the rows before, so no filter may be moved ahead of it.
-    within = F.arrow_udf(count_along, "long").asNondeterministic()
-    return blocks.withColumn("within", within("file_id", "block", "n_bytes"))
+    place = F.arrow_udf(count_along, "within long, start long").asNondeterministic()
+    path = F.col("file_path") if locate else F.lit("")
+    return blocks.withColumn("place", place("file_id", "block", "n_bytes", path))
