@@ -14,6 +14,7 @@ from loanlens.functions import number_text
 from loanlens.functions.csv_text import VALUE_TYPES, split_values, typed_value
 from loanlens.functions.sql_text import all_quoted, compilable, named
 from loanlens.operators.joins import fits_broadcast, lookup
+from loanlens.operators.lines import once, with_outcome
 from loanlens.schema import LOANS
 from loanlens.sources.storage import checkpoint
 
@@ -31,7 +32,7 @@ class HeadedFiles:
     def of(cls, lines: DataFrame, schema: StructType = LOANS) -> "HeadedFiles":
         """Find the first lines that are well quoted, name the id, and name no column twice."""
         first = lines.where("byte_offset = 0").select("file_id", _unmarked().alias("_header"))
-        split = first.withColumn("_names", _once(split_values("_header")))
+        split = first.withColumn("_names", once(split_values("_header")))
         names, wanted = F.col("_names"), F.lit(schema.names)
         known = F.filter(names, lambda name: name.isin(schema.names))
         no_repeats = F.size(known) == F.size(F.array_distinct(known))
@@ -42,10 +43,15 @@ class HeadedFiles:
         headers = checkpoint(usable)
         return cls(lines, headers, schema, fits_broadcast(headers))
 
-    def records(self) -> DataFrame:
-        """The place of every sound line and its typed values; absent columns are null."""
+    def judged(self) -> DataFrame:
+        """All lines but the usable first headers, each split once, as ``judged_lines`` has them.
+
+        Absent columns are null. ``reason`` is ``no_header``, ``blank``, ``header``, ``quoting``,
+        ``field_count``, ``missing_id`` or ``bad_value``, for which ``bad_column`` names a column at
+        fault. ``value_types`` has a digit per field, from which ``column_types`` works.
+        """
         integers = [at for at, kind in self._types() if isinstance(kind, IntegralType)]
-        sound = self._judged().where(F.col("_fault").isNull())
+        sound = F.when(F.col("_fault").isNull(), F.col("_texts"))
         wholes = F.transform(_elements("_texts", integers), number_text.whole_number)
         typed = (
             f"CAST(_wholes[{integers.index(at)}] AS {field.dataType.simpleString()})"
@@ -53,35 +59,26 @@ class HeadedFiles:
             else typed_value("_texts", at, field)
             for at, field in enumerate(self.schema)
         )
-        return sound.withColumn("_wholes", wholes).selectExpr(
-            "file_id", "byte_offset", *named(compilable(typed), self.schema.names)
+        complete = (F.size("_values") == F.col("_n_fields")) & ~_repeats_header()
+        kinds = F.transform("_values", number_text.narrowest_type).cast("array<string>")
+        prepared = self._with_faults().withColumn("_texts", sound).withColumns(
+            {"_wholes": wholes, "value_types": F.when(complete, F.array_join(kinds, ""))}
         )
+        kept = all_quoted([*self.lines.columns, "_fault", "value_types"])
+        return with_outcome(prepared.selectExpr(*kept, *named(compilable(typed), self.schema.names)))
 
-    def rejected(self) -> DataFrame:
-        """Every line that is neither a record nor a usable first header, with its first fault.
-
-        ``reason`` is ``no_header``, ``blank``, ``header``, ``quoting``, ``field_count``,
-        ``missing_id`` or ``bad_value``, for which ``bad_column`` names a column at fault.
-        """
-        place = all_quoted(name for name in self.lines.columns if name != "line")
-        faulty = self._judged().where(F.col("_fault").isNotNull())
-        return faulty.selectExpr(*place, "_fault.*", "line")
-
-    def column_types(self) -> DataFrame:
+    def column_types(self, judged: DataFrame) -> DataFrame:
         """Per usable file and position: the name, the number of values and their narrowest type.
 
         Every line with as many fields as the header counts, accepted or not, but no repeated
         header does. Columns that are not wanted are reported too.
         """
-        complete = (F.size("_values") == F.col("_n_fields")) & ~_repeats_header()
-        cells = self._split().where(complete).select(
-            "file_id", F.posexplode("_values").alias("position", "value")
-        )
-        kinds = cells.select(
-            "file_id", "position", number_text.narrowest_type(F.col("value")).alias("kind")
-        )
+        patterns = judged.groupBy("file_id", "value_types").agg(F.count("*").alias("n"))
+        digits = F.split("value_types", "").cast("array<int>")
+        kinds = patterns.select("file_id", "n", F.posexplode(digits).alias("position", "kind"))
         seen = kinds.groupBy("file_id", "position").agg(
-            F.count_if(F.col("kind") > 0).alias("n_values"), F.max("kind").alias("kind")
+            F.sum(F.when(F.col("kind") > 0, F.col("n"))).alias("n_values"),
+            F.max("kind").alias("kind"),
         )
         columns = self.headers.select(
             "file_id", F.posexplode(split_values("_header")).alias("position", "name")
@@ -98,9 +95,9 @@ class HeadedFiles:
         """All lines but the usable headers, with their file's layout and their ``_values``."""
         placed = lookup(self.lines, self.headers, ["file_id"], small=self.few_headers)
         body = placed.where((F.col("byte_offset") != 0) | F.col("_header").isNull())
-        return body.withColumn("_values", _once(split_values("line")))
+        return body.withColumn("_values", once(split_values("line")))
 
-    def _judged(self) -> DataFrame:
+    def _with_faults(self) -> DataFrame:
         """Add ``_texts``, the values in the order of the schema, and ``_fault``, null if sound."""
         in_order = F.transform("_positions", lambda position: F.get("_values", position))
         misfit = self._first_misfit()
@@ -114,7 +111,7 @@ class HeadedFiles:
             .when(self._numbers_surely_fit(), None)
             .when(misfit.isNotNull(), _fault("bad_value", misfit))
         )
-        return self._split().withColumn("_texts", _once(in_order)).withColumn("_fault", fault)
+        return self._split().withColumn("_texts", once(in_order)).withColumn("_fault", once(fault))
 
     def _numbers_surely_fit(self) -> Column:
         kinds = {at: x.simpleString() for at, x in self._types() if isinstance(x, NumericType)}
@@ -129,11 +126,6 @@ class HeadedFiles:
         return [(at, field.dataType) for at, field in enumerate(self.schema)]
 
 
-def _once(value: Column) -> Column:
-    """The value as a generated column, which Spark does not work out anew in each later filter."""
-    return F.explode(F.array(value))
-
-
 def _elements(array: str, positions: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'get({array}, {at})' for at in positions)})")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,9 @@ from loanlens.functions import csv_text
 from loanlens.functions.sql_text import all_quoted, compilable, named
 from loanlens.schema import LOANS
 
+# Where a judged line goes.
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
 
 def drop_headers(lines: DataFrame, first_name: str = "loan_id", separator: str = ",") -> DataFrame:
     """Drop header lines wherever they stand, as they do in files that were joined together."""
@@ -62,13 +65,45 @@ def typed_records(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
     return split.selectExpr(*all_quoted(kept), *named(compilable(typed), schema.names))
 
 
-def accepted_records(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
-    """The sound lines as typed records."""
-    return typed_records(lines.where(rejection(schema).isNull()), schema)
+def judged_lines(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
+    """Every line, judged and split once, so that one write can send it to where it belongs.
+
+    An ``ACCEPTED`` one has the columns of the schema, and one whose ``outcome`` is ``QUARANTINE`` has
+    ``reason``, ``bad_column`` and ``line``. The other columns of each are null.
+    """
+    faulted = lines.withColumn("_fault", once(rejection(schema)))
+    sound = F.when(F.col("_fault").isNull(), F.col("line"))
+    typed = typed_records(faulted.withColumns({"_line": F.col("line"), "line": sound}), schema)
+    return with_outcome(typed.withColumnRenamed("_line", "line"))
+
+
+def with_outcome(lines: DataFrame) -> DataFrame:
+    """Replace the struct ``_fault`` by its fields and ``outcome``; only faults keep their ``line``."""
+    is_faulty = F.col("_fault").isNotNull()
+    return lines.withColumns(
+        {
+            "outcome": F.when(is_faulty, QUARANTINE).otherwise(ACCEPTED),
+            "reason": F.col("_fault.reason"),
+            "bad_column": F.col("_fault.bad_column"),
+            "line": F.when(is_faulty, F.col("line")),
+        }
+    ).drop("_fault")
+
+
+def counting_outcomes(judged: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same lines, and their ``n_accepted`` and ``n_rejected`` as the next action counts them."""
+    counts, is_accepted = Observation(), F.col("outcome") == ACCEPTED
+    tallies = F.count_if(is_accepted).alias("n_accepted"), F.count_if(~is_accepted).alias("n_rejected")
+    return judged.observe(counts, *tallies), counts
+
+
+def once(value: Column) -> Column:
+    """The value as a generated column, which Spark does not work out anew for each later use."""
+    return F.explode(F.array(value))
 
 
 def rejected_lines(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
-    """The other lines, with ``reason`` and ``bad_column`` before ``line``."""
+    """Only the lines that are no record, with ``reason`` and ``bad_column`` before ``line``."""
     kept = [name for name in lines.columns if name != "line"]
     suspects = lines.where(~csv_text.is_ordinary_record("line", schema))
     return suspects.select(*kept, F.inline(F.array_compact(F.array(rejection(schema)))), "line")

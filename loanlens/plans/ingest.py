@@ -5,23 +5,32 @@ and only plain numbers that fit their columns. Nothing is trimmed or repaired. E
 programs, whose columns and numbers are less regular, go through ``load_exports_by_header``.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.functions.sql_text import all_quoted
 from loanlens.operators import lines as line_operators
 from loanlens.operators.headed_files import HeadedFiles
 from loanlens.operators.joins import restrict
-from loanlens.schema import LOAN_COLUMNS, LOAN_LINES, LOANS
-from loanlens.sources.sinks import write_table
+from loanlens.operators.lines import ACCEPTED, QUARANTINE
+from loanlens.schema import LOAN_COLUMNS, LOANS
+from loanlens.sources.frames import as_schema
+from loanlens.sources.releases import publishing
 from loanlens.sources.storage import checkpoint, output_folder
 from loanlens.sources.stored import VersionedTable
 from loanlens.sources.tables import read_lines
 
+log = logging.getLogger(__name__)
+
+LINE_COUNTS = "accepted %(n_accepted)d lines and rejected %(n_rejected)d"
+
 _PLACE = ["file_id", "byte_offset"]
-_QUARANTINE = (
+_VERDICT = (
     "file_id bigint, byte_offset bigint, file_path string, reason string, bad_column string,"
     " line string"
 )
@@ -30,37 +39,48 @@ _FILES = "file_id bigint, file_path string, n_lines bigint, digest bigint"
 
 @dataclass(frozen=True)
 class LoadedExports:
-    """The two tables in which every loaded line ends up, and the register of loaded files."""
+    """The table in which every loaded line ends up, and the register of loaded files.
+
+    Each load is one write into the folders ``outcome=accepted`` and ``outcome=quarantine`` of a new
+    version, so the records and the quarantine are committed together.
+    """
 
-    accepted: VersionedTable
-    quarantine: VersionedTable
+    lines: VersionedTable
     files: VersionedTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "LoadedExports":
-        """The tables ``accepted``, ``quarantine`` and ``files`` below a folder."""
-        records = StructType([*(LOAN_LINES[name] for name in _PLACE), *LOANS])
+        """The tables ``lines`` and ``files`` below a folder."""
+        schema = StructType([*as_schema(_VERDICT), *LOANS]).add("outcome", "string")
         return cls(
-            VersionedTable(spark, f"{folder}/accepted", records),
-            VersionedTable(spark, f"{folder}/quarantine", _QUARANTINE),
+            VersionedTable(spark, f"{folder}/lines", schema, partition_by=["outcome"]),
             VersionedTable(spark, f"{folder}/files", _FILES),
         )
 
-    def load(self, lines: DataFrame) -> None:
-        """Add the lines that are not there yet.
-
-        Each table is compared with the lines by itself, so a load that stopped between the two is
-        completed by the next one.
-        """
+    def load(self, lines: DataFrame) -> dict[str, int]:
+        """Add the lines that are not there yet, and return their ``n_accepted`` and ``n_rejected``."""
         if "file_path" in lines.columns:
             self.register(lines)
-        to_accept = to_reject = lines
-        if self.accepted.versions():
-            files = checkpoint(lines.select("file_id").distinct())
-            to_accept = _not_in(self.accepted, lines, files)
-            to_reject = _not_in(self.quarantine, lines, files)
-        self.accept(to_accept, self.accepted.next_version())
-        self.reject(to_reject, self.quarantine.next_version())
+        else:
+            lines = lines.withColumn("file_path", F.lit(None).cast("string"))
+        if self.lines.versions():
+            lines = self._not_loaded(lines)
+        judged, counts = line_operators.counting_outcomes(line_operators.judged_lines(lines))
+        self.commit(judged, self.lines.next_version())
+        return counts.get
+
+    def commit(self, judged: DataFrame, version: int) -> None:
+        """Store judged lines as a version, unless that is there already."""
+        self.lines.commit(judged, version)
+
+    def accepted(self, versions: Sequence[int] | None = None, with_path: bool = False) -> DataFrame:
+        """The typed records of some versions or of all, each with the place of its line."""
+        path = ["file_path"] if with_path else []
+        return self._with(ACCEPTED, versions).selectExpr(*all_quoted([*_PLACE, *path, *LOAN_COLUMNS]))
+
+    def quarantine(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The other lines of some versions or of all, with their places and reasons."""
+        return self._with(QUARANTINE, versions).select(*as_schema(_VERDICT).names)
 
     def register(self, lines: DataFrame) -> None:
         """Note what each whole file holds, and refuse a known one that holds something else."""
@@ -77,15 +97,15 @@ class LoadedExports:
         if not new.isEmpty():
             self.files.commit(new, self.files.next_version())
 
-    def accept(self, lines: DataFrame, version: int) -> DataFrame:
-        """Commit the sound lines as typed records, and return those."""
-        return self.accepted.commit(line_operators.accepted_records(lines), version)
+    def _with(self, outcome: str, versions: Sequence[int] | None) -> DataFrame:
+        stored = self.lines.read_all() if versions is None else self.lines.read_versions(versions)
+        return stored.where(F.col("outcome") == outcome)
 
-    def reject(self, lines: DataFrame, version: int) -> DataFrame:
-        """Commit the other lines with their reasons, and return those."""
-        if "file_path" not in lines.columns:
-            lines = lines.withColumn("file_path", F.lit(None).cast("string"))
-        return self.quarantine.commit(line_operators.rejected_lines(lines), version)
+    def _not_loaded(self, lines: DataFrame) -> DataFrame:
+        """If the table has seen none of the files, as is usual, the lines are not shuffled."""
+        files = checkpoint(lines.select("file_id").distinct())
+        loaded = restrict(self.lines.read_all().select(*_PLACE), files)
+        return lines if loaded.isEmpty() else lines.join(loaded, _PLACE, "left_anti")
 
 
 def ingest_loan_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -95,8 +115,8 @@ def ingest_loan_files(spark: SparkSession, source: str, output: str | None = Non
     whose content has changed since it was loaded is refused, and nothing is loaded in that run.
     """
     tables = LoadedExports.at(spark, output_folder(spark, output, "ingest"))
-    tables.load(read_lines(spark, source))
-    return tables.accepted.read_all()
+    log.info(LINE_COUNTS, tables.load(read_lines(spark, source)))
+    return tables.accepted()
 
 
 def load_exports_by_header(
@@ -106,14 +126,19 @@ def load_exports_by_header(
 
     Unknown columns are ignored and absent ones are null. Numbers may have a sign or an exponent,
     and ``7.0`` is a whole number. A file is refused unless its first line names ``loan_id``, and no
-    loan column twice. Every run replaces three tables below ``output``: ``accepted``,
+    loan column twice. Every run publishes three tables together below ``output``: ``accepted``,
     ``quarantine`` with a reason for each line, and ``column_types``, inferred per file.
     """
-    output = output_folder(spark, output, "exports-by-header")
     files = HeadedFiles.of(read_lines(spark, source))
-    write_table(files.column_types(), f"{output}/column_types")
-    write_table(files.rejected(), f"{output}/quarantine")
-    return write_table(files.records(), f"{output}/accepted")
+    judged, counts = line_operators.counting_outcomes(files.judged())
+    verdict = [name for name in as_schema(_VERDICT).names if name in judged.columns]
+    tables = {ACCEPTED: [*_PLACE, *LOAN_COLUMNS], QUARANTINE: verdict}
+    with publishing(spark, output_folder(spark, output, "exports-by-header")) as release:
+        stored = release.add_tables(judged, "outcome", tables)
+        release.add_table("column_types", files.column_types(stored))
+        release.facts.update(counts.get)
+    log.info(LINE_COUNTS, release.facts)
+    return release.read(ACCEPTED)
 
 
 def rejected_line_report(spark: SparkSession, source: str) -> DataFrame:
@@ -135,9 +160,3 @@ def positional_field_scan(spark: SparkSession, source: str) -> DataFrame:
     shown = ("loan_id", "total_loan", "industry", "is_default")
     lines = line_operators.drop_headers(read_lines(spark, source))
     return line_operators.pick_fields(lines, {name: LOAN_COLUMNS.index(name) for name in shown})
-
-
-def _not_in(table: VersionedTable, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """If the table has seen none of the files, as is usual, the lines are not shuffled."""
-    loaded = restrict(table.read_all().select(*_PLACE), files)
-    return lines if loaded.isEmpty() else lines.join(loaded, _PLACE, "left_anti")

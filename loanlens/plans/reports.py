@@ -1,7 +1,7 @@
 """The standing reports on industries, loan amounts, employers, interest and tenure.
 
 They count records and not borrowers, and a repeated record counts every time. Labels are compared
-exactly as they are spelled.
+exactly as they are spelled. A run publishes its files as a new release below ``output``.
 """
 
 import logging
@@ -23,9 +23,9 @@ from loanlens.operators.counting import (
     share_by,
 )
 from loanlens.operators.records import exclude_values
+from loanlens.plans.ingest import LINE_COUNTS
 from loanlens.schema import LOAN_COLUMNS
-from loanlens.sources.frames import local_frame
-from loanlens.sources.sinks import write_csv, write_report
+from loanlens.sources.releases import publishing
 from loanlens.sources.storage import checkpoint, output_folder, staged
 from loanlens.sources.tables import read_bare_lines, read_loans
 
@@ -54,12 +54,14 @@ def interest_per_loan(loans: DataFrame) -> DataFrame:
     return loans.select("loan_id", "user_id", interest_owed().alias("total_money"))
 
 
-def long_tenure_loans(loans: DataFrame, more_than_years: int = 5) -> DataFrame:
-    """The loans of borrowers who are not known to have a short tenure, with it in years.
+def with_long_tenure(loans: DataFrame, more_than_years: int = 5) -> DataFrame:
+    """The loans of borrowers who are not known to have a short tenure. A missing one is left out."""
+    return exclude_values(loans, "work_year", TENURE_LABELS[: more_than_years + 1])
 
-    A missing tenure is left out. A label that is not understood stays, with null years.
-    """
-    kept = exclude_values(loans, "work_year", TENURE_LABELS[: more_than_years + 1])
+
+def long_tenure_loans(loans: DataFrame, more_than_years: int = 5) -> DataFrame:
+    """The loans ``with_long_tenure``, with it in years; null if the label is not understood."""
+    kept = with_long_tenure(loans, more_than_years)
     return kept.select("loan_id", "user_id", "censor_status", tenure_years().alias("work_year"))
 
 
@@ -90,7 +92,8 @@ def industry_ranking_report(
     industry = F.get(csv_text.split_plainly("line"), LOAN_COLUMNS.index("industry"))
     ranking = rank_counts(count_known(lines, industry, "industry"), "industry")
     report = ranking.withColumn("line", F.concat_ws(" ", "industry", "n"))
-    write_report(report, output_folder(spark, output, "industry-ranking"), ["rank"])
+    with publishing(spark, output_folder(spark, output, "industry-ranking")) as release:
+        release.add_report("industry_ranking", report, ["rank"])
     return report
 
 
@@ -105,28 +108,32 @@ def loan_distribution_report(
     amounts = line_operators.pick_fields(lines, {"amount": LOAN_COLUMNS.index("total_loan")})
     bands = histogram(amounts, floor_of_text("amount"), width)
     report = checkpoint(bands.withColumn("line", F.format_string("((%d,%d),%d)", "lo", "hi", "n")))
-    write_report(report, output_folder(spark, output, "loan-distribution"), ["lo"])
+    with publishing(spark, output_folder(spark, output, "loan-distribution")) as release:
+        release.add_report("loan_distribution", report, ["lo"])
     return report
 
 
 def employer_share_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give each employer type's share of the loan records and write it as CSV."""
     shares = checkpoint(share_by(read_loans(spark, source), "employer_type"))
-    write_csv(shares.select(*_EMPLOYER_FILE), output_folder(spark, output, "employer-share"))
+    with publishing(spark, output_folder(spark, output, "employer-share")) as release:
+        release.add_csv("employer_share", shares.select(*_EMPLOYER_FILE))
     return shares
 
 
 def interest_owed_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Work out the interest owed on every loan and write it with the borrower as CSV."""
     owed = interest_per_loan(read_loans(spark, source))
-    write_csv(owed.select(*_INTEREST_FILE), output_folder(spark, output, "interest-owed"))
+    with publishing(spark, output_folder(spark, output, "interest-owed")) as release:
+        release.add_csv("interest_owed", owed.select(*_INTEREST_FILE))
     return owed
 
 
 def long_tenure_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the loans of borrowers employed for over five years and write them as CSV."""
     loans = long_tenure_loans(read_loans(spark, source))
-    write_csv(loans.select(*_TENURE_FILE), output_folder(spark, output, "long-tenure"))
+    with publishing(spark, output_folder(spark, output, "long-tenure")) as release:
+        release.add_csv("long_tenure", loans.select(*_TENURE_FILE))
     return loans
 
 
@@ -141,27 +148,23 @@ def borrower_reports_from_csv(
     """Write the employer, interest and tenure reports straight from raw CSV exports.
 
     The lines are parsed once and the columns in use are staged, so that all three reports describe
-    the same records. Each goes to its own folder below ``output``; the result stacks them under
-    ``report``. The number of lines that were not accepted is logged and written to ``line_counts``.
+    the same records, and they are published together. The result stacks them under ``report``. The
+    numbers of accepted and rejected lines are logged and kept in the manifest of the release.
     """
-    output = output_folder(spark, output, "borrower-reports")
-    sound = F.when(line_operators.rejection().isNull(), F.col("line")).alias("line")
-    lines = read_bare_lines(spark, source).select(sound)
-    # A rejected line becomes a record of nulls, so that it can be counted without a second parse.
-    records = staged(line_operators.typed_records(lines).select(*_REPORTED_COLUMNS), "records")
-    loans = records.where(F.col("loan_id").isNotNull())
-
-    n_lines, n_accepted = records.agg(F.count("*"), F.count("loan_id")).first()
-    log.info("accepted %d lines and rejected %d", n_accepted, n_lines - n_accepted)
-    tally = [("accepted", n_accepted), ("rejected", n_lines - n_accepted)]
-    write_csv(local_frame(spark, tally, "lines string, n bigint"), f"{output}/line_counts")
+    judged = line_operators.judged_lines(read_bare_lines(spark, source))
+    judged, counts = line_operators.counting_outcomes(judged.select("outcome", *_REPORTED_COLUMNS))
+    accepted = judged.where(F.col("outcome") == line_operators.ACCEPTED)
+    loans = staged(accepted.drop("outcome"), "records")
+    log.info(LINE_COUNTS, counts.get)
 
     reports = {
         "employer_share": share_by(loans, "employer_type").select(*_EMPLOYER_FILE),
         "interest_owed": interest_per_loan(loans).select(*_INTEREST_FILE),
         "long_tenure": long_tenure_loans(loans).select(*_TENURE_FILE),
     }
-    for name, rows in reports.items():
-        write_csv(rows, f"{output}/{name}")
+    with publishing(spark, output_folder(spark, output, "borrower-reports")) as release:
+        release.facts.update(counts.get)
+        for name, rows in reports.items():
+            release.add_csv(name, rows)
     named = (rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), named)

@@ -13,6 +13,7 @@ from loanlens.functions.number_text import whole_number
 from loanlens.plans.ingest import load_exports_by_header
 from loanlens.schema import LOAN_COLUMNS, LOANS
 from loanlens.sources.frames import local_frame
+from loanlens.sources.releases import open_release
 from tests import made_up
 from tests.comparing import assert_same_rows
 
@@ -124,7 +125,7 @@ def test_every_line_is_a_header_a_record_or_in_quarantine(spark, tmp_path):
         *[(5, None, None, None, None, None)] * 2,
     ]
 
-    rejected = spark.read.parquet(f"{output}/quarantine").orderBy("file_id", "byte_offset")
+    rejected = open_release(spark, output).read("quarantine").orderBy("file_id", "byte_offset")
     assert [(row.file_id, row.reason, row.bad_column) for row in rejected.collect()] == [
         (1, "header", None),
         (1, "bad_value", "user_id"),
@@ -133,7 +134,7 @@ def test_every_line_is_a_header_a_record_or_in_quarantine(spark, tmp_path):
         *((file_id, "no_header", None) for file_id in (2, 2, 3, 3, 4, 4, 7)),
     ]
 
-    types = spark.read.parquet(f"{output}/column_types").orderBy("file_id", "position")
+    types = open_release(spark, output).read("column_types").orderBy("file_id", "position")
     assert [tuple(row) for row in types.drop("position").collect()] == [
         (1, "industry", 5, "string"),
         (1, "loan_id", 4, "int"),
@@ -155,5 +156,6 @@ def test_text_files_load_and_a_rerun_replaces_the_output(spark, tmp_path):
     (exports / "b.csv").write_bytes("\n".join(FILES[6]).encode())
     records = load_exports_by_header(spark, str(exports), output)
     assert sorted(row.loan_id for row in records.collect()) == [5, 5, 7, 8]
-    rejected = spark.read.parquet(f"{output}/quarantine").collect()
+    rejected = open_release(spark, output).read("quarantine").collect()
+    assert open_release(spark, output).facts == {"n_accepted": 4, "n_rejected": 6}
     assert len(rejected) == 6 and all(row.file_path.endswith("a.csv") for row in rejected)

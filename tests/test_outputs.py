@@ -7,9 +7,10 @@ import pytest
 
 from loanlens import cli
 from loanlens.plans import book, ingest, quality, reports
+from loanlens.sources.releases import open_release
 from tests import made_up
 from tests.comparing import assert_matches_sql
-from tests.files import stopping_at, written_lines
+from tests.files import published_lines, stopping_at, stopping_before_publishing
 from tests.made_up import HEADER, csv_line, loan
 
 LOANS = [
@@ -50,7 +51,8 @@ def test_command_line_writes_a_report_and_a_rerun_replaces_it(
 ):
     for _ in range(2):
         cli.main([job, export, str(tmp_path / "out"), "--show", "0"])
-        assert sorted(written_lines(tmp_path / "out")) == expected
+        (lines,) = published_lines(tmp_path / "out").values()
+        assert sorted(lines) == expected
 
 
 def test_industry_report_skips_each_files_first_line_only(spark, tmp_path):
@@ -59,7 +61,8 @@ def test_industry_report_skips_each_files_first_line_only(spark, tmp_path):
     (tmp_path / "in/1.txt").write_text("\n".join([HEADER, *lines, "short,line"]), encoding="utf-8")
     (tmp_path / "in/2.txt").write_text("\n".join([lines[1], HEADER]), encoding="utf-8")
     reports.industry_ranking_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert written_lines(tmp_path / "out") == ["北岸 2", " 1", "a 1", "b 1", "industry 1"]
+    ranking = published_lines(tmp_path / "out")["industry_ranking"]
+    assert ranking == ["北岸 2", " 1", "a 1", "b 1", "industry 1"]
 
 
 def test_a_failed_run_raises_and_leaves_no_complete_report(spark, tmp_path):
@@ -67,7 +70,7 @@ def test_a_failed_run_raises_and_leaves_no_complete_report(spark, tmp_path):
     (tmp_path / "broken.gz").write_text("no archive")
     with pytest.raises(Exception, match="broken.gz"):
         cli.main(["industry_ranking_report", str(tmp_path / "broken.gz"), str(tmp_path / "out")])
-    assert not (tmp_path / "out/_SUCCESS").exists()
+    assert not [*tmp_path.glob("out/**/_SUCCESS"), *tmp_path.glob("out/manifests/*")]
 
 
 def test_command_line_will_not_write_over_its_input(spark, export, tmp_path):
@@ -77,8 +80,8 @@ def test_command_line_will_not_write_over_its_input(spark, export, tmp_path):
 
 def test_command_line_passes_options_and_stores_the_result(spark, export, tmp_path):
     cli.main(["loan_distribution", export, "--width", "5000", "--result", str(tmp_path / "out")])
-    stored = sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect()))
-    assert stored == [(0, 5000, 1), (10000, 15000, 2)]
+    stored = open_release(spark, str(tmp_path / "out")).read("loan_distribution")
+    assert sorted(map(tuple, stored.collect())) == [(0, 5000, 1), (10000, 15000, 2)]
 
 
 def test_borrower_reports_write_three_outputs_and_count_rejections(spark, export, tmp_path, caplog):
@@ -88,24 +91,27 @@ def test_borrower_reports_write_three_outputs_and_count_rejections(spark, export
         for _ in range(2):
             reports.borrower_reports_from_csv(spark, export, str(tmp_path / "out"))
     assert "accepted 3 lines and rejected 2" in caplog.text
-    folders = (tmp_path / "out").iterdir()
-    assert {folder.name: sorted(written_lines(folder)) for folder in folders} == {
+    Path(export).write_text(HEADER)
+    with stopping_before_publishing():
+        reports.borrower_reports_from_csv(spark, export, str(tmp_path / "out"))
+    assert open_release(spark, str(tmp_path / "out")).facts == {"n_accepted": 3, "n_rejected": 2}
+    assert {name: sorted(lines) for name, lines in published_lines(tmp_path / "out").items()} == {
         "employer_share": ['"a,b",0.333333', ",0.666667"],
         "interest_owed": [",", "10,13400.010000", "30,2400.000000"],
         "long_tenure": [",1,", "10,1,10"],
-        "line_counts": ["accepted,3", "rejected,2"],
     }
 
 
 def test_ingest_completes_a_stopped_load_and_adds_nothing_twice(spark, odd_book, tmp_path):
     lines, output = made_up.odd_tables()["loan_lines"], str(tmp_path / "out")
     some_lines = made_up.write_tables(tmp_path / "some", loan_lines=lines[::3])
-    with stopping_at("quarantine", 0):
-        ingest.ingest_loan_files(spark, some_lines, output)
+    with stopping_at("lines", 0):
+        ingest.ingest_loan_files(spark, odd_book, output)
+    ingest.ingest_loan_files(spark, some_lines, output)
     for _ in range(2):
         loaded = ingest.ingest_loan_files(spark, odd_book, output)
         assert_matches_sql(loaded, "ingest_loan_files", odd_book)
-        quarantined = ingest.LoadedExports.at(spark, output).quarantine.read_all()
+        quarantined = ingest.LoadedExports.at(spark, output).quarantine()
         assert_matches_sql(quarantined.drop("file_path"), "rejected_line_report", odd_book)
 
 
@@ -127,7 +133,7 @@ def test_ingest_names_the_file_of_a_quarantined_line(spark, export, tmp_path):
     output = str(tmp_path / "out")
     for _ in range(2):
         assert ingest.ingest_loan_files(spark, export, output).count() == 3
-    (header,) = ingest.LoadedExports.at(spark, output).quarantine.read_all().collect()
+    (header,) = ingest.LoadedExports.at(spark, output).quarantine().collect()
     assert Path(header.file_path).name == "export.csv"
     assert (header.byte_offset, header.reason) == (0, "header")
 
@@ -180,7 +186,8 @@ def test_failing_loans_are_quarantined_and_counted(spark, tmp_path):
     loans = [loan(1), loan(2), loan(2), loan(3, user_id=None, total_loan=0.0)]
     source = made_up.write_tables(tmp_path, loans=loans)
     quality.loan_rule_violations(spark, source, str(tmp_path / "out"))
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).select("loan_id", "rules")
+    release = open_release(spark, str(tmp_path / "out"))
+    quarantine = release.read("quarantine").select("loan_id", "rules")
     assert dict(quarantine.collect()) == {2: ["repeated"], 3: ["missing_user", "bad_amount"]}
-    counts = spark.read.parquet(str(tmp_path / "out/loans_per_rule"))
+    counts = release.read("loans_per_rule")
     assert dict(counts.collect()) == {"repeated": 1, "missing_user": 1, "bad_amount": 1}

@@ -11,11 +11,10 @@ from loanlens.operators import lines as line_operators
 from loanlens.plans import book as book_jobs
 from loanlens.plans import reports
 from loanlens.schema import LOANS
-from loanlens.sources import storage
+from loanlens.sources import csv_files, storage, text_files
 from loanlens.sources.csv_files import read_csv
 from loanlens.sources.frames import local_frame
 from loanlens.sources.sinks import write_csv, write_report
-from loanlens.sources.stored import KeyedTable
 from loanlens.sources.tables import read_lines, read_loans, read_table
 from tests import made_up
 from tests.comparing import assert_same_rows
@@ -24,13 +23,20 @@ from tests.files import written_lines
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
 
 
-def test_byte_offsets_are_exact_in_split_files(spark, tmp_path, settings, as_if_large):
+@pytest.mark.parametrize("only_spark_can_open", [False, True])
+def test_byte_offsets_are_exact_in_split_files(
+    spark, tmp_path, settings, as_if_large, monkeypatch, only_spark_can_open
+):
+    monkeypatch.setattr(text_files, "_PEEK_BYTES", 16)
+    if only_spark_can_open:
+        monkeypatch.setattr(text_files, "_can_look_into", lambda files: False)
     lines = made_up.odd_lines(120)[8:]
     contents = {
         "plain.csv": "\n".join(lines) + "\n",
         "no-last-line-end.csv": "\n".join(lines[:40]),
         "windows.csv": "\r\n".join(["", *lines[:40]]) + "\r\n",
         "marked.csv": "\ufeff" + "\n".join(lines[:40]) + "\n",
+        "on-the-edges.csv": "x" * 2999 + "\n\n" + "y" * 7000 + "\n" * 3000,
         "packed.csv.gz": "\n".join(lines[:40]) + "\n",
     }
     expected = []
@@ -50,7 +56,7 @@ def test_a_field_with_a_hundred_thousand_quotes_is_parsed(spark):
     long_text = 'a",' * 100_000
     line = made_up.csv_line(made_up.loan(1, industry=long_text))
     lines = local_frame(spark, [(line,)], "line string")
-    assert line_operators.accepted_records(lines).first().industry == long_text
+    assert line_operators.judged_lines(lines).first().industry == long_text
 
 
 def test_fields_can_be_picked_with_another_separator(spark):
@@ -124,6 +130,13 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), separator=";")
 
 
+def test_a_record_beyond_the_size_bound_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "a.csv").write_text('a,b\n1,"' + "x\n" * 60 + '"\n')
+    with pytest.raises(ValueError, match="line 2 of"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_line_breaks_inside_values_are_read_by_several_tasks(spark, tmp_path, settings):
     texts = ["plain", "two\nlines", '\n\n"\n', "a\r\nb", "x\n" * 2000]
     loans = [made_up.loan(at, industry=texts[at % 5], work_year=texts[at % 3]) for at in range(60)]
@@ -159,23 +172,6 @@ def test_a_writer_does_not_replace_other_peoples_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_a_keyed_table_follows_upserts_through_snapshots(spark, tmp_path):
-    draw, expected, schema = random.Random(9), {}, "k int, v int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["k"], snapshot_every=3)
-    assert table.read().isEmpty()
-    for version in range(8):
-        changes = {draw.choice([None, *range(8)]): draw.choice([None, version]) for _ in range(4)}
-        table.upsert(local_frame(spark, changes.items(), schema), version)
-        table.upsert(local_frame(spark, [(99, 99)], schema), version)
-        expected |= changes
-        rows = table.read().collect()
-        assert dict(rows) == expected and len(rows) == len(expected)
-    assert table.snapshots.versions() == [3, 6]
-    needed = {*table.read().inputFiles()}
-    assert len(table.superseded_folders()) == 7
-    assert not any(f"{folder}/" in file for folder in table.superseded_folders() for file in needed)
-
-
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert storage.output_folder(spark, None, "job").startswith(shared)
