@@ -7,14 +7,13 @@ applied in any order, in any batches and any number of times.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.operators.joins import restrict
 from loanlens.operators.records import latest_per_key
 from loanlens.schema import LOAN_DELIVERIES
-from loanlens.sources.stored import KeyedTable
+from loanlens.sources.keyed import KeyedTable
 
 VERSION_ORDER = ("changed_at", "delivery_id")
 
@@ -32,7 +31,9 @@ def versions_schema(columns: Sequence[str], remember: Sequence[str] = ()) -> Str
     return schema
 
 
-def apply_deliveries(table: KeyedTable, deliveries: DataFrame, version: int) -> DataFrame:
+def apply_deliveries(
+    table: KeyedTable, deliveries: DataFrame, version: int, order: Sequence[str] = VERSION_ORDER
+) -> DataFrame:
     """Upsert the deliveries that are newer than what the table holds, and return those changes.
 
     If the table has the struct ``previous``, it is filled from the row that is replaced, and is
@@ -41,19 +42,20 @@ def apply_deliveries(table: KeyedTable, deliveries: DataFrame, version: int) ->
     """
     if table.changes.has(version):
         return table.changes.read_versions([version])
-    schema = table.changes.schema
+    schema = table.schema
     remember = schema["previous"].dataType.names if "previous" in schema.names else []
-    columns = [name for name in schema.names if name not in ("loan_id", "previous", *VERSION_ORDER)]
+    columns = [name for name in schema.names if name not in ("loan_id", "previous", *order)]
 
-    stored = table.read().select(
-        "loan_id", _version().alias("stored_version"), F.struct(*remember).alias("previous")
+    stored = table.lookup(deliveries.select("loan_id"), [*order, *remember]).select(
+        "loan_id", F.struct(*order).alias("stored_version"), F.struct(*remember).alias("previous")
     )
-    if table.changes.versions():
-        stored = restrict(stored, deliveries.select("loan_id"))
-    is_newer = F.col("stored_version").isNull() | (_version() > F.col("stored_version"))
-    delivered = current_versions(deliveries, columns)
+    is_newer = F.col("stored_version").isNull() | (F.struct(*order) > F.col("stored_version"))
+    delivered = latest_per_key(deliveries, ["loan_id"], order, columns)
     return table.upsert(delivered.join(stored, "loan_id", "left").where(is_newer), version)
 
 
-def _version() -> Column:
-    return F.struct(*VERSION_ORDER)
+def signed_versions(changes: DataFrame) -> DataFrame:
+    """The remembered columns and ``sign``: 1 for each stored change, -1 for what it replaced."""
+    new = F.struct(*changes.schema["previous"].dataType.names)
+    both = changes.select(F.posexplode(F.array(new, "previous")).alias("age", "version"))
+    return both.where("version IS NOT NULL").selectExpr("version.*", "1 - 2 * age AS sign")

@@ -12,10 +12,10 @@ from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versi
 from loanlens.operators.joins import restrict
 from loanlens.operators.records import first_by_key, once_per_loan
 from loanlens.schema import LOAN_COLUMNS, LOANS
-from loanlens.sources.csv_files import read_written_csv
-from loanlens.sources.sinks import write_csv
+from loanlens.sources.keyed import KeyedTable
+from loanlens.sources.releases import publishing
 from loanlens.sources.storage import output_folder
-from loanlens.sources.stored import KeyedTable, VersionedTable
+from loanlens.sources.stored import VersionedTable
 from loanlens.sources.tables import read_loans, read_table
 
 _RANKING = (
@@ -33,9 +33,9 @@ def csv_round_trip(spark: SparkSession, source: str, output: str | None = None)
 
     All that changes is that doubles are rounded to six decimals and empty text becomes null.
     """
-    output = output_folder(spark, output, "loans-csv")
-    write_csv(read_loans(spark, source), output, header=True)
-    return read_written_csv(spark, output, LOANS, header=True)
+    with publishing(spark, output_folder(spark, output, "loans-csv")) as release:
+        release.add_csv("loans", read_loans(spark, source), header=True)
+    return release.read("loans")
 
 
 def monthly_loan_archive(
@@ -82,7 +82,7 @@ def merge_loan_deliveries(spark: SparkSession, source: str, output: str | None =
     if not table.changes.versions():
         undelivered = dict.fromkeys(VERSION_ORDER, F.lit(None))
         book = read_loans(spark, source).distinct().withColumns(undelivered)
-        table.upsert(book.to(table.changes.schema), 0)
+        table.upsert(book.to(table.schema), 0)
     deliveries = read_table(spark, source, "loan_deliveries")
     apply_deliveries(table, deliveries, table.changes.next_version())
     return table.read().drop("changed_at")

@@ -5,23 +5,33 @@ write, a stopped job leaves the earlier state readable, and a repeated version i
 twice. Nothing that was committed is ever rewritten or removed. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlens.functions.sql_text import all_quoted
-from loanlens.operators.joins import same_key
 from loanlens.sources import storage
 from loanlens.sources.frames import as_schema
 
 
 class VersionedTable:
-    """Folders ``version=N``, read either together as a log or alone as successive states."""
+    """Folders ``version=N``, read either together as a log or alone as successive states.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    Within a version the rows are divided into folders by the columns ``partition_by``, and
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, int] | None = None,
+    ):
         self.spark, self.path, self.schema = spark, path, as_schema(schema)
+        self.partition_by, self.options = list(partition_by), options or {}
 
     def versions(self) -> list[int]:
         """The committed versions in ascending order. Unfinished folders come after them all."""
@@ -47,8 +57,8 @@ class VersionedTable:
         """Store the rows as a version unless it is there already, and return it as stored."""
         if not self.has(version):
             writer = rows.selectExpr(*all_quoted(self.schema.names)).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self.folder(version))
+            writer.options(**self.options, **storage.MARK_COMPLETE)
+            writer.parquet(self.folder(version), partitionBy=self.partition_by or None)
         return self.read_versions([version])
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
@@ -70,57 +80,3 @@ class VersionedTable:
         if not versions:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*map(self.folder, versions))
-
-
-class KeyedTable:
-    """A table with one row per key, changed by upserts.
-
-    An upsert writes only the changed rows. A read lays the recent changes over the last snapshot,
-    and a new snapshot is written after ``snapshot_every`` upserts to keep those few. All files are
-    sorted by key, so that a read of a few keys (``joins.restrict``) skips nearly all of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        snapshot_every: int = 32,
-    ):
-        self.changes = VersionedTable(spark, f"{path}/changes", schema)
-        self.snapshots = VersionedTable(spark, f"{path}/snapshots", self.changes.schema)
-        self.key, self.snapshot_every = list(key), snapshot_every
-
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Replace or add the rows, which hold each key once, and return them as stored."""
-        stored = self.changes.commit(rows.orderBy(*self.key), version)
-        if version - max(self.snapshots.versions(), default=0) >= self.snapshot_every:
-            self.snapshots.commit(self.read().orderBy(*self.key), version)
-        return stored
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        versions, snapshots = self.changes.versions(), self.snapshots.versions()
-        if snapshots:
-            base = self.snapshots.read_versions(snapshots[-1:])
-            recent = [version for version in versions if version > snapshots[-1]]
-        else:
-            base, recent = self.changes.read_versions(versions[:1]), versions[1:]
-        if not recent:
-            return base
-        changed = self.changes.read_numbered(recent)
-        replaced = changed.select(*self.key)
-        untouched = base.join(replaced, same_key(base, replaced, self.key), "left_anti")
-        if len(recent) > 1:
-            # A key has at most one row per version, so these groups are small.
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            aged = changed.withColumn("_age", F.row_number().over(newest_first))
-            changed = aged.where("_age = 1")
-        return untouched.unionByName(changed.drop("version", "_age"))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new read needs, for a retention policy to clear away."""
-        *older, last = self.snapshots.versions() or [-1]
-        changes = [version for version in self.changes.versions() if version < last]
-        return [*map(self.snapshots.folder, older), *map(self.changes.folder, changes)]

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from loanlens.functions.numbers import bucket_start
 from loanlens.models.default_model import DefaultModel
 from loanlens.operators.counting import count_by
+from loanlens.sources.keyed import KeyedTable
 from loanlens.sources.storage import output_folder
-from loanlens.sources.stored import KeyedTable, VersionedTable
+from loanlens.sources.stored import VersionedTable
 from loanlens.streaming.counters import added_to_stored
-from loanlens.streaming.feeds import Pace, first_sightings, read_feed, run_batches
+from loanlens.streaming.feeds import Feeds, Pace, first_sightings
 
 
 def stream_daily_amount_distribution(
@@ -29,9 +30,10 @@ def stream_daily_amount_distribution(
         increments = count_by(batch, *days.key).withColumn("hi", F.col("lo") + width)
         days.upsert(added_to_stored(increments, days, ["n"]), number)
 
-    feed = read_feed(spark, source, "loan_applications", pace)
+    feeds = Feeds(spark, source, output, pace)
+    feed = feeds.read("loan_applications")
     banded = feed.select("loan_id", _applied_on(), bucket_start("total_loan", width).alias("lo"))
-    run_batches(first_sightings(banded.dropna(subset=["lo"]), ["loan_id"]), output, pace, add)
+    feeds.run(first_sightings(banded.dropna(subset=["lo"]), ["loan_id"]), add)
     return days.read()
 
 
@@ -48,9 +50,10 @@ def stream_score_applications(
     predictions = VersionedTable(spark, f"{output}/predictions", schema)
 
     # Scoring comes first, so that four columns are shuffled and remembered instead of 42.
-    feed = read_feed(spark, source, "loan_applications", pace)
+    feeds = Feeds(spark, source, output, pace)
+    feed = feeds.read("loan_applications")
     scored = model.score(feed, "loan_id", _applied_on())
-    run_batches(first_sightings(scored, ["loan_id"]), output, pace, predictions.commit)
+    feeds.run(first_sightings(scored, ["loan_id"]), predictions.commit)
     return predictions.read_all()
 
 

@@ -1,12 +1,24 @@
-"""Stored counts to which each batch adds."""
+"""Stored counts and sums to which each batch adds, and from which corrections take."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import join_groups, restrict
-from loanlens.sources.stored import KeyedTable
+from loanlens.functions.numbers import finite
+from loanlens.operators.joins import join_groups
+from loanlens.sources.frames import as_schema
+from loanlens.sources.keyed import KeyedTable
+
+# Amounts within a factor of 10 ** 8 share a magnitude. The decimal keeps every digit that a double
+# has, and leaves room for the sum of 10 ** 13 of them.
+_MAGNITUDE_DIGITS = 8
+_LEAST_MAGNITUDE = -38
+_DIGITS = "decimal(38, 17)"
+_TOTALS = (
+    "n bigint, n_priced bigint, total double,"
+    f" parts array<struct<magnitude: int, n: bigint, digits: {_DIGITS}>>"
+)
 
 
 def added_to_stored(
@@ -14,10 +26,53 @@ def added_to_stored(
 ) -> DataFrame:
     """The new totals of the keys that a batch touches: its increments plus what is stored.
 
-    For a large table, name the batch's ``keys``, and only their part of it is read.
+    For a large table, name the batch's ``keys``, and only their rows are looked up.
     """
-    stored = table.read().select(*table.key, F.struct(*counts).alias("_stored"))
-    if keys is not None:
-        stored = restrict(stored, keys)
+    stored = table.read() if keys is None else table.lookup(keys, counts)
+    stored = stored.select(*table.key, F.struct(*counts).alias("_stored"))
     totals = {name: F.col(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in counts}
     return join_groups(increments, stored, table.key).withColumns(totals).drop("_stored")
+
+
+class Ledger:
+    """Per group, the number of its members and the sum of their amounts, as members come and go.
+
+    Subtracting doubles would let rounding errors pile up, and one absurd amount ruin a total for
+    good. So sums are kept as decimals, one for each order of magnitude, and an amount that is taken
+    back leaves no trace. A batch thus costs its own entries, however large the groups that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, group: str):
+        self.group = as_schema(group).names
+        schema = f"slot bigint, {group}, {_TOTALS}"
+        self.table = KeyedTable(spark, path, schema, ["slot", *self.group])
+
+    def post(self, entries: DataFrame, version: int) -> None:
+        """Book rows of the group, ``amount``, and a ``sign`` of 1 for coming or -1 for going."""
+        if self.table.changes.has(version):
+            return
+        key, amount = self.table.key, finite("amount")
+        exponent = F.floor(F.log10(F.abs(amount)) / _MAGNITUDE_DIGITS).cast("int")
+        magnitude = F.greatest(F.coalesce(exponent, F.lit(0)), F.lit(_LEAST_MAGNITUDE))
+        unit = F.pow(F.lit(10.0), _MAGNITUDE_DIGITS * F.col("magnitude"))
+        moves = entries.withColumns(
+            {"slot": F.xxhash64(*self.group), "magnitude": F.when(amount.isNotNull(), magnitude)}
+        )
+        digits = (F.col("sign") * amount / unit).cast(_DIGITS).alias("digits")
+        moves = moves.select(*key, "magnitude", F.col("sign").alias("n"), digits)
+        stored = self.table.lookup(moves.select("slot"), ["parts"]).select(*key, F.inline("parts"))
+
+        parts = moves.unionByName(stored).groupBy(*key, "magnitude")
+        parts = parts.agg(F.sum("n").alias("n"), F.sum("digits").alias("digits"))
+        is_held = F.col("n") != 0
+        totals = parts.groupBy(*key).agg(
+            F.sum("n").alias("n"),
+            F.sum(F.when(F.col("magnitude").isNull(), 0).otherwise(F.col("n"))).alias("n_priced"),
+            F.sum(F.when(is_held, F.col("digits").cast("double") * unit)).alias("total"),
+            F.collect_list(F.when(is_held, F.struct("magnitude", "n", "digits"))).alias("parts"),
+        )
+        self.table.upsert(totals, version)
+
+    def read(self) -> DataFrame:
+        """The groups that have members: ``n``, ``n_priced`` with a finite amount, and its ``total``."""
+        return self.table.read().where("n > 0").select(*self.group, "n", "n_priced", "total")

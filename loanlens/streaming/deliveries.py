@@ -1,28 +1,30 @@
 """Following the change feed.
 
-Each job first upserts a batch into a table of current versions, and then brings its own result up
-to date from the changes that this stored. A repeated or outdated delivery changes nothing.
+Each job looks up the loans of a batch in a table of current versions, upserts those that are newer,
+and then brings its own result up to date from the changes that this stored. A repeated or outdated
+delivery changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.loans import interest_owed
 from loanlens.operators.counting import grand_total, rank_counts
-from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versions_schema
-from loanlens.operators.joins import in_ranges, key_ranges, restrict
+from loanlens.operators.deliveries import (
+    VERSION_ORDER,
+    apply_deliveries,
+    signed_versions,
+    versions_schema,
+)
 from loanlens.plans.book import loan_table
-from loanlens.plans.borrowers import interest_totals
+from loanlens.sources.keyed import KeyedTable
 from loanlens.sources.storage import output_folder
-from loanlens.sources.stored import KeyedTable, VersionedTable
-from loanlens.streaming.counters import added_to_stored
-from loanlens.streaming.feeds import Pace, read_feed, run_batches
+from loanlens.sources.stored import VersionedTable
+from loanlens.streaming.counters import Ledger, added_to_stored
+from loanlens.streaming.feeds import Feeds, Handler, Pace
 
 _RECEIPTS = "loan_id bigint, delivery_id bigint"
 _COUNTS = "loan_id bigint, n_deliveries bigint"
-_TOTALS = "user_id bigint, n_loans bigint, n_priced bigint, total_money double"
-
-# Loan numbers that differ only in so many low bits are one run.
-_RUN_BITS = 12
 
 
 def stream_merge_loans(
@@ -31,22 +33,20 @@ def stream_merge_loans(
     """Keep the current version of every delivered loan, and count its distinct deliveries."""
     output = output_folder(spark, output, "delivered-loans")
     loans = loan_table(spark, f"{output}/loans")
-    receipt = ["loan_id", "delivery_id"]
-    receipts = KeyedTable(spark, f"{output}/receipts", _RECEIPTS, receipt)
+    receipts = KeyedTable(spark, f"{output}/receipts", _RECEIPTS, ["loan_id", "delivery_id"])
     counts = KeyedTable(spark, f"{output}/counts", _COUNTS, ["loan_id"])
 
     def merge(batch: DataFrame, number: int) -> None:
         apply_deliveries(loans, batch, number)
-        arrived = batch.select(*receipt).distinct()
-        if receipts.changes.versions():
-            known = restrict(receipts.read(), batch.select("loan_id"))
-            arrived = arrived.join(known, receipt, "left_anti")
-        new = receipts.upsert(arrived, number)
+        arrived = batch.select(*receipts.key).distinct()
+        known = receipts.lookup(batch.select("loan_id"))
+        new = receipts.upsert(arrived.join(known, receipts.key, "left_anti"), number)
         added = new.groupBy("loan_id").agg(F.count("delivery_id").alias("n_deliveries"))
-        touched = new.select("loan_id") if counts.changes.versions() else None
+        touched = new.select("loan_id")
         counts.upsert(added_to_stored(added, counts, ["n_deliveries"], touched), number)
 
-    run_batches(read_feed(spark, source, "loan_deliveries", pace), output, pace, merge)
+    feeds = Feeds(spark, source, output, pace)
+    feeds.run(feeds.read("loan_deliveries"), merge)
     return loans.read().join(counts.read(), "loan_id").drop("changed_at")
 
 
@@ -58,21 +58,17 @@ def stream_industry_ranking(
     A correction that changes a loan's industry takes it from the old count and adds it to the new.
     """
     output = output_folder(spark, output, "live-ranking")
-    loans = _current_versions(spark, output, ["industry"], remember="industry")
     ranking = VersionedTable(
         spark, f"{output}/ranking", "rank bigint, industry string, n bigint, share double"
     )
 
-    def rerank(batch: DataFrame, number: int) -> None:
-        changes = apply_deliveries(loans, batch, number)
-        joined = changes.select("industry", F.lit(1))
-        left = changes.where(F.col("previous").isNotNull()).select("previous.industry", F.lit(-1))
-        moves = ranking.read_latest().select("industry", "n").union(joined).union(left)
+    def rerank(versions: DataFrame, number: int) -> None:
+        moves = ranking.read_latest().select("industry", "n").union(versions)
         counts = moves.groupBy("industry").agg(F.sum("n").alias("n")).where("n > 0")
         ranked = rank_counts(counts, "industry")
         ranking.commit(ranked.withColumn("share", F.col("n") / grand_total(ranked)), number)
 
-    run_batches(_feed(spark, source, pace, ["industry"]), output, pace, rerank)
+    _follow_versions(Feeds(spark, source, output, pace), ["industry"], rerank)
     return ranking.read_latest()
 
 
@@ -81,43 +77,27 @@ def stream_borrower_interest(
 ) -> DataFrame:
     """Keep each borrower's total interest current as loans are delivered, corrected or reassigned.
 
-    A borrower has a subtotal for each run of loan numbers in which they hold any. Those that a
-    batch affects are summed afresh from their current loans, so even a pooled account costs little
-    more than its changes. Subtracting old versions instead would let rounding errors pile up, and
-    one absurd amount ruin a total for good.
+    A new version is added to its borrower's total and the one that it replaces is taken back
+    exactly, so even a pooled account costs no more than its changes.
     """
     output = output_folder(spark, output, "borrower-interest")
+    totals = Ledger(spark, f"{output}/totals", "user_id bigint")
+
+    def update(versions: DataFrame, number: int) -> None:
+        owned = versions.where(F.col("user_id").isNotNull())
+        totals.post(owned.withColumn("amount", interest_owed()), number)
+
     columns = ["user_id", "total_loan", "year_of_loan", "monthly_payment"]
-    loans = _current_versions(spark, output, columns, remember="user_id")
-    holding = ["user_id", "run"]
-    subtotals = KeyedTable(spark, f"{output}/subtotals", f"run bigint, {_TOTALS}", holding)
-    totals = KeyedTable(spark, f"{output}/totals", _TOTALS, ["user_id"])
-    run = F.shiftright("loan_id", _RUN_BITS).alias("run")
-
-    def update(batch: DataFrame, number: int) -> None:
-        changes = apply_deliveries(loans, batch, number)
-        owners = F.explode(F.array("user_id", "previous.user_id")).alias("user_id")
-        affected = changes.select(owners, run).dropna()
-        runs = key_ranges(affected.select("run"))
-        ids = [(low << _RUN_BITS, ((high + 1) << _RUN_BITS) - 1) for low, high in runs]
-        nearby = loans.read().where(in_ranges("loan_id", ids))
-        owed = nearby.groupBy("user_id", run).agg(*interest_totals())
-        # A borrower who lost their last loan needs a row of zeros to replace the stored one.
-        fresh = affected.distinct().join(owed, holding, "left").fillna(0, ["n_loans", "n_priced"])
-        borrowers = subtotals.upsert(fresh, number).select("user_id")
-        summed = restrict(subtotals.read(), borrowers).groupBy("user_id")
-        totals.upsert(summed.agg(*(F.sum(x).alias(x) for x in fresh.columns[2:])), number)
-
-    run_batches(_feed(spark, source, pace, columns), output, pace, update)
-    return totals.read().where("n_loans > 0")
-
-
-def _feed(spark: SparkSession, source: str, pace: Pace, columns: list[str]) -> DataFrame:
-    feed = read_feed(spark, source, "loan_deliveries", pace)
-    return feed.select("loan_id", *VERSION_ORDER, *columns)
-
-
-def _current_versions(
-    spark: SparkSession, output: str, columns: list[str], remember: str
-) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/loans", versions_schema(columns, [remember]), ["loan_id"])
+    _follow_versions(Feeds(spark, source, output, pace), columns, update)
+    return totals.read().withColumnsRenamed({"n": "n_loans", "total": "total_money"})
+
+
+def _follow_versions(feeds: Feeds, columns: list[str], handle: Handler) -> None:
+    """Keep some columns of the current loans, and hand on each batch's ``signed_versions``."""
+    schema = versions_schema(columns, remember=columns)
+    loans = KeyedTable(feeds.spark, f"{feeds.output}/loans", schema, ["loan_id"])
+
+    def apply(batch: DataFrame, number: int) -> None:
+        handle(signed_versions(apply_deliveries(loans, batch, number)), number)
+
+    feeds.run(feeds.read("loan_deliveries").select("loan_id", *VERSION_ORDER, *columns), apply)

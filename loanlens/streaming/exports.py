@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import restrict
+from loanlens.operators.lines import judged_lines
 from loanlens.plans.ingest import LoadedExports
+from loanlens.sources.keyed import KeyedTable
 from loanlens.sources.storage import output_folder
-from loanlens.sources.stored import KeyedTable
-from loanlens.sources.text_files import with_byte_offsets
 from loanlens.streaming.counters import added_to_stored
-from loanlens.streaming.feeds import Pace, read_feed, run_batches
+from loanlens.streaming.feeds import Feeds, Pace, placed_lines
 
 _REPORT = (
     "file_id bigint, n_lines bigint, n_accepted bigint, n_rejected bigint, n_loans bigint,"
@@ -29,20 +29,22 @@ def stream_ingest_loan_files(
     report = KeyedTable(spark, f"{output}/report", _REPORT, ["file_id"])
 
     def load(batch: DataFrame, number: int) -> None:
-        lines = batch if "byte_offset" in batch.columns else with_byte_offsets(batch)
-        accepted, rejected = tables.accept(lines, number), tables.reject(lines, number)
+        tables.commit(judged_lines(placed_lines(batch)), number)
+        accepted, rejected = tables.accepted([number]), tables.quarantine([number])
 
         new_loans = accepted.select("file_id", "loan_id").distinct()
         # Files mostly arrive whole, and then the records of earlier batches are not read at all.
-        continued = restrict(report.read().select("file_id"), accepted.select("file_id"))
+        continued = report.lookup(accepted.select("file_id"), [])
         if not continued.isEmpty():
-            earlier = tables.accepted.read_versions(range(number)).select("file_id", "loan_id")
+            earlier = tables.accepted(range(number)).select("file_id", "loan_id")
             known = restrict(earlier.distinct(), continued)
             new_loans = new_loans.join(known, ["file_id", "loan_id"], "left_anti")
         increments = _tally(accepted, rejected, new_loans)
-        report.upsert(added_to_stored(increments, report, increments.columns[1:]), number)
+        files = batch.select("file_id")
+        report.upsert(added_to_stored(increments, report, increments.columns[1:], files), number)
 
-    run_batches(read_feed(spark, source, "loan_lines", pace), output, pace, load)
+    feeds = Feeds(spark, source, output, pace)
+    feeds.run(feeds.read("loan_lines"), load)
     return report.read()
 
 

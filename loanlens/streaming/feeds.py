@@ -2,17 +2,22 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from loanlens.schema import TABLES
 from loanlens.sources import storage
-from loanlens.sources.csv_files import DIALECT
+from loanlens.sources.csv_files import parse_csv, scan_csv
 from loanlens.sources.tables import find_table
-from loanlens.sources.text_files import scan_blocks
+from loanlens.sources.text_files import scan_blocks, with_byte_offsets
+
+Handler = Callable[[DataFrame, int], object]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,28 +41,84 @@ class Pace:
     max_bytes: int | None = None
 
 
-def read_feed(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
-    """A table's files as a stream with the declared schema. Text files come as ``scan_blocks``."""
-    table = find_table(spark, source, name)
-    path = table.path
-    if storage.is_file(spark, path):
-        # A stream wants a folder or a pattern, so a single file is given as a pattern.
-        path = re.sub(r"([^/])$", r"[\1]", path)
-    # By default a stream passes over files that are a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    else:
-        cores = max(spark.sparkContext.defaultParallelism, _LEAST_CORES)
-        max_bytes = pace.max_bytes or cores * _BATCH_BYTES_PER_CORE
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    if table.is_parquet:
-        return reader.schema(TABLES[name]).parquet(path)
-    if name == "loan_lines":
-        return scan_blocks(reader, path)
-    return reader.options(**DIALECT).csv(
-        path, TABLES[name], header=True, enforceSchema=False, multiLine=True, mode="FAILFAST"
-    )
+class Feeds:
+    """The input streams of one job, which keeps its progress below ``output``.
+
+    A CSV record can span lines and even tasks, which no stream can put together row by row. So a
+    stream of its own takes CSV files in, reads each batch with the very code of the batch jobs, and
+    lands the records as Parquet, where the job follows them. A batch that is repeated after a stop
+    lands twice; that only makes copies, which every job on these tables counts once.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, output: str, pace: Pace):
+        self.spark, self.source, self.output, self.pace = spark, source, output, pace
+        self._landings: list[tuple[DataFrame, Handler, str]] = []
+
+    def read(self, name: str) -> DataFrame:
+        """A table's files as a stream with its declared schema; ``placed_lines`` completes lines."""
+        table, schema = find_table(self.spark, self.source, name), TABLES[name]
+        path = table.path
+        if storage.is_file(self.spark, path):
+            # A stream wants a folder or a pattern, so a single file is given as a pattern.
+            path = re.sub(r"([^/])$", r"[\1]", path)
+        if table.is_parquet:
+            return self._reader().schema(schema).parquet(path)
+        if name == "loan_lines":
+            return scan_blocks(self._reader(), path)
+        landing = f"{self.output}/landed/{name}"
+        storage.make_folder(self.spark, f"{landing}/records")
+        land = partial(_land, schema, f"{landing}/records")
+        self._landings.append((scan_csv(self._reader(), path), land, landing))
+        return self._reader().schema(schema).parquet(f"{landing}/records")
+
+    def run(self, stream: DataFrame, handle: Handler) -> None:
+        """Call ``handle(batch, number)`` on every batch of a stream that derives from ``read``.
+
+        After a stop the last batch comes again under the same number, so ``handle`` must commit its
+        results under that number for them to count exactly once.
+        """
+        with ExitStack() as running:
+            queries = []
+            for stage in [*self._landings, (stream, handle, self.output)]:
+                queries.append(self._start(*stage))
+                running.callback(queries[-1].stop)
+                if not self.pace.every:
+                    queries[-1].awaitTermination()
+            # The first one to end, or to fail, takes the others with it.
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+
+    def _reader(self) -> DataStreamReader:
+        # By default a stream passes over files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.pace.max_files:
+            return reader.option("maxFilesPerTrigger", self.pace.max_files)
+        cores = max(self.spark.sparkContext.defaultParallelism, _LEAST_CORES)
+        max_bytes = self.pace.max_bytes or cores * _BATCH_BYTES_PER_CORE
+        return reader.option("maxBytesPerTrigger", max_bytes)
+
+    def _start(self, stream: DataFrame, handle: Handler, folder: str) -> StreamingQuery:
+        def handle_once_computed(batch: DataFrame, number: int) -> None:
+            # State is committed only if the whole batch is computed, even where ``handle`` has no
+            # use for a repeated one. This also spares reading the batch's files more than once.
+            batch.persist()
+            try:
+                batch.count()
+                handle(batch, number)
+            finally:
+                batch.unpersist()
+
+        trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_once_computed)
+        with _state_off_heap(self.spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
+
+
+def placed_lines(batch: DataFrame) -> DataFrame:
+    """A batch of ``loan_lines`` with ``byte_offset``, and ``file_path`` where the files are text."""
+    if "byte_offset" in batch.columns:
+        return batch.withColumn("file_path", F.lit(None).cast("string"))
+    return with_byte_offsets(batch)
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -74,33 +135,8 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").select(*stream.columns)
 
 
-def run_batches(
-    stream: DataFrame, output: str, pace: Pace, handle: Callable[[DataFrame, int], None]
-) -> None:
-    """Call ``handle(batch, number)`` on every batch, keeping the progress below ``output``.
-
-    After a stop the last batch comes again under the same number, so ``handle`` must commit its
-    results under that number for them to count exactly once.
-    """
-
-    def handle_once_computed(batch: DataFrame, number: int) -> None:
-        # State is committed only if the whole batch is computed, even where ``handle`` has no use
-        # for a repeated one. This also spares reading the batch's files more than once.
-        batch.persist()
-        try:
-            batch.count()
-            handle(batch, number)
-        finally:
-            batch.unpersist()
-
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_once_computed)
-    with _state_off_heap(stream.sparkSession):
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/progress")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def _land(schema: StructType, folder: str, lines: DataFrame, _number: int) -> None:
+    parse_csv(lines, schema).write.parquet(folder, mode="append")
 
 
 @contextmanager

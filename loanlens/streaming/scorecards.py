@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import is_binary
 from loanlens.operators import metrics
-from loanlens.operators.joins import restrict
 from loanlens.operators.ordered import as_of
 from loanlens.schema import LABEL
+from loanlens.sources.keyed import KeyedTable
 from loanlens.sources.storage import checkpoint, output_folder
-from loanlens.sources.stored import KeyedTable
 from loanlens.streaming.counters import added_to_stored
-from loanlens.streaming.feeds import Pace, first_sightings, read_feed, run_batches
+from loanlens.streaming.feeds import Feeds, Pace, first_sightings
 
 _WINDOWS = (
     "scorecard string, window_start date, tp bigint, tn bigint, fp bigint, fn bigint,"
@@ -44,9 +43,10 @@ def stream_scorecard_metrics(
         counts = added_to_stored(metrics.confusion(placed, windows.key), windows, metrics.CONFUSION)
         windows.upsert(metrics.with_rates(counts), number)
 
-    feed = read_feed(spark, source, "legacy_scores", pace).drop("score")
+    feeds = Feeds(spark, source, output, pace)
+    feed = feeds.read("legacy_scores").drop("score")
     judged = feed.where(is_binary("prediction") & is_binary(LABEL))
-    run_batches(first_sightings(judged, ["loan_id", "scorecard", "scored_at"]), output, pace, add)
+    feeds.run(first_sightings(judged, ["loan_id", "scorecard", "scored_at"]), add)
     return windows.read()
 
 
@@ -71,28 +71,29 @@ def stream_default_warnings(
 
     def match(batch: DataFrame, number: int) -> None:
         for table, own in ((reports, "delivery_id"), (scores, "scorecard")):
-            arrived = batch.where(F.col(own).isNotNull()).select(*table.changes.schema.names)
+            arrived = batch.where(F.col(own).isNotNull()).select(*table.schema.names)
             table.upsert(arrived.distinct(), number)
-        touched = checkpoint(restrict(reports.read(), batch.select("loan_id")))
-        history = scores_in_reach(scores.read(), touched, horizon_days)
+        touched = checkpoint(reports.lookup(batch.select("loan_id")))
+        history = scores_in_reach(scores, touched, horizon_days)
         warnings.upsert(last_scores_before(touched, history, horizon_days), number)
 
-    defaults = read_feed(spark, source, "loan_deliveries", pace).where(
+    feeds = Feeds(spark, source, output, pace)
+    defaults = feeds.read("loan_deliveries").where(
         (F.col(LABEL) == 1) & F.col("changed_at").isNotNull()
     )
-    both = defaults.select(*reports.changes.schema.names).unionByName(
-        read_feed(spark, source, "legacy_scores", pace).select(*scores.changes.schema.names),
+    both = defaults.select(*reports.schema.names).unionByName(
+        feeds.read("legacy_scores").select(*scores.schema.names),
         allowMissingColumns=True,
     )
-    run_batches(both, output, pace, match)
+    feeds.run(both, match)
     return warnings.read()
 
 
-def scores_in_reach(scores: DataFrame, reports: DataFrame, horizon_days: int) -> DataFrame:
-    """The scores that may precede some stored reports. Loans and time both reach the scan."""
+def scores_in_reach(scores: KeyedTable, reports: DataFrame, horizon_days: int) -> DataFrame:
+    """The scores that may precede some stored reports, looked up by their loans."""
     earliest = reports.agg(F.min("changed_at").cast("string")).first()[0]
     since = F.lit(earliest).cast("timestamp_ntz") - _days(horizon_days)
-    return restrict(scores.where(F.col("scored_at") >= since), reports.select("loan_id"))
+    return scores.lookup(reports.select("loan_id")).where(F.col("scored_at") >= since)
 
 
 def last_scores_before(reports: DataFrame, scores: DataFrame, horizon_days: int) -> DataFrame:

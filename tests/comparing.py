@@ -47,6 +47,13 @@ def assert_matches_sql(actual: DataFrame, name: str, folder: str | Path) -> None
     assert_same_rows(actual, run_sql(folder, check_sql(name)))
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan with one scan and no shuffle, and tell how many rows that scan has decoded."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return (3, [_order(part) for part in value])

@@ -67,9 +67,9 @@ def delivery(delivery_id: int, loan_id: int, day: int | None, **values) -> dict:
     return times | loan(loan_id, **values)
 
 
-def csv_line(record: dict) -> str:
+def csv_line(record: dict, columns=LOAN_COLUMNS) -> str:
     """A record as a line of an export."""
-    texts = ("" if record[name] is None else str(record[name]) for name in LOAN_COLUMNS)
+    texts = ("" if record[name] is None else str(record[name]) for name in columns)
     return ",".join(
         '"' + text.replace('"', '""') + '"' if set(text) & set('",\n') else text for text in texts
     )

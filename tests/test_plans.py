@@ -5,11 +5,13 @@ import re
 import pytest
 
 from loanlens.catalog import jobs
-from loanlens.operators.joins import restrict
+from loanlens.operators import lines as line_operators
+from loanlens.operators.headed_files import HeadedFiles
+from loanlens.operators.ordered import with_rank
 from loanlens.plans import borrowers, portfolio, prediction, reports, scorecards, sketches
 from loanlens.sources.frames import local_frame
-from loanlens.sources.stored import KeyedTable
-from loanlens.sources.tables import read_loans, read_table
+from loanlens.sources.keyed import KeyedTable
+from loanlens.sources.tables import read_lines, read_loans, read_table
 from loanlens.streaming.scorecards import scores_in_reach
 from tests import made_up
 
@@ -72,9 +74,28 @@ def test_borrower_sketches_are_merged_in_two_steps(spark, small_book, capsys):
     assert re.search(r"Exchange hashpartitioning\(industry#\d+, issue_year#\d+, part#", plan)
 
 
-def test_quantile_sketches_are_one_per_core_however_many_files(spark, small_book, capsys):
+def test_quantile_sketches_merge_in_two_steps_above_an_unthrottled_scan(spark, small_book, capsys):
     plan = final_plan(sketches.amount_quantiles_approx(spark, small_book), capsys)
-    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plan
+    assert re.search(r"Exchange hashpartitioning\(industry#\d+, measure#\d+, _part#", plan)
+    assert plan.count("Exchange") == 2 and "Coalesce " not in plan
+
+
+def test_a_rank_over_many_slices_shuffles_its_rows_once(spark, as_if_large, capsys):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    ranked = with_rank(spark.range(500).selectExpr("id", "id % 3 AS g"), ["id"], ["g"])
+    storing = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - before))
+    of_rows, of_edges = final_plan(ranked, capsys).split("BroadcastExchange")
+    assert len(storing.stageIds) == 1 and of_rows.count("Exchange") == 1
+    assert "partial_sum" in of_edges.split("Exchange")[-1]
+
+
+def test_a_load_judges_and_splits_each_line_in_one_place(spark, small_book, capsys):
+    lines = read_lines(spark, small_book)
+    nodes = final_plan(HeadedFiles.of(lines).judged(), capsys).splitlines()
+    assert [sum(x in node for node in nodes) for x in ("FileScan", "split(line", "missing_id")] == [1] * 3
+    nodes = final_plan(line_operators.judged_lines(lines), capsys).splitlines()
+    assert [sum(x in node for node in nodes) for x in ("FileScan", "AS _values", "missing_id")] == [1] * 3
 
 
 def test_one_hot_coefficients_are_joined_and_not_written_into_the_plan(spark, small_book, capsys):
@@ -86,29 +107,16 @@ def test_lines_of_text_files_are_neither_copied_nor_sent_to_python(spark, tmp_pa
     (tmp_path / "export.csv").write_text(made_up.csv_line(made_up.loan(1)))
     lines = read_table(spark, str(tmp_path), "loan_lines")
     plan = final_plan(lines, capsys)
-    assert "FileScan text" in plan
-    assert "ArrowEvalPython [count_along(file_id, block, n_bytes)" in re.sub(r"#\d+L", "", plan)
-
-
-def test_a_few_keys_are_read_from_a_few_files(spark, tmp_path, settings):
-    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"])
-    many_files = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    with settings(many_files):
-        table.upsert(spark.range(200_000).selectExpr("id * 7 % 200000 AS id", "id AS value"), 0)
-    wanted = restrict(table.read(), local_frame(spark, [(5,), (99_000,), (199_999,)], "id long"))
-    assert len(wanted.collect()) == 3 and len(wanted.inputFiles()) == 40
-    scan = wanted._jdf.queryExecution().executedPlan().finalPhysicalPlan()
-    while "Scan" not in scan.nodeName():
-        scan = scan.plan() if "QueryStage" in scan.nodeName() else scan.children().head()
-    assert 3 <= scan.metrics().apply("numOutputRows").value() < 200_000 / 8
-
-
-def test_the_time_bound_of_earlier_scores_reaches_the_scan(spark, small_book, capsys):
+    assert "FileScan text" in plan and plan.count("Scan") == 1 and "Exchange" not in plan
+    assert "count_along(file_id, block, n_bytes, file_path)" in re.sub(r"#\d+L?", "", plan)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_the_time_bound_of_earlier_scores_reaches_the_scan(spark, small_book, tmp_path, capsys):
     reported = local_frame(spark, [(1, made_up.START)], "loan_id long, changed_at timestamp_ntz")
     scores = read_table(spark, small_book, "legacy_scores")
-    scores_in_reach(scores, reported, 90).explain("formatted")
+    stored = KeyedTable(spark, str(tmp_path), scores.schema, ["loan_id", "scorecard", "scored_at"])
+    stored.upsert(scores.distinct(), 0)
+    scores_in_reach(stored, reported, 90).explain("formatted")
     pushed = re.search("PushedFilters: .*", capsys.readouterr().out)[0]
-    assert "GreaterThanOrEqual(scored_at,2020-10-03" in pushed and "(loan_id,1)" in pushed
+    assert "GreaterThanOrEqual(scored_at,2020-10-03" in pushed

@@ -8,6 +8,8 @@ from loanlens import cli
 from loanlens.catalog import jobs
 from loanlens.plans.ingest import LoadedExports
 from loanlens.plans.prediction import score_applications
+from loanlens.schema import LOAN_DELIVERIES
+from loanlens.sources.tables import read_table
 from loanlens.streaming.applications import stream_score_applications
 from loanlens.streaming.deliveries import (
     stream_borrower_interest,
@@ -15,7 +17,7 @@ from loanlens.streaming.deliveries import (
     stream_merge_loans,
 )
 from loanlens.streaming.exports import stream_ingest_loan_files
-from loanlens.streaming.feeds import Pace
+from loanlens.streaming.feeds import Feeds, Pace
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.files import stopping_at
@@ -98,6 +100,37 @@ def test_command_line_limits_a_batch_and_a_ranking_follows_each(spark, tmp_path)
     assert dict(rankings.collect()) == {0: 1, 1: 2}
 
 
+def test_a_csv_feed_takes_the_files_that_batch_jobs_take(spark, tmp_path, settings):
+    source, output, names = tmp_path / "in", tmp_path / "out", LOAN_DELIVERIES.names
+    labels = ["plain", "two\nlines", 'a "b", c', "x\n" * 2000]
+    rows = [delivery(at, at % 50, at % 7 or None, industry=labels[at % 4]) for at in range(70)]
+    source.mkdir()
+    for name, columns, own in (("large", names, rows[:66]), ("reordered", names[::-1], rows[66:])):
+        lines = (csv_line(row | {"user_id": 1.0}, columns) for row in own)
+        (source / f"{name}.csv").write_bytes("\r\n".join([",".join(columns), *lines]).encode())
+    as_parquet = made_up.write_tables(tmp_path / "tables", loan_deliveries=rows)
+
+    with settings({"spark.sql.files.maxPartitionBytes": "9000"}):
+        stream_merge_loans(spark, str(source), str(output))
+    landed = spark.read.parquet(str(output / "landed/loan_deliveries/records"))
+    assert len(landed.inputFiles()) > 6
+    assert_same_rows(landed, read_table(spark, as_parquet, "loan_deliveries").toArrow())
+
+    # Without its commit record the batch lands a second time.
+    for record in ("0", ".0.crc"):
+        (output / "landed/loan_deliveries/progress/commits" / record).unlink()
+    merged = stream_merge_loans(spark, str(source), str(output))
+    assert_matches_sql(merged, "stream_merge_loans", as_parquet)
+
+
+def test_a_job_that_keeps_running_ends_with_the_fault_of_its_csv_feed(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(",".join(LOAN_DELIVERIES.names) + "\ncut,short")
+    feeds = Feeds(spark, f"{tmp_path}/feed.csv", f"{tmp_path}/out", Pace(every="1 second"))
+    with pytest.raises(Exception, match="line 2 of .*feed.csv"):
+        feeds.run(feeds.read("loan_deliveries"), lambda batch, number: None)
+    assert not spark.streams.active
+
+
 def test_text_exports_are_picked_up_from_a_folder_however_old(spark, tmp_path):
     source, output = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
@@ -107,7 +140,7 @@ def test_text_exports_are_picked_up_from_a_folder_however_old(spark, tmp_path):
     os.utime(source / "old.csv", (1e9, 1e9))
     report = stream_ingest_loan_files(spark, str(source), output).drop("file_id")
     assert sorted(map(tuple, report.collect())) == [(2, 1, 1, 1, 0.0), (3, 2, 1, 1, 24000.0)]
-    quarantined = LoadedExports.at(spark, output).quarantine.read_all()
+    quarantined = LoadedExports.at(spark, output).quarantine()
     offsets = dict(quarantined.select("reason", "byte_offset").collect())
     assert offsets == {"header": 0, "field_count": len(csv_line(loan(2, total_loan=None))) + 1}
 
