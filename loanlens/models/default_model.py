@@ -40,7 +40,7 @@ class ModelSet:
     @classmethod
     def load(cls, spark: SparkSession, path: str, kinds: Sequence[str]) -> "ModelSet":
         """Read models that ``save`` wrote."""
-        fitted = {kind: _load_fitted(spark, path, kind) for kind in kinds}
+        fitted = {kind: load_fitted(spark, path, kind) for kind in kinds}
         return cls(CategoryNumbering.load(spark, f"{path}/numbering"), fitted)
 
     @classmethod
@@ -61,7 +61,7 @@ class ModelSet:
         if is_complete(spark, f"{path}/numbering"):
             raise FileExistsError(f"{path} holds a model already")
         for kind, fitted in self.fitted.items():
-            _save_fitted(spark, path, kind, fitted)
+            save_fitted(spark, path, kind, fitted)
         self.numbering.save(f"{path}/numbering")
 
     def probabilities(self, records: DataFrame, *keep: str | Column) -> DataFrame:
@@ -111,7 +111,8 @@ class DefaultModel:
         return cls(models.numbering, models.fitted[kind], kind)
 
 
-def _save_fitted(spark: SparkSession, path: str, kind: str, fitted: training.Model) -> None:
+def save_fitted(spark: SparkSession, path: str, kind: str, fitted: training.Model) -> None:
+    """Write a regression, tree or forest into the folder ``kind`` below ``path``."""
     if kind in _TREE_MODELS:
         fitted.write().overwrite().save(f"{path}/{kind}")
     else:
@@ -120,7 +121,8 @@ def _save_fitted(spark: SparkSession, path: str, kind: str, fitted: training.Mod
         write_table(table, f"{path}/{kind}")
 
 
-def _load_fitted(spark: SparkSession, path: str, kind: str) -> training.Model:
+def load_fitted(spark: SparkSession, path: str, kind: str) -> training.Model:
+    """Read a model that ``save_fitted`` wrote."""
     if not exists(spark, f"{path}/{kind}"):
         raise FileNotFoundError(f"{path} holds no {kind} model")
     if kind in _TREE_MODELS:

@@ -30,6 +30,11 @@ def feature_columns(
 
 
 FEATURES = feature_columns(LOAN_COLUMNS)
+RECODED = {
+    "work_year": expressions.tenure_years,
+    "issue_date": expressions.issue_month_feature,
+    "earlies_credit_mon": expressions.credit_history_feature,
+}
 
 
 def fill_missing(
@@ -41,11 +46,7 @@ def fill_missing(
 
 def recodings() -> dict[str, Column]:
     """The numeric form of the tenure label and the two text dates."""
-    return {
-        "work_year": expressions.tenure_years(),
-        "issue_date": expressions.issue_month_feature(),
-        "earlies_credit_mon": expressions.credit_history_feature(),
-    }
+    return {name: recode() for name, recode in RECODED.items()}
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> Column:

@@ -169,11 +169,13 @@ def feature_spread(rows: DataFrame) -> np.ndarray:
     return scaled.agg(Summarizer.std(F.col("scaled"))).first()[0].toArray() / scales
 
 
-def log_odds(model: Regression, positions: Sequence[int] | None = None) -> Column:
+def log_odds(
+    model: Regression, positions: Sequence[int] | None = None, features: str = "features"
+) -> Column:
     """The regression as plain arithmetic on ``features``, or on those at ``positions``."""
     weights = model.coefficients.tolist()
     at = range(len(weights)) if positions is None else positions
-    terms = (f"{weight!r}d * features[{position}]" for position, weight in zip(at, weights))
+    terms = (f"{weight!r}d * {features}[{position}]" for position, weight in zip(at, weights))
     return F.expr(" + ".join(compilable([f"double('{model.intercept!r}')", *terms])))
 
 
