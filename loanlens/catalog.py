@@ -10,17 +10,20 @@ _MODULES = (
     "plans.reports",
     "plans.ingest",
     "plans.book",
+    "plans.history",
     "plans.quality",
     "plans.portfolio",
     "plans.borrowers",
     "plans.sketches",
     "plans.preparation",
     "plans.prediction",
+    "plans.cross_fitting",
     "plans.refresh",
     "plans.selection",
     "plans.explanation",
     "plans.scorecards",
     "streaming.exports",
+    "streaming.reports",
     "streaming.deliveries",
     "streaming.applications",
     "streaming.scorecards",
