@@ -9,15 +9,22 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.common.samples import draw, labelled_texts, sample_labels
+from loanlens.llm.common.samples import labelled_texts, sample_labels
 from loanlens.llm.common.words import LETTERS, Words, as_lists, from_text, ranges
 from loanlens.llm.learning.crf import ChainModel, fit_chain
+from loanlens.sources.storage import checkpoint
 
 UNDETERMINED = "und"
 
+# A task learns from about so much text, and from more only to take its documents whole.
+SHARD_BYTES = 1 << 20
+
+# The few letters among the signs of Latin-1 are part of no word.
+_WORD_LETTER = r"[\p{L}&&[^\x80-\xBF]]"
+
 _MEAN_RUN_WORDS = 12
 _RUNS_PER_SEQUENCE = 8
 _FIELDS = (
@@ -61,29 +68,36 @@ class LanguageModel:
         }
 
 
-def fit_language_model(
-    docs: DataFrame, max_examples: int = 1600, passage_chars: int = 800, seed: int = 0
-) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``max_examples`` documents.
+def fit_language_model(docs: DataFrame, max_examples: int = 1600, seed: int = 0) -> LanguageModel:
+    """Learn from ``lang`` and the whole ``text`` of at most ``max_examples`` documents.
 
-    The languages share that bound evenly, and each document gives one passage of at most
-    ``passage_chars`` characters. Rows with a null among the three columns teach nothing.
+    The languages share that bound evenly, and more than 256 of them are an error. The texts are
+    dealt into shards that each hold every language. Executors fit a field to each shard, and the
+    fields are averaged (Mann et al., 2009). Rows with a null or without a letter teach nothing.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     examples = labelled_texts(docs, sample_labels(labels, max_examples, balanced=True))
-    slack = F.greatest(F.length("text") - passage_chars, F.lit(0))
-    start = (draw("doc_id", F.lit(seed)) * slack).cast("int") + 1
-    passage = F.make_valid_utf8(F.substring("text", start, passage_chars)).alias("passage")
-    table = examples.dropna().select("doc_id", "label", passage).toArrow().sort_by("doc_id")
-    words = _words(table["passage"].combine_chunks())
-    if not len(words.start):
+    examples = examples.withColumn("text", F.make_valid_utf8("text"))
+    examples = checkpoint(examples.where(F.col("text").rlike(_WORD_LETTER)))
+    languages = sorted(label for (label,) in examples.select("label").distinct().collect())
+    if not languages:
         return LanguageModel((), None)
-    of_word = np.array(table["label"].to_pylist(), object)[words.owners()]
-    languages = sorted(set(of_word))
-    order, is_first = _spliced(words, np.random.default_rng(seed))
-    spliced = replace(words, start=words.start[order], end=words.end[order])
-    labels = np.searchsorted(np.array(languages, object), of_word[order])
-    return LanguageModel(tuple(languages), fit_chain(spliced, is_first, labels, len(languages)))
+
+    def fit(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("doc_id")
+        words = _words(shard["text"].combine_chunks())
+        of_word = pc.index_in(shard["label"], pa.array(languages)).to_numpy()[words.owners()]
+        order, is_first = _spliced(words, np.random.default_rng(seed))
+        spliced = replace(words, start=words.start[order], end=words.end[order])
+        fitted = fit_chain(spliced, is_first, of_word[order], len(languages)).parameters
+        return pa.table({"place": np.flatnonzero(fitted), "value": fitted[fitted != 0]})
+
+    shards, n_shards = _dealt(examples, max(SHARD_BYTES // len(languages), 1))
+    fitted = shards.groupBy("shard").applyInArrow(fit, "place long, value float")
+    sums = fitted.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    parameters = ChainModel.no_parameters(len(languages))
+    parameters.flat[sums["place"].to_numpy()] = sums["value"].to_numpy() / n_shards
+    return LanguageModel(tuple(languages), ChainModel(parameters))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -93,6 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language in code point order. ``spans`` are the runs of words in one language, counted from 0.
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     had nothing to learn from. Texts of any length count whole, and each row is judged on its own.
+    No rows give no rows, and other columns are not read, whatever their names.
     """
     return docs.select("doc_id", _language(model).alias("found")).select("doc_id", "found.*")
 
@@ -111,6 +126,22 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), LETTERS)
 
 
+def _dealt(examples: DataFrame, hand_bytes: int) -> tuple[DataFrame, int]:
+    """The examples by ``shard``, and the number of shards.
+
+    Each language is cut into hands of whole documents, and every shard takes one hand of each. The
+    hands of a language with little text come round again.
+    """
+    own, size = Window.partitionBy("label"), F.octet_length("text")
+    before = F.sum(size).over(own.orderBy("doc_id")) - size
+    hands = examples.withColumn("hand", F.floor(before / hand_bytes))
+    hands = hands.withColumn("hand", F.dense_rank().over(own.orderBy("hand")) - 1)
+    n_shards = hands.agg(F.max("hand")).first()[0] + 1
+    shards = F.sequence("hand", F.lit(n_shards - 1), "n_hands")
+    dealt = hands.withColumn("n_hands", F.max("hand").over(own) + 1)
+    return dealt.withColumn("shard", F.explode(shards)).repartitionById(n_shards, "shard"), n_shards
+
+
 def _spliced(words: Words, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Shuffle short runs of the texts: the new order of the words, and where sequences start."""
     is_cut = random.random(len(words.start)) < 1 / _MEAN_RUN_WORDS

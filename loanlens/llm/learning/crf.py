@@ -1,15 +1,18 @@
 """A linear-chain conditional random field that labels words with their language."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from loanlens.llm.common.words import Words, mix, ranges
+from loanlens.llm.learning.linear import minimise
 
 _SLOT_BITS = 18
 _AFFIX_BYTES = (1, 2, 3, 4)
 _GRAM_BYTES = (2, 3)
 _BLOCK = 64
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -47,20 +50,31 @@ class WordFeatures:
         scores = np.array(sums, np.float32)
         return np.exp(np.maximum(scores - scores.max(axis=0), -60)).take(self.spelling, axis=1)
 
-    def weight_gradient(self, errors: np.ndarray) -> np.ndarray:
+    def weight_gradient(self, errors: np.ndarray, n_slots: int) -> np.ndarray:
         """Carry the gradient of the scores, by label and word, back to the weights."""
         by_spelling = (np.bincount(self.spelling, row, self.n_spellings) for row in errors)
         return np.array(
-            [np.bincount(self.slot, row.take(self.owner), 1 << _SLOT_BITS) for row in by_spelling]
+            [np.bincount(self.slot, row.take(self.owner), n_slots) for row in by_spelling]
         )
 
 
 @dataclass(frozen=True)
 class ChainModel:
-    """``weights`` by label and feature, and ``transitions`` from one word's label to the next's."""
+    """Per label its ``transitions`` to the next word's label, then its ``weights`` by feature."""
 
-    weights: np.ndarray
-    transitions: np.ndarray
+    parameters: np.ndarray
+
+    @staticmethod
+    def no_parameters(n_labels: int) -> np.ndarray:
+        return np.zeros((n_labels, n_labels + (1 << _SLOT_BITS)), np.float32)
+
+    @property
+    def transitions(self) -> np.ndarray:
+        return self.parameters[:, : len(self.parameters)]
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.parameters[:, len(self.parameters) :]
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability of every label at every word, given all the words of its text."""
@@ -70,40 +84,50 @@ class ChainModel:
         return forward_backward(potentials, is_first, np.exp(self.transitions))[0]
 
 
-def fit_chain(
-    words: Words, is_first: np.ndarray, labels: np.ndarray, n_labels: int, n_steps: int = 30
-) -> ChainModel:
-    """Raise the penalised likelihood of the labels by AdaGrad. ``is_first`` starts a sequence."""
+def fit_chain(words: Words, is_first: np.ndarray, labels: np.ndarray, n_labels: int) -> ChainModel:
+    """Maximise the penalised likelihood of the labels, to convergence."""
     features = WordFeatures.of(words)
-    truth = (labels == np.arange(n_labels)[:, None]).astype(np.float32)
-    true_pairs = truth[:, :-1] @ (truth[:, 1:] * ~is_first[1:]).T
-    weights = np.zeros((n_labels, 1 << _SLOT_BITS), np.float32)
-    transitions = np.zeros((n_labels, n_labels), np.float32)
-    squares = np.ones_like(weights), np.ones_like(transitions)
-    for _ in range(n_steps):
-        marginals, pairs = forward_backward(
-            features.potentials(weights), is_first, np.exp(transitions)
+    used, slot = np.unique(features.slot, return_inverse=True)
+    objective = chain_objective(replace(features, slot=slot), is_first, labels, n_labels)
+    best = minimise(objective, np.zeros(n_labels * (n_labels + len(used))), _TOLERANCE)
+    parameters = ChainModel.no_parameters(n_labels)
+    parameters[:, np.append(np.arange(n_labels), n_labels + used)] = best.reshape(n_labels, -1)
+    return ChainModel(parameters)
+
+
+def chain_objective(
+    features: WordFeatures, is_first: np.ndarray, labels: np.ndarray, n_labels: int
+) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+    """The loss and gradient of flattened parameters. ``is_first`` starts a sequence."""
+    truth = labels == np.arange(n_labels)[:, None]
+    true_pairs = truth[:, :-1].astype(float) @ (truth[:, 1:] & ~is_first[1:]).T
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = ChainModel(point.reshape(n_labels, -1).astype(np.float32))
+        potentials = features.potentials(model.weights)
+        marginals, pairs, log_total = forward_backward(
+            potentials, is_first, np.exp(model.transitions)
         )
-        gradients = features.weight_gradient(marginals - truth) + weights, pairs - true_pairs
-        steps = zip((weights, transitions), gradients, squares, (0.15, 1.0))
-        for values, gradient, square, rate in steps:
-            square += gradient**2
-            values -= rate * gradient / np.sqrt(square)
-    return ChainModel(weights, transitions)
+        score = np.log(potentials[truth]).sum(dtype=float) + np.sum(true_pairs * model.transitions)
+        by_weight = features.weight_gradient(marginals - truth, model.weights.shape[1])
+        gradient = np.hstack([pairs - true_pairs, by_weight]).ravel()
+        return log_total - score + np.sum(point**2) / 2, gradient + point
+
+    return objective
 
 
 def forward_backward(
     potentials: np.ndarray, is_first: np.ndarray, step: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For sequences laid end to end: the marginals, and the expected count of each transition."""
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """For sequences laid end to end: marginals, expected transitions, and all paths' log weight."""
     is_last = np.roll(is_first, -1)
     forward = _messages(potentials, is_first, step.T) * potentials
     backward = _messages(potentials[:, ::-1], is_last[::-1], step)[:, ::-1]
     marginals = forward * backward
-    total = marginals.sum(axis=0)
-    before = (forward / forward.sum(axis=0))[:, :-1]
+    total, growth = marginals.sum(axis=0), forward.sum(axis=0)
+    before = (forward / growth)[:, :-1]
     after = (potentials * backward * (~is_first / total))[:, 1:]
-    return marginals / total, step * (before @ after.T)
+    return marginals / total, step * (before @ after.T), np.log(growth).sum(dtype=float)
 
 
 def _messages(potentials: np.ndarray, is_first: np.ndarray, step: np.ndarray) -> np.ndarray:

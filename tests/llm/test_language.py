@@ -3,9 +3,11 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loanlens.llm import jobs
+from loanlens.llm import jobs, language
+from loanlens.llm.common.words import Words
 from loanlens.llm.language import drop_unidentified, fit_language_model, identify_languages
 from loanlens.llm.learning import crf
 from tests.llm.made_up import odd_rows
@@ -32,6 +34,40 @@ def test_forward_backward_sums_over_all_paths(monkeypatch, block):
     found = crf.forward_backward(potentials, is_first, step)
     assert found[0] == pytest.approx(marginals / total, abs=1e-5)
     assert found[1] == pytest.approx(pairs / total, abs=1e-4)
+    assert found[2] == pytest.approx(np.log(total), abs=1e-4)
+
+
+def test_the_gradient_is_the_slope_of_the_loss():
+    features = crf.WordFeatures.of(Words.of(pa.array(["the der the el und and"])))
+    is_first, labels = np.arange(6) % 4 == 0, np.array([0, 1, 0, 2, 1, 0])
+    objective = crf.chain_objective(features, is_first, labels, 3)
+    draw, point = np.random.default_rng(1), crf.ChainModel.no_parameters(3).astype(float)
+    used = [0, 1, 2, *(3 + np.unique(features.slot))]
+    point[:, used] = draw.normal(0, 0.3, (3, len(used)))
+    point = point.ravel()
+    for _ in range(3):
+        step = 1e-3 * draw.normal(size=len(point)) * (point != 0)
+        slope = (objective(point + step)[0] - objective(point - step)[0]) / 2
+        assert objective(point)[1] @ step == pytest.approx(slope, abs=2e-5)
+
+
+def test_a_language_is_learned_from_all_of_its_texts_in_every_shard(documents, monkeypatch):
+    monkeypatch.setattr(language, "SHARD_BYTES", 10_000)
+    # Made-up languages, whose words stand far apart at the two ends of their texts.
+    filler = " 1" * 20_000
+    rows = [(at, f"{'bada gaba ' * 9}{filler} {'daba ' * 9}", "aa") for at in range(3)]
+    rows.append((3, f"{'kitik ' * 20}{filler} {'sunus ' * 20}", "bb"))
+    model = fit_language_model(documents(rows))
+    asked = documents(list(enumerate(["gaba", "daba", "kitik", "sunus"])))
+    found = identify_languages(asked, model)
+    assert [row.lang_pred for row in sorted(found.collect())] == ["aa", "aa", "bb", "bb"]
+
+
+def test_a_tie_goes_to_the_first_language():
+    chain = crf.ChainModel(crf.ChainModel.no_parameters(2))
+    undecided = language.LanguageModel(("de", "en"), chain)
+    found = undecided.label(pa.array(["some words"]))
+    assert (found["lang_pred"].to_pylist(), found["score"].tolist()) == (["de"], [0.5])
 
 
 def test_held_out_accuracy(spark, corpus, table):
