@@ -88,6 +88,17 @@ LEAD_INS = (
     "The content is published under the terms of",
 )
 
+# Ways to begin a sentence that says a license does not apply.
+DENIALS = (
+    "Not licensed under",
+    "Not available under",
+    "No longer licensed under",
+    "This work is not licensed under",
+    "This project is not released under",
+    "It was never distributed under",
+    "The content is not published under the terms of",
+)
+
 # Licensing language that belongs to no family above. A {} stands for a name of any kind.
 OTHER_TERMS = (
     "Licensed under the {} License.",

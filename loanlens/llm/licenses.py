@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from loanlens.llm.common.samples import draw, labelled_texts, sample_labels
 from loanlens.llm.common.words import Words, as_lists, from_text, plain_words, window_hashes
 from loanlens.llm.learning.linear import SoftmaxModel, SparseRows, fit_softmax, log_softmax
-from loanlens.llm.license_notices import LEAD_INS, NOTICES, ORDINARY, OTHER_TERMS
+from loanlens.llm.license_notices import DENIALS, LEAD_INS, NOTICES, ORDINARY, OTHER_TERMS
 
 UNKNOWN = "unknown"
 
 _MIN_SIMILARITY = 0.6
 _VARIANTS_PER_CLASS = 120
 _STRAY_WORD_EXAMPLES = 600
-_PARAGRAPH_CHARS = 600
+_DENIAL_EXAMPLES = 600
+_SURROUNDING_CHARS = 2000
 _FIELDS = (
     "findings array<struct<paragraph: int, family: string, probability: double, "
     "similarity: double, confirmed: boolean>>"
@@ -106,7 +107,7 @@ def fit_license_model(
     max_examples: int = 1500,
     seed: int = 0,
 ) -> LicenseModel:
-    """Learn the families of ``notices``, against one paragraph from each of some documents.
+    """Learn the families of ``notices``, against one whole paragraph from each of some documents.
 
     Those are at most ``max_examples`` and need no labels: a paragraph counts as ordinary unless it
     echoes a notice. With no documents the built-in ordinary sentences have to do. Each notice needs
@@ -114,7 +115,7 @@ def fit_license_model(
     """
     families = tuple(sorted(notices))
     wordings = [*(notices[family] for family in families), OTHER_TERMS]
-    known = [*LEAD_INS, *ORDINARY, *(text for own in wordings for text in own)]
+    known = [*LEAD_INS, *DENIALS, *ORDINARY, *(text for own in wordings for text in own)]
     known += [_reworded(text, lead_in) for text in known for lead_in in LEAD_INS]
     pairs = np.array([*frozenset().union(*map(_word_pairs, set(known)))], np.uint64)
     vocabulary = np.union1d(plain_words(pa.array(known)).hashes(), pairs)
@@ -137,7 +138,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     than not and echoes some known wording. The finding names the likeliest family, the first by
     name among equals, if that is likely enough and one of its notices confirms it, and is
     ``unknown`` otherwise. Texts of any length count whole, null and empty ones have no findings,
-    and each row is judged on its own.
+    and each row is judged on its own. A paragraph that denies a license names none. No rows give
+    no rows, and other columns are not read, whatever their names.
     """
     scanned = docs.select("doc_id", from_text(model.scan, _FIELDS)["findings"].alias("findings"))
     licenses = F.array_sort(F.array_distinct("findings.family"))
@@ -157,15 +159,17 @@ def _sampled_paragraphs(docs: DataFrame, max_examples: int) -> list[str]:
     lines = F.split(F.make_valid_utf8("text"), "\n")
     paragraph = lines[(draw("doc_id", F.lit(1)) * F.size(lines)).cast("int")]
     chosen = labelled_texts(docs, sample).dropna()
-    return sorted(row[0] for row in chosen.select(paragraph.substr(1, _PARAGRAPH_CHARS)).collect())
+    return sorted(row[0] for row in chosen.select(paragraph).collect())
 
 
 def _examples(
     wordings: Sequence[Sequence[str]], background: list[str], random: Random
 ) -> tuple[pa.Array, np.ndarray]:
     """Variants of each class's wordings. The last class also gets the background and no text."""
+    # Text around a notice is used many times over, so a long paragraph only stands by itself.
+    around = [text for text in background if len(text) <= _SURROUNDING_CHARS] or ORDINARY
     texts = [
-        _variant(random.choice(own), background or ORDINARY, random)
+        _variant(random.choice(own), around, random)
         for own in wordings
         for _ in range(_VARIANTS_PER_CLASS)
     ]
@@ -173,6 +177,10 @@ def _examples(
     for _ in range(_STRAY_WORD_EXAMPLES):
         words = re.findall(r"\w+", random.choice(random.choice(wordings)))
         texts.append(" then ".join(random.sample(words, min(len(words), random.randint(1, 3)))))
+    # Nor is a notice that is turned into its denial.
+    granting = [text for own in wordings for text in own if _reworded(text, "") != text]
+    for _ in range(_DENIAL_EXAMPLES if granting else 0):
+        texts.append(_reworded(random.choice(granting), random.choice(DENIALS)))
     texts += [*background, *[""] * _VARIANTS_PER_CLASS]
     labels = np.minimum(np.arange(len(texts)) // _VARIANTS_PER_CLASS, len(wordings) - 1)
     return pa.array(texts), labels

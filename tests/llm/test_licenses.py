@@ -2,7 +2,7 @@
 
 import pytest
 
-from loanlens.llm import jobs
+from loanlens.llm import jobs, licenses
 from loanlens.llm.licenses import fit_license_model, scan_licenses
 from tests.llm.made_up import odd_rows, prose
 
@@ -17,6 +17,8 @@ WORDINGS = {
     "Licensed under the Frobnicator Community License.": ["unknown"],
     "SPDX-License-Identifier: Zlib": ["unknown"],
     "She studied at MIT and lost her license.": [],
+    "This work is not licensed under the MIT License.": [],
+    "The photos are not released under the Apache License, Version 2.0.": [],
     "All of the seats were reserved.": [],
 }
 
@@ -45,6 +47,10 @@ def test_the_corpus_job_finds_every_notice_and_nothing_else(spark, corpus, table
         assert row.licenses == [family for family, mark in marks.items() if mark in row.text]
 
 
+def test_background_paragraphs_are_taken_whole(documents):
+    assert licenses._sampled_paragraphs(documents([(1, prose(500, 1))]), 10) == [prose(500, 1)]
+
+
 def test_odd_rows_and_the_place_of_a_finding(model, documents):
     text = f"All rights reserved.\n\n{prose(100_000, 1)}\nReleased under the MIT License.\n" * 2
     rows = scan_licenses(documents([*odd_rows(), (9, text)]), model).collect()
