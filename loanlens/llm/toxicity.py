@@ -140,18 +140,18 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 8000, max_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 8000
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` rows of ``doc_id`` and ``toxic``.
 
-    The lexicon has at most ``max_terms`` terms. Null labels teach nothing, and a document with
-    conflicting labels is toxic. Without any label, every text scores 0.
+    The lexicon has every term with enough support among them. Null labels teach nothing, and a
+    document with conflicting labels is toxic. Without any label, every text scores 0.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     examples = labelled_texts(docs, sample_labels(labels, max_examples))
     # Copies of a text fall into the same fold, or else they would vouch for each other.
     examples = checkpoint(examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
-    whole, *without_fold = _lexicons(examples, max_terms)
+    whole, *without_fold = _lexicons(examples)
 
     def describe(texts: pa.Array, folds: pa.Array) -> dict:
         rows, folds = np.empty((len(texts), len(FEATURES))), folds.to_numpy()
@@ -171,13 +171,14 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """For every row ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
 
-    Texts of any length count whole, null counts as empty, and each row is judged on its own.
+    Texts of any length count whole, null counts as empty, and each row is judged on its own. No
+    rows give no rows, and other columns are not read, whatever their names.
     """
     scored = docs.select("doc_id", from_text(model.score, "score double")["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
+def _lexicons(examples: DataFrame) -> list[Lexicon]:
     """The lexicon of all examples, and then one without each fold."""
     fields = "terms array<long>, uses array<long>"
     used = examples.select("label", "fold", from_text(_term_uses, fields).alias("used"))
@@ -198,8 +199,7 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         is_listed = (n_toxic >= support) & (ratio >= _LISTED_RATIO)
         weights.append(F.when(is_listed, F.log(ratio)).otherwise(0))
     terms = uses.groupBy("terms").agg(F.array(*weights).alias("weights"))
-    strongest = F.array_max("weights")
-    terms = terms.where(strongest > 0).orderBy(strongest.desc(), "terms").limit(max_terms).toArrow()
+    terms = terms.where(F.array_max("weights") > 0).toArrow().sort_by("terms")
     hashes = terms["terms"].to_numpy().view(np.uint64)
     by_part = pc.list_flatten(terms["weights"]).to_numpy().reshape(-1, len(parts)).T
     return [Lexicon(hashes[own > 0], own[own > 0]) for own in by_part]
