@@ -7,11 +7,13 @@ common runs are marked first, no word is used twice, and order does not matter,
 sentences were shuffled is covered as well as a copy.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,12 +21,26 @@ from pyspark.sql.types import StructType
 
 from loanlens.llm.common.bloom import BloomFilter, filter_of
 from loanlens.llm.common.joins import without
-from loanlens.llm.common.words import as_lists, from_text, plain_words, window_hashes
+from loanlens.llm.common.words import (
+    Words,
+    as_lists,
+    bytes_of,
+    from_text,
+    plain_words,
+    window_hashes,
+)
 from loanlens.operators.joins import attach, fits_broadcast, lookup
 from loanlens.sources.storage import staged
 
+log = logging.getLogger(__name__)
+
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
+MIN_ITEM_WORDS = 3
+
+# The scripts that are written without spaces, and the blocks that hold their punctuation.
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WIDE_PUNCTUATION = "[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff5b-\uff65]"
 
 _PRIME = (1 << 61) - 1
 _BASE = 1_000_003
@@ -36,21 +52,31 @@ def find_leaks(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` of every item that a document leaks.
 
-    It does so if tiles of ``min_match`` words or more cover ``min_coverage`` of the item's words.
-    Words are runs of letters and digits in lower case, and tiles count them from 0. Of equally long
+    It does so if tiles of ``min_match`` words or more cover ``min_coverage`` of the item's words,
+    or if it holds the whole of a shorter item. Words are runs of letters and digits in lower case,
+    or single characters of a script without spaces, and tiles count them from 0. Of equally long
     matches the one that comes first in the item, and then in the document, is marked.
 
-    Texts of any length count whole. A null text, a row without an id and an item shorter than
-    ``min_match`` take part in no leak. Repeated rows count once, and an empty table gives no rows.
+    Texts of any length count whole. A null text and a row without an id take part in no leak. Nor
+    do items of fewer than ``min_item_words`` words, which any text may hold by chance; their number
+    is logged. Repeated rows count once, an empty table gives no rows, and other columns of either
+    table are not read, whatever their names.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive and min_coverage above 0 and at most 1")
     items = _items(benchmark, min_match)
+    per_width = dict(items.groupBy(F.least(F.size("words"), F.lit(min_match))).count().collect())
+    widths = sorted(width for width in per_width if width >= max(min(min_item_words, min_match), 1))
+    if n_skipped := sum(n for width, n in per_width.items() if width not in widths):
+        log.warning("%d benchmark items are too short to be looked for", n_skipped)
+    widths = widths or [min_match]
+    items = items.where(F.size("words") >= widths[0])
     seeds = items.select("item", F.posexplode("seeds").alias("place", "seed"))
-    stretches = _stretches(docs, filter_of(seeds.select("seed")), min_match)
+    stretches = _stretches(docs, filter_of(seeds.select("seed")), widths)
     pairs = _shared_seeds(stretches, _telling_seeds(items, seeds, min_match, min_coverage))
     pairs = pairs.join(stretches.drop("seeds"), "stretch")
     items = items.select("item", "item_id", F.col("words").alias("item_words"))
@@ -107,7 +133,9 @@ def greedy_tiles(
             continue
         search = max(length for _, _, length in matches)
         for p, t, length in matches:
-            if length == search and None not in (*pattern[p : p + length], *text[t : t + length]):
+            # No tile is shorter than this match, so one that overlaps it covers one of its ends.
+            ends = pattern[p], pattern[p + length - 1], text[t], text[t + length - 1]
+            if length == search and None not in ends:
                 pattern[p : p + length] = text[t : t + length] = [None] * length
                 tiles.append((p, t, length))
 
@@ -118,14 +146,18 @@ def _maximal_matches(pattern: list, text: list, search: int) -> list[tuple[int,
     for t, fingerprint in _rolling_hashes(text, search):
         starts[fingerprint][text[t - 1] if t else None].append(t)
     matches = []
+    numbers = {word: number for number, word in enumerate(pattern) if word is not None}
+    own = np.array([numbers.get(word, -1) for word in pattern], np.int32)
+    other = np.array([numbers.get(word, -2) for word in text], np.int32)
     for p, fingerprint in _rolling_hashes(pattern, search):
         before = pattern[p - 1] if p else None
         by_word_before = starts.get(fingerprint, {}).items()
         beginnings = [ts for word, ts in by_word_before if word is None or word != before]
         for t in sorted(t for ts in beginnings for t in ts):
-            length, most = 0, min(len(pattern) - p, len(text) - t)
-            while length < most and text[t + length] == pattern[p + length] is not None:
-                length += 1
+            most = min(len(own) - p, len(other) - t)
+            differs = own[p : p + most] != other[t : t + most]
+            first = int(differs.argmax())
+            length = first if differs[first] else most
             if length >= search:
                 matches.append((p, t, length))
     return matches
@@ -167,19 +199,31 @@ def _tiles(item: np.ndarray, words: np.ndarray, places: np.ndarray, min_match: i
     words, places = words[usable], places[usable]
     gaps = np.flatnonzero(np.diff(places) > 1) + 1
     text, places = np.insert(words.astype(object), gaps, None), np.insert(places, gaps, -1)
-    tiles = greedy_tiles(item.tolist(), text.tolist(), min_match)
+    tiles = greedy_tiles(item.tolist(), text.tolist(), min(min_match, len(item)))
     return [(int(places[t]), p, length) for p, t, length in tiles]
 
 
+def _words(texts: pa.Array) -> Words:
+    # In UTF-8 all those characters start with this byte or a greater one.
+    if bytes_of(texts)[0].max() >= 0xE0:
+        texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 ")
+    return plain_words(texts)
+
+
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     """The words and seeds of every distinct item, under a number ``item`` of its own."""
 
     def split(texts: pa.Array) -> dict:
-        words = plain_words(texts)
+        words = _words(texts)
         hashes = words.hashes()
-        seeds = window_hashes(hashes, min_match)[words.window_starts(min_match)]
-        n_seeds = np.maximum(words.counts - min_match + 1, 0)
-        return {"words": as_lists(hashes, words.counts), "seeds": as_lists(seeds, n_seeds)}
+        each = np.split(hashes, words.offsets[1:-1])
+        seeds = [window_hashes(own, min(max(len(own), 1), min_match)) for own in each]
+        n_seeds = np.array([len(own) for own in seeds])
+        return {
+            "words": as_lists(hashes, words.counts),
+            "seeds": as_lists(np.concatenate(seeds), n_seeds),
+        }
 
     distinct = benchmark.select("item_id", "text").dropna().distinct()
     items = distinct.select(
@@ -189,18 +233,21 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return staged(numbered, "benchmark-items")
 
 
-def _stretches(docs: DataFrame, seeds: BloomFilter, min_match: int) -> DataFrame:
+def _stretches(docs: DataFrame, seeds: BloomFilter, widths: Sequence[int]) -> DataFrame:
     """Per document that has any: the admitted seeds, and the words under them with their places."""
 
     def scan(texts: pa.Array) -> dict:
-        words = plain_words(texts)
-        hashes, owners, starts = words.hashes(), words.owners(), words.window_starts(min_match)
-        windows = window_hashes(hashes, min_match)
-        starts = starts[seeds.admits(windows[starts])]
-        covered = np.unique(starts[:, None] + np.arange(min_match))
+        words = _words(texts)
+        hashes, owners, found = words.hashes(), words.owners(), []
+        for width in widths:
+            windows, starts = window_hashes(hashes, width), words.window_starts(width)
+            starts = starts[seeds.admits(windows[starts])]
+            found.append((starts, windows[starts], (starts[:, None] + np.arange(width)).ravel()))
+        starts, admitted, covered = map(np.concatenate, zip(*found))
+        covered = np.unique(covered)
         n_seeds, n_words = (np.bincount(owners[x], minlength=len(texts)) for x in (starts, covered))
         return {
-            "seeds": as_lists(windows[starts], n_seeds),
+            "seeds": as_lists(admitted[np.argsort(starts)], n_seeds),
             "words": as_lists(hashes[covered], n_words),
             "places": as_lists(covered - words.offsets[owners[covered]], n_words),
         }

@@ -109,6 +109,30 @@ def test_reordered_passages_and_odd_rows(spark, documents):
     assert kept.columns == docs.columns and kept.count() == 11
 
 
+def test_one_word_repeated_is_tiled_from_the_start():
+    assert greedy_tiles([7] * 2000, [7] * 40_000, 5) == [(0, 0, 2000)]
+    assert greedy_tiles([7] * 999 + [8] + [7] * 9, [7] * 20_000, 5) == [(0, 0, 999), (1000, 999, 9)]
+
+
+def test_unspaced_scripts_and_short_items(spark, documents, caplog):
+    # A made-up question of three sentences.
+    sentences = ["小船每小时行驶十二公里。", "河流全长六十公里，", "请问需要几个小时才能到达？"]
+    items = [(1, "".join(sentences)), (2, "Name three primes."), (3, "Yes"), (4, prose(9, 4))]
+    clashing = "1 AS item", "2 AS words", "3 AS doc_id"
+    benchmark = local_frame(spark, items, BENCHMARK).selectExpr("*", *clashing)
+    texts = [
+        f"今天的作业：{''.join(sentences)}明天交。",
+        "然后".join(reversed(sentences)),
+        "小船在河流里，需要几个人？",
+        f"Yes, so: name three PRIMES! {prose(9, 4)}",
+        "Name three other primes. Yes",
+    ]
+    leaks = find_leaks(documents(list(enumerate(texts))), benchmark).collect()
+    found = {(row.doc_id, row.item_id): (row.coverage, len(row.tiles)) for row in leaks}
+    assert found == {(0, 1): (1, 1), (1, 1): (1, 3), (3, 2): (1, 1), (3, 4): (1, 1)}
+    assert "1 benchmark items are too short" in caplog.text
+
+
 def test_empty_tables(spark, documents):
     item = [(1, prose(9, 1))]
     assert find_leaks(documents(item), local_frame(spark, [], BENCHMARK)).isEmpty()
