@@ -11,10 +11,12 @@ is doubled. So no text can pose as a turn, and ``read_turns`` recovers every tur
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import join_groups
+from loanlens.operators.joins import fits_broadcast, lookup
+from loanlens.operators.ordered import with_rank
+from loanlens.sources.storage import checkpoint
 
 # Each starts with a character that none of them has elsewhere, so that they cannot overlap.
 OPEN_ROLE, CLOSE_ROLE, NEXT_TURN, CLOSE_BLOCK = "[INST]", "[/INST]", "<sep>", "</s>"
@@ -30,19 +32,16 @@ def format_conversations(
     """From ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``text``, ``loss``.
 
     ``loss`` lists the texts of ``trained_role`` by ``start``, from 0, and ``length``, in code
-    points. A conversation is one part unless its turn numbers reach ``turns_per_part``; then each
-    range of so many is a part of its own, so that no conversation has to fit into one row. Joined
+    points. A conversation is one part unless it has more than ``turns_per_part`` turns; then each
+    run of so many is a part of its own, so that no conversation has to fit into one row. Joined
     in order, the parts are the conversation formatted whole. So a block can go on in the next part,
     which then starts with ``<sep>`` and has the block's role in a last column, ``open_role``.
 
     A null role or text is empty, and texts of any length are kept whole. Rows without a turn number
     come last, ties go by role and text, and repeated rows are repeated turns. Null is a ``conv_id``
-    like any other, and no rows give no rows.
+    like any other, no rows give no rows, and other columns are not read, whatever their names.
     """
-    placed = _placed(turns, turns_per_part)
-    # The seams ride along as rows without a turn, since a join would shuffle the texts again.
-    rows = placed.unionByName(_seams(placed), allowMissingColumns=True)
-    parts = rows.groupBy("conv_id", "part").agg(
+    parts = _placed(turns, turns_per_part).groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list("turn")).alias("turns"),
         F.any_value("open_role", True).alias("open_role"),
         F.bool_or("left_open").alias("left_open"),
@@ -100,31 +99,44 @@ def read_loss_texts(text: Column, loss: Column) -> Column:
     return F.transform(loss, lambda x: unescape(text.substr(x["start"] + 1, x["length"])))
 
 
-def _placed(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """``conv_id``, ``part``, and a ``turn`` that sorts into its place and holds role and text."""
+def _placed(turns: DataFrame, size: int) -> DataFrame:
+    """``conv_id``, ``part``, and a ``turn`` that sorts into its place and holds role and text.
+
+    Long conversations are cut by the rank of their turns, so tied turns are cut like any others.
+    Their seams ride along as rows without a turn, since a join would shuffle the texts again.
+    """
     number = F.col("turn")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.struct(number.isNull().alias("unnumbered"), number, role, text).alias("turn")
-    part = F.floor(number / turns_per_part)
-    numbered = turns.where(number.isNotNull()).select("conv_id", part.alias("part"), turn)
-    last = turns.where(number >= turns_per_part).groupBy("conv_id").agg(F.max(part).alias("part"))
-    unnumbered = turns.where(number.isNull()).select("conv_id", turn)
-    unnumbered = join_groups(unnumbered, last, ["conv_id"]).fillna({"part": 0})
-    return numbered.unionByName(unnumbered)
-
-
-def _seams(placed: DataFrame) -> DataFrame:
+    # In a struct, null joins like any other id.
+    rows = turns.select("conv_id", F.struct("conv_id").alias("conversation"), turn)
+    long = checkpoint(rows.groupBy("conversation").count().where(F.col("count") > size))
+    whole = {
+        "part": F.lit(0).cast("long"),
+        "open_role": F.lit(None).cast("string"),
+        "left_open": F.lit(False),
+    }
+    if long.isEmpty():
+        return rows.withColumns(whole)
+    rows = lookup(rows, long, ["conversation"], small=fits_broadcast(long))
+    numbered = rows.where("count IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
+    ranked = with_rank(numbered, ["turn", "row"], ["conv_id"])
+    cut = ranked.withColumn("part", F.expr(f"(rank - 1) div {size}"))
+    cut = cut.unionByName(_seams(cut), allowMissingColumns=True)
+    return cut.unionByName(rows.where("count IS NULL").withColumns(whole), allowMissingColumns=True)
+
+
+def _seams(cut: DataFrame) -> DataFrame:
     """The parts that go on with a block of ``open_role``, or whose last block is ``left_open``."""
-    place = F.struct("turn.unnumbered", "turn.turn", "turn.role")
-    ends = placed.groupBy("conv_id", "part").agg(
-        F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last")
+    ends = cut.groupBy("conv_id", "part").agg(
+        F.array(F.min_by("turn.role", "rank"), F.max_by("turn.role", "rank")).alias("roles")
+    )
+    sides = ends.select("conv_id", "part", F.posexplode("roles").alias("side", "role"))
+    meetings = sides.groupBy("conv_id", F.expr("part + side AS seam"), "role").count()
+    return meetings.where("count = 2").selectExpr(
+        "conv_id",
+        "stack(2, seam, role, false, seam - 1, NULL, true) AS (part, open_role, left_open)",
     )
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    first, last = F.col("first"), F.col("last")
-    open_role = F.when(F.lag(last).over(in_order) == first, first).alias("open_role")
-    left_open = (F.lead(first).over(in_order) == last).alias("left_open")
-    seams = ends.select("conv_id", "part", open_role, left_open)
-    return seams.where("open_role IS NOT NULL OR left_open")
 
 
 def _merged(turns: Column) -> Column:

@@ -59,15 +59,16 @@ def test_any_text_survives_the_round_trip_also_in_parts(spark):
 
 def test_a_block_goes_on_across_parts(spark):
     rows = [(1, 0, "user", "Hi"), (1, 255, "assistant", "a"), (1, 256, "assistant", "b")]
-    rows += [(1, 9000, "assistant", "c"), (1, None, "user", "Bye")]
-    parts = sorted(chat.format_conversations(local_frame(spark, rows, TURNS)).collect())
+    rows += [(1, 256, "assistant", "b"), (1, 9000, "assistant", "c"), (1, None, "user", "Bye")]
+    formatted = chat.format_conversations(local_frame(spark, rows, TURNS), turns_per_part=2)
+    parts = sorted(formatted.collect())
     assert [part.text for part in parts] == [
         "[INST]user[/INST]Hi</s>[INST]assistant[/INST]a",
-        "<sep>b",
+        "<sep>b<sep>b",
         "<sep>c</s>[INST]user[/INST]Bye</s>",
     ]
     assert [part.open_role for part in parts] == [None, "assistant", "assistant"]
-    assert [part.text[at : at + n] for part in parts for at, n in part.loss] == ["a", "b", "c"]
+    assert [part.text[at : at + n] for part in parts for at, n in part.loss] == list("abbc")
 
 
 def test_joined_parts_are_the_conversation_formatted_whole(spark):
@@ -97,6 +98,17 @@ def test_ties_repeats_and_missing_turn_numbers(spark):
     assert turns == [("a", "y"), ("b", "x"), ("b", "x"), ("a", "last")]
 
 
+def test_a_hundred_thousand_tied_and_unnumbered_turns_fall_into_bounded_parts(spark):
+    turns = spark.range(100_000).selectExpr(
+        "1L conv_id", "IF(id < 60000, 0, NULL) turn", "'user' role", "string(id % 2) text"
+    )
+    formatted = chat.format_conversations(turns)
+    read = formatted.select("part", chat.read_turns(F.col("text"))["text"]).collect()
+    assert max(len(texts) for _, texts in read) == 256
+    joined = "".join(text for _, texts in sorted(read) for text in texts)
+    assert joined == "".join(digit * n for n in (30_000, 20_000) for digit in "01")
+
+
 def test_the_corpus_job_round_trips_without_python(spark, corpus, table):
     formatted = jobs.formatted_conversations(spark, corpus)
     assert read_back(formatted) == expected_from(table("conversations").collect())
