@@ -4,7 +4,8 @@
 2. Documents whose signatures agree in a band share a bucket. Each is compared only with the
    bucket's most central member, so a group of near copies costs its size and not its square.
 3. A bucket whose members then lie in several components may hide more links. Its documents go
-   through an exact prefix filter, which proposes only pairs from different components.
+   through an exact prefix filter, which proposes only pairs from different components. They meet
+   whole components first, so two large groups that are merely alike are never compared in pairs.
 
 Every link is confirmed on the two full sets, in which a shingle is its 64-bit hash.
 """
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import shingles
@@ -25,6 +26,10 @@ from loanlens.operators.joins import attach
 from loanlens.sources.storage import checkpoint, staged
 
 _SALTS = 64
+_DOCUMENTS_PER_SALT = 10_000
+
+# With up to so many members of a component, a document is compared without a bound first.
+_FEW_MEMBERS = 8
 
 
 @dataclass(frozen=True)
@@ -171,7 +176,7 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
         F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("is_split")
     )
     split = checkpoint(buckets.where("is_split AND n > 2"))
-    return attach(placed, split, "bucket").select("doc_id", "root", "centrality").distinct()
+    return attach(placed, split, "bucket").select("doc_id", "root").distinct()
 
 
 def _prefix_pairs(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,39 +191,95 @@ def _prefix_pairs(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
     tokens = found.select(
         "doc_id",
         "root",
-        "centrality",
         F.size("shingles").cast("long").alias("size"),
         F.explode("shingles").alias("shingle"),
     )
     spread = tokens.groupBy("shingle").agg(
-        F.count("*").alias("n"),
-        F.max_by("root", "centrality").alias("leader"),
-        (F.min("root") != F.max("root")).alias("is_split"),
+        F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("is_split")
     )
     shared = attach(tokens, checkpoint(spread.where("is_split")), "shingle")
-    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle"))
-    ranked = shared.withColumn("left", F.row_number().over(from_the_end).cast("long"))
-    leads = (F.col("root") == F.col("leader")).alias("leads")
-    prefixes = ranked.where(100 * F.col("left") >= percent * F.col("size"))
-    prefixes = checkpoint(prefixes.select("shingle", "doc_id", "root", "size", "left", leads))
+    outward = staged(_outward_sets(shared), "outward-sets")
+    ranked = outward.select("doc_id", "root", "size", F.posexplode("shared"))
+    ranked = ranked.selectExpr("doc_id", "root", "size", "col.*", "pos + 1L AS left")
     # The smaller set of a link needs still more shingles left.
-    small = prefixes.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
-    # A shingle's leading component, which may be huge, never meets itself in the join.
-    meets = F.when(F.col("leads"), F.array(F.lit(False))).otherwise(F.lit([False, True]))
-    large = prefixes.withColumn("leads", F.explode(meets))
+    is_deep = (100 + percent) * F.col("left") >= 2 * percent * F.col("size")
+    prefixes = ranked.where(100 * F.col("left") >= percent * F.col("size"))
+    prefixes = prefixes.withColumn("is_deep", is_deep)
+
+    reach = _within_reach(_met_components(prefixes, percent), outward, percent)
+    aimed = checkpoint(prefixes.join(reach, "doc_id"))
+    small = aimed.where("is_deep").selectExpr(
+        "shingle", "n", "target AS root", "root AS target", "struct(doc_id, size, left) AS small"
+    )
+    pairs = _join_on_shingle(aimed, small, "root", "target")
+    left = F.least("left", "small.left")
     return (
-        small.alias("small")
-        .join(large.alias("large"), ["shingle", "leads"])
-        .where("small.root != large.root AND small.size <= large.size")
-        .where(
-            (100 + percent) * F.least("small.left", "large.left")
-            >= percent * (F.col("small.size") + F.col("large.size"))
-        )
-        .select(
-            F.least("small.doc_id", "large.doc_id").alias("one"),
-            F.greatest("small.doc_id", "large.doc_id").alias("other"),
-        )
+        pairs.where("small.size <= size")
+        .where(_is_enough(left, F.col("size"), F.col("small.size"), percent))
+        .selectExpr("least(doc_id, small.doc_id) AS one", "greatest(doc_id, small.doc_id) AS other")
+    )
+
+
+def _outward_sets(shared: DataFrame) -> DataFrame:
+    """Each document's shingles that other components have too, as ``shared``, commonest first.
+
+    Members of a component that agree in those overlap every outsider alike. So the smallest of them
+    is linked to whatever any of them is, and stands for them all.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("n", "shingle")), asc=False)
+    sets = shared.groupBy("doc_id", "root", "size").agg(in_order.alias("shared"))
+    smallest = F.min(F.struct("size", "doc_id")).alias("smallest")
+    return sets.groupBy("root", "shared").agg(smallest).select("root", "smallest.*", "shared")
+
+
+def _met_components(prefixes: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, a ``target`` component that its prefix meets, and how many of its ``members``."""
+    targets = prefixes.groupBy("shingle", "n", F.col("root").alias("target")).agg(
+        F.bool_or("is_deep").alias("meets_deep"),
+        F.max("left").alias("most_left"),
+        F.min("size").alias("least_size"),
+        F.count("*").alias("members"),
+    )
+    meets = F.when(F.col("is_deep"), F.lit([False, True])).otherwise(F.lit([True]))
+    probes = prefixes.withColumn("meets_deep", F.explode(meets))
+    met = _join_on_shingle(probes, targets, "meets_deep")
+    left = F.least("left", "most_left")
+    met = met.where(_is_enough(left, F.col("size"), F.col("least_size"), percent))
+    met = met.where("root != target").groupBy("doc_id", "target")
+    return checkpoint(met.agg(F.max("members").alias("members")))
+
+
+def _within_reach(met: DataFrame, outward: DataFrame, percent: int) -> DataFrame:
+    """Those ``doc_id`` and ``target`` that may hold a link, tested where there are many members.
+
+    A document overlaps no member by more than it overlaps all their shingles together.
+    """
+    has_many = F.col("members") > _FEW_MEMBERS
+    untested, tested = met.where(~has_many).drop("members"), met.where(has_many)
+    if tested.isEmpty():
+        return untested
+    members = only(outward, checkpoint(tested.select("target").distinct()), outward["root"])
+    pooled = members.selectExpr("root AS target", "size", "inline(shared)")
+    pooled = pooled.groupBy("target", "shingle", "n").agg(F.min("size").alias("least_size"))
+    probes = tested.join(outward, "doc_id").select("doc_id", "target", "size", F.inline("shared"))
+    bounds = _join_on_shingle(probes, pooled, "target").groupBy("doc_id", "target", "size").agg(
+        F.count("*").alias("overlap"), F.min("least_size").alias("least_size")
     )
+    is_near = _is_enough(F.col("overlap"), F.col("size"), F.col("least_size"), percent)
+    return untested.union(bounds.where(is_near).select("doc_id", "target"))
+
+
+def _join_on_shingle(rows: DataFrame, table: DataFrame, *also_on: str) -> DataFrame:
+    """The rows of a shingle are dealt over more tasks the more documents, ``n``, have it."""
+    n_salts = F.ceil(F.col("n") / _DOCUMENTS_PER_SALT)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), n_salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, ["shingle", "n", "salt", *also_on])
+
+
+def _is_enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether two sets of these sizes are linked if they have so many shingles in common."""
+    return (100 + percent) * overlap.cast("long") >= percent * (size.cast("long") + other_size)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -233,7 +294,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         places = pairs.select(side, salt.alias("salt")).distinct()
         sent = places.join(sets.toDF(side, f"{side}_set"), side)
         compared = compared.withColumn("salt", salt).join(sent, [side, "salt"])
-    common = F.size(F.array_intersect("one_set", "other_set")).cast("long")
-    both = F.size("one_set").cast("long") + F.size("other_set")
-    similar = (100 + similarity.percent) * common >= similarity.percent * both
+    common = F.size(F.array_intersect("one_set", "other_set"))
+    similar = _is_enough(common, F.size("one_set"), F.size("other_set"), similarity.percent)
     return compared.where(similar).select("one", "other")

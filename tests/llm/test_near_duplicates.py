@@ -72,6 +72,51 @@ def test_the_prefix_filter_finds_the_links_that_stars_miss(documents, monkeypatc
     assert found(documents(texts.items()), 4) == brute_force(texts, 4)
 
 
+def editions(n: int) -> dict[int, str]:
+    """Four editions of a page, each just short of a link to the next, copied with two new words."""
+    draw, page, texts = random.Random(2), words(400, 0), []
+    for edition in range(4):
+        page = [f"e{edition}{x}" if at % 36 == 9 * edition else x for at, x in enumerate(page)]
+        for _ in range(n // 4):
+            copy = list(page)
+            for _ in range(2):
+                copy.insert(draw.randrange(400), f"own{len(texts)}")
+            texts.append(" ".join(copy))
+    return dict(enumerate(texts))
+
+
+def test_groups_that_are_merely_alike_are_not_compared_in_pairs(documents, monkeypatch):
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    groups = found(documents(editions(2000).items()), 5)
+    assert {root for _, root in groups.values()} == {0, 500, 1000, 1500}
+    assert sum(compared) < 20 * 2000
+
+
+def test_a_single_pair_that_bridges_two_large_groups_is_found(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_DOCUMENTS_PER_SALT", 16)
+    star_pairs = near_duplicates._star_pairs
+
+    def only_within_groups(members, similarity):
+        return star_pairs(members, similarity).where("one div 100 = other div 100")
+
+    monkeypatch.setattr(near_duplicates, "_star_pairs", only_within_groups)
+    texts = {
+        100 * group + at: f"{prose(200, 0)} {prose(24 if at == 7 else 28, 1 + group)} own{at}"
+        for group in range(2)
+        for at in range(30)
+    }
+    texts |= {doc_id: texts[doc_id].removesuffix(" own7") for doc_id in (7, 107)}
+    assert len({root for _, root in brute_force(texts | {7: ""}, 5).values()}) == 3
+    groups = found(documents(texts.items()), 5)
+    assert groups == brute_force(texts, 5) and {root for _, root in groups.values()} == {0}
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(documents):
     base = words(103, 0)
     texts = {
