@@ -9,9 +9,9 @@ from typing import NamedTuple
 class Rule(NamedTuple):
     """A hyperedge: ``head`` follows once all ``tails`` are derived. Without tails it is an axiom.
 
-    The head weighs the costs of the tails and of the rule added up, and then the audits of the tails
-    and the rule's ``letters`` end to end. That must be no less than any tail weighs, and must not
-    fall if a tail gets heavier.
+    The head weighs the costs of the tails and of the rule added up, and then the audits of the
+    tails and the rule's ``letters`` end to end. That must be no less than any tail weighs, and must
+    not fall if a tail gets heavier.
     """
 
     head: Hashable

@@ -1,4 +1,4 @@
-"""Canonical Huffman codes of limited length, and a bit stream that can be entered at checkpoints."""
+"""Canonical Huffman codes of limited length, in a bit stream that is entered at checkpoints."""
 
 from dataclasses import dataclass
 from functools import cached_property

@@ -19,7 +19,8 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts are equal if they are identical, whatever their length, and null counts as empty. Of equal
     texts the largest ``doc_id`` stays; a null id is smaller than any other. A row that is repeated
-    whole counts every time and has the same result every time. No rows give no rows.
+    whole counts every time and has the same result every time. No rows give no rows, and other
+    columns are not read, whatever their names.
     """
     return _decisions(docs).drop("fingerprint")
 

@@ -101,9 +101,9 @@ def resample(
 
     ``score`` is the weight plus Gumbel noise that depends only on ``seed`` and the id. Of the rows
     with ``min_words`` words, the ``percent`` with the highest scores are drawn, rounded down, and
-    ties go to the smaller id. Texts of any length count whole; a null or empty one weighs 0. Repeated
-    rows compete one by one. A row without an id has no score and takes no part. No rows give no
-    rows, and other columns are not read, whatever their names.
+    ties go to the smaller id. Texts of any length count whole; a null or empty one weighs 0.
+    Repeated rows compete one by one. A row without an id has no score and takes no part. No rows
+    give no rows, and other columns are not read, whatever their names.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must be from 0 to 100")

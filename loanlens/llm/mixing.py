@@ -47,6 +47,8 @@ def schedule_mix(
     Null is a source like any other, and a source without a positive weight gets nothing. A null or
     blank text has size 0 and is not taken. Every row is a document of its own, even if its id is
     null or repeated. Ties go by id, and the result depends on the seed but not on partitioning.
+    Texts of any length count whole, no rows give no rows, and other columns are not read, whatever
+    their names.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
     sized = docs.select("doc_id", _queue_name().alias("queue"), size.alias("size"))

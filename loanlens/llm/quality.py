@@ -116,8 +116,9 @@ def grade_quality(
     """For every row ``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
     A document is kept if it reaches ``min_grade`` with ``min_probability`` or more. Texts of any
-    length count whole, null counts as empty, and each row is judged on its own. A model that had
-    no ratings expects no grade and keeps everything.
+    length count whole, null counts as empty, and each row is judged on its own. A model that had no
+    ratings expects no grade and keeps everything. No rows give no rows, and other columns are not
+    read, whatever their names.
     """
     fields = "expected_grade double, tail_probability double"
     graded = from_text(lambda texts: model.grade(texts, min_grade), fields)

@@ -42,13 +42,14 @@ def repair_conversations(
     """Repair rows of ``conv_id``, ``turn``, ``role`` and ``text``, and return them part by part.
 
     A part has ``conv_id``, its number ``part``, ``is_whole``, its repaired ``turns``, the ``audit``
-    of its edits, and its share of the ``COUNTS``. The audit has a letter for each edit: Keep, Rerole,
-    Delete, or Insert an empty turn. Of equally cheap repairs that with the least audit wins.
+    of its edits, and its share of the ``COUNTS``. The audit has a letter for each edit: Keep,
+    Rerole, Delete, or Insert an empty turn. Of equally cheap repairs that with the least audit
+    wins.
 
     A turn's fault is the first of ``blank``, ``duplicate`` of an earlier role and text, and
-    ``truncated``, which is not ending in ``.``, ``!`` or ``?``. Blank and duplicate turns always go,
-    and so do repeated rows. ``gaps`` counts the missing turn numbers, and ``illegal`` the neighbours
-    whose roles cannot follow each other. Roles are told by their first letter.
+    ``truncated``, which is not ending in ``.``, ``!`` or ``?``. Blank and duplicate turns always
+    go, and so do repeated rows. ``gaps`` counts the missing turn numbers, and ``illegal`` the
+    neighbours whose roles cannot follow each other. Roles are told by their first letter.
 
     Rows go by turn, null first, and ties by role and text. A null role or text is empty, and a null
     ``conv_id`` is an id like any other. Texts and conversations of any length count whole. No rows
@@ -78,9 +79,9 @@ def repair_conversations(
 def repair_report(parts: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Per conversation the ``COUNTS``, the whole ``audit`` and ``repaired_sha256``.
 
-    That is the digest of the repaired turns as lines of ``role:text``. A ``conv_id`` in ``expected``
-    that has no parts is reported as an empty conversation. SHA-256 is sequential, so the parts of a
-    long conversation pass through it one by one.
+    That is the digest of the repaired turns as lines of ``role:text``. A ``conv_id`` in
+    ``expected`` that has no parts is reported as an empty conversation. SHA-256 is sequential, so
+    the parts of a long conversation pass through it one by one.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit(":"), turn.text))
     parts = parts.withColumn("lines", F.array_join(lines, "\n")).drop("turns")
@@ -154,7 +155,7 @@ def _with_shape(parts: DataFrame) -> DataFrame:
 
 
 def _route(spans: DataFrame, most_spans: int, fanout: int) -> DataFrame:
-    """The ``entry`` and ``goal`` state of every span on the cheapest way through its conversation."""
+    """The ``entry`` and ``goal`` of every span on the cheapest way through its conversation."""
     runs = spans.groupBy("conversation", F.expr(f"part div {fanout}").alias("run"))
     runs = runs.agg(F.sort_array(F.collect_list(F.struct("part", "moves")))["moves"].alias("steps"))
     runs = checkpoint(runs.withColumnRenamed("run", "part"))

@@ -97,10 +97,11 @@ def cheapest_moves(steps: Sequence[Step], entry: int = START, goal: int = DONE)
 
 
 def as_one_step(steps: Sequence[Step]) -> Step:
-    """The cheapest way between every two states. One digit stands for its audit's place in order."""
+    """The cheapest way between every two states. A digit stands for its audit's place in order."""
     moves = []
     for entry in range(DONE):
-        ends = [(x.audit, x.cost, to) for (at, to), x in _deductions(steps, entry) if at == len(steps)]
+        derived = _deductions(steps, entry)
+        ends = [(way.audit, way.cost, to) for (at, to), way in derived if at == len(steps)]
         moves += [Move(entry, to, cost, str(n)) for n, (_, cost, to) in enumerate(sorted(ends))]
     return tuple(moves)
 

@@ -42,7 +42,8 @@ def apply_listed_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all its subdomains
     if the path starts with the rule's. The longest wins; among equals the one with the longer
     host, and then ``block``. Rules with a null are ignored. A null URL, or one without ``://``,
-    has an empty host and path. Repeated rows give one row.
+    has an empty host and path. Repeated rows give one row. URLs of any length count whole, no pages
+    give no rows, and other columns are not read, whatever their names.
     """
     rules = rules.select(F.col("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
     rules = checkpoint(rules.dropna())
@@ -81,6 +82,8 @@ def mine_block_rules(
     All such rules are found, whatever ``max_tokens`` is. FP-growth proposes the combinations in
     baskets of up to so many tokens. A longer basket has too many to list, so there they are grown
     token by token while they can still become a rule. Each is then counted on all labelled URLs.
+    The work grows exponentially with the number of unrelated common tokens that URLs have. No rows
+    give no rules, and other columns are not read, whatever their names.
     """
     urls = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     urls = checkpoint(_spread(urls, "url").withColumn("found", url_tokens(F.col("url"))))
@@ -129,6 +132,7 @@ def judge_urls(listed: DataFrame, mined: DataFrame) -> DataFrame:
 
     ``verdict`` is the listed rule's. Without one it is ``block`` if a mined rule fits and
     ``allow`` otherwise. Of several mined rules the surest is shown, the last by name among equals.
+    No pages give no rows, and without mined rules every unlisted page is allowed.
     """
     own = "page_id", "url", "host", "path", "rule", "verdict"
     matched = _matches(listed.select(*own, url_tokens(F.col("url")).alias("found")), mined)

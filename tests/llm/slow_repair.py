@@ -70,7 +70,8 @@ def _cheapest(turns, faults) -> tuple:
 
     def best(candidates: list) -> dict:
         ranked = sorted(candidates, key=lambda candidate: candidate[1][:2], reverse=True)
-        return {end[-1:]: script for end, script in ranked if re.fullmatch(r".|\^s|[\^sa]u|ua", end)}
+        may_follow = re.compile(r".|\^s|[\^sa]u|ua").fullmatch
+        return {end[-1:]: script for end, script in ranked if may_follow(end)}
 
     def with_inserts(scripts: dict) -> dict:
         for _ in range(2):
