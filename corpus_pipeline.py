@@ -2,6 +2,8 @@
 
 Every stage takes what its predecessor kept. All but the last return the columns that they were
 given, and each result is stored as Parquet in the shared scratch space before the next one starts.
+In every stage, texts of any length count whole, no rows give no rows, and further columns pass
+through whatever their names; only ``position`` is replaced, by the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    Rows without words or without an id belong to no group and stay.
+    Rows without words or without an id belong to no group and stay. Repeated rows stay or go
+    together.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
@@ -36,7 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold less than half of every item of the table ``benchmark``.
 
-    Rows without words or without an id stay, as do all if there is no item.
+    Rows without words or without an id stay, as do all if there is no item. Repeated rows stay or
+    go together.
     """
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
@@ -45,7 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as often as it is drawn, with its ``position``.
 
-    Null is a source like any other. Rows without words or without an id are left out.
+    Null is a source like any other. Rows without words or without an id are left out. A repeated
+    row is drawn for each time that it is there, and ties go by id.
     """
     return mixing.mixed_documents(docs, standard_mix(docs))
 
