@@ -35,7 +35,7 @@ FEATURE_COLUMNS = [
 
 
 def default_pipeline(kind: str = "logistic", **settings: float) -> Pipeline:
-    """Recoding, category numbering, filling, assembly and a ``DefaultClassifier``, in that order."""
+    """Recoding, category numbering, filling and assembly, and then a ``DefaultClassifier``."""
     classifier = DefaultClassifier(kind=kind, **settings)
     return Pipeline(stages=[LoanRecoder(), CategoryIndexer(), FeatureAssembler(), classifier])
 
@@ -52,7 +52,7 @@ class _Stage(DefaultParamsReadable, DefaultParamsWritable):
 
 
 class _FittedStage(_Stage):
-    """A stage that also stores what it has learned, in the folder ``data`` beside its parameters."""
+    """A stage that stores what it has learned in the folder ``data`` beside its parameters."""
 
     def save_data(self, spark: SparkSession, folder: str) -> None:
         raise NotImplementedError
@@ -142,8 +142,8 @@ class _ClassifierParams(HasFeaturesCol, HasLabelCol):
 class DefaultClassifier(_Stage, Estimator, _ClassifierParams):
     """Fits a default model of some ``kind`` on the rows that are labelled 0 or 1.
 
-    ``penalty``, ``depth`` and ``trees`` are those of ``training`` unless they are set. Where the rows
-    lack one of the labels there is nothing to learn, and the model predicts null.
+    ``penalty``, ``depth`` and ``trees`` are those of ``training`` unless they are set. Where the
+    rows lack one of the labels there is nothing to learn, and the model predicts null.
     """
 
     defaults = {"kind": "logistic", "labelCol": LABEL}

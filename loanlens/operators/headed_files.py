@@ -65,7 +65,8 @@ class HeadedFiles:
             {"_wholes": wholes, "value_types": F.when(complete, F.array_join(kinds, ""))}
         )
         kept = all_quoted([*self.lines.columns, "_fault", "value_types"])
-        return with_outcome(prepared.selectExpr(*kept, *named(compilable(typed), self.schema.names)))
+        columns = named(compilable(typed), self.schema.names)
+        return with_outcome(prepared.selectExpr(*kept, *columns))
 
     def column_types(self, judged: DataFrame) -> DataFrame:
         """Per usable file and position: the name, the number of values and their narrowest type.

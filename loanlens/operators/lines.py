@@ -68,8 +68,8 @@ def typed_records(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
 def judged_lines(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
     """Every line, judged and split once, so that one write can send it to where it belongs.
 
-    An ``ACCEPTED`` one has the columns of the schema, and one whose ``outcome`` is ``QUARANTINE`` has
-    ``reason``, ``bad_column`` and ``line``. The other columns of each are null.
+    An ``ACCEPTED`` one has the columns of the schema, and one whose ``outcome`` is ``QUARANTINE``
+    has ``reason``, ``bad_column`` and ``line``. The other columns of each are null.
     """
     faulted = lines.withColumn("_fault", once(rejection(schema)))
     sound = F.when(F.col("_fault").isNull(), F.col("line"))
@@ -78,7 +78,7 @@ def judged_lines(lines: DataFrame, schema: StructType = LOANS) -> DataFrame:
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:
-    """Replace the struct ``_fault`` by its fields and ``outcome``; only faults keep their ``line``."""
+    """Replace the struct ``_fault`` by its fields and ``outcome``; only faults keep ``line``."""
     is_faulty = F.col("_fault").isNotNull()
     return lines.withColumns(
         {
@@ -91,9 +91,12 @@ def with_outcome(lines: DataFrame) -> DataFrame:
 
 
 def counting_outcomes(judged: DataFrame) -> tuple[DataFrame, Observation]:
-    """The same lines, and their ``n_accepted`` and ``n_rejected`` as the next action counts them."""
+    """The same lines, and ``n_accepted`` and ``n_rejected`` as the next action counts them."""
     counts, is_accepted = Observation(), F.col("outcome") == ACCEPTED
-    tallies = F.count_if(is_accepted).alias("n_accepted"), F.count_if(~is_accepted).alias("n_rejected")
+    tallies = (
+        F.count_if(is_accepted).alias("n_accepted"),
+        F.count_if(~is_accepted).alias("n_rejected"),
+    )
     return judged.observe(counts, *tallies), counts
 
 

@@ -187,7 +187,7 @@ def binned_roc_auc(
 def compare_roc_areas(
     rows: DataFrame, group: Sequence[str], score_a: str, score_b: str, label: str = LABEL
 ) -> DataFrame:
-    """Per group, the ROC areas of two scores of the same rows and DeLong's test of their difference.
+    """Per group, the ROC areas of two scores of the same rows, and DeLong's error of their gap.
 
     A row's placement is the share of the rows with the other label against which it is ranked
     rightly, ties counting half. ``std_error`` of ``auc_a - auc_b`` follows from how the two
@@ -208,7 +208,10 @@ def compare_roc_areas(
         F.expr("2 * n_defaults_so_far - n_defaults AS half_wins_of_other"),
     )
     placed = attach(scores.select(point, "_row", "_label"), checkpoint(curve), "_point").selectExpr(
-        "_point.*", "_row", "_label", "IF(_label = 1, half_wins_of_default, half_wins_of_other) wins"
+        "_point.*",
+        "_row",
+        "_label",
+        "IF(_label = 1, half_wins_of_default, half_wins_of_other) AS wins",
     )
     per_row = placed.groupBy(*group, "_row", "_label").agg(
         F.expr("sum(IF(_side = 1, wins, 0)) AS wins_a"), F.expr("sum(_side * wins) AS gap")

@@ -2,8 +2,8 @@
 
 A window sends a whole group to one task. Here edges from a sample cut the order into slices of even
 size, each row finds its slice by binary search, and the window runs within the slices. That window
-is the only shuffle of the rows. A group reaches into other slices only if an edge lies within it, so
-what those slices add makes a table of at most two rows per slice, which is safe to broadcast.
+is the only shuffle of the rows. A group reaches into other slices only if an edge lies within it,
+so what those slices add makes a table of at most two rows per slice, which is safe to broadcast.
 """
 
 import math
@@ -65,7 +65,7 @@ def nulls_last(name: str) -> SortKey:
 
 
 class Running(NamedTuple):
-    """``F.sum``, ``F.min`` or ``F.max`` of a column over the rows ``BEFORE``, ``SO_FAR`` or ``WHOLE``.
+    """``F.sum``, ``F.min`` or ``F.max`` of a column, ``BEFORE``, ``SO_FAR`` or over the ``WHOLE``.
 
     The sum of no values is 0, and their least and greatest is null.
     """
@@ -194,7 +194,8 @@ def _sample_edges(rows: DataFrame, group: Sequence[str], keys: list[SortKey]) ->
     sample = sample.select(*(key.name for key in keys))
     # They are sorted as they will be read back, in case JSON has changed a value such as bad UTF-8.
     texts = sample.select(F.to_json(F.struct("*"), _EXACT_TIMES).alias("_text"))
-    read = texts.select("_text", F.inline(F.array(F.from_json("_text", sample.schema, _EXACT_TIMES))))
+    parsed = F.from_json("_text", sample.schema, _EXACT_TIMES)
+    read = texts.select("_text", F.inline(F.array(parsed)))
     in_order = read.repartition(1).sortWithinPartitions(*(key.order() for key in keys))
     found = in_order.select("_text", _group_hash(group)).collect()
     return [found[at * len(found) // n_slices] for at in range(1, n_slices) if found]

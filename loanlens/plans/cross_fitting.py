@@ -23,11 +23,11 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Give every booked loan a default risk from a preparation and model that never saw it.
 
-    The loans fall into five folds by the hash of ``train_test_split``. For each fold a whole pipeline,
-    category numbering included, is fitted on the labelled records of the other four and stored. The
-    pipelines are loaded again to score their own folds, unlabelled loans too, and are published with
-    the ``predictions`` as ``fold_0`` to ``fold_4``. The risk is null where the other folds lack one
-    of the labels.
+    The loans fall into five folds by the hash of ``train_test_split``. For each fold a whole
+    pipeline, category numbering included, is fitted on the labelled records of the other four and
+    stored. The pipelines are loaded again to score their own folds, unlabelled loans too, and are
+    published with the ``predictions`` as ``fold_0`` to ``fold_4``. The risk is null where the other
+    folds lack one of the labels.
     """
     fold = F.floor(split_bucket("loan_id", training.SEED) * _FOLDS / 100).cast("int")
     loans = read_loans(spark, source).withColumn("fold", fold)

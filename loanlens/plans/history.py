@@ -1,8 +1,9 @@
 """The book through time: what each loan was on a past date, and what was known at a past moment.
 
-A loan's versions follow each other by ``changed_at``, null being oldest, and then by ``delivery_id``.
-Its row in the book comes before them all. Repeated rows count once. One loan or borrower may hold a
-large part of all rows, so they are walked through in sorted slices and never in one task.
+A loan's versions follow each other by ``changed_at``, null being oldest, and then by
+``delivery_id``. Its row in the book comes before them all. Repeated rows count once. One loan or
+borrower may hold a large part of all rows, so they are walked through in sorted slices and never in
+one task.
 """
 
 from datetime import datetime
@@ -47,7 +48,7 @@ class LoanHistory:
         self.table.upsert(book.distinct().withColumns(first | undelivered).to(self.table.schema), 0)
 
     def apply(self, deliveries: DataFrame) -> None:
-        """Put new deliveries in their places. Only the loans that they concern are read and written."""
+        """Put new deliveries in their places. Only their own loans are read and written."""
         arrived = deliveries.withColumnRenamed("changed_at", "valid_from")
         known = self.table.lookup(arrived.select("loan_id"), [])
         arrived = arrived.selectExpr(*all_quoted(_VERSION)).distinct()
@@ -81,7 +82,7 @@ def loan_version_history(spark: SparkSession, source: str, output: str | None =
 def loan_book_as_of(
     spark: SparkSession, source: str, output: str | None = None, *, at: str = "2021-07-01"
 ) -> DataFrame:
-    """Give the loan book as it stood at a past moment, from the history of ``loan_version_history``.
+    """Give the loan book as it stood at a past moment, from what ``loan_version_history`` stores.
 
     ``at`` is a date or a time in UTC. Any report can be rerun for that moment on the stored result.
     """
@@ -101,7 +102,8 @@ def application_borrower_exposure(spark: SparkSession, source: str) -> DataFrame
     applications = read_table(spark, source, "loan_applications")
     asked = once_per_loan(applications, "user_id", F.col("applied_at").alias("at"))
     is_placed = F.col("user_id").isNotNull() & F.col("at").isNotNull()
-    periods = _known_periods(read_loans(spark, source), read_table(spark, source, "loan_deliveries"))
+    deliveries = read_table(spark, source, "loan_deliveries")
+    periods = _known_periods(read_loans(spark, source), deliveries)
 
     # Applications and changes share one timeline, on which an application comes first at a tie.
     timeline = asked.where(is_placed).unionByName(_moves(periods), allowMissingColumns=True)
@@ -131,7 +133,9 @@ def _with_changed_columns(versions: DataFrame) -> DataFrame:
         for name in LOAN_COLUMNS
     )
     compared = slices.running(before=Running(F.max, "record", BEFORE)).selectExpr(
-        "record.*", "before IS NULL AS is_first", f"array_compact(array({differing})) changed_columns"
+        "record.*",
+        "before IS NULL AS is_first",
+        f"array_compact(array({differing})) AS changed_columns",
     )
     return compared.withColumn("shown", F.expr("int(is_first OR size(changed_columns) > 0)"))
 
@@ -140,7 +144,8 @@ def _with_periods(versions: DataFrame) -> DataFrame:
     """Add ``number``, ``valid_to`` and ``is_current`` to the shown versions, walking backwards."""
     is_shown = F.col("shown") == 1
     starts = versions.withColumn("start", F.when(is_shown, F.struct("valid_from")))
-    slices = SortedSlices.of(starts, ["loan_id"], [descending("valid_from"), descending("delivery_id")])
+    newest_first = [descending("valid_from"), descending("delivery_id")]
+    slices = SortedSlices.of(starts, ["loan_id"], newest_first)
     walked = slices.running(
         next_start=Running(F.min, "start", BEFORE),
         n_later=Running(F.sum, "shown", BEFORE),
@@ -156,7 +161,7 @@ def _with_periods(versions: DataFrame) -> DataFrame:
 
 
 def _known_periods(book: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each version that was ever the newest on hand: after ``since``, up to and including ``until``.
+    """Each version that was ever the newest on hand: after ``since`` and through ``until``.
 
     It is that from its own arrival until the first arrival of a newer one. Null is an open end.
     """

@@ -58,7 +58,7 @@ class LoadedExports:
         )
 
     def load(self, lines: DataFrame) -> dict[str, int]:
-        """Add the lines that are not there yet, and return their ``n_accepted`` and ``n_rejected``."""
+        """Add the lines that are new, and return their ``n_accepted`` and ``n_rejected``."""
         if "file_path" in lines.columns:
             self.register(lines)
         else:
@@ -76,7 +76,8 @@ class LoadedExports:
     def accepted(self, versions: Sequence[int] | None = None, with_path: bool = False) -> DataFrame:
         """The typed records of some versions or of all, each with the place of its line."""
         path = ["file_path"] if with_path else []
-        return self._with(ACCEPTED, versions).selectExpr(*all_quoted([*_PLACE, *path, *LOAN_COLUMNS]))
+        columns = all_quoted([*_PLACE, *path, *LOAN_COLUMNS])
+        return self._with(ACCEPTED, versions).selectExpr(*columns)
 
     def quarantine(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The other lines of some versions or of all, with their places and reasons."""

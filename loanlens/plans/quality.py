@@ -66,8 +66,8 @@ def failing_loans(loans: DataFrame) -> DataFrame:
 def loan_rule_violations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every loan and rule that it breaks among those that the reports and models assume.
 
-    Two tables are published below ``output``. ``quarantine`` holds each such loan with its rules and
-    the values that were checked, and ``loans_per_rule`` holds the counts that are also logged.
+    Two tables are published below ``output``. ``quarantine`` holds each such loan with its rules
+    and the values that were checked, and ``loans_per_rule`` holds the counts that are also logged.
     """
     with publishing(spark, output_folder(spark, output, "rule-violations")) as release:
         failing = release.add_table("quarantine", failing_loans(read_loans(spark, source)))

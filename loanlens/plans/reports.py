@@ -55,7 +55,7 @@ def interest_per_loan(loans: DataFrame) -> DataFrame:
 
 
 def with_long_tenure(loans: DataFrame, more_than_years: int = 5) -> DataFrame:
-    """The loans of borrowers who are not known to have a short tenure. A missing one is left out."""
+    """The loans of borrowers whose tenure is given, and is not known to be short."""
     return exclude_values(loans, "work_year", TENURE_LABELS[: more_than_years + 1])
 
 

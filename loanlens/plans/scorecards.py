@@ -196,7 +196,8 @@ def scorecard_auc_significance(spark: SparkSession, source: str) -> DataFrame:
     areas = metrics.compare_roc_areas(shared, ["scorecard_a", "scorecard_b"], "score_a", "score_b")
     difference = F.abs(F.col("auc_a") - F.col("auc_b"))
     tested = areas.where("n_defaults >= 2 AND n_others >= 2")
-    return tested.withColumn("is_significant", difference > _SIGNIFICANT_ERRORS * F.col("std_error"))
+    margin = _SIGNIFICANT_ERRORS * F.col("std_error")
+    return tested.withColumn("is_significant", difference > margin)
 
 
 def scorecard_profit_backtest(spark: SparkSession, source: str) -> DataFrame:
@@ -234,7 +235,7 @@ def scorecard_profit_backtest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _pairs_of(rows: DataFrame, column: str) -> DataFrame:
-    """Replace an array with an entry per scorecard by every entry ``a`` and each later one ``b``."""
+    """Replace an array with an entry per scorecard by every entry ``a`` and each later ``b``."""
     firsts = rows.select("*", F.posexplode(column).alias("position", "a"))
     later = F.slice(column, F.col("position") + 2, F.size(column))
     return firsts.withColumn("b", F.explode(later)).drop(column, "position")

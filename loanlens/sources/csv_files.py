@@ -40,9 +40,9 @@ def read_csv(
     """Read CSV files that start with a header, taking columns by name.
 
     Without ``schema`` each column is a number if it can be and text otherwise, which costs a pass,
-    and all files must have the same header. With it, each file may order its columns in its own way,
-    and a value that is not of its column's type fails the job. Empty fields are null. Blank lines
-    and repeats of the header are skipped.
+    and all files must have the same header. With it, each file may order its columns in its own
+    way, and a value that is not of its column's type fails the job. Empty fields are null. Blank
+    lines and repeats of the header are skipped.
 
     A record with broken quoting or the wrong number of fields fails the read, which names its file
     and line; such files belong to ``ingest_loan_files``. So does a quoted value with a line in it
@@ -52,7 +52,7 @@ def read_csv(
 
 
 def scan_csv(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line as ``value``, with its ``file`` and the ``block`` that its task has of that file."""
+    """Every line as ``value``, with its ``file`` and the ``block`` of it that its task reads."""
     return reader.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -151,7 +151,8 @@ def _pieced_together(odd: DataFrame, header: str, n_fields: int, separator: str)
         F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n").alias("line"),
     )
     line = F.col("line")
-    is_sound = F.col("is_unbroken") & (csv_text.has_fields(line, n_fields, separator) | (line == ""))
+    is_complete = csv_text.has_fields(line, n_fields, separator) | (line == "")
+    is_sound = F.col("is_unbroken") & is_complete
     is_fine = F.when(F.col("number") == 1, line == header).otherwise(is_sound)
     pieced = pieced.withColumn("line", _without_return("line"))
     return checkpoint(pieced.select("file", "number", "line", is_fine.alias("is_fine")))

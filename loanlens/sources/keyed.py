@@ -1,8 +1,8 @@
 """A Parquet table with one row per key, whose upserts and lookups cost what they hold.
 
-The table is a few *runs*: folders of files that are sorted by key, in which a newer run overrules an
-older one. An upsert adds a run. Recent runs are merged once there are enough of them, but only with
-runs of a like size, so a large table is not rewritten until as much again has changed.
+The table is a few *runs*: folders of files that are sorted by key, in which a newer run overrules
+an older one. An upsert adds a run. Recent runs are merged once there are enough of them, but only
+with runs of a like size, so a large table is not rewritten until as much again has changed.
 
 A lookup narrows its reading twice. The key ranges of the files tell which of them to open, and
 Parquet's page index, given the keys themselves, tells which few hundred rows of a file to decode.
@@ -76,7 +76,8 @@ class KeyedTable:
     def lookup(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows whose first key column, an integer, has one of the values in ``keys``.
 
-        They have the key and the given ``columns``, or else all. ``keys`` may be read several times.
+        They have the key and the given ``columns``, or else all. ``keys`` may be read several
+        times.
         """
         names = self.schema.names if columns is None else [*self.key, *columns]
         keys = keys.toDF(self.key[0]).dropna().distinct()

@@ -1,9 +1,9 @@
 """Publishing several outputs together, so that readers see all of one run or all of another.
 
 A run writes its outputs into a new folder ``release-N-<id>`` and then, as its very last step, the
-small file ``manifests/N.json`` that lists them. The manifest with the greatest number is the current
-release. Nothing is overwritten or removed, so a run that stops at any point leaves the current
-release whole, and so does a run that ends while someone is still reading.
+small file ``manifests/N.json`` that lists them. The manifest with the greatest number is the
+current release. Nothing is overwritten or removed, so a run that stops at any point leaves the
+current release whole, and so does a run that ends while someone is still reading.
 """
 
 import json
@@ -77,7 +77,7 @@ class Draft(Release):
         return self.spark.read.schema(rows.schema).parquet(root)
 
     def add_model(self, name: str, model: PipelineModel) -> PipelineModel:
-        """Add a fitted pipeline, and return it as ``PipelineModel.load`` gets it from its folder."""
+        """Add a fitted pipeline, and return it as it is loaded from its folder."""
         self.outputs[name] = {"folder": f"{self.home}/{name}", "format": "pipeline"}
         model.save(self.folder(name))
         return PipelineModel.load(self.folder(name))
@@ -90,7 +90,7 @@ class Draft(Release):
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[Draft]:
-    """A draft that becomes the current release below ``path`` if the block ends without an error."""
+    """A draft that becomes the current release below ``path`` unless the block fails."""
     number = max(release_numbers(spark, path), default=-1) + 1
     draft = Draft(spark, path, number, f"release-{number}-{uuid.uuid4().hex[:12]}")
     yield draft

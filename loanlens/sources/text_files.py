@@ -23,7 +23,9 @@ _BLOCK = ["file_id", "file_size", "block"]
 _PEEK_BYTES = 1 << 14
 
 # What Arrow can look into: these file systems, and no compression but gzip.
-_OPEN_FILE = re.compile(r"(file|hdfs|s3a?|gs|abfss?):(?!.*\.(bz2|deflate|lz4|lzo|snappy|zstd?|gzip)$)")
+_OPEN_FILE = re.compile(
+    r"(file|hdfs|s3a?|gs|abfss?):(?!.*\.(bz2|deflate|lz[4o]|snappy|zstd?|gzip)$)"
+)
 
 
 def scan_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -51,7 +53,7 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
         return with_byte_offsets(checkpoint(blocks))
     mark, peek_bytes = _BYTE_ORDER_MARK, _PEEK_BYTES
 
-    # This is defined here so that it travels with the task, and executors need not have it installed.
+    # Defined here, it travels with the task, and executors need not have this package installed.
     def first_line_start(uri: str, block: int) -> int:
         system, name = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
         if block == 0:

@@ -39,7 +39,8 @@ class Ledger:
 
     Subtracting doubles would let rounding errors pile up, and one absurd amount ruin a total for
     good. So sums are kept as decimals, one for each order of magnitude, and an amount that is taken
-    back leaves no trace. A batch thus costs its own entries, however large the groups that it touches.
+    back leaves no trace. A batch thus costs its own entries, however large the groups that it
+    touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, group: str):
@@ -74,5 +75,5 @@ class Ledger:
         self.table.upsert(totals, version)
 
     def read(self) -> DataFrame:
-        """The groups that have members: ``n``, ``n_priced`` with a finite amount, and its ``total``."""
+        """The groups with members: ``n``, ``n_priced`` with a finite amount, and its ``total``."""
         return self.table.read().where("n > 0").select(*self.group, "n", "n_priced", "total")

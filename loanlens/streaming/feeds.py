@@ -55,7 +55,7 @@ class Feeds:
         self._landings: list[tuple[DataFrame, Handler, str]] = []
 
     def read(self, name: str) -> DataFrame:
-        """A table's files as a stream with its declared schema; ``placed_lines`` completes lines."""
+        """A table's files as a stream with its declared schema; lines need ``placed_lines``."""
         table, schema = find_table(self.spark, self.source, name), TABLES[name]
         path = table.path
         if storage.is_file(self.spark, path):
@@ -115,7 +115,7 @@ class Feeds:
 
 
 def placed_lines(batch: DataFrame) -> DataFrame:
-    """A batch of ``loan_lines`` with ``byte_offset``, and ``file_path`` where the files are text."""
+    """A batch of ``loan_lines`` with ``byte_offset``, and ``file_path`` if the files are text."""
     if "byte_offset" in batch.columns:
         return batch.withColumn("file_path", F.lit(None).cast("string"))
     return with_byte_offsets(batch)

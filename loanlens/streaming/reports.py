@@ -44,8 +44,8 @@ def stream_publish_loan_reports(
 
     Files must arrive whole. They are read as ``load_exports_by_header`` does, and lines that it
     rejects go to quarantine. Each loan counts once, by its last line in the last file that has it.
-    After every batch the five reports become one release in ``reports`` below ``output``. The result
-    stacks those of the current release: per ``report`` and ``label`` the loans ``n``, their
+    After every batch the five reports become one release in ``reports`` below ``output``. The
+    result stacks those of the current release: per ``report`` and ``label`` the loans ``n``, their
     ``share`` of the report, and for a borrower's interest its sum ``total_money``.
     """
     output = output_folder(spark, output, "live-reports")
@@ -62,7 +62,8 @@ def stream_publish_loan_reports(
         changes = apply_deliveries(loans, records, number, list(_LINE_ORDER))
         totals.post(_entries(signed_versions(changes)), number)
         with publishing(spark, published) as release:
-            release.add_tables(_with_shares(totals.read()), "report", dict.fromkeys(REPORTS, _SHOWN))
+            reports = _with_shares(totals.read())
+            release.add_tables(reports, "report", dict.fromkeys(REPORTS, _SHOWN))
 
     feeds = Feeds(spark, source, output, pace)
     feeds.run(feeds.read("loan_lines"), update)
@@ -93,7 +94,8 @@ def _entries(versions: DataFrame) -> DataFrame:
         entries = rows.select(F.lit(report), F.col(label).cast("string"), "sign", money)
         return entries.toDF("report", "label", "sign", "amount")
 
-    loans = versions.withColumns({"lo": bucket_start("total_loan"), "owed": finite(interest_owed())})
+    measures = {"lo": bucket_start("total_loan"), "owed": finite(interest_owed())}
+    loans = versions.withColumns(measures)
     reports = (
         under("industry", loans, "industry"),
         under("amount", loans.where(F.col("lo").isNotNull()), "lo"),

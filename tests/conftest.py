@@ -11,7 +11,7 @@ from loanlens.operators import joins, ordered
 from loanlens.session import build_session
 from tests import made_up
 
-# The jobs here are too short for the JVM's optimising compiler or a concurrent collector to pay off.
+# The jobs here are too short for an optimising compiler or a concurrent collector to pay off.
 _SHORT_JOBS = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     " -XX:+UseParallelGC -XX:+UseTransparentHugePages"

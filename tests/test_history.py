@@ -15,7 +15,8 @@ def day(number: int):
 
 def test_a_late_delivery_comes_between_versions_and_brings_a_hidden_one_to_light(spark, tmp_path):
     output, book = str(tmp_path / "out"), [loan(5, f0=NAN, f1=0.0)] * 2
-    unchanged, late = delivery(1, 5, 20, f0=NAN, f1=-0.0), delivery(2, 5, 10, f0=None, f1=0.0, use=2)
+    unchanged = delivery(1, 5, 20, f0=NAN, f1=-0.0)
+    late = delivery(2, 5, 10, f0=None, f1=0.0, use=2)
     first, second = (
         made_up.write_tables(tmp_path / str(at), loans=book, loan_deliveries=rows)
         for at, rows in enumerate([[unchanged], [late, late, unchanged, delivery(3, 6, 15)]])

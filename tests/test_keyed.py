@@ -64,8 +64,7 @@ def test_a_thousand_scattered_deliveries_read_and_write_little_of_a_large_table(
     spark, book, tmp_path, monkeypatch, every_run_is_large
 ):
     feed = read_table(spark, book, "loan_deliveries")
-    low, high = feed.agg(F.min("loan_id"), F.max("loan_id")).first()
-    spread_out = F.floor((F.col("loan_id") - low) / (high - low + 1) * LARGE)
+    spread_out = F.pmod(F.xxhash64("loan_id"), F.lit(LARGE))
     batch = feed.orderBy("delivery_id").limit(1000).withColumn("loan_id", spread_out)
     ids = np.unique(batch.select("loan_id").toArrow()[0])
     assert len(np.unique(ids * 100 // LARGE)) > 50
@@ -95,7 +94,8 @@ def test_a_thousand_scattered_deliveries_read_and_write_little_of_a_large_table(
 
 
 def test_an_amount_that_is_taken_back_leaves_no_trace_in_a_ledger(spark, tmp_path):
-    ledger, schema = Ledger(spark, str(tmp_path), "who string"), "who string, sign int, amount double"
+    ledger = Ledger(spark, str(tmp_path), "who string")
+    schema = "who string, sign int, amount double"
     passing = [("a", 1.7e308), ("a", -3e17), ("a", 1e-320), ("a", INF), (None, 5.0), ("gone", 1.0)]
     staying = [("a", 0.1), ("a", 0.2), ("a", 0.0), ("a", NAN), (None, None), ("tiny", 1.5e-200)]
     ledger.post(local_frame(spark, [(who, 1, x) for who, x in passing + staying], schema), 0)

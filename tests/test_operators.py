@@ -48,7 +48,8 @@ def test_slices_follow_the_order_of_a_plain_window(spark, as_if_large, descendin
         "array(NULL, double('nan'), -0d, 0d, 0.1d, double('-inf'), 1e-320d)[id % 7] AS x",
         "IF(id % 11 > 0, timestamp_micros(id % 3), NULL) AS at",
     )
-    order = [SortKey("x", descending, nulls_first), SortKey("at", not descending, nulls_first), "id"]
+    keys = SortKey("x", descending, nulls_first), SortKey("at", not descending, nulls_first)
+    order = [*keys, "id"]
     sliced = SortedSlices.of(rows, ["g"], order).running(least=Running(F.min, "id", BEFORE))
     window = Window.partitionBy("g").orderBy(order[0].order(), order[1].order(), "id")
     plain = rows.select("id", F.min("id").over(window.rowsBetween(Window.unboundedPreceding, -1)))

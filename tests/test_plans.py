@@ -93,9 +93,11 @@ def test_a_rank_over_many_slices_shuffles_its_rows_once(spark, as_if_large, caps
 def test_a_load_judges_and_splits_each_line_in_one_place(spark, small_book, capsys):
     lines = read_lines(spark, small_book)
     nodes = final_plan(HeadedFiles.of(lines).judged(), capsys).splitlines()
-    assert [sum(x in node for node in nodes) for x in ("FileScan", "split(line", "missing_id")] == [1] * 3
+    for work in ("FileScan", "split(line", "missing_id"):
+        assert sum(work in node for node in nodes) == 1
     nodes = final_plan(line_operators.judged_lines(lines), capsys).splitlines()
-    assert [sum(x in node for node in nodes) for x in ("FileScan", "AS _values", "missing_id")] == [1] * 3
+    for work in ("FileScan", "AS _values", "missing_id"):
+        assert sum(work in node for node in nodes) == 1
 
 
 def test_one_hot_coefficients_are_joined_and_not_written_into_the_plan(spark, small_book, capsys):

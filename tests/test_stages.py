@@ -47,7 +47,9 @@ def test_the_stages_are_tuned_by_a_cross_validator_among_others(spark, small_boo
     tuned = CrossValidator(
         estimator=Pipeline(stages=[*preparation, slicer, classifier]),
         estimatorParamMaps=ParamGridBuilder().addGrid(classifier.depth, [0, 2]).build(),
-        evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="is_default"),
+        evaluator=BinaryClassificationEvaluator(
+            rawPredictionCol="probability", labelCol="is_default"
+        ),
         numFolds=2,
         parallelism=2,
         seed=1,
@@ -82,7 +84,8 @@ def test_each_fold_is_scored_by_the_exact_fit_of_the_others(spark, small_book, t
 
 @pytest.mark.parametrize("label", [0, None])
 def test_without_both_labels_a_stored_pipeline_predicts_null(spark, tmp_path, label):
-    loans = read_loans(spark, made_up.write_tables(tmp_path, loans=[made_up.loan(1, is_default=label)]))
+    source = made_up.write_tables(tmp_path, loans=[made_up.loan(1, is_default=label)])
+    loans = read_loans(spark, source)
     stages.default_pipeline().fit(loans.dropna(subset="is_default")).save(str(tmp_path / "model"))
     row = PipelineModel.load(str(tmp_path / "model")).transform(loans).first()
     assert (row.probability, row.prediction, row.n_unseen) == (None, None, 5 * (label is None))
