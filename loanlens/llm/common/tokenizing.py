@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from loanlens.llm.common.words import chunks, offsets_of
 
 # The memory of pieces is emptied when it has grown to this size.
-MEMORY_BYTES = 1 << 26
+MEMORY_BYTES = 1 << 25
 
 _IDS = pa.list_(pa.int32())
 

@@ -151,12 +151,7 @@ def token_file_index(
         output_folder(spark, output, "token-files"),
         tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
     )
-    return files.documents().select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        token_files.ids_crc32("ids").alias("ids_crc32"),
-    )
+    return files.checksums()
 
 
 def importance_sample(spark: SparkSession, source: str) -> DataFrame:

@@ -14,13 +14,13 @@ Texts are tokenized once, where they lie. Only their ids are shuffled, and only
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -48,7 +48,8 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check
 class Layout:
     """How the ids are laid out. Shards and blocks end at the first document past their size.
 
-    No code is longer than ``max_bits``, so the decoding table has ``2 ** max_bits`` entries at most.
+    No code is longer than ``max_bits``, so the decoding table has ``2 ** max_bits`` entries at
+    most.
     """
 
     max_bits: int = 20
@@ -63,7 +64,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class TokenFiles:
-    """A complete folder of token files. Each of the ``blocks`` has the ``start`` of its first id."""
+    """A complete folder of token files, whose ``blocks`` know their ``start`` among all ids."""
 
     blocks: DataFrame
     code: CanonicalCode
@@ -85,20 +86,19 @@ class TokenFiles:
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start``, the number of ids before it, and ``ids`` of every document."""
-        code = self.code
+        return self._per_document("ids array<int>", lambda ids, lengths: [as_lists(ids, lengths)])
 
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _rows(batches):
-                lengths = np.array(block["doc_lengths"])
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                        "start": block["start"] + offsets_of(lengths)[:-1],
-                        "ids": as_lists(_decoded(code, block, 0, block["n_tokens"]), lengths),
-                    }
-                )
+    def checksums(self) -> DataFrame:
+        """Decode every document as ``documents`` does, but give ``n_tokens`` and ``ids_crc32``.
+
+        That is the CRC-32 of its ids as little-endian unsigned 32-bit integers.
+        """
+
+        def describe(ids: np.ndarray, lengths: np.ndarray) -> list:
+            own = np.split(ids.astype("<u4"), np.cumsum(lengths)[:-1])
+            return [lengths, pa.array(map(zlib.crc32, own), pa.int64())]
 
-        return self.blocks.mapInArrow(decode, "doc_id long, start long, ids array<int>")
+        return self._per_document("n_tokens long, ids_crc32 long", describe)
 
     def window(self, first: int, end: int) -> DataFrame:
         """The ids from position ``first`` up to ``end``, as ``start`` and ``ids`` per block.
@@ -118,6 +118,20 @@ class TokenFiles:
         overlaps = F.greatest(start, F.lit(first)) < F.least(start + n_tokens, F.lit(end))
         return self.blocks.where(overlaps).mapInArrow(decode, "start long, ids array<int>")
 
+    def _per_document(self, fields: str, describe: Callable[..., list]) -> DataFrame:
+        """``describe`` makes the ``fields`` from the ids of a block and its documents' lengths."""
+        code, schema = self.code, as_schema(f"doc_id long, start long, {fields}")
+
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _rows(batches):
+                lengths = np.array(block["doc_lengths"], np.int64)
+                described = describe(_decoded(code, block, 0, block["n_tokens"]), lengths)
+                doc_ids = pa.array(block["doc_ids"], pa.int64())
+                starts = block["start"] + offsets_of(lengths)[:-1]
+                yield pa.record_batch([doc_ids, starts, *described], schema.names)
+
+        return self.blocks.mapInArrow(decode, schema)
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, layout: Layout = Layout()
@@ -154,17 +168,6 @@ def write_token_files(
     return TokenFiles.open(spark, folder)
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The CRC-32 of an array of ids as little-endian unsigned 32-bit integers."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        ends = np.cumsum(lists.value_lengths().to_numpy())
-        return pa.array(map(zlib.crc32, np.split(values, ends)[:-1]), pa.int64())
-
-    return F.arrow_udf(checksums, "long")(ids)
-
-
 def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> DataFrame:
     """``doc_id`` and ``ids`` as bytes, stored. ``digest`` and ``row`` tell repeated ids apart."""
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
@@ -178,6 +181,7 @@ def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.d
                 buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ended)]
                 packed = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
                 yield pa.record_batch({"doc_id": batch["doc_id"][chunk], "ids": packed})
+                pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), text)
@@ -212,7 +216,7 @@ def _count_shards(spark: SparkSession, n_tokens: int, layout: Layout) -> int:
 
 
 def _blocks(tokens: DataFrame, code: CanonicalCode, id_type: np.dtype, layout: Layout) -> DataFrame:
-    """Code each sorted partition as one shard. A block's ``offset`` counts from the shard's start."""
+    """Code each sorted partition as one shard, from whose start a block's ``offset`` counts."""
     schema = to_arrow_schema(as_schema(_BLOCKS))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,9 +266,8 @@ def _decoded(code: CanonicalCode, block: dict, first: int, end: int) -> np.ndarr
     stride = block["stride"]
     skipped = first // stride
     checkpoints = np.array(block["checkpoints"][skipped : math.ceil(end / stride)])
-    return code.decode(block["payload"], checkpoints, stride, end - skipped * stride)[
-        first % stride :
-    ]
+    ids = code.decode(block["payload"], checkpoints, stride, end - skipped * stride)
+    return ids[first % stride :]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
