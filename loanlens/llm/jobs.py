@@ -4,6 +4,7 @@
 * ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents
 * ``benchmark``: ``item_id`` and ``text`` of the evaluation items that must not be trained on
 * ``pages``: ``page_id`` and ``url``
+* ``page_labels``, which may be absent: ``page_id`` and ``blocked``, for some of the pages
 * ``conversations``: ``conv_id``, ``turn``, ``role`` and ``text``
 
 Classifiers are fitted without a fold of the documents, marked ``held_out``, on which they can be
@@ -30,9 +31,9 @@ from loanlens.llm import (
     toxicity,
     url_filter,
 )
-from loanlens.llm.common.samples import in_fold
+from loanlens.llm.common.samples import draw, in_fold
 from loanlens.sources.frames import local_frame
-from loanlens.sources.storage import checkpoint, output_folder
+from loanlens.sources.storage import checkpoint, exists, output_folder
 
 # The sources, in code point order, weigh so much in turn.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -88,18 +89,23 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block each page, by a listed rule or else by the mined ones.
+    """Allow or block each page, by a listed rule or else by those mined from ``page_labels``.
 
-    Pages have no labels of their own, so those that a listed rule blocks, or whose host has an
-    unwanted word, are the blocked examples from which rules are mined.
+    Without that table, the pages that a listed rule blocks, or whose host has an unwanted word, are
+    the blocked examples and all others the clean ones.
     """
-    rules = local_frame(spark, LISTED_URL_RULES, "host string, path string, verdict string")
-    pages = read_corpus_table(spark, source, "pages")
-    listed = checkpoint(url_filter.apply_listed_rules(pages, rules))
-    labelled = url_filter.label_by_keywords(listed, UNWANTED_HOST_WORDS)
+    listed, labelled = _listed_and_labelled_pages(spark, source)
     return url_filter.judge_urls(listed, url_filter.mine_block_rules(labelled))
 
 
+def url_rule_accuracy(spark: SparkSession, source: str, held_out_share: float = 0.25) -> DataFrame:
+    """Precision and recall of mined URL rules, on labelled URLs that the mining has not seen."""
+    _, labelled = _listed_and_labelled_pages(spark, source)
+    held_out = draw("url") < held_out_share
+    mined = url_filter.mine_block_rules(labelled.where(~held_out))
+    return url_filter.measure_rules(labelled.where(held_out), mined)
+
+
 def license_findings(spark: SparkSession, source: str) -> DataFrame:
     """The license families that each document names, and the paragraphs that do so."""
     docs = read_corpus_table(spark, source, "documents")
@@ -164,3 +170,13 @@ def importance_sample(spark: SparkSession, source: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
     """The conversations with their faulty turns removed and their roles in a legal order."""
     return repair.repair_conversations(read_corpus_table(spark, source, "conversations"))
+
+
+def _listed_and_labelled_pages(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    rules = local_frame(spark, LISTED_URL_RULES, "host string, path string, verdict string")
+    pages = read_corpus_table(spark, source, "pages")
+    listed = checkpoint(url_filter.apply_listed_rules(pages, rules))
+    if exists(spark, f"{source.rstrip('/')}/page_labels.parquet"):
+        labels = read_corpus_table(spark, source, "page_labels").select("page_id", "blocked")
+        return listed, listed.join(labels, "page_id").select("url", "blocked")
+    return listed, url_filter.label_by_keywords(listed, UNWANTED_HOST_WORDS)

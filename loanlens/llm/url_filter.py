@@ -3,8 +3,10 @@
 Everything here is built from Spark's own expressions and MLlib; no row reaches Python.
 """
 
+import math
 import string
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,42 @@ from loanlens.sources.storage import checkpoint, staged
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
+@dataclass(frozen=True)
+class _Criteria:
+    """What a combination of ``length`` tokens needs of its counts ``n`` and ``n_blocked``."""
+
+    least: float
+    min_confidence: float
+    significance: float | None
+    base_rate: float
+    n_tokens: int
+
+    def is_rule(self, length: Column) -> Column:
+        """By Chernoff's bound, luck gives such counts with a chance of ``exp(-evidence)``."""
+        blocked, clean = F.col("n_blocked"), F.col("n") - F.col("n_blocked")
+        rate = blocked / F.col("n")
+        sure = (blocked >= self.least) & (rate >= self.min_confidence)
+        if self.significance is None:
+            return sure
+        evidence = sum(
+            F.coalesce(n * F.log(F.try_divide(n, F.col("n") * expected)), F.lit(0.0))
+            for n, expected in ((blocked, self.base_rate), (clean, 1 - self.base_rate))
+        )
+        return sure & (rate > self.base_rate) & (evidence >= self._evidence_needed(length))
+
+    def blocked_needed(self, length: int) -> float:
+        """With fewer blocked URLs nothing so long or longer is a rule, even if none is clean."""
+        if self.significance is None:
+            return self.least
+        if not 0 < self.base_rate < 1:
+            return math.inf
+        return max(self.least, self._evidence_needed(length) // -math.log(self.base_rate))
+
+    def _evidence_needed(self, length: int | Column) -> float | Column:
+        """Each length gets half the risk of the one before, shared among its combinations."""
+        return length * math.log(2 * max(self.n_tokens, 1)) - math.log(self.significance)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -72,31 +110,36 @@ def mine_block_rules(
     min_confidence: float = 0.9,
     min_urls: int = 3,
     max_tokens: int = 8,
+    significance: float | None = 0.05,
 ) -> DataFrame:
     """``tokens``, ``support`` and ``confidence`` of the rules "a URL with all these is blocked".
 
     ``labelled`` has ``url`` and ``blocked``; rows with a null teach nothing and repeats count once.
     A combination is a rule if ``min_support`` of the blocked URLs, and ``min_urls`` at least, have
-    it, if ``min_confidence`` of the URLs that have it are blocked, and if no part of it is a rule.
+    it, if ``min_confidence`` of the URLs that have it are blocked, if luck does not explain that,
+    and if no part of it is a rule. Labels dealt at random give any rule at all with a chance of
+    ``significance`` at most. Tokens that stand in the very same URLs are one class: the first by
+    name is in ``tokens``, and ``alike`` lists for each of those the class, of which any will do.
 
     All such rules are found, whatever ``max_tokens`` is. FP-growth proposes the combinations in
     baskets of up to so many tokens. A longer basket has too many to list, so there they are grown
     token by token while they can still become a rule. Each is then counted on all labelled URLs.
-    The work grows exponentially with the number of unrelated common tokens that URLs have. No rows
-    give no rules, and other columns are not read, whatever their names.
+    Longer rules need more blocked URLs to be significant, which ends the growth early; with
+    ``significance=None`` the work is exponential in the number of unrelated common tokens of a URL.
+    No rows give no rules, and other columns are not read, whatever their names.
     """
-    urls = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-    urls = checkpoint(_spread(urls, "url").withColumn("found", url_tokens(F.col("url"))))
-    n_blocked = urls.where("blocked").count()
+    urls = _spread(_known(labelled), "url")
+    urls = checkpoint(urls.withColumn("found", url_tokens(F.col("url"))))
+    n_urls, n_blocked = urls.agg(*_counts()).first()
     least = max(min_urls, min_support * n_blocked)
-    confidence = F.col("n_blocked") / F.col("n")
-    common, sure = F.col("n_blocked") >= least, confidence >= min_confidence
     tokens = urls.select("url", "blocked", F.explode("found").alias("token"))
-    frequent = checkpoint(_collapsed(tokens, common))
+    frequent = checkpoint(_collapsed(tokens, least))
+    base_rate = n_blocked / max(n_urls, 1)
+    criteria = _Criteria(least, min_confidence, significance, base_rate, frequent.count())
     small = fits_broadcast(frequent)
 
     # A token that is a rule by itself is part of no other, so the baskets do without it.
-    weak = frequent.where(~sure).drop("alike")
+    weak = _growing(frequent, criteria, 1).drop("alike")
     rated = lookup(tokens, weak, ["token"], small=small).dropna()
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "token")))["token"].alias("found")
     baskets = rated.groupBy("url", "blocked").agg(rarest_first)
@@ -105,10 +148,10 @@ def mine_block_rules(
 
     # A rule is either in a long blocked basket, or has all its support from the short ones.
     short = baskets.where(F.col("blocked") & (F.size("found") <= max_tokens))
-    share = min((least - 0.5) / max(short.count(), 1), 1.0)
+    share = min((criteria.blocked_needed(2) - 0.5) / max(short.count(), 1), 1.0)
     itemsets = FPGrowth(itemsCol="found", minSupport=max(share, 0.0)).fit(short).freqItemsets
     proposed = itemsets.select("items").where(F.size("items") > 1)
-    for grown in _grown_rules(tallied, weak, common, sure, max_tokens):
+    for grown in _grown_rules(tallied, weak, criteria, max_tokens):
         proposed = proposed.union(grown)
     proposed = proposed.select(F.array_sort("items").alias("tokens"))
 
@@ -118,38 +161,50 @@ def mine_block_rules(
     fitting = _matches(tallied, checkpoint(index)).where("fits")
     counted = fitting.groupBy("tokens", "token").agg(*_totals())
     single = frequent.select(F.array("token").alias("tokens"), "token", "n", "n_blocked")
-    rules = counted.unionByName(single).where(common & sure)
+    rules = counted.unionByName(single).where(criteria.is_rule(F.size("tokens")))
     support = (F.col("n_blocked") / n_blocked).alias("support")
-    rules = checkpoint(rules.select("tokens", "token", support, confidence.alias("confidence")))
+    confidence = (F.col("n_blocked") / F.col("n")).alias("confidence")
+    rules = checkpoint(rules.select("tokens", "token", support, confidence))
     wider = _matches(rules.select(F.col("tokens").alias("found")), rules)
     redundant = wider.where("fits AND size(tokens) < size(found)").select("found").toDF("tokens")
-    minimal = checkpoint(rules.join(redundant, "tokens", "left_anti"))
-    return checkpoint(_spelled_out(minimal, frequent, small=small))
+    minimal = rules.join(redundant, "tokens", "left_anti")
+    return checkpoint(_with_classes(minimal, frequent, small=small))
 
 
 def judge_urls(listed: DataFrame, mined: DataFrame) -> DataFrame:
     """Settle the result of ``apply_listed_rules``, and add ``mined_rule`` and its ``confidence``.
 
     ``verdict`` is the listed rule's. Without one it is ``block`` if a mined rule fits and
-    ``allow`` otherwise. Of several mined rules the surest is shown, the last by name among equals.
-    No pages give no rows, and without mined rules every unlisted page is allowed.
+    ``allow`` otherwise. Of several mined rules the surest is shown, the last by name among equals,
+    in the URL's own words. No pages give no rows, and without mined rules every unlisted page is
+    allowed.
     """
     own = "page_id", "url", "host", "path", "rule", "verdict"
-    matched = _matches(listed.select(*own, url_tokens(F.col("url")).alias("found")), mined)
-    surest = F.max(F.when(F.col("fits"), F.struct("confidence", "tokens"))).alias("surest")
-    judged = matched.groupBy(*own).agg(surest)
-    by_method = F.when(F.col("surest").isNull(), "allow").otherwise("block")
-    return judged.select(
-        "page_id",
-        "host",
-        "path",
-        "rule",
-        F.coalesce("verdict", by_method).alias("verdict"),
-        F.array_join("surest.tokens", " ").alias("mined_rule"),
-        "surest.confidence",
+    by_method = F.when(F.col("mined_rule").isNull(), "allow").otherwise("block")
+    judged = _with_surest_rule(listed.select(*own), mined)
+    return judged.withColumn("verdict", F.coalesce("verdict", by_method)).drop("url")
+
+
+def measure_rules(labelled: DataFrame, mined: DataFrame) -> DataFrame:
+    """One row of ``n``, ``n_blocked``, ``n_flagged``, ``precision`` and ``recall`` of mined rules.
+
+    ``labelled`` is read as in ``mine_block_rules``, and should hold URLs that the mining has not
+    seen. A ratio without any URL in its denominator is null.
+    """
+    flagged = F.col("mined_rule").isNotNull()
+    caught = F.count_if(flagged & F.col("blocked"))
+    return _with_surest_rule(_known(labelled), mined).agg(
+        *_counts(),
+        F.count_if(flagged).alias("n_flagged"),
+        F.try_divide(caught, F.count_if(flagged)).alias("precision"),
+        F.try_divide(caught, F.count_if("blocked")).alias("recall"),
     )
 
 
+def _known(labelled: DataFrame) -> DataFrame:
+    return labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
+
+
 def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
@@ -167,59 +222,92 @@ def _totals() -> tuple[Column, Column]:
     return F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked")
 
 
-def _collapsed(tokens: DataFrame, common: Column) -> DataFrame:
+def _collapsed(tokens: DataFrame, least: float) -> DataFrame:
     """The common tokens with their counts. One stands for all that are ``alike``: in the same URLs.
 
     Sets of URLs are told apart by their counts and a fingerprint of 128 bits.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "url", "blocked")) for seed in (1, 2))
     counted = tokens.groupBy("token").agg(*_counts(), F.array(*halves).alias("fingerprint"))
-    same_urls = counted.where(common).groupBy("n", "n_blocked", "fingerprint")
-    alike = same_urls.agg(F.collect_list("token").alias("alike"))
+    same_urls = counted.where(F.col("n") >= least).groupBy("n", "n_blocked", "fingerprint")
+    alike = same_urls.agg(F.sort_array(F.collect_list("token")).alias("alike"))
     return alike.select(F.array_min("alike").alias("token"), "n", "n_blocked", "alike")
 
 
+def _growing(counted: DataFrame, criteria: _Criteria, length: int) -> DataFrame:
+    """The combinations that are no rule yet but can be part of a longer one."""
+    has_room = F.col("n_blocked") >= criteria.blocked_needed(length + 1)
+    return counted.where(has_room & ~criteria.is_rule(F.lit(length)))
+
+
 def _grown_rules(
-    baskets: DataFrame, weak: DataFrame, common: Column, sure: Column, max_tokens: int
+    baskets: DataFrame, weak: DataFrame, criteria: _Criteria, max_tokens: int
 ) -> Iterator[DataFrame]:
     """The ``tokens`` of the rules that occur in long blocked baskets, one length after the other.
 
-    A combination grows while it is common, is not yet sure, and each of its tokens keeps out some
-    clean URL. With a token that keeps out none, any rule would be at least as sure without it.
+    A combination grows while it can be part of a rule and each of its tokens keeps out some clean
+    URL. With a token that keeps out none, any rule would be at least as good without it.
+
+    The growing combinations are the nodes of a prefix tree. A basket walks down it by one join a
+    level, keeping the tokens that are still to come, and so meets only its own combinations.
     """
     baskets = baskets.withColumn("long", (F.size("found") > max_tokens) & (F.col("n_blocked") > 0))
     if baskets.where("long").isEmpty():
         return
     n_clean = F.col("n") - F.col("n_blocked")
-    last = F.array_position("found", F.element_at("tokens", -1)).cast("int")
-    later = F.explode(F.slice("found", last + 1, F.size("found"))).alias("next")
     each_part = F.explode(F.transform("tokens", lambda x: F.array_remove("tokens", x)))
-    growing = weak.select(F.array("token").alias("tokens"), "n", "n_blocked")
-    while not growing.isEmpty():
-        index = growing.select("tokens", F.col("tokens")[0].alias("token"))
-        held = _matches(baskets, index).where("fits").select("*", later)
-        longer = held.groupBy(F.array_append("tokens", F.col("next")).alias("tokens"))
-        counted = longer.agg(*_totals(), F.bool_or("long").alias("long"))
-        counted = counted.where(common).where("long")
+    each_token = F.posexplode("found").alias("at", "token")
+    to_come = F.slice("found", F.col("at") + 2, F.size("found")).alias("found")
+    root, edge = F.lit(-1).cast("long").alias("parent"), ["parent", "token"]
+    steps = baskets.select("*", root, each_token)
+    level, length = weak.select("*", root, F.array("token").alias("tokens")), 1
+    while True:
+        level = staged(level.withColumn("node", F.monotonically_increasing_id()), "url-rules")
+        yield level.where(criteria.is_rule(F.lit(length))).select("tokens")
+        growing = _growing(level, criteria, length)
+        if growing.isEmpty():
+            return
+        length += 1
+        edges = growing.select(*edge, "node")
+        reached = lookup(steps, edges, edge, small=fits_broadcast(edges)).where("node IS NOT NULL")
+        steps = reached.select(F.col("node").alias("parent"), "n", "n_blocked", "long", to_come)
+        steps = steps.select("*", each_token)
+        counted = steps.groupBy(*edge).agg(*_totals(), F.bool_or("long").alias("long"))
+        counted = counted.where("long").where(F.col("n_blocked") >= criteria.blocked_needed(length))
+        longer = counted.join(growing.selectExpr("node AS parent", "tokens"), "parent")
+        longer = longer.withColumn("tokens", F.array_append("tokens", F.col("token")))
         parts = growing.select(F.col("tokens").alias("part"), n_clean.alias("part_clean"))
-        paired = counted.withColumn("part", each_part).join(parts, "part")
-        narrowed = paired.where(n_clean < F.col("part_clean")).groupBy("tokens", "n", "n_blocked")
-        level = staged(narrowed.count().where(F.col("count") == F.size("tokens")), "url-rules")
-        yield level.where(sure).select("tokens")
-        growing = level.where(~sure)
-
-
-def _spelled_out(rules: DataFrame, frequent: DataFrame, *, small: bool) -> DataFrame:
-    """Each stored rule once for every choice among the tokens that are alike."""
-    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
-    each = lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"], small=small)
-    choices = F.sort_array(F.collect_list(F.struct("n", "token", "alike")))["alike"]
-    spelled = each.groupBy("tokens", "support", "confidence").agg(choices.alias("choices"))
-    picks = [f"pick_{at}" for at in range(longest)]
-    for at, pick in enumerate(picks):
-        spelled = spelled.withColumn(pick, F.explode_outer(F.get("choices", at)))
-    tokens = F.array_sort(F.array_compact(F.array(*picks))).alias("tokens")
-    return spelled.select(tokens, F.col(picks[0]).alias("token"), "support", "confidence")
+        paired = longer.withColumn("part", each_part).join(parts, "part")
+        narrowed = paired.where(n_clean < F.col("part_clean"))
+        level = narrowed.groupBy(*edge, "tokens", "n", "n_blocked").count()
+        level = level.where(F.col("count") == length)
+
+
+def _with_classes(rules: DataFrame, frequent: DataFrame, *, small: bool) -> DataFrame:
+    """Add ``alike`` to the rules: for each of their tokens all that it stands for."""
+    classes = frequent.select(F.col("token").alias("member"), "alike")
+    each = lookup(rules.withColumn("member", F.explode("tokens")), classes, ["member"], small=small)
+    return each.groupBy(*rules.columns).agg(F.sort_array(F.collect_list("alike")).alias("alike"))
+
+
+def _with_surest_rule(rows: DataFrame, mined: DataFrame) -> DataFrame:
+    """The distinct rows, with the ``mined_rule`` that fits their ``url`` and its ``confidence``."""
+    classes = mined.select(F.explode("alike").alias("alike")).distinct()
+    members = classes.select(F.col("alike")[0].alias("token"), F.explode("alike").alias("word"))
+    members = checkpoint(members)
+    words = rows.withColumn("word", F.explode_outer(url_tokens(F.col("url"))))
+    words = lookup(words, members, ["word"], small=fits_broadcast(members))
+    used = F.collect_set(F.when(F.col("token").isNotNull(), F.struct("token", "word")))
+    classed = words.groupBy(*rows.columns).agg(used.alias("used"))
+    matched = _matches(classed.withColumn("found", F.array_distinct("used.token")), mined)
+
+    def own_word(token: Column) -> Column:
+        return F.array_min(F.filter("used", lambda x: x["token"] == token))["word"]
+
+    spelled = F.array_join(F.sort_array(F.transform("tokens", own_word)), " ").alias("mined_rule")
+    surest = F.max(F.when(F.col("fits"), F.struct("confidence", spelled))).alias("surest")
+    judged = matched.groupBy(*rows.columns).agg(surest)
+    return judged.select(*rows.columns, "surest.mined_rule", "surest.confidence")
 
 
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """URL filtering. All addresses are made up for the tests."""
 
+import math
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.llm import jobs, statements
-from loanlens.llm.url_filter import apply_listed_rules, judge_urls, mine_block_rules
+from loanlens.llm.url_filter import apply_listed_rules, judge_urls, measure_rules, mine_block_rules
 from loanlens.sources.frames import local_frame
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import run_statement, words
@@ -15,6 +16,19 @@ from tests.llm.made_up import run_statement, words
 LABELLED = "url string, blocked boolean"
 
 
+def spelled_out(mined) -> list[tuple]:
+    """Tokens, support and confidence of each rule, once for every choice among alike tokens."""
+    return [
+        (tuple(sorted(tokens)), row.support, row.confidence)
+        for row in mined.collect()
+        for tokens in product(*row.alike)
+    ]
+
+
+def by_path_words(rules: list[tuple]) -> dict:
+    return {frozenset(x[5:] for x in rule[0]): rule[1:] for rule in rules}
+
+
 @pytest.fixture
 def listed(spark):
     def apply(urls):
@@ -73,8 +87,8 @@ def test_rules_are_those_of_brute_force(spark, as_if_large):
         if sum(fits) >= 3 and sum(fits) / len(fits) >= 0.9:
             passing[rule] = (sum(fits) / n_blocked, sum(fits) / len(fits))
     expected = {rule: x for rule, x in passing.items() if not any(part < rule for part in passing)}
-    mined = mine_block_rules(local_frame(spark, [row[1:] for row in labelled], LABELLED)).collect()
-    found = {frozenset(x[5:] for x in row.tokens): (row.support, row.confidence) for row in mined}
+    urls = local_frame(spark, [row[1:] for row in labelled], LABELLED)
+    found = by_path_words(spelled_out(mine_block_rules(urls, significance=None)))
     assert found == expected and {frozenset("a"), frozenset("bc")} <= set(found)
 
 
@@ -91,10 +105,12 @@ def test_a_deciding_pair_is_found_below_tokens_that_look_worse(spark, listed, n_
     mined = mine_block_rules(local_frame(spark, labelled, LABELLED))
     pair = ("host:free", "path:prize")
     expected = [pair, *((token, f"query:{word}") for token in pair for word in shared)]
-    assert sorted(tuple(row.tokens) for row in mined.collect()) == sorted(expected)
+    assert sorted(rule[0] for rule in spelled_out(mined)) == sorted(expected)
+    assert mined.count() == 3
     urls = ["x://free.org/prize", f"x://free.org/?{shared[-1]}", f"x://a.org/?{query}"]
     judged = sorted(judge_urls(listed(list(enumerate(urls))), mined).collect())
     assert [row.verdict for row in judged] == ["block", "block", "allow"]
+    assert judged[1].mined_rule == f"host:free query:{shared[-1]}"
 
 
 @pytest.mark.parametrize("max_tokens", [1, 8])
@@ -112,8 +128,8 @@ def test_rules_of_long_and_short_urls_are_those_of_brute_force(spark, as_if_larg
             passing[rule] = (sum(fits) / n_blocked, sum(fits) / len(fits))
     expected = {rule: x for rule, x in passing.items() if not any(part < rule for part in passing)}
     urls = local_frame(spark, [row[1:] for row in labelled], LABELLED)
-    mined = mine_block_rules(urls, max_tokens=max_tokens).collect()
-    found = {frozenset(x[5:] for x in row.tokens): (row.support, row.confidence) for row in mined}
+    mined = spelled_out(mine_block_rules(urls, max_tokens=max_tokens, significance=None))
+    found = by_path_words(mined)
     assert found == expected and len(mined) == len(expected)
     assert max(map(len, found)) > 3
 
@@ -128,14 +144,71 @@ def test_mined_rules_judge_unseen_urls_where_no_listed_rule_does(spark, listed):
         (None, True),
         ("x://a.org", None),
     ]
-    mined = mine_block_rules(local_frame(spark, labelled, LABELLED))
+    mined = mine_block_rules(local_frame(spark, labelled, LABELLED), significance=None)
     urls = ["x://new.free.org/a/prize", "x://free.com/prize", "x://free.org/", None]
     judged = sorted(judge_urls(listed(list(enumerate(urls))), mined).collect())
     assert [row.verdict for row in judged] == ["block", "allow", "allow", "allow"]
     assert (judged[0].mined_rule, judged[0].confidence) == ("host:free path:prize", 1)
 
 
+@pytest.mark.parametrize("max_tokens", [3, 8])
+def test_significant_rules_are_those_of_brute_force(spark, max_tokens):
+    draw, letters, labelled = random.Random(5), "abcdefghij", []
+    for at in range(900):
+        tokens = set(draw.sample(letters, draw.choice((2, 3, 4, 6))))
+        blocked = set("abc") <= tokens or set("de") <= tokens or draw.random() < 0.1
+        labelled.append((tokens, f"x://{at}/{'/'.join(sorted(tokens))}", blocked))
+    n_blocked, confident, passing = sum(blocked for *_, blocked in labelled), set(), {}
+    base = n_blocked / len(labelled)
+    for rule in (frozenset(x) for n in range(1, 7) for x in combinations(letters, n)):
+        fits = [blocked for tokens, _, blocked in labelled if rule <= tokens]
+        if sum(fits) >= 3 and (rate := sum(fits) / len(fits)) >= 0.9:
+            confident.add(rule)
+            luck = math.prod(base / rate if x else (1 - base) / (1 - rate) for x in fits)
+            if luck * (2 * len(letters)) ** len(rule) <= 0.05:
+                passing[rule] = (sum(fits) / n_blocked, rate)
+    expected = {rule: x for rule, x in passing.items() if not any(part < rule for part in passing)}
+    urls = local_frame(spark, [row[1:] for row in labelled], LABELLED)
+    assert by_path_words(spelled_out(mine_block_rules(urls, max_tokens=max_tokens))) == expected
+    assert set(expected) == {frozenset("abc"), frozenset("de")} and confident > set(passing)
+
+
+@pytest.mark.parametrize("n_deciding", [0, 3])
+def test_long_urls_give_their_planted_rule_and_none_by_luck(spark, n_deciding):
+    draw, vocabulary, labelled = random.Random(6), words(40, 6), []
+    planted = [frozenset(vocabulary[:n_deciding])] * bool(n_deciding)
+    for at in range(1000):
+        tokens = draw.sample(vocabulary, 20)
+        blocked = draw.random() < 0.3 or any(rule <= set(tokens) for rule in planted)
+        labelled.append((f"x://{at}/{'/'.join(tokens)}", blocked))
+    mined = mine_block_rules(local_frame(spark, labelled, LABELLED))
+    assert list(by_path_words(spelled_out(mined))) == planted
+
+
+def test_page_labels_teach_a_pair_that_neither_word_gives_away(spark, tmp_path):
+    kinds = list(product(("free", "daily", "city"), ("prize", "news", "sport")))
+    pages = [(at, "x://{}.org/{}/".format(*kinds[at % 9]) + str(at)) for at in range(450)]
+    labels = [(at, at % 9 == 0, "clashing") for at in range(360)]
+    for name, rows, schema in (
+        ("pages", pages, "page_id long, url string"),
+        ("page_labels", labels, "page_id long, blocked boolean, url string"),
+    ):
+        local_frame(spark, rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    blocked = jobs.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()
+    assert sorted(row.page_id for row in blocked) == list(range(0, 450, 9))
+    assert {(row.rule, row.mined_rule) for row in blocked} == {(None, "host:free path:prize")}
+    accuracy = jobs.url_rule_accuracy(spark, str(tmp_path)).first()
+    assert (accuracy.precision, accuracy.recall) == (1, 1) and 0 < accuracy.n < 180
+
+
+@pytest.mark.parametrize("blocked", [True, False])
+def test_nothing_stands_out_where_all_labels_agree(spark, blocked):
+    labelled = [(f"x://a.org/b/{at}", blocked) for at in range(20)]
+    assert mine_block_rules(local_frame(spark, labelled, LABELLED)).isEmpty()
+
+
 def test_empty_tables(spark, listed):
     mined = mine_block_rules(local_frame(spark, [], LABELLED))
     assert judge_urls(listed([]), mined).isEmpty()
     assert judge_urls(listed([(1, "x://a.org/")]), mined).first().verdict == "allow"
+    assert measure_rules(local_frame(spark, [], LABELLED), mined).first() == (0, 0, 0, None, None)
