@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -56,38 +57,60 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
+def ordinal_sums(
+    rows: SparseRows, levels: np.ndarray, thresholds: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The negative log-likelihood, then its slopes by each threshold and by each weight.
+
+    Those of several sets of rows add up to those of all of them.
+    """
+    cuts, score = np.concatenate([[-np.inf], thresholds, [np.inf]]), rows.times(weights)
+    low, high = sigmoid(score - cuts[levels]), sigmoid(score - cuts[levels + 1])
+    chance = np.maximum(low - high, 1e-300)
+    by_low, by_high = low * (1 - low) / chance, -high * (1 - high) / chance
+    by_cut = np.bincount(levels, by_low, len(cuts)) + np.bincount(levels + 1, by_high, len(cuts))
+    by_weight = -rows.transposed_times(by_low + by_high, len(weights))
+    return np.concatenate([[-np.log(chance).sum()], by_cut[1:-1], by_weight])
+
+
 def fit_ordinal(
     rows: SparseRows, levels: np.ndarray, n_levels: int, n_columns: int, penalty: float
 ) -> OrdinalModel:
-    """Maximise the penalised likelihood of levels from 0 to ``n_levels - 1``.
+    """Maximise the penalised likelihood of levels from 0 to ``n_levels - 1``."""
+    used, column = np.unique(rows.column, return_inverse=True)
+    sums = partial(ordinal_sums, SparseRows(rows.n_rows, rows.row, column, rows.value), levels)
+    compact = fit_ordinal_from_sums(sums, n_levels, len(used), penalty)
+    weights = np.zeros(n_columns, np.float32)
+    weights[used] = compact.weights
+    return OrdinalModel(weights, compact.thresholds)
+
+
+def fit_ordinal_from_sums(
+    sums: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    n_levels: int,
+    n_columns: int,
+    penalty: float,
+) -> OrdinalModel:
+    """``fit_ordinal`` for rows that lie elsewhere, and whose ``ordinal_sums`` a function gives.
 
     The thresholds are a first one and the logs of the gaps, which keeps them in order.
     """
-    used, column = np.unique(rows.column, return_inverse=True)
-    rows, n_cuts = SparseRows(rows.n_rows, rows.row, column, rows.value), n_levels - 1
+    n_cuts = n_levels - 1
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(point[:1], np.exp(point[1:n_cuts])))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = point[n_cuts:], np.concatenate([[-np.inf], thresholds(point), [np.inf]])
-        score = rows.times(weights)
-        low, high = sigmoid(score - cuts[levels]), sigmoid(score - cuts[levels + 1])
-        chance = np.maximum(low - high, 1e-300)
-        by_low, by_high = low * (1 - low) / chance, -high * (1 - high) / chance
-        by_cut = np.bincount(levels, by_low, n_levels + 1)
-        by_cut += np.bincount(levels + 1, by_high, n_levels + 1)
-        by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, np.exp(point[1:n_cuts]))
-        by_weight = penalty * weights - rows.transposed_times(by_low + by_high, len(used))
-        loss = penalty * weights @ weights / 2 - np.log(chance).sum()
-        return loss, np.append(by_gap, by_weight)
+        weights = point[n_cuts:]
+        (loss,), by_cut, by_weight = np.split(sums(thresholds(point), weights), [1, 1 + n_cuts])
+        by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.exp(point[1:n_cuts]))
+        gradient = np.append(by_gap, by_weight + penalty * weights)
+        return loss + penalty * weights @ weights / 2, gradient
 
-    weights = np.zeros(n_columns, np.float32)
     if n_cuts < 1:
-        return OrdinalModel(weights, np.empty(0))
-    best = minimise(objective, np.zeros(n_cuts + len(used)))
-    weights[used] = best[n_cuts:]
-    return OrdinalModel(weights, thresholds(best))
+        return OrdinalModel(np.zeros(n_columns, np.float32), np.empty(0))
+    best = minimise(objective, np.zeros(n_cuts + n_columns))
+    return OrdinalModel(best[n_cuts:].astype(np.float32), thresholds(best))
 
 
 def fit_softmax(

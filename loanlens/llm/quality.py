@@ -5,7 +5,9 @@ text has one latent score, which gives both its expected grade and the chance th
 grade that is asked for.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,17 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.common.samples import labelled_texts, sample_labels
 from loanlens.llm.common.words import Words, as_lists, from_text, mix, window_hashes
-from loanlens.llm.learning.linear import OrdinalModel, SparseRows, fit_ordinal
+from loanlens.llm.learning.linear import (
+    OrdinalModel,
+    SparseRows,
+    fit_ordinal,
+    fit_ordinal_from_sums,
+    ordinal_sums,
+)
+from loanlens.sources.storage import checkpoint
+
+# One process holds about so many feature values while the regression is fitted.
+CELLS_IN_MEMORY = 4_000_000
 
 _SLOT_BITS = 16
 
@@ -87,7 +99,8 @@ def fit_quality_model(
     """Learn from the whole texts of at most ``max_examples`` rows of ``doc_id`` and ``grade``.
 
     Grades are numbers, higher for better texts. Null and NaN teach nothing, and a document with
-    several ratings has the best. Only the hashed features of the sample reach the Spark driver.
+    several ratings has the best. Up to ``CELLS_IN_MEMORY`` hashed features are fitted on the Spark
+    driver. More stay on the executors, which sum the gradient of the same likelihood at each step.
     """
 
     def describe(texts: pa.Array) -> dict:
@@ -102,12 +115,15 @@ def fit_quality_model(
     examples = labelled_texts(docs, sample_labels(labels, max_examples))
     features = from_text(describe, "slots array<int>, values array<float>").alias("features")
     described = examples.select("doc_id", "label", features).select("doc_id", "label", "features.*")
-    table = described.toArrow().sort_by("doc_id")
-    row = np.repeat(np.arange(len(table)), pc.list_value_length(table["slots"]).to_numpy())
-    cells = (pc.list_flatten(table[name]).to_numpy() for name in ("slots", "values"))
-    grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
-    rows = SparseRows(len(table), row, *cells)
-    return QualityModel(grades, fit_ordinal(rows, levels, len(grades), 1 << _SLOT_BITS, penalty))
+    described = checkpoint(described)
+    sizes = dict(described.groupBy("label").agg(F.sum(F.size("slots"))).collect())
+    grades, n_shards = np.array(sorted(sizes)), sum(sizes.values()) // CELLS_IN_MEMORY + 1
+    shape = len(grades), 1 << _SLOT_BITS
+    if n_shards == 1:
+        rows, levels = _graded_rows(described.toArrow().sort_by("doc_id"), grades)
+        return QualityModel(grades, fit_ordinal(rows, levels, *shape, penalty))
+    sums = partial(_sums_of_shards, checkpoint(described.repartition(n_shards, "doc_id")), grades)
+    return QualityModel(grades, fit_ordinal_from_sums(sums, *shape, penalty))
 
 
 def grade_quality(
@@ -126,6 +142,30 @@ def grade_quality(
     return graded.withColumn("kept", F.col("tail_probability") >= min_probability)
 
 
+def _graded_rows(
+    table: pa.Table | pa.RecordBatch, grades: np.ndarray
+) -> tuple[SparseRows, np.ndarray]:
+    """The stored features, and the place of each row's label among the grades."""
+    row = np.repeat(np.arange(len(table)), pc.list_value_length(table["slots"]).to_numpy())
+    cells = (pc.list_flatten(table[name]).to_numpy() for name in ("slots", "values"))
+    return SparseRows(len(table), row, *cells), np.searchsorted(grades, table["label"].to_numpy())
+
+
+def _sums_of_shards(
+    shards: DataFrame, grades: np.ndarray, thresholds: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """``ordinal_sums`` of all stored features. Each task returns one vector of the model's size."""
+    width = 1 + len(thresholds) + len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width)
+        for batch in batches:
+            total += ordinal_sums(*_graded_rows(batch, grades), thresholds, weights)
+        yield pa.record_batch({"sums": [total.tobytes()]})
+
+    return sum(np.frombuffer(x.sums) for x in shards.mapInArrow(add_up, "sums binary").collect())
+
+
 def _lower(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().lower(), np.uint8)
 
