@@ -1,8 +1,18 @@
 """License scans. The notices are made up for the tests, in words that the model has not seen."""
 
+import re
+from dataclasses import replace
+from functools import cache
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanlens.llm import jobs, licenses
+from loanlens.llm.common.words import Words, window_hashes
+from loanlens.llm.learning.linear import SparseRows, fit_softmax
+from loanlens.llm.license_notices import NOTICES, OTHER_TERMS
 from loanlens.llm.licenses import fit_license_model, scan_licenses
 from tests.llm.made_up import odd_rows, prose
 
@@ -28,6 +38,75 @@ def model(table):
     return fit_license_model(table("documents"))
 
 
+@cache
+def gram_hash(gram: tuple[str, ...]) -> int:
+    hashes = Words.of(pa.array(gram)).hashes()
+    return int((window_hashes(hashes, 2) if len(gram) == 2 else hashes)[0])
+
+
+def grams_of(text: str) -> tuple[set, set]:
+    """The words and the word pairs of a text."""
+    tokens = re.findall(r"[^\W_]+", text.lower())
+    return {(token,) for token in tokens}, set(pairwise(tokens))
+
+
+def slow_findings(model, text: str) -> list[tuple]:
+    """Judge paragraph after paragraph, adding up weights and comparing sets of word pairs."""
+    columns, findings = {gram: at for at, gram in enumerate(model.vocabulary.tolist())}, []
+    wordings = [grams_of(x)[1] for own in (*NOTICES.values(), OTHER_TERMS) for x in own]
+    for at, paragraph in enumerate(text.split("\n")):
+        singles, pairs = grams_of(paragraph)
+        used = [columns[x] for x in map(gram_hash, singles | pairs) if x in columns]
+        scores = model.regression.bias + model.regression.weights[:, used].sum(axis=1)
+        odds = np.exp(scores / model.temperature)
+        *chances, _, ordinary = odds / odds.sum()
+        if ordinary >= 0.5 or not any(len(pairs & wording) > 1 for wording in wordings):
+            continue
+        family = model.families[chances.index(max(chances))]
+        notices = [grams_of(notice)[1] for notice in NOTICES[family]]
+        similarity = max(len(pairs & x) / min(len(x), max(len(pairs), 4)) for x in notices)
+        if max(chances) >= model.min_probability and similarity >= 0.6:
+            findings.append((at, family, max(chances), similarity, True))
+        else:
+            findings.append((at, "unknown", 1 - ordinary, similarity, False))
+    return findings
+
+
+def test_findings_are_those_of_a_slow_scan(model, documents):
+    notices = [text.replace("{}", "Example") for own in NOTICES.values() for text in own]
+    lines = [*WORDINGS, *notices, *(text[: len(text) // 2] for text in notices)]
+    texts = [f"{prose(at % 9, at)}\n{line}\n\n{lines[-at]}" for at, line in enumerate(lines)]
+    rows = sorted(scan_licenses(documents(list(enumerate(texts))), model).collect())
+    for row, text in zip(rows, texts, strict=True):
+        expected = [pytest.approx(finding) for finding in slow_findings(model, text)]
+        assert [tuple(finding) for finding in row.findings] == expected
+    assert {family for row in rows for family in row.licenses} == {*NOTICES, "unknown"}
+
+
+def test_the_regression_is_that_of_plain_gradient_descent():
+    draw = np.random.default_rng(0)
+    dense, labels = draw.random((60, 8)) < 0.4, draw.integers(0, 3, 60)
+    weights, bias = np.zeros((3, 8)), np.zeros(3)
+    for _ in range(5000):
+        odds = np.exp(dense @ weights.T + bias)
+        errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[labels]
+        weights -= 0.02 * (errors.T @ dense + weights)
+        bias -= 0.02 * errors.sum(axis=0)
+    rows = SparseRows(60, *np.nonzero(dense), np.ones(dense.sum()))
+    fitted = fit_softmax(rows, labels, 3, 8, penalty=1)
+    assert fitted.scores(rows) == pytest.approx(dense @ weights.T + bias, abs=0.02)
+
+
+def test_a_tie_between_families_goes_to_the_first_by_name(model):
+    first, second = model.families.index("Apache"), model.families.index("MIT")
+    weights, bias = model.regression.weights.copy(), model.regression.bias.copy()
+    weights[second], bias[second] = weights[first], bias[first]
+    regression = replace(model.regression, weights=weights, bias=bias)
+    tied = replace(model, regression=regression, min_probability=0.4)
+    findings = tied.scan(pa.array(["Licensed under the Apache License, Version 2.0."]))["findings"]
+    assert [finding["family"] for finding in findings[0].as_py()] == ["Apache"]
+
+
 def test_unseen_wordings(model, documents):
     rows = scan_licenses(documents(list(enumerate(WORDINGS))), model).collect()
     assert dict(zip(WORDINGS, (row.licenses for row in sorted(rows)))) == WORDINGS

@@ -1,8 +1,11 @@
 """Mixing sources to target weights."""
 
+import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 
 from loanlens.llm import jobs
 from loanlens.llm.mixing import cycled_weights, mixed_documents, schedule_mix
@@ -21,6 +24,55 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, epochs: int) ->
     return targets
 
 
+def shuffled(doc_ids: list[int], seed: int, epoch: int) -> list[int]:
+    """In the order of the signed XXH64 of seed, epoch and id, each the seed of the next."""
+    state = 42
+    for value in (seed, epoch):
+        state = xxhash.xxh64_intdigest(struct.pack("<i", value), state)
+    hashes = {x: xxhash.xxh64_intdigest(struct.pack("<q", x), state) for x in doc_ids}
+    return sorted(doc_ids, key=lambda x: hashes[x] ^ 1 << 63)
+
+
+def served_one_by_one(queues: dict, sizes: dict, targets: dict, budget: float) -> list[int]:
+    """Always serve the queue whose next document would finish first, while the budget lasts."""
+    served, mix = Counter(), []
+    while heads := [
+        ((served[name] + sizes[queue[0]]) / targets[name], name)
+        for name, queue in queues.items()
+        if queue
+    ]:
+        _, source = min(heads)
+        doc_id = queues[source].pop(0)
+        served[source] += sizes[doc_id]
+        if served.total() > budget:
+            break
+        mix.append(doc_id)
+    return mix
+
+
+@pytest.mark.parametrize("ratio, epochs", [(0.6, 1), (1.5, 2)])
+def test_order_and_cut_are_those_of_serving_the_queues_one_by_one(
+    spark, documents, as_if_large, ratio, epochs
+):
+    draw, weights = random.Random(3), {"hot": 3.0, "news": 2**0.5, "rare": 5**0.5}
+    sources = dict(enumerate(draw.choices(list(weights), (6, 3, 1), k=90)))
+    sizes = {doc_id: draw.choice((0, 1, 5, 5, 17, 60)) for doc_id in sources}
+    members = {name: [x for x in sources if sources[x] == name and sizes[x]] for name in weights}
+    totals = {name: sum(sizes[x] for x in own) for name, own in members.items()}
+    budget = ratio * sum(sizes.values())
+    queues = {
+        name: [x for epoch in range(1, epochs + 1) for x in shuffled(own, 7, epoch)]
+        for name, own in members.items()
+    }
+    targets = reshared_targets(totals, weights, budget, epochs)
+    expected = served_one_by_one(queues, sizes, targets, budget)
+    docs = documents([(x, "word " * sizes[x], "en", source) for x, source in sources.items()])
+    table = local_frame(spark, list(weights.items()), "source string, weight double")
+    rows = schedule_mix(docs, table, ratio, epochs, seed=7).collect()
+    found = sorted((position, row.doc_id) for row in rows for position in row.positions)
+    assert found == list(enumerate(expected, 1))
+
+
 def test_every_source_comes_near_its_target(spark, corpus, table):
     docs = {row.doc_id: row for row in table("documents").collect()}
     rows = jobs.source_mix(spark, corpus).collect()
