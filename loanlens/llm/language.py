@@ -4,6 +4,7 @@ Documents are labelled as wholes, so the field is trained on code-switched seque
 short runs of their words. A text's language is the one that its words' marginals favour most.
 """
 
+import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,6 +18,8 @@ from loanlens.llm.common.words import LETTERS, Words, as_lists, from_text, range
 from loanlens.llm.learning.crf import ChainModel, fit_chain
 from loanlens.sources.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # A task learns from about so much text, and from more only to take its documents whole.
@@ -113,7 +116,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows in which one learned language has ``min_score`` of the words, with all columns."""
+    """The rows in which one learned language has ``min_score`` of the words, with all columns.
+
+    A model that had nothing to learn from has no grounds to reject a language. Then only the texts
+    that are null or have no letter go, and a warning is logged.
+    """
+    if not model.languages:
+        log.warning("no language was learned, so every text with a letter is kept")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = _language(model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

@@ -1,13 +1,14 @@
 """Language identification."""
 
-from itertools import product
+import re
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from loanlens.llm import jobs, language
-from loanlens.llm.common.words import Words
+from loanlens.llm.common.words import Words, mix
 from loanlens.llm.language import drop_unidentified, fit_language_model, identify_languages
 from loanlens.llm.learning import crf
 from tests.llm.made_up import odd_rows
@@ -37,6 +38,42 @@ def test_forward_backward_sums_over_all_paths(monkeypatch, block):
     assert found[2] == pytest.approx(np.log(total), abs=1e-4)
 
 
+def slow_slots(word: str) -> list[int]:
+    """The features of one word, cut from its bytes: itself, its affixes and its n-grams."""
+    own = word.encode()
+    pieces = [[affix] for n in (1, 2, 3, 4) for affix in (own[:n], own[-n:])]
+    pieces += [[own[at : at + n] for at in range(len(own) - n + 1)] for n in (2, 3)]
+    values = Words.of(pa.array([word])).hashes().tolist()
+    for kind, some in enumerate(pieces, 1):
+        values += [int.from_bytes(piece, "little") | kind << 56 for piece in some]
+    return [value >> 64 - crf._SLOT_BITS for value in mix(np.array(values, np.uint64)).tolist()]
+
+
+def slow_marginals(chain: crf.ChainModel, words: list[str]) -> np.ndarray:
+    """Each label's probability at each word, from the weight of every labelling of the text."""
+    scores = np.array([chain.weights[:, slow_slots(word)].sum(axis=1) for word in words]).T
+    marginals, places = np.zeros(scores.shape), range(len(words))
+    for path in product(range(len(scores)), repeat=len(words)):
+        steps = sum(chain.transitions[step] for step in pairwise(path))
+        marginals[path, places] += np.exp(scores[path, places].sum() + steps)
+    return marginals / marginals.sum(axis=0)
+
+
+def test_every_row_matches_slow_features_and_all_labellings(documents):
+    names, parameters = ("de", "en", "es"), crf.ChainModel.no_parameters(3)
+    parameters[:] = np.random.default_rng(2).normal(0, 0.4, parameters.shape)
+    chain = crf.ChainModel(parameters)
+    texts = ["The cat, the HAT", "a", "Übermäßig 3 años—sí", f"{'long' * 30} aaaa 漢字 of it"]
+    rows = identify_languages(documents(enumerate(texts)), language.LanguageModel(names, chain))
+    for row, text in zip(sorted(rows.collect()), texts, strict=True):
+        marginals = slow_marginals(chain, re.findall(r"[^\W\d_]+", text.lower()))
+        shares = marginals.mean(axis=1)
+        assert row.lang_pred == names[shares.argmax()]
+        assert row.score == pytest.approx(shares.max(), abs=1e-5)
+        by_word = [span.lang for span in row.spans for _ in range(span.n_words)]
+        assert by_word == [names[label] for label in marginals.argmax(axis=0)]
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     features = crf.WordFeatures.of(Words.of(pa.array(["the der the el und and"])))
     is_first, labels = np.arange(6) % 4 == 0, np.array([0, 1, 0, 2, 1, 0])

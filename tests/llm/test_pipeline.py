@@ -51,6 +51,13 @@ def test_later_stages_take_odd_rows_too(spark, documents, folder, name, stage):
     assert ids == expected.get(name, {1, 2, 3, 4, 5, 6, 7, None})
 
 
+def test_a_corpus_without_any_lang_keeps_its_texts(spark, documents, folder, caplog):
+    docs = documents([(doc_id, text, None, source) for doc_id, text, _, source in odd_rows()])
+    kept = corpus_pipeline.identify_language(spark, docs, folder)
+    assert kept.columns == docs.columns and "no language was learned" in caplog.text
+    assert Counter(row.doc_id for row in kept.collect()) == {5: 1, 6: 1, 7: 2, None: 1}
+
+
 def test_no_documents(spark, documents, folder):
     documents([]).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
