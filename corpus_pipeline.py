@@ -16,8 +16,8 @@ from loanlens.sources.storage import staged
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in one of the languages that ``lang`` names.
 
-    Null and empty texts and those without a letter go, and so does everything if no document has
-    a ``lang``. Repeated rows stay repeated.
+    Null and empty texts and those without a letter go. If no document has a ``lang``, all others
+    stay and a warning is logged. Repeated rows stay repeated.
     """
     return language.drop_unidentified(docs, language.fit_language_model(docs))
 
