@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.common.words import as_lists
 from loanlens.sources.storage import staged
 
 # 64 MB, the most that the Spark driver gathers and sends to the executors.
@@ -64,6 +65,18 @@ def admitted(bloom: BloomFilter, hashes: Column) -> Column:
     return F.arrow_udf(admits, "boolean")(hashes)
 
 
+def admitted_among(bloom: BloomFilter, arrays: Column) -> Column:
+    """A column of arrays of hashes, without nulls, cut down to those that the filter admits."""
+
+    def sift(lists: pa.Array) -> pa.Array:
+        hashes = lists.flatten().to_numpy().view(np.uint64)
+        is_admitted = bloom.admits(hashes)
+        owners = lists.value_parent_indices().to_numpy()[is_admitted]
+        return as_lists(hashes[is_admitted], np.bincount(owners, minlength=len(lists)))
+
+    return F.arrow_udf(sift, "array<long>")(arrays)
+
+
 def _power_of_two(at_least: int) -> int:
     return 1 << max(at_least - 1, 0).bit_length()
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import shingles
+from loanlens.llm.common.bloom import admitted_among, filter_of
 from loanlens.llm.common.components import connected_components
 from loanlens.llm.common.joins import only, without
 from loanlens.llm.common.words import as_lists, from_text
@@ -123,9 +124,14 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """A row per document and shared bucket. ``centrality`` sums the sizes of its buckets."""
-    banded = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = checkpoint(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    """A row per document and shared bucket. ``centrality`` sums the sizes of its buckets.
+
+    Most buckets hold one document, and a Bloom filter of the others spares them a second shuffle.
+    """
+    buckets = signed.select(F.explode("buckets").alias("bucket"))
+    shared = checkpoint(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    likely = admitted_among(filter_of(shared.select("bucket")), F.col("buckets"))
+    banded = staged(signed.select("doc_id", F.explode(likely).alias("bucket")), "likely-buckets")
     per_document = attach(banded, shared, "bucket").groupBy("doc_id")
     per_document = per_document.agg(
         F.collect_set("bucket").alias("shared"), F.sum("n").alias("centrality")
