@@ -11,6 +11,7 @@ from loanlens.operators.counting import rank_counts
 from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versions_schema
 from loanlens.operators.joins import restrict
 from loanlens.operators.records import first_by_key, once_per_loan
+from loanlens.operators.skew import sorted_without_copies
 from loanlens.schema import LOAN_COLUMNS, LOANS
 from loanlens.sources.keyed import KeyedTable
 from loanlens.sources.releases import publishing
@@ -81,7 +82,7 @@ def merge_loan_deliveries(spark: SparkSession, source: str, output: str | None =
     table = loan_table(spark, output_folder(spark, output, "loans"))
     if not table.changes.versions():
         undelivered = dict.fromkeys(VERSION_ORDER, F.lit(None))
-        book = read_loans(spark, source).distinct().withColumns(undelivered)
+        book = sorted_without_copies(read_loans(spark, source), "loan_id").withColumns(undelivered)
         table.upsert(book.to(table.schema), 0)
     deliveries = read_table(spark, source, "loan_deliveries")
     apply_deliveries(table, deliveries, table.changes.next_version())

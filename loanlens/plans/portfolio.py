@@ -15,6 +15,7 @@ from loanlens.operators.deliveries import current_versions
 from loanlens.operators.joins import join_groups
 from loanlens.operators.ordered import SortedSlices
 from loanlens.operators.records import dated_loans, once_per_loan
+from loanlens.operators.skew import thinned
 from loanlens.schema import LABEL
 from loanlens.sources.storage import checkpoint
 from loanlens.sources.tables import read_loans, read_table
@@ -64,21 +65,27 @@ def default_rate_cube(spark: SparkSession, source: str) -> DataFrame:
     for the grade, 2 for the industry and 1 for the employer type. Each loan counts once.
     """
     dimensions = ("class", "industry", "employer_type")
-    loans = once_per_loan(read_loans(spark, source), *dimensions, "user_id", "total_loan", LABEL)
-    sums = ("n_loans", "principal", "n_labelled", "n_defaults")
-    holdings = loans.groupBy("user_id", *dimensions).agg(
-        F.count("*").alias("n_loans"),
-        F.sum(finite("total_loan")).alias("principal"),
-        F.count_if(is_binary(LABEL)).alias("n_labelled"),
-        F.count_if(F.col(LABEL) == 1).alias("n_defaults"),
-    )
-    # A borrower has one row per cell, and is rolled up to all levels within one task.
-    levels = holdings.repartition("user_id").withColumn("level", F.explode(F.lit(list(range(8)))))
+    sums = {
+        "n_loans": F.lit(1).cast("long"),
+        "principal": finite("total_loan"),
+        "n_labelled": is_binary(LABEL).cast("long"),
+        "n_defaults": (F.col(LABEL) == 1).cast("long"),
+    }
+    added = [F.sum(name).alias(name) for name in sums]
+    loans = read_loans(spark, source).withColumns(sums)
+    loans = loans.select("loan_id", "user_id", *dimensions, *sums)
+
+    def one_per_cell(pooled: DataFrame) -> DataFrame:
+        cells = pooled.distinct().groupBy("user_id", *dimensions)
+        return cells.agg(F.min("loan_id").alias("loan_id"), *added)
+
+    # Copies have the same borrower, so one task drops them and rolls the borrower up to all levels.
+    holdings = thinned(loans, "user_id", one_per_cell).repartition("user_id").distinct()
+    levels = holdings.withColumn("level", F.explode(F.lit(list(range(8)))))
     labels = [
         F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name)
         for name, bit in zip(dimensions, (4, 2, 1))
     ]
-    added = [F.sum(name).alias(name) for name in sums]
     per_borrower = levels.groupBy("user_id", "level", *labels).agg(*added)
     cells = per_borrower.groupBy("level", *dimensions)
     return cells.agg(F.count("user_id").alias("n_borrowers"), *added).select(

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from loanlens.models import categories
-from loanlens.operators import joins, ordered
+from loanlens.operators import joins, ordered, skew
 from loanlens.session import build_session
 from tests import made_up
 
@@ -86,6 +86,7 @@ def as_if_large(settings, monkeypatch):
     """Take the paths meant for large data: many slices, several batches, no broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 3)
+    monkeypatch.setattr(skew, "CROWD_ROWS", 4)
     monkeypatch.setattr(categories, "INLINE_VALUES", 5)
     with settings(
         {

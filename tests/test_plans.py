@@ -8,9 +8,10 @@ from loanlens.catalog import jobs
 from loanlens.operators import lines as line_operators
 from loanlens.operators.headed_files import HeadedFiles
 from loanlens.operators.ordered import with_rank
-from loanlens.plans import borrowers, portfolio, prediction, reports, scorecards, sketches
+from loanlens.plans import book, borrowers, portfolio, prediction, reports, scorecards, sketches
 from loanlens.sources.frames import local_frame
 from loanlens.sources.keyed import KeyedTable
+from loanlens.sources.stored import VersionedTable
 from loanlens.sources.tables import read_lines, read_loans, read_table
 from loanlens.streaming.scorecards import scores_in_reach
 from tests import made_up
@@ -67,6 +68,19 @@ def test_the_cube_multiplies_its_rows_after_their_last_large_shuffle(spark, smal
     above = plan.split("Generate explode")[0]
     assert "Expand" not in plan and above.count("Exchange") == 1
     assert "Exchange hashpartitioning(level" in above
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
+def test_one_shuffle_sorts_the_stored_book_and_drops_its_copies(
+    spark, small_book, monkeypatch, capsys
+):
+    def explain_and_stop(table, rows, version):
+        raise InterruptedError(final_plan(rows, capsys))
+
+    monkeypatch.setattr(VersionedTable, "commit", explain_and_stop)
+    with pytest.raises(InterruptedError, match="Exchange rangepartitioning.loan_id") as plan:
+        book.merge_loan_deliveries(spark, small_book)
+    assert str(plan.value).count("Exchange") == 1
 
 
 def test_borrower_sketches_are_merged_in_two_steps(spark, small_book, capsys):
