@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loanlens.functions.loans import issue_month, month_label
 from loanlens.operators.counting import rank_counts
@@ -12,9 +11,9 @@ from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versi
 from loanlens.operators.joins import restrict
 from loanlens.operators.records import first_by_key, once_per_loan
 from loanlens.operators.skew import sorted_without_copies
-from loanlens.schema import LOAN_COLUMNS, LOANS
+from loanlens.schema import LOAN_COLUMNS
 from loanlens.sources.keyed import KeyedTable
-from loanlens.sources.releases import publishing
+from loanlens.sources.releases import open_release, publishing
 from loanlens.sources.storage import output_folder
 from loanlens.sources.stored import VersionedTable
 from loanlens.sources.tables import read_loans, read_table
@@ -44,18 +43,17 @@ def monthly_loan_archive(
 ) -> DataFrame:
     """Store the book in one folder per month of issue and summarise the stored months.
 
-    Loans without a valid date go under ``unknown``. A month that is loaded replaces its folder and
-    leaves the others alone; ``months`` restricts the load to those, written ``YYYY-MM``.
+    Loans without a valid date go under ``unknown``. The months that are loaded replace the stored
+    ones all at once and leave the others alone. ``months``, written ``YYYY-MM``, restricts the load
+    to those, and one of them that has no loans any more leaves the archive.
     """
-    output = output_folder(spark, output, "archive")
     month = F.coalesce(month_label(issue_month()), F.lit("unknown"))
     loans = read_loans(spark, source).withColumn("issue_month", month)
     if months:
         loans = loans.where(F.col("issue_month").isin(*months))
-    # Rebalancing gathers a small month into one file and splits a large one among many tasks.
-    writer = loans.hint("rebalance", "issue_month").write.partitionBy("issue_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
-    return read_archive(spark, output).groupBy("issue_month").agg(
+    with publishing(spark, output_folder(spark, output, "archive")) as release:
+        archived = release.add_parts("loans", loans, "issue_month", emptied=months)
+    return archived.groupBy("issue_month").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("loan_id").alias("n_loans"),
         F.min("loan_id").alias("min_loan_id"),
@@ -65,7 +63,7 @@ def monthly_loan_archive(
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived loans. A filter on ``issue_month`` reads only that month's folder."""
-    return spark.read.schema(StructType(list(LOANS)).add("issue_month", "string")).parquet(path)
+    return open_release(spark, path).read("loans")
 
 
 def loan_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -4,14 +4,20 @@ A run writes its outputs into a new folder ``release-N-<id>`` and then, as its v
 small file ``manifests/N.json`` that lists them. The manifest with the greatest number is the
 current release. Nothing is overwritten or removed, so a run that stops at any point leaves the
 current release whole, and so does a run that ends while someone is still reading.
+
+A table that is divided into folders need not be written whole. Its manifest lists every part, and
+those that the run has left alone lie with the earlier releases that wrote them.
 """
 
 import json
 import logging
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,17 +41,40 @@ class Release:
     facts: dict = field(default_factory=dict)
 
     def folder(self, name: str) -> str:
-        """Where the files of an output lie."""
+        """Where the files lie that this run wrote for an output."""
         return f"{self.path}/{self.outputs[name]['folder']}"
 
+    def location(self, name: str) -> str:
+        """The whole output as a path: its folder, or a glob pattern for its parts."""
+        parts = self.outputs[name].get("parts")
+        if not parts:
+            return self.folder(name)
+        folders = (re.sub(r"([,}])", r"\\\1", f"{root}/{part}") for part, root in parts.items())
+        return f"{self.path}/{{{','.join(folders)}}}"
+
     def read(self, name: str) -> DataFrame:
         """A report or table with the columns and types that it was written with."""
         output, folder = self.outputs[name], self.folder(name)
         schema = StructType.fromDDL(output["schema"])
         if output["format"] == "csv":
             return read_written_csv(self.spark, folder, schema, output["header"])
+        if output.get("parts"):
+            return self._read_parts(output["parts"], schema)
         return self.spark.read.load(folder, output["format"], schema)
 
+    def homes(self) -> set[str]:
+        """The folders below ``path`` that this release needs: its own, and those of older parts."""
+        roots = (root for x in self.outputs.values() for root in x.get("parts", {}).values())
+        return {self.home, *(root.partition("/")[0] for root in roots)}
+
+    def _read_parts(self, parts: Mapping[str, str], schema: StructType) -> DataFrame:
+        scans = []
+        for root in sorted(set(parts.values())):
+            base = f"{self.path}/{root}"
+            folders = (f"{base}/{part}" for part in parts if parts[part] == root)
+            scans.append(self.spark.read.schema(schema).option("basePath", base).parquet(*folders))
+        return reduce(DataFrame.union, scans).select(*schema.names)
+
 
 class Draft(Release):
     """A release that is still being written, and that no reader can see yet."""
@@ -76,6 +105,30 @@ class Draft(Release):
             storage.make_folder(self.spark, self._declare(name, rows[list(own)], "parquet", place))
         return self.spark.read.schema(rows.schema).parquet(root)
 
+    def add_parts(
+        self, name: str, rows: DataFrame, by: str, emptied: Collection[str] = ()
+    ) -> DataFrame:
+        """Add a Parquet table with a folder for each value of ``by``, and return all of it.
+
+        The rows replace the parts that they fall into, and the values in ``emptied`` lose their
+        earlier rows even if there are no new ones. All other parts are taken over from the current
+        release, without being copied.
+        """
+        folder = self._declare(name, rows, "parquet")
+        # Rebalancing gathers a small part into one file and splits a large one among many tasks.
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(folder)
+        parts = {}
+        if self.number:
+            earlier = open_release(self.spark, self.path, self.number - 1).outputs.get(name, {})
+            parts = {
+                part: root
+                for part, root in earlier.get("parts", {}).items()
+                if unquote(part.partition("=")[2]) not in emptied
+            }
+        output, written = self.outputs[name], storage.entries(self.spark, folder, f"{by}=*")
+        output["parts"] = parts | dict.fromkeys(written, output["folder"])
+        return self.read(name)
+
     def add_model(self, name: str, model: PipelineModel) -> PipelineModel:
         """Add a fitted pipeline, and return it as it is loaded from its folder."""
         self.outputs[name] = {"folder": f"{self.home}/{name}", "format": "pipeline"}
@@ -124,9 +177,9 @@ def open_release(spark: SparkSession, path: str, number: int | None = None) -> R
 
 
 def superseded_folders(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
-    """For a retention policy: what stopped runs left, and all but the last ``keep`` releases."""
+    """For a retention policy: the folders that none of the last ``keep`` releases needs."""
     kept = [open_release(spark, path, number) for number in release_numbers(spark, path)[-keep:]]
-    homes = {release.home for release in kept}
+    homes = {home for release in kept for home in release.homes()}
     return [
         f"{path}/{name}"
         for name in storage.entries(spark, path, "release-[0-9]*-*")

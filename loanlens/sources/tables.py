@@ -34,7 +34,7 @@ def find_table(spark: SparkSession, source: str, name: str) -> Location:
     """Resolve ``source`` for the table ``name`` as the module describes."""
     if not storage.is_file(spark, source) and releases.release_numbers(spark, source):
         release = releases.open_release(spark, source)
-        source = release.folder(next(iter(release.outputs)))
+        source = release.location(next(iter(release.outputs)))
     source, is_parquet = source.rstrip("/"), source.rstrip("/").endswith(".parquet")
     if not storage.is_file(spark, source):
         for suffix in ("parquet", "csv"):

@@ -7,7 +7,8 @@ import pytest
 
 from loanlens import cli
 from loanlens.plans import book, ingest, quality, reports
-from loanlens.sources.releases import open_release
+from loanlens.sources.releases import open_release, superseded_folders
+from loanlens.sources.tables import read_loans
 from tests import made_up
 from tests.comparing import assert_matches_sql
 from tests.files import published_lines, stopping_at, stopping_before_publishing
@@ -162,6 +163,37 @@ def test_deliveries_apply_in_any_batches_and_through_a_stop(
     assert_matches_sql(job(spark, odd_book, output), job.__name__, odd_book)
 
 
+def archived_files(spark, output: Path, month: str) -> set[str]:
+    files = book.read_archive(spark, str(output)).inputFiles()
+    return {file for file in files if f"/issue_month={month}/" in file}
+
+
+def test_a_reload_replaces_all_of_its_months_or_none(spark, tmp_path):
+    before = [loan(at, issue_date=f"2015-0{at}-01") for at in (1, 2, 3)]
+    output, months = str(tmp_path / "out"), ["2015-01", "2015-02"]
+    book.monthly_loan_archive(spark, made_up.write_tables(tmp_path / "a", loans=before), output)
+    being_read = book.read_archive(spark, output)
+    after = made_up.write_tables(tmp_path / "b", loans=[loan(9, issue_date="2015-01-02")])
+
+    def ids(loans) -> list[int]:
+        return sorted(row.loan_id for row in loans.select("loan_id").collect())
+
+    with stopping_before_publishing():
+        book.monthly_loan_archive(spark, after, output, months=months)
+    assert ids(book.read_archive(spark, output)) == [1, 2, 3]
+    (stopped,) = Path(output).glob("release-1-*")
+
+    book.monthly_loan_archive(spark, after, output, months=months)
+    assert ids(book.read_archive(spark, output)) == ids(read_loans(spark, output)) == [3, 9]
+    assert ids(being_read) == [1, 2, 3]
+    assert superseded_folders(spark, output) == [str(stopped)]
+
+    # A file that is corrupted for the test, to show that reading another month does not open it.
+    (march,) = Path(output).glob("release-0-*/loans/issue_month=2015-03/part-*")
+    march.write_text("no Parquet")
+    assert ids(book.read_archive(spark, output).where("issue_month = '2015-01'")) == [9]
+
+
 def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
     dates = ["2015-07-01", "2015/07/09", "2015-08-01", None]
     before = [loan(at, issue_date=date) for at, date in enumerate(dates)]
@@ -169,7 +201,7 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
     source, output = made_up.write_tables(tmp_path / "a", loans=before), tmp_path / "out"
     for _ in range(2):
         book.monthly_loan_archive(spark, source, str(output))
-    august = sorted((output / "issue_month=2015-08").iterdir())
+    august = archived_files(spark, output, "2015-08")
     reloaded = made_up.write_tables(tmp_path / "b", loans=after)
     summary = book.monthly_loan_archive(spark, reloaded, str(output), months=["2015-07"])
     assert sorted(map(tuple, summary.collect())) == [
@@ -177,7 +209,7 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
         ("2015-08", 1, 1, 2, 2),
         ("unknown", 1, 1, 3, 3),
     ]
-    assert sorted((output / "issue_month=2015-08").iterdir()) == august
+    assert august and archived_files(spark, output, "2015-08") == august
     stored = book.read_archive(spark, str(output)).where("issue_month = 'unknown'")
     assert stored.drop("issue_month").first().asDict() == before[3]
 
