@@ -75,12 +75,12 @@ def default_rate_cube(spark: SparkSession, source: str) -> DataFrame:
     loans = read_loans(spark, source).withColumns(sums)
     loans = loans.select("loan_id", "user_id", *dimensions, *sums)
 
-    def one_per_cell(pooled: DataFrame) -> DataFrame:
-        cells = pooled.distinct().groupBy("user_id", *dimensions)
+    def one_per_cell(rows: DataFrame) -> DataFrame:
+        cells = rows.distinct().groupBy("user_id", *dimensions)
         return cells.agg(F.min("loan_id").alias("loan_id"), *added)
 
     # Copies have the same borrower, so one task drops them and rolls the borrower up to all levels.
-    holdings = thinned(loans, "user_id", one_per_cell).repartition("user_id").distinct()
+    holdings = one_per_cell(thinned(loans, "user_id", one_per_cell).repartition("user_id"))
     levels = holdings.withColumn("level", F.explode(F.lit(list(range(8)))))
     labels = [
         F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name)
