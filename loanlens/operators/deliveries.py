@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.operators.joins import shuffled
 from loanlens.operators.records import latest_per_key
 from loanlens.schema import LOAN_DELIVERIES
 from loanlens.sources.keyed import KeyedTable
@@ -51,7 +52,8 @@ def apply_deliveries(
     )
     is_newer = F.col("stored_version").isNull() | (F.struct(*order) > F.col("stored_version"))
     delivered = latest_per_key(deliveries, ["loan_id"], order, columns)
-    return table.upsert(delivered.join(stored, "loan_id", "left").where(is_newer), version)
+    changes = delivered.join(shuffled(stored), "loan_id", "left").where(is_newer)
+    return table.upsert(changes, version)
 
 
 def signed_versions(changes: DataFrame) -> DataFrame:

@@ -37,6 +37,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(bytes_in_memory(table)).first()[0] <= BROADCAST_BYTES
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """A side of a join that grows with the data, marked so that it is never broadcast.
+
+    Spark would judge it by its share of compressed files, which for a column of keys is a small
+    part of what it takes in memory, and would not count the rows that an explode adds.
+    """
+    return table.hint("merge")
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """A stored side of a join, broadcast if ``fits_broadcast`` and otherwise ``shuffled``."""
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, small: bool) -> DataFrame:
     """Left join with a table that holds each key once, however skewed the keys of ``rows`` are.
 
@@ -101,4 +115,4 @@ def _key_ranges(keys: DataFrame) -> tuple[list[tuple[int, int]], int]:
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(shuffled(copies), [*on, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import issue_month, month_label
 from loanlens.operators.counting import rank_counts
 from loanlens.operators.deliveries import VERSION_ORDER, apply_deliveries, versions_schema
-from loanlens.operators.joins import restrict
+from loanlens.operators.joins import restrict, shuffled
 from loanlens.operators.records import first_by_key, once_per_loan
 from loanlens.operators.skew import sorted_without_copies
 from loanlens.schema import LOAN_COLUMNS
@@ -124,7 +124,7 @@ def _moves(changes: DataFrame, book: DataFrame) -> DataFrame:
     """
     booked = restrict(book, changes.select("loan_id"))
     origins = booked.select("loan_id", F.struct("industry").alias("origin"))
-    versions = changes.join(origins, "loan_id", "left").selectExpr(
+    versions = changes.join(shuffled(origins), "loan_id", "left").selectExpr(
         "origin", "stack(2, struct(industry), 1, previous, -1) AS (place, sign)"
     )
     moved = versions.where(F.col("place").isNotNull() & ~F.col("place").eqNullSafe(F.col("origin")))

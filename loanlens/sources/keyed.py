@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from loanlens.functions.sql_text import all_quoted, quoted
-from loanlens.operators.joins import restrict, same_key
+from loanlens.operators.joins import measured, restrict, same_key, shuffled
 from loanlens.sources import storage
 from loanlens.sources.stored import VersionedTable
 
@@ -93,7 +93,7 @@ class KeyedTable:
                 parts.append(self._scan(run.folder).selectExpr(*all_quoted(names)))
         if not large:
             rows = self._overlaid(parts or [self._scan().selectExpr(*all_quoted(names))])
-            return rows.join(keys, self.key[0], "left_semi")
+            return rows.join(measured(keys) if parts else shuffled(keys), self.key[0], "left_semi")
         return self._newest(restrict(_numbered(parts), keys))
 
     def rows_near(self, run: Run, keys: np.ndarray) -> DataFrame:
@@ -167,7 +167,7 @@ class KeyedTable:
         if not recent:
             return base
         changed = recent[0] if len(recent) == 1 else self._newest(_numbered(recent))
-        replaced = reduce(DataFrame.union, recent).select(*self.key)
+        replaced = measured(reduce(DataFrame.union, recent).select(*self.key))
         untouched = base.join(replaced, same_key(base, replaced, self.key), "left_anti")
         return untouched.unionByName(changed)
 
