@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from loanlens.functions.sql_text import all_quoted, quoted
 from loanlens.operators.deliveries import VERSION_ORDER
+from loanlens.operators.joins import shuffled
 from loanlens.operators.ordered import BEFORE, WHOLE, Running, SortedSlices, descending, nulls_last
 from loanlens.operators.records import once_per_loan
 from loanlens.schema import LABEL, LOAN_COLUMNS, LOANS
@@ -52,7 +53,7 @@ class LoanHistory:
         arrived = deliveries.withColumnRenamed("changed_at", "valid_from")
         known = self.table.lookup(arrived.select("loan_id"), [])
         arrived = arrived.selectExpr(*all_quoted(_VERSION)).distinct()
-        new = checkpoint(arrived.join(known, self.table.key, "left_anti"))
+        new = checkpoint(arrived.join(shuffled(known), self.table.key, "left_anti"))
         if not new.isEmpty():
             stored = self.table.lookup(new.select("loan_id")).selectExpr(*all_quoted(_VERSION))
             versions = _with_periods(_with_changed_columns(stored.unionByName(new)))
