@@ -212,8 +212,10 @@ def _prefix_pairs(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
     prefixes = ranked.where(100 * F.col("left") >= percent * F.col("size"))
     prefixes = prefixes.withColumn("is_deep", is_deep)
 
-    reach = _within_reach(_met_components(prefixes, percent), outward, percent)
-    aimed = checkpoint(prefixes.join(reach, "doc_id"))
+    met = _met_components(prefixes, percent)
+    # Only the shingles at which a document meets a component are aimed at it, not its whole prefix.
+    reach = _within_reach(met, outward, percent)
+    aimed = checkpoint(met.drop("members").join(reach, ["doc_id", "target"], "left_semi"))
     small = aimed.where("is_deep").selectExpr(
         "shingle", "n", "target AS root", "root AS target", "struct(doc_id, size, left) AS small"
     )
@@ -239,7 +241,7 @@ def _outward_sets(shared: DataFrame) -> DataFrame:
 
 
 def _met_components(prefixes: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, a ``target`` component that its prefix meets, and how many of its ``members``."""
+    """The prefix rows with each ``target`` component met there, and how many of its ``members``."""
     targets = prefixes.groupBy("shingle", "n", F.col("root").alias("target")).agg(
         F.bool_or("is_deep").alias("meets_deep"),
         F.max("left").alias("most_left"),
@@ -251,8 +253,7 @@ def _met_components(prefixes: DataFrame, percent: int) -> DataFrame:
     met = _join_on_shingle(probes, targets, "meets_deep")
     left = F.least("left", "most_left")
     met = met.where(_is_enough(left, F.col("size"), F.col("least_size"), percent))
-    met = met.where("root != target").groupBy("doc_id", "target")
-    return checkpoint(met.agg(F.max("members").alias("members")))
+    return checkpoint(met.where("root != target").select(*prefixes.columns, "target", "members"))
 
 
 def _within_reach(met: DataFrame, outward: DataFrame, percent: int) -> DataFrame:
@@ -260,6 +261,7 @@ def _within_reach(met: DataFrame, outward: DataFrame, percent: int) -> DataFrame
 
     A document overlaps no member by more than it overlaps all their shingles together.
     """
+    met = checkpoint(met.groupBy("doc_id", "target").agg(F.max("members").alias("members")))
     has_many = F.col("members") > _FEW_MEMBERS
     untested, tested = met.where(~has_many).drop("members"), met.where(has_many)
     if tested.isEmpty():

@@ -11,6 +11,7 @@ from loanlens.llm import jobs, near_duplicates, statements
 from loanlens.llm.common import shingles
 from loanlens.llm.common.words import mix
 from loanlens.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from loanlens.sources.frames import local_frame
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import odd_rows, prose, run_statement, words
 
@@ -98,6 +99,27 @@ def test_groups_that_are_merely_alike_are_not_compared_in_pairs(documents, monke
     assert sum(compared) < 20 * 2000
 
 
+def test_a_prefix_is_not_repeated_for_every_component_that_it_meets(spark, monkeypatch):
+    # Each set holds 80 common shingles and 20 that it shares with one other set each.
+    common = list(range(1000, 1080))
+    sets = [
+        (at, common + [21 * min(at, to) + max(at, to) for to in range(21) if to != at])
+        for at in range(21)
+    ]
+    sets = local_frame(spark, sets, "doc_id long, shingles array<long>")
+    stored, checkpoint = [], near_duplicates.checkpoint
+
+    def counted(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(near_duplicates, "checkpoint", counted)
+    alone = sets.selectExpr("doc_id", "doc_id AS root")
+    pairs = near_duplicates._prefix_pairs(alone, sets, Similarity()).distinct().count()
+    # A shared shingle lies early enough in both prefixes only among the first thirteen sets.
+    assert pairs == 13 * 12 // 2 and max(rows.count() for rows in stored) <= 21 * 20
+
+
 def test_a_single_pair_that_bridges_two_large_groups_is_found(documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_DOCUMENTS_PER_SALT", 16)
     star_pairs = near_duplicates._star_pairs
