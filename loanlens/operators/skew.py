@@ -16,6 +16,9 @@ from loanlens.operators.joins import HOT_KEYS
 CROWD_ROWS = 1_000_000
 _SAMPLED_ROWS = 64
 
+# A task can multiply so many rows several times over and still aggregate them in memory.
+PART_ROWS = 100_000
+
 
 def thinned(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows, with those of crowded keys replaced by the fewer that ``reduce`` makes of them.
@@ -32,6 +35,16 @@ def thinned(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame])
     return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
 
 
+def in_parts(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """At most ``n_rows`` rows, dealt by a key into parts of about ``PART_ROWS`` or fewer.
+
+    Left to itself, Spark sizes the parts by their compressed bytes and makes no more than
+    ``spark.sql.shuffle.partitions``, so what a task builds from its part would grow with the table.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_cores, -(-n_rows // PART_ROWS)), key)
+
+
 def sorted_without_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row for each key, in its order; rows with the same key must be copies.
 

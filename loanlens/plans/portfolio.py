@@ -15,7 +15,7 @@ from loanlens.operators.deliveries import current_versions
 from loanlens.operators.joins import join_groups
 from loanlens.operators.ordered import SortedSlices
 from loanlens.operators.records import dated_loans, once_per_loan
-from loanlens.operators.skew import thinned
+from loanlens.operators.skew import in_parts, thinned
 from loanlens.schema import LABEL
 from loanlens.sources.storage import checkpoint
 from loanlens.sources.tables import read_loans, read_table
@@ -80,7 +80,8 @@ def default_rate_cube(spark: SparkSession, source: str) -> DataFrame:
         return cells.agg(F.min("loan_id").alias("loan_id"), *added)
 
     # Copies have the same borrower, so one task drops them and rolls the borrower up to all levels.
-    holdings = one_per_cell(thinned(loans, "user_id", one_per_cell).repartition("user_id"))
+    by_borrower = in_parts(thinned(loans, "user_id", one_per_cell), "user_id", loans.count())
+    holdings = one_per_cell(by_borrower)
     levels = holdings.withColumn("level", F.explode(F.lit(list(range(8)))))
     labels = [
         F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name)

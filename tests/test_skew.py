@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from loanlens.catalog import jobs
 from loanlens.operators import skew
+from loanlens.plans.portfolio import default_rate_cube
+from tests import made_up
 from tests.comparing import assert_matches_sql
 
 
@@ -29,3 +31,14 @@ def test_jobs_give_the_same_with_only_two_keys_reduced(spark, odd_book, monkeypa
     monkeypatch.setattr(skew, "CROWD_ROWS", 4)
     monkeypatch.setattr(skew, "HOT_KEYS", 2)
     assert_matches_sql(jobs()[name](spark, odd_book), name, odd_book)
+
+
+def test_the_cube_takes_more_tasks_for_more_loans(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "PART_ROWS", 2)
+    n_parts = 2 * spark.sparkContext.defaultParallelism
+    loans = [made_up.loan(at, user_id=at // 3) for at in range(2 * n_parts)]
+    source = made_up.write_tables(tmp_path, loans=loans)
+    cube = default_rate_cube(spark, source)
+    assert_matches_sql(cube, "default_rate_cube", source)
+    cube.explain()
+    assert f", {n_parts}), REPARTITION_BY_NUM" in capsys.readouterr().out
