@@ -15,7 +15,7 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -48,6 +48,9 @@ _FOREST_PART_ROWS = 250_000
 ROWS_PER_CORE = 1_000_000
 _MOST_FITS = 8
 
+# The squares of values up to this can be summed over any number of rows.
+_LARGEST_UNSCALED = 1e100
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -221,12 +224,18 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector("features") if is_array else F.col("features"))
 
 
-def _scaled_down(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def _scaled_down(rows: DataFrame) -> tuple[DataFrame, np.ndarray | float]:
     """Add ``scaled``: each feature times a power of two that brings it to 1 at most, and those.
 
     That is exact and changes no standardised value, but the squares of huge amounts stay finite.
+    Without a huge amount the factor is 1, which spares every later pass a copy of each vector.
     """
+    is_array = isinstance(rows.schema["features"].dataType, ArrayType)
+    values = F.col("features") if is_array else vector_to_array(F.col("features"))
+    largest = F.max(F.greatest(F.array_max("values"), -F.array_min("values")))
     rows = _with_vector(rows)
+    if (rows.select(values.alias("values")).agg(largest).first()[0] or 0) <= _LARGEST_UNSCALED:
+        return rows.withColumn("scaled", F.col("vector")), 1.0
     ends = rows.agg(Summarizer.metrics("min", "max").summary(F.col("vector"))).first()[0]
     _, exponents = np.frexp(np.maximum(-ends["min"].toArray(), ends["max"].toArray()))
     scales = np.ldexp(1.0, -np.clip(exponents, 0, 1022))

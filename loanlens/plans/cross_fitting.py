@@ -38,7 +38,8 @@ def out_of_fold_predictions(
             others = loans.where((F.col("fold") != held_out) & is_binary(LABEL))
             return release.add_model(f"fold_{held_out}", default_pipeline(kind).fit(others))
 
-        models = training.fit_together(spark, [partial(fit_without, x) for x in range(_FOLDS)])
+        fits = [partial(fit_without, x) for x in range(_FOLDS)]
+        models = training.fit_together(spark, fits, loans.count())
         scored = (
             model.transform(loans.where(F.col("fold") == own)).select(
                 "loan_id", "fold", LABEL, "n_unseen", "probability", "prediction"

@@ -71,3 +71,8 @@ def test_shallow_candidates_are_cut_from_the_deep_fits(spark, source, monkeypatc
             scored = training.score(shallow, folded.where("fold = 0")).toArrow().to_pandas()
             expected = pair_auc(scored["is_default"].to_numpy(), scored["probability"].to_numpy())
             assert areas[(kind, 5), 0] == pytest.approx(expected, abs=1e-12)
+
+
+def test_large_folds_are_fitted_one_after_another(spark, source, running_fits):
+    assert cross_fitting.out_of_fold_predictions(spark, source).count() == 300
+    assert running_fits == [1] * 5
