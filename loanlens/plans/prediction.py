@@ -69,7 +69,7 @@ def compare_default_models(spark: SparkSession, source: str) -> DataFrame:
     with training.cached(train):
         n_train = train.count()
         fits = [partial(fit, train) for fit in training.FITS.values()]
-        models = dict(zip(training.FITS, training.fit_together(spark, fits)))
+        models = dict(zip(training.FITS, training.fit_together(spark, fits, n_train)))
 
     (nodes,) = read_trees(spark, models["tree"])
     leaf_defaults = F.lit([float(leaf.n_defaults) for leaf in leaves(nodes)])

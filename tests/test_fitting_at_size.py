@@ -76,3 +76,8 @@ def test_shallow_candidates_are_cut_from_the_deep_fits(spark, source, monkeypatc
 def test_large_folds_are_fitted_one_after_another(spark, source, running_fits):
     assert cross_fitting.out_of_fold_predictions(spark, source).count() == 300
     assert running_fits == [1] * 5
+
+
+def test_large_models_are_compared_one_after_another(spark, source, running_fits):
+    assert prediction.compare_default_models(spark, source).count() == 3
+    assert running_fits == [1] * 3
