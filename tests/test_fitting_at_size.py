@@ -81,3 +81,16 @@ def test_large_folds_are_fitted_one_after_another(spark, source, running_fits):
 def test_large_models_are_compared_one_after_another(spark, source, running_fits):
     assert prediction.compare_default_models(spark, source).count() == 3
     assert running_fits == [1] * 3
+
+
+def test_the_back_test_caches_its_rows_in_small_parts(spark, source, monkeypatch):
+    monkeypatch.setattr(training, "CACHED_PART_ROWS", 4, raising=False)
+    sizes, fit_logistic = [], training.fit_logistic
+
+    def measured(rows):
+        sizes.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit_logistic(rows.coalesce(1))
+
+    monkeypatch.setattr(training, "fit_logistic", measured)
+    assert selection.out_of_time_validation(spark, source).count() == 2
+    assert sum(sizes) == 100 + 200 and max(sizes) <= 4
