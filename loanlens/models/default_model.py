@@ -35,7 +35,8 @@ class ModelSet:
         train, _ = training.train_and_test(loans, numbering)
         with training.cached(train):
             fits = [partial(training.FITS[kind], train) for kind in kinds]
-            return cls(numbering, dict(zip(kinds, training.fit_together(loans.sparkSession, fits))))
+            fitted = training.fit_together(loans.sparkSession, fits, train.count())
+            return cls(numbering, dict(zip(kinds, fitted)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, kinds: Sequence[str]) -> "ModelSet":

@@ -94,3 +94,8 @@ def test_the_back_test_caches_its_rows_in_small_parts(spark, source, monkeypatch
     monkeypatch.setattr(training, "fit_logistic", measured)
     assert selection.out_of_time_validation(spark, source).count() == 2
     assert sum(sizes) == 100 + 200 and max(sizes) <= 4
+
+
+def test_a_large_tree_and_forest_are_trained_one_after_another(spark, source, running_fits):
+    assert prediction.score_applications_with_trees(spark, source).count() == 2
+    assert running_fits == [1] * 2
