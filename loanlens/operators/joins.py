@@ -18,6 +18,9 @@ _KEY_RANGES = 32
 # What a row costs in a broadcast hash table apart from its values.
 _ROW_OVERHEAD_BYTES = 32
 
+# To match null too, that table holds each key column three times over, and is sparser as well.
+_NULL_SAFE_FACTOR = 3
+
 
 def bytes_in_memory(table: DataFrame) -> Column:
     """Aggregate: about how much memory the table takes when it is broadcast."""
@@ -32,9 +35,9 @@ def bytes_in_memory(table: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, factor: int = 1) -> bool:
     """Measure a table of numbers, text and arrays of those. This reads it, so store it first."""
-    return table.agg(bytes_in_memory(table)).first()[0] <= BROADCAST_BYTES
+    return factor * table.agg(bytes_in_memory(table)).first()[0] <= BROADCAST_BYTES
 
 
 def shuffled(table: DataFrame) -> DataFrame:
@@ -94,6 +97,12 @@ def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is none of the stored ``keys``. Null is a key like any other."""
+    side = F.broadcast(keys) if fits_broadcast(keys, _NULL_SAFE_FACTOR) else shuffled(keys)
+    return rows.join(side, same_key(rows, side, keys.columns), "left_anti")
+
+
 def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left join of two grouped results, in which null is a group like any other."""
     renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in key})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from loanlens.functions.sql_text import all_quoted, quoted
-from loanlens.operators.joins import measured, restrict, same_key, shuffled
+from loanlens.operators.joins import measured, restrict, shuffled, without_keys
 from loanlens.sources import storage
 from loanlens.sources.stored import VersionedTable
 
@@ -167,9 +167,8 @@ class KeyedTable:
         if not recent:
             return base
         changed = recent[0] if len(recent) == 1 else self._newest(_numbered(recent))
-        replaced = measured(reduce(DataFrame.union, recent).select(*self.key))
-        untouched = base.join(replaced, same_key(base, replaced, self.key), "left_anti")
-        return untouched.unionByName(changed)
+        replaced = reduce(DataFrame.union, recent).select(*self.key)
+        return without_keys(base, replaced).unionByName(changed)
 
     def _newest(self, numbered: DataFrame) -> DataFrame:
         """A key has at most one row per run, so these groups are small."""
