@@ -194,9 +194,8 @@ def _numbered(parts: list[DataFrame]) -> DataFrame:
 
 
 def _few(keys: DataFrame) -> np.ndarray | None:
-    """The sorted keys, unless there are more than ``FILE_KEYS`` of them."""
-    listed = keys.limit(FILE_KEYS + 1).toArrow()[0].to_numpy()
-    return np.sort(listed) if len(listed) <= FILE_KEYS else None
+    """The sorted keys. More than ``FILE_KEYS`` of them are only counted, and never fetched."""
+    return np.sort(keys.toArrow()[0].to_numpy()) if keys.count() <= FILE_KEYS else None
 
 
 def _one_of(name: str, keys: np.ndarray) -> str:

@@ -106,3 +106,21 @@ def test_an_amount_that_is_taken_back_leaves_no_trace_in_a_ledger(spark, tmp_pat
         None: [1, 0, None],
         "tiny": [1, 1, pytest.approx(1.5e-200, rel=1e-14, abs=0)],
     }
+
+
+def test_a_lookup_of_very_many_keys_fetches_none(spark, tmp_path, monkeypatch, every_run_is_large):
+    monkeypatch.setattr(keyed, "FILE_KEYS", 10)
+    table = KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"])
+    table.upsert(spark.range(100).selectExpr("id AS k", "-id AS v"), 0)
+    frame, fetched = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def noted(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(frame, "toArrow", noted)
+    assert dict(table.lookup(spark.range(11)).collect()) == {k: -k for k in range(11)}
+    assert not fetched
+    assert dict(table.lookup(spark.range(10)).collect()) == {k: -k for k in range(10)}
+    assert len(fetched[0]) == 10
