@@ -13,7 +13,7 @@ from loanlens.models.registry import ModelRegistry, Standing
 from loanlens.operators import metrics
 from loanlens.plans.book import merge_loan_deliveries
 from loanlens.schema import LABEL
-from loanlens.sources.storage import output_folder
+from loanlens.sources.storage import output_folder, staged
 from loanlens.sources.tables import read_loans
 
 
@@ -33,7 +33,8 @@ def refresh_default_model(spark: SparkSession, source: str, output: str | None =
     if old is None:
         old = replace(_train(registry, read_loans(spark, source)), is_active=True)
         registry.decide([old])
-    corrected = merge_loan_deliveries(spark, source, f"{output}/book")
+    # The book is read several times, and each read of the table would join its changes anew.
+    corrected = staged(merge_loan_deliveries(spark, source, f"{output}/book"), "corrected-book")
     old, new = _judge(registry, _side(corrected, "test"), old, _train(registry, corrected))
 
     wins = None not in (old.brier, new.brier) and new.brier < old.brier
