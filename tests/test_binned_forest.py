@@ -106,3 +106,18 @@ def test_the_forest_of_a_large_book_is_stored_and_scores_again(spark, decided, t
     assert (len(forest.trees), forest.getMaxDepth(), forest.getMaxBins()) == (50, 7, 700)
     again = prediction.score_applications_by_forest(spark, decided, output)
     assert sorted(again.collect()) == first
+
+
+def test_importances_of_a_large_book_are_mean_shares_of_the_fall_in_impurity(spark, examples):
+    forest = training.fit_forest(frame_of(spark, *examples), depth=3, trees=6)
+    falls = np.zeros((6, 9))
+    for tree, nodes in enumerate(read_trees(spark, forest)):
+        for node in nodes:
+            impurity = 2 * node.n_defaults * (1 - node.default_share)
+            if node.position is not None:
+                falls[tree, node.position] += impurity
+            if node.parent:
+                falls[tree, node.parent.position] -= impurity
+    expected = (falls / falls.sum(axis=1, keepdims=True)).mean(axis=0)
+    assert forest.featureImportances.toArray() == pytest.approx(expected)
+    assert expected[7] == 0
