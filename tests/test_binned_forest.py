@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from loanlens.models import binned_forest, training
 from loanlens.models.default_model import DefaultModel
 from loanlens.models.trees import read_trees
-from loanlens.plans import prediction
+from loanlens.plans import explanation, prediction
 from loanlens.sources.frames import local_frame
 from tests import made_up
 
@@ -121,3 +121,9 @@ def test_importances_of_a_large_book_are_mean_shares_of_the_fall_in_impurity(spa
     expected = (falls / falls.sum(axis=1, keepdims=True)).mean(axis=0)
     assert forest.featureImportances.toArray() == pytest.approx(expected)
     assert expected[7] == 0
+
+
+def test_the_reasons_of_a_large_book_add_up_to_the_probability(spark, decided):
+    (reason,) = explanation.forest_prediction_reasons(spark, decided, top=39).collect()
+    assert (reason.loan_id, reason.feature, reason.value) == (2, "f1", 9.0)
+    assert reason.base_rate + reason.contribution == pytest.approx(reason.probability)
