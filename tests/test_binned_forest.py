@@ -10,6 +10,7 @@ from loanlens.models.trees import read_trees
 from loanlens.plans import explanation, prediction
 from loanlens.sources.frames import local_frame
 from tests import made_up
+from tests.brute_force import pair_auc
 
 EXAMPLES = "features array<double>, is_default int"
 
@@ -98,6 +99,12 @@ def test_every_copy_is_drawn_and_bins_stay_even(spark):
     assert len({root.n for root in roots}) == 5
 
 
+def test_the_forest_of_a_large_book_ranks_held_out_loans(spark, book):
+    scored = prediction.forest_predictions(spark, book).toArrow().to_pandas()
+    assert scored["probability"].between(0, 1).all()
+    assert pair_auc(scored["is_default"].to_numpy(), scored["probability"].to_numpy()) >= 0.8
+
+
 def test_the_forest_of_a_large_book_is_stored_and_scores_again(spark, decided, tmp_path):
     output = str(tmp_path / "out")
     first = sorted(prediction.score_applications_by_forest(spark, decided, output).collect())
