@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import join_groups
@@ -74,6 +74,12 @@ class Running(NamedTuple):
     column: str
     over: str = SO_FAR
 
+    def within(self, window: WindowSpec) -> Column:
+        """The aggregate of the rows that it covers in an ordered window."""
+        last_row = {BEFORE: -1, SO_FAR: 0, WHOLE: Window.unboundedFollowing}[self.over]
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return self.aggregate(self.column).over(frame)
+
     def combined(self, *values: Column) -> Column:
         """The aggregate of the aggregates of disjoint rows."""
         if self.aggregate is F.sum:
@@ -118,11 +124,9 @@ class SortedSlices:
     def running(self, **outputs: Running) -> DataFrame:
         """Add each of the running aggregates under its name."""
         in_slice = Window.partitionBy(*self.group, SLICE).orderBy(*(x.order() for x in self.order))
-        last_row = {BEFORE: -1, SO_FAR: 0, WHOLE: Window.unboundedFollowing}
         added = []
         for name, running in outputs.items():
-            frame = in_slice.rowsBetween(Window.unboundedPreceding, last_row[running.over])
-            own, others = running.aggregate(running.column).over(frame), F.col(f"_others{name}")
+            own, others = running.within(in_slice), F.col(f"_others{name}")
             if self.n_slices == 1:
                 value = running.combined(own)
             elif running.over == WHOLE:
@@ -154,6 +158,22 @@ class SortedSlices:
         return join_groups(self.rows, F.broadcast(per_slice.select(*key, *others)), key)
 
 
+@dataclass(frozen=True)
+class SortedGroups:
+    """Like ``SortedSlices`` for groups that each fit a task, with no sample and no broadcast."""
+
+    rows: DataFrame
+    group: Sequence[str]
+    order: Sequence[str | SortKey]
+
+    def running(self, **outputs: Running) -> DataFrame:
+        """Add each of the running aggregates under its name."""
+        keys = (SortKey(key) if isinstance(key, str) else key for key in self.order)
+        window = Window.partitionBy(*self.group).orderBy(*(key.order() for key in keys))
+        added = (x.combined(x.within(window)).alias(name) for name, x in outputs.items())
+        return self.rows.select("*", *added)
+
+
 def with_rank(
     rows: DataFrame, order: Sequence[str | SortKey], group: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:

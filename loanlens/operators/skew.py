@@ -27,12 +27,18 @@ def thinned(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame])
     not among the ``HOT_KEYS`` largest. A sample of the key column tells which, so the caller's
     result must be the same whether or not a key is reduced.
     """
+    others, crowded = split_crowded(rows, key)
+    return others if crowded is None else others.unionByName(reduce(crowded))
+
+
+def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that ``thinned`` leaves as they are, and those of crowded keys if there are any."""
     crowded = _crowded_keys(rows, key)
     if not crowded:
-        return rows
+        return rows, None
     is_listed = F.col(key).isin([value for value in crowded if value is not None])
     is_crowded = F.when(F.col(key).isNull(), None in crowded).otherwise(is_listed)
-    return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+    return rows.where(~is_crowded), rows.where(is_crowded)
 
 
 def in_parts(rows: DataFrame, key: str, n_rows: int) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A loan's versions follow each other by ``changed_at``, null being oldest, and then by
 ``delivery_id``. Its row in the book comes before them all. Repeated rows count once. One loan or
-borrower may hold a large part of all rows, so they are walked through in sorted slices and never in
-one task.
+borrower may hold a large part of all rows, so such a one is walked through in sorted slices and
+never in one task.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,17 @@ from pyspark.sql.types import StructType
 from loanlens.functions.sql_text import all_quoted, quoted
 from loanlens.operators.deliveries import VERSION_ORDER
 from loanlens.operators.joins import shuffled
-from loanlens.operators.ordered import BEFORE, WHOLE, Running, SortedSlices, descending, nulls_last
+from loanlens.operators.ordered import (
+    BEFORE,
+    WHOLE,
+    Running,
+    SortedGroups,
+    SortedSlices,
+    descending,
+    nulls_last,
+)
 from loanlens.operators.records import once_per_loan
+from loanlens.operators.skew import split_crowded, thinned
 from loanlens.schema import LABEL, LOAN_COLUMNS, LOANS
 from loanlens.sources.frames import as_schema
 from loanlens.sources.keyed import KeyedTable
@@ -30,6 +40,8 @@ _DETAILS = (
 )
 _EXPOSURE = ("n_loans", "n_defaults", "principal")
 
+_Sort = Callable[..., SortedGroups | SortedSlices]
+
 
 class LoanHistory:
     """Every version of every loan in a stored table, which each update changes in one commit.
@@ -46,7 +58,10 @@ class LoanHistory:
         """Store the book as the first version of its loans, unless the history has begun."""
         first = {"number": F.lit(1), "is_current": F.lit(True), "changed_columns": F.array()}
         undelivered = dict.fromkeys(("delivery_id", "valid_from", "valid_to"), F.lit(None))
-        self.table.upsert(book.distinct().withColumns(first | undelivered).to(self.table.schema), 0)
+        # The shuffle that sorts the table also brings the copies together.
+        ranged = thinned(book, "loan_id", DataFrame.distinct).repartitionByRange("loan_id")
+        versions = ranged.distinct().withColumns(first | undelivered)
+        self.table.upsert(versions.to(self.table.schema), 0)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Put new deliveries in their places. Only their own loans are read and written."""
@@ -56,7 +71,7 @@ class LoanHistory:
         new = checkpoint(arrived.join(shuffled(known), self.table.key, "left_anti"))
         if not new.isEmpty():
             stored = self.table.lookup(new.select("loan_id")).selectExpr(*all_quoted(_VERSION))
-            versions = _with_periods(_with_changed_columns(stored.unionByName(new)))
+            versions = _with_details(checkpoint(stored.unionByName(new)))
             self.table.upsert(versions, self.table.changes.next_version())
 
     def read(self) -> DataFrame:
@@ -124,16 +139,33 @@ def _updated_history(spark: SparkSession, source: str, output: str | None) -> Lo
     return history
 
 
-def _with_changed_columns(versions: DataFrame) -> DataFrame:
+def _with_details(versions: DataFrame) -> DataFrame:
+    """Compare and number each loan's versions. They are read several times, so store them first.
+
+    One shuffle serves both walks and the order of the table. Only a crowded loan is cut into
+    slices, whose edges and totals pass through the driver.
+    """
+    others, crowded = split_crowded(versions, "loan_id")
+    ranged = others.repartitionByRange("loan_id")
+    walked = _with_periods(_with_changed_columns(ranged, SortedGroups), SortedGroups)
+    if crowded is None:
+        return walked
+    sliced = _with_periods(_with_changed_columns(crowded, SortedSlices.of), SortedSlices.of)
+    return walked.unionByName(sliced)
+
+
+def _with_changed_columns(versions: DataFrame, sort: _Sort) -> DataFrame:
     """Add ``changed_columns``, and ``shown``, which is 1 for a first or differing version."""
     order = ["valid_from", "delivery_id"]
-    record = F.expr(f"struct({', '.join(all_quoted([*order, *LOAN_COLUMNS]))})").alias("record")
-    slices = SortedSlices.of(versions.select("loan_id", *order, record), ["loan_id"], order)
+    values = [name for name in LOAN_COLUMNS if name != "loan_id"]
+    record = F.expr(f"struct({', '.join(all_quoted([*order, *values]))})").alias("record")
+    oldest_first = sort(versions.select("loan_id", *order, record), ["loan_id"], order)
     differing = ", ".join(
         f"IF(before IS NULL OR before.{quoted(name)} <=> record.{quoted(name)}, NULL, '{name}')"
-        for name in LOAN_COLUMNS
+        for name in values
     )
-    compared = slices.running(before=Running(F.max, "record", BEFORE)).selectExpr(
+    compared = oldest_first.running(before=Running(F.max, "record", BEFORE)).selectExpr(
+        "loan_id",
         "record.*",
         "before IS NULL AS is_first",
         f"array_compact(array({differing})) AS changed_columns",
@@ -141,13 +173,12 @@ def _with_changed_columns(versions: DataFrame) -> DataFrame:
     return compared.withColumn("shown", F.expr("int(is_first OR size(changed_columns) > 0)"))
 
 
-def _with_periods(versions: DataFrame) -> DataFrame:
+def _with_periods(versions: DataFrame, sort: _Sort) -> DataFrame:
     """Add ``number``, ``valid_to`` and ``is_current`` to the shown versions, walking backwards."""
     is_shown = F.col("shown") == 1
     starts = versions.withColumn("start", F.when(is_shown, F.struct("valid_from")))
     newest_first = [descending("valid_from"), descending("delivery_id")]
-    slices = SortedSlices.of(starts, ["loan_id"], newest_first)
-    walked = slices.running(
+    walked = sort(starts, ["loan_id"], newest_first).running(
         next_start=Running(F.min, "start", BEFORE),
         n_later=Running(F.sum, "shown", BEFORE),
         n_shown=Running(F.sum, "shown", WHOLE),
