@@ -134,3 +134,14 @@ def test_the_reasons_of_a_large_book_add_up_to_the_probability(spark, decided):
     (reason,) = explanation.forest_prediction_reasons(spark, decided, top=39).collect()
     assert (reason.loan_id, reason.feature, reason.value) == (2, "f1", 9.0)
     assert reason.base_rate + reason.contribution == pytest.approx(reason.probability)
+
+
+def test_a_pass_reads_only_the_features_that_its_nodes_need():
+    nodes = [binned_forest._Node(1)]
+    binned_forest._settle(nodes, 0, 3, 8, 3, (0, 0, 0.1, 4, 1))
+    binned_forest._settle(nodes, 1, 3, 4, 1, (1, 0, 0.1, 3, 0))
+    (plan,) = binned_forest._next_passes([nodes], [4, 4], training.SEED).values()
+    # The left half has ended in two pure leaves, so the feature that parts them is not at hand.
+    columns = [np.array([0, 2, 3, 0, 1, 2, 3, 0], np.uint16), None]
+    ((at, rows),) = binned_forest._rows_by_node(plan, columns, np.arange(7))
+    assert (at, rows.tolist()) == (2, [1, 2, 5, 6])
