@@ -145,3 +145,22 @@ def test_a_pass_reads_only_the_features_that_its_nodes_need():
     columns = [np.array([0, 2, 3, 0, 1, 2, 3, 0], np.uint16), None]
     ((at, rows),) = binned_forest._rows_by_node(plan, columns, np.arange(7))
     assert (at, rows.tolist()) == (2, [1, 2, 5, 6])
+
+
+def test_copies_are_merged_and_sorted_without_a_second_pass(spark, monkeypatch, capsys):
+    rows = spark.range(0, 600, 1, 4).selectExpr(
+        "array(double(id % 300), 1d) AS features", "int(id % 2) AS is_default"
+    )
+    edges, map_in_arrow = binned_forest.bin_edges(rows, 700), type(rows).mapInArrow
+
+    def explained(frame, *arguments):
+        frame.explain()
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", explained)
+    parts = binned_forest._drawn_parts(rows, 600, edges, 40, training.SEED).collect()
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and "Aggregate" not in plans and "Sort" not in plans
+    cells = [[row.tobytes() for row in matrix] for matrix, _ in parts]
+    assert all(some == sorted(some) for some in cells) and sum(map(len, cells)) == 300
+    assert np.hstack([draws for _, draws in parts]).mean() == pytest.approx(2, rel=0.03)
